@@ -1,5 +1,6 @@
 """Write landed files to the raw zone: flat, still untyped, and partitioned by batch."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from slatehouse.sources.warehouse import Warehouse
 # A record's number is its file's number followed by this many bits for its position in the file.
 _POSITION_BITS = 30
 
+_log = logging.getLogger(__name__)
+
 
 def land_files(
     warehouse: Warehouse, files: DataFrame, run_time: datetime, *, accept_late: bool = False
@@ -34,6 +37,8 @@ def land_files(
     _replace_files(
         warehouse.rejected_records, stale_batches, names, records.dropna(subset="reason")
     )
+    if problems := dict(records.dropna(subset="reason").groupBy("reason").count().collect()):
+        _log.warning("quarantined in %s: %s", warehouse.rejected_records.path, problems)
     return distinct_values(records.where(F.col("reason").isNull()), "batch_id")
 
 

@@ -116,7 +116,7 @@ def _audit(
         )
     )
     if manifest is None:
-        before = branch.read(days, branch.version(1)).select(*EVENT_KEY)
+        before = branch.base.read(days).select(*EVENT_KEY)
         new_keys = missing_from(events.select(*EVENT_KEY), before, EVENT_KEY)
         expected = rows_per_day(before.union(new_keys), "expected_results")
     else:

@@ -21,8 +21,9 @@ def for_each_increment(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
         try:
+            # A stream's state advances only if its rows are computed, which ``handle`` may skip.
+            rows.persist().count()
             handle(rows, Increment(stream_id, number))
         finally:
             rows.unpersist()

@@ -29,14 +29,19 @@ def maintain_versions(changes: DataFrame, warehouse: Warehouse, groups: int = 16
     log = warehouse.declare("user_change_log", schema, partition_by="user_group")
     user_group = F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("string")
 
-    def apply(rows: DataFrame, increment: Increment) -> None:
-        log.extend(
-            lambda logged: number_rows(rows.distinct(), ["change_id"], "user_sk", next_key(logged)),
-            increment=increment,
-        )
+    def apply(rows: DataFrame, _: Increment) -> None:
         touched, named = distinct_values(rows, "user_group"), rows.select("user_id").distinct()
-        their_changes = skew_join(log.read(touched), named, ["user_id"], "left_semi")
-        rebuilt = versions_from_changes(their_changes).withColumn("user_group", user_group)
+
+        def their_changes(logged: DataFrame) -> DataFrame:
+            return skew_join(logged, named, ["user_id"], "left_semi")
+
+        def new_entries(logged: DataFrame) -> DataFrame:
+            unseen = missing_from(rows.distinct(), their_changes(logged), ["change_id"])
+            return number_rows(unseen, ["change_id"], "user_sk", next_key(logged))
+
+        log.extend(new_entries)
+        rebuilt = versions_from_changes(their_changes(log.read(touched)))
+        rebuilt = rebuilt.withColumn("user_group", user_group)
         live_users_table(warehouse).rewrite(
             lambda stored: missing_from(stored, named, ["user_id"]).unionByName(rebuilt), touched
         )
