@@ -30,6 +30,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def options_of(query: Query) -> list[inspect.Parameter]:
+    """The parameters that a query takes besides the session and the folder of tables."""
+    parameters = inspect.signature(query).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
 def expected_sql(query: Query) -> str | None:
     """The query's result with default parameters in DuckDB's SQL; None if no SQL can state it."""
     theme = query.__module__.removesuffix(".queries")

@@ -1,32 +1,23 @@
-"""The command line: operate a warehouse, or run any query on a folder of tables."""
+"""Operate an event warehouse, or run any query on a folder of tables."""
 
-import argparse
-import inspect
 import logging
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from slatehouse.catalog import Query, all_queries
+from slatehouse import commands
+from slatehouse.catalog import Query, all_queries, options_of
 from slatehouse.functions.times import utc_now
-from slatehouse.plans.loading.publish import HELD, batches_with_status
-from slatehouse.plans.loading.raw import ingest_files
-from slatehouse.plans.loading.upkeep import bootstrap
-from slatehouse.plans.users import updates
-from slatehouse.schemas import DIMENSION_TABLES, SCHEMAS
+from slatehouse.schemas import DIMENSION_TABLES
 from slatehouse.session import build_session
-from slatehouse.sources.branch import Branch, open_branches
-from slatehouse.sources.datasets import read_table
-from slatehouse.sources.documents import read_event_files, stream_event_files
-from slatehouse.sources.folders import Folder
 from slatehouse.sources.warehouse import Warehouse
-from slatehouse.streaming.increments import drain
-from slatehouse.streaming.ingest import ingest_arriving_files
 
-EXIT_BATCH_HELD = 3
+# Adds a command that works on a warehouse, and returns its parser.
+_AddCommand = Callable[[Callable], ArgumentParser]
 
-_VALUE_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int}
+_STAR_TABLES = ("fact_events", *DIMENSION_TABLES)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,144 +28,111 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(Warehouse(spark, args.location), args) or 0
 
 
-def _bootstrap(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Recreate the dimensions from Parquet exports, and create the fact table if it is absent."""
-    has_facts = Folder(warehouse.spark, args.exports).contains("fact_events.parquet")
-    names = DIMENSION_TABLES + (("fact_events",) if has_facts else ())
-    bootstrap(warehouse, {name: read_table(warehouse.spark, args.exports, name) for name in names})
-
-
-def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Land JSON event files, then audit and publish their batches."""
-    files = read_event_files(warehouse.spark, *args.paths)
-    manifest = args.manifest and _read_export(warehouse, "batch_manifest", args.manifest)
-    statuses = ingest_files(warehouse, files, utc_now(), manifest, accept_late=args.accept_late)
-    statuses.drop("branch_name").orderBy("batch_date").show(args.rows, truncate=False)
-    return EXIT_BATCH_HELD if batches_with_status(statuses, HELD) else 0
-
-
-def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Ingest each file of a landing folder once, as it arrives."""
-    files = stream_event_files(warehouse.spark, args.folder, args.max_files)
-    writer = ingest_arriving_files(files, warehouse)
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        drain(writer)
-
-
-def _update_users(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Bring the user dimension up to date from profile changes or from a full roster."""
-    if args.changes:
-        updates.take_changes(warehouse, _read_export(warehouse, "user_changes", args.changes))
-    else:
-        roster = _read_export(warehouse, "user_roster", args.roster)
-        updates.follow_roster(warehouse, roster, utc_now())
-
-
-def _branches(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """List the fact table's open branches, after publishing or dropping one if asked to."""
-    if args.publish:
-        Branch.open(warehouse.fact, args.publish).publish()
-    if args.drop:
-        Branch.open(warehouse.fact, args.drop).drop()
-    for name in open_branches(warehouse.fact):
-        print(name)
-
-
-def _revert(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Undo the latest publish to the fact table."""
-    warehouse.fact.revert()
-
-
-def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Query the star schema and the batch statuses with Spark SQL."""
-    warehouse.register_views()
-    if args.branch:
-        Branch.open(warehouse.fact, args.branch).read().createOrReplaceTempView("fact_events")
-    _deliver(warehouse.spark.sql(args.statement), args)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="slatehouse", description=__doc__)
+    choices = parser.add_subparsers(required=True, metavar="command")
 
+    def add(command: Callable) -> ArgumentParser:
+        name = command.__name__.replace("_", "-")
+        sub = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
+        sub.add_argument("location", metavar="warehouse", help="the warehouse's folder")
+        sub.set_defaults(command=command)
+        return sub
 
-def _run(source: Warehouse, args: argparse.Namespace) -> None:
-    parameters = {option.name: getattr(args, option.name) for option in _options(args.query)}
-    _deliver(args.query(source.spark, source.location, **parameters), args)
+    for add_group in (_add_loads, _add_streams, _add_edits, _add_review):
+        add_group(add)
+    run = choices.add_parser("run", help=commands.run.__doc__)
+    queries = run.add_subparsers(required=True, metavar="query")
+    for name, query in all_queries().items():
+        _add_query(queries.add_parser(name, help=query.__doc__.replace("%", "%%")), query)
+    return parser
 
 
-def _read_export(warehouse: Warehouse, name: str, path: str) -> DataFrame:
-    return warehouse.spark.read.schema(SCHEMAS[name]).parquet(path)
+def _add_loads(add: _AddCommand) -> None:
+    sub = add(commands.bootstrap)
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("exports", nargs="?", help="a folder with a <table>.parquet per dimension")
+    source.add_argument("--empty", action="store_true", help="to fill them with 'insert' instead")
 
+    ingest, reload = add(commands.ingest), add(commands.reload)
+    ingest.add_argument("paths", nargs="+", help="JSON files, or folders that hold them")
+    reload.add_argument("days", nargs="+", help="the batches, as yyyy-MM-dd")
+    reload.add_argument("--replace", action="store_true", help="drop events that the zone lacks")
+    for sub in (ingest, reload):
+        sub.add_argument("--manifest", help="the senders' counts; else the source is counted")
+        sub.add_argument("--accept-late", action="store_true", help="load other days' records too")
+        sub.add_argument("--rows", type=int, default=100, help="how many statuses to print")
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
 
+def _add_streams(add: _AddCommand) -> None:
+    watch, stream = add(commands.watch), add(commands.stream)
+    stream.add_argument("job", choices=commands.STREAMS)
+    for sub in (watch, stream):
+        sub.add_argument("folder", help="where the files arrive")
+        sub.add_argument("--every", help="keep running, such as '5 minutes'; else catch up and stop")
+        sub.add_argument("--max-files", type=int, help="the most files to take in one increment")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="slatehouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.add_argument("location", metavar="warehouse", help="the warehouse's folder")
-        sub.set_defaults(command=command)
-        return sub
+def _add_edits(add: _AddCommand) -> None:
+    source = add(commands.update_users).add_mutually_exclusive_group(required=True)
+    source.add_argument("--changes", help="Parquet file or folder of profile changes")
+    source.add_argument("--late-changes", help="the same, with backdated ones spliced into history")
+    source.add_argument("--roster", help="Parquet file or folder that lists all users")
 
-    sub = add("bootstrap", _bootstrap)
-    sub.add_argument("exports", help="a folder with one <table>.parquet for each dimension")
+    sub = add(commands.insert)
+    sub.add_argument("table", choices=_STAR_TABLES)
+    sub.add_argument("statement", help="such as \"VALUES (1, 'opened', 'Study', true)\"")
+    sub.add_argument("--by-name", action="store_true", help="match columns by name, not position")
 
-    sub = add("ingest", _ingest)
-    sub.add_argument("paths", nargs="+", help="JSON files, or folders that hold them")
-    sub.add_argument("--manifest", help="the senders' declared counts; else the source is counted")
-    sub.add_argument("--accept-late", action="store_true", help="load records of other days too")
-    sub.add_argument("--rows", type=int, default=100, help="how many statuses to print")
+    sub = add(commands.update)
+    sub.add_argument("table", choices=_STAR_TABLES)
+    sub.add_argument("--set", action="append", required=True, metavar="COLUMN=EXPRESSION")
+    sub.add_argument("--where", required=True, metavar="CONDITION")
 
-    sub = add("watch", _watch)
-    sub.add_argument("folder", help="the landing folder")
-    sub.add_argument("--every", help="keep running, such as '5 minutes'; else catch up and stop")
-    sub.add_argument("--max-files", type=int, help="the most files to take in one increment")
+    add(commands.tidy).add_argument("chores", nargs="+", choices=commands.CHORES)
 
-    source = add("update-users", _update_users).add_mutually_exclusive_group(required=True)
-    source.add_argument("--changes", help="Parquet file or folder of profile changes")
-    source.add_argument("--roster", help="Parquet file or folder that lists all users")
 
-    action = add("branches", _branches).add_mutually_exclusive_group()
+def _add_review(add: _AddCommand) -> None:
+    action = add(commands.branches).add_mutually_exclusive_group()
     action.add_argument("--publish", metavar="BRANCH", help="publish its held days after review")
     action.add_argument("--drop", metavar="BRANCH", help="give up its held days")
-
-    add("revert", _revert)
-
-    sub = add("sql", _sql)
+    action.add_argument("--drop-idle", metavar="DAYS", type=int, help="drop all idle for so long")
+
+    about_a_table = (commands.history, commands.changes, commands.revert, commands.unused)
+    history, changes, _, unused = parsers = list(map(add, about_a_table))
+    for sub in parsers:
+        sub.add_argument("--table", choices=(*_STAR_TABLES, "raw_events"), default="fact_events")
+    history.add_argument("--rows", type=int, default=20, help="how many versions to print")
+    changes.add_argument("since", type=int, help="a version's number, as 'history' prints it")
+    _add_output_options(changes)
+    unused.add_argument("--keep-versions", type=int, default=30, help="default: %(default)s")
+
+    sub = add(commands.sql)
     sub.add_argument("statement")
-    sub.add_argument("--branch", help="see fact_events as this open branch does")
+    view = sub.add_mutually_exclusive_group()
+    view.add_argument("--branch", help="see fact_events as this open branch does")
+    view.add_argument("--version", type=int, help="see fact_events as it was at this version")
     _add_output_options(sub)
 
-    run = commands.add_parser("run", help="Run a query; 'run --help' lists them.")
-    queries = run.add_subparsers(required=True, metavar="query")
-    for name, query in all_queries().items():
-        _add_query(queries.add_parser(name, help=query.__doc__.replace("%", "%%")), query)
-    return parser
-
 
-def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
+def _add_query(parser: ArgumentParser, query: Query) -> None:
     parser.add_argument("location", metavar="data_dir", help="Parquet exports, or a warehouse")
-    parser.set_defaults(command=_run, query=query)
-    for option in _options(query):
+    parser.set_defaults(command=commands.run, query=query)
+    value_parsers = {datetime: _moment, date: date.fromisoformat, int: int}
+    for option in options_of(query):
         flag = "--" + option.name.replace("_", "-")
         if option.annotation is bool:
-            how = {"action": argparse.BooleanOptionalAction}
+            how = {"action": BooleanOptionalAction}
         else:
-            how = {"type": _VALUE_PARSERS.get(option.annotation, str)}
+            how = {"type": value_parsers.get(option.annotation, str)}
         parser.add_argument(flag, default=option.default, help="default: %(default)s", **how)
     _add_output_options(parser)
 
 
-def _options(query: Query) -> list[inspect.Parameter]:
-    parameters = inspect.signature(query).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+def _moment(text: str) -> datetime:
+    return utc_now() if text == "now" else datetime.fromisoformat(text)
 
 
-def _add_output_options(parser: argparse.ArgumentParser) -> None:
+def _add_output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.add_argument("--rows", type=int, default=20, help="without --output, rows to print")

@@ -11,6 +11,11 @@ def batch_of_file(path: Column) -> Column:
     return F.substring_index(F.substring_index(path, "/", -1), "_", 1)
 
 
+def sender_of_file(path: Column) -> Column:
+    """Who sent a file: the name of the folder that holds it, empty if the path has none."""
+    return F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1)
+
+
 def staging_table_name(batch_id: Column) -> Column:
     """The name under which SQL tools stage a batch; hyphens are not valid in identifiers."""
     return F.concat(F.lit("temp_fact_events_"), F.translate(batch_id, "-", "_"))

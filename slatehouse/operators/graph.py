@@ -1,11 +1,13 @@
 """Iterative graph algorithms as joins and aggregates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.operators.keyed import skew_join
 from slatehouse.sources.scratch import materialize
 
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for the undirected graph of (``source``, ``target``) edges.
@@ -48,27 +50,47 @@ def page_rank(
 ) -> DataFrame:
     """(``node``, ``score``) after ``iterations`` of weighted PageRank from equal scores.
 
-    ``nodes`` holds each ``node`` once, and ``edges`` each (``source``, ``target``) once with its
-    ``weight``. A node without outgoing edges shares its score among all nodes.
+    ``nodes`` holds each non-null ``node`` once, and ``edges`` each (``source``, ``target``) once
+    with its ``weight``. A node without outgoing edges shares its score among all nodes.
+
+    A score is what the node received along edges plus an even part that all nodes have. One extra
+    node, the pool, holds the even part, which makes an iteration a single join and sum.
     """
     nodes = materialize(nodes)
     size = max(nodes.count(), 1)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = skew_join(edges, totals, ["source"]).withColumnRenamed("source", "node")
-    links = materialize(links.select("node", "target", share))
-
-    # A score is what the node received along edges plus an even part. Scores sum to one, so the
-    # even part is whatever did not travel along an edge, and nodes without edges need no rows.
-    received, even_part = nodes.limit(0).withColumn("received", F.lit(0.0)), 1 / size
-    for _ in range(iterations):
-        passed = (F.coalesce("received", F.lit(0.0)) + even_part) * F.col("share")
-        received = materialize(
-            skew_join(links, received, ["node"], "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(passed).alias("received"))
+    pool = _place(F.lit(None).cast(nodes.schema["node"].dataType))
+    flows = materialize(_flows(nodes, edges, pool, size, damping))
+    amounts = nodes.limit(1).select(pool.alias("source"), F.lit(1 / size).alias("amount"))
+    for iteration in range(1, iterations + 1):
+        amounts = (
+            skew_join(flows, amounts, ["source"])
+            .groupBy(F.col("target").alias("source"))
+            .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
         )
-        (travelled,) = received.agg(F.sum("received")).first()
-        even_part = (1 - (travelled or 0)) / size
-    score = F.coalesce("received", F.lit(0.0)) + even_part
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            amounts = materialize(amounts)
+    (even_part,) = amounts.where(F.col("source") == pool).agg(F.sum("amount")).first()
+    score = F.coalesce("amount", F.lit(0.0)) + (even_part or 0.0)
+    received = amounts.select("source.node", "amount")
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, pool: Column, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its amount that each ``source`` passes to each ``target`` per iteration."""
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    along_edges = skew_join(edges, totals, ["source"]).select(
+        _place(F.col("source")).alias("source"),
+        _place(F.col("target")).alias("target"),
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
+    left_over = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    senders = nodes.toDF("source").join(totals, "source", "left")
+    of_nodes = along_edges.union(senders.select(_place(F.col("source")), pool, left_over / size))
+    # Every node has the even part, so the pool passes on what all nodes do together.
+    of_pool = of_nodes.groupBy(pool, "target").agg(F.sum("share"))
+    return of_nodes.union(of_pool)
+
+
+def _place(node: Column) -> Column:
+    """Wrapped in a struct, null joins like any other value and so can stand for the pool."""
+    return F.struct(node.alias("node"))

@@ -1,10 +1,10 @@
 """Joins and choices by key, safe when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # Several centuries of days; a column with more values than this is not a list of days or names.
@@ -44,16 +44,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -
 
     As an aggregate, it lets each task pass on one row per key, however many copies it reads.
     """
-    return _one_per_key(rows, keys, F.max_by(F.struct("*"), F.struct(*order)))
+    return _one_per_key(rows, keys, F.max_by, order)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Per key, the whole row that is least in ``order``."""
-    return _one_per_key(rows, keys, F.min_by(F.struct("*"), F.struct(*order)))
+    return _one_per_key(rows, keys, F.min_by, order)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(choice.alias("_chosen")).select("_chosen.*")
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str]
+) -> DataFrame:
+    # With the keys outside the struct, Spark knows the result's partitioning and can reuse it.
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    chosen = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_chosen"))
+    return chosen.select(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))
 
 
 def top_per_key(
@@ -67,9 +72,15 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def distinct_values(rows: DataFrame, column: Column | str) -> list:
-    """The values of a column of days, branches or other names that steer a job, nulls last."""
-    found = rows.select(column).distinct().limit(MAX_LISTED_VALUES + 1).collect()
+def listed(summary: DataFrame) -> list[Row]:
+    """The rows of a summary per day, branch or other name that steers a job: all, or an error."""
+    found = summary.limit(MAX_LISTED_VALUES + 1).collect()
     if len(found) > MAX_LISTED_VALUES:
-        raise ValueError(f"{column} has more than {MAX_LISTED_VALUES} values, too many to list")
-    return sorted((value for (value,) in found), key=lambda value: (value is None, value))
+        raise ValueError(f"{summary.columns} has over {MAX_LISTED_VALUES} rows, too many to list")
+    return found
+
+
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """The values of a column of days, branches or other names, in order with nulls last."""
+    found = (value for (value,) in listed(rows.select(column).distinct()))
+    return sorted(found, key=lambda value: (value is None, value))

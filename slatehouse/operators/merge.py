@@ -1,18 +1,26 @@
-"""SQL's ``MERGE`` for Parquet tables, at the cost of the partitions that it touches."""
+"""SQL's ``MERGE`` and ``UPDATE`` for Parquet tables, at the cost of the partitions they touch."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.operators.keyed import distinct_values, missing_from, skew_join
+from slatehouse.operators.keyed import distinct_values, listed, missing_from, skew_join
 from slatehouse.operators.shape import update_where
-from slatehouse.sources.scratch import materialize
-from slatehouse.sources.table import Table
+from slatehouse.sources.scratch import temporary_table
+from slatehouse.sources.table import Partitions, Table
 
 KEPT, UPDATED, INSERTED = "KEPT", "UPDATED", "INSERTED"
 
 
+class Merged(NamedTuple):
+    """What a merge did to one partition."""
+
+    inserted_rows: int = 0
+    updated_rows: int = 0
+
+
 def merge(
     target: DataFrame,
     source: DataFrame,
@@ -27,17 +35,9 @@ def merge(
     too, and repeated target rows stay repeated. This is a left and an anti join, since Spark can
     neither broadcast a full outer join nor split its hot keys.
     """
-    merged = target.withColumn("action", F.lit(KEPT))
-    if update:
-        values = [name for name in source.columns if name not in keys]
-        incoming = source.select(*keys, F.struct(*values).alias("_new"))
-        merged = update_where(
-            skew_join(merged, incoming, keys, "left"),
-            F.col("_new").isNotNull(),
-            {name: F.col("_new")[name] for name in values} | {"action": F.lit(UPDATED)},
-        ).drop("_new")
+    merged = _updated(target, source, keys) if update else _labelled(target, KEPT)
     if insert:
-        merged = merged.unionByName(_insertions(target, source, keys))
+        merged = merged.unionByName(_labelled(missing_from(source, target, keys), INSERTED))
     return merged
 
 
@@ -46,24 +46,70 @@ def merge_into(
     source: DataFrame,
     keys: Sequence[str],
     *,
-    update: bool = True,
     insert: bool = True,
-) -> list[str]:
-    """Merge ``source`` into a stored table, and name the partitions that it has rows for.
+    partitions: Partitions = None,
+) -> dict[str, Merged]:
+    """``merge`` into a stored table, as one change. Returns the counts of each changed partition.
 
-    The partition column is part of the key, so a row can only match within its own partition and
-    no other partition is read or written. Without updates no stored row is rewritten at all.
+    The partition column is part of the key, so only the partitions that ``source`` has rows for
+    are read; a caller who knows these ``partitions`` saves a pass by naming them. The keys alone
+    are matched first. A partition is rewritten only if one of its rows is updated, so late new
+    rows for an old day cost a small file and not the day.
     """
-    if table.partition_by not in keys:
-        raise ValueError(f"the merge key must hold the partition column {table.partition_by}")
-    source = materialize(source)
-    partitions = distinct_values(source, table.partition_by)
-    if update:
-        table.rewrite(lambda stored: merge(stored, source, keys, insert=insert), partitions)
-    elif insert:
-        table.extend(lambda stored: _insertions(stored, source, keys), partitions)
+    column, base = _partition_column(table, keys), table.version()
+    if partitions is None:
+        partitions = distinct_values(source, column)
+    stored_keys = table.read(partitions, base).groupBy(*keys).agg(F.count("*").alias("_matches"))
+    is_new = F.col("_matches").isNull()
+    # Both sides hold each key once, so this join can't be skewed and reuses their partitioning.
+    with temporary_table(source.join(stored_keys, [*keys], "left" if insert else "inner")) as rows:
+        counts = rows.groupBy(column).agg(F.count_if(is_new), F.sum("_matches"))
+        outcome = {name: Merged(new, matched or 0) for name, new, matched in listed(counts)}
+        rewritten = [name for name, merged in outcome.items() if merged.updated_rows]
+        written = _labelled(rows.where(is_new).drop("_matches"), INSERTED)
+        if rewritten:
+            updates = rows.where(~is_new).drop("_matches")
+            written = written.unionByName(_updated(table.read(rewritten, base), updates, keys))
+        table.write(written, base, read=partitions, replaced=rewritten)
+    return outcome
+
+
+def insert_missing(table: Table, source: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Add the rows whose key the table lacks, rewriting none. Returns the source's partitions."""
+    partitions = distinct_values(source, _partition_column(table, keys))
+
+    def new_rows(stored: DataFrame) -> DataFrame:
+        stored_keys = stored.select(*keys).distinct()
+        return _labelled(source.join(stored_keys, [*keys], "left_anti"), INSERTED)
+
+    table.extend(new_rows, partitions)
     return partitions
 
 
-def _insertions(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return missing_from(source, target, keys).withColumn("action", F.lit(INSERTED))
+def update_table(table: Table, condition: Column, values: Mapping[str, Column]) -> None:
+    """``update_where`` on a stored table. Partitions without a matching row keep their files."""
+    typed = {name: value.cast(table.schema[name].dataType) for name, value in values.items()}
+    partitions = None
+    if table.partition_by:
+        partitions = distinct_values(table.read().where(condition), table.partition_by)
+    table.rewrite(lambda stored: update_where(stored, condition, typed), partitions)
+
+
+def _updated(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in source.columns if name not in keys]
+    incoming = source.select(*keys, F.struct(*values).alias("_new"))
+    return update_where(
+        skew_join(_labelled(target, KEPT), incoming, keys, "left"),
+        F.col("_new").isNotNull(),
+        {name: F.col(f"_new.{name}") for name in values} | {"action": F.lit(UPDATED)},
+    ).drop("_new")
+
+
+def _labelled(rows: DataFrame, action: str) -> DataFrame:
+    return rows.withColumn("action", F.lit(action))
+
+
+def _partition_column(table: Table, keys: Sequence[str]) -> str:
+    if table.partition_by not in keys:
+        raise ValueError(f"the merge key must hold the partition column {table.partition_by}")
+    return table.partition_by

@@ -76,7 +76,7 @@ def consecutive_events(
     keys: Sequence[str],
     columns: Sequence[str],
     max_gap: timedelta,
-    slot: timedelta = timedelta(hours=1),
+    slot: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Each step from ``this`` event of a key to its ``next``, if at most ``max_gap`` apart.
 

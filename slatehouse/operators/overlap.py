@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def shared_holders(
-    rows: DataFrame, holder: Sequence[str], item: str, catalogue: Sequence[str]
+    rows: DataFrame,
+    holder: Sequence[str],
+    item: str,
+    catalogue: Sequence[str],
+    page_size: int = 64,
 ) -> DataFrame:
     """(``item_a``, ``item_b``, ``shared``) for all items that some holder has together.
 
@@ -16,7 +20,8 @@ def shared_holders(
     and so bounds a holder's basket.
 
     No pairs are formed per holder. Equal baskets are folded into one, each of a basket's items
-    adds the basket to one row of counters, and only these rows are taken apart.
+    adds the basket to a row of counters, and only these rows are taken apart. A row covers one
+    page of the catalogue, so a long catalogue does not widen the plan.
     """
     baskets = (
         rows.groupBy(*holder)
@@ -24,15 +29,20 @@ def shared_holders(
         .groupBy("basket")
         .agg(F.count("*").alias("holders"))
     )
-    counters = [
-        F.sum(F.when(F.array_contains("basket", name), F.col("holders"))) for name in catalogue
-    ]
-    names = F.lit(list(catalogue)).cast("array<string>")
+    pages = [list(catalogue[at : at + page_size]) for at in range(0, len(catalogue), page_size)]
+    own_pages = F.filter(
+        F.lit(pages).cast("array<array<string>>"), lambda page: F.arrays_overlap(page, "basket")
+    )
+    counters = (
+        F.sum(F.when(F.array_contains("basket", F.get("page", line)), F.col("holders")))
+        for line in range(min(page_size, len(catalogue)))
+    )
     return (
-        baskets.withColumn("item_a", F.explode("basket"))
-        .groupBy("item_a")
-        .agg(F.map_from_arrays(names, F.array(*counters).cast("array<bigint>")).alias("counters"))
-        .select("item_a", F.explode("counters").alias("item_b", "shared"))
+        baskets.withColumn("page", F.explode(own_pages))
+        .withColumn("item_a", F.explode("basket"))
+        .groupBy("item_a", "page")
+        .agg(F.array(*counters).cast("array<bigint>").alias("counters"))
+        .select("item_a", F.inline(F.arrays_zip("page", "counters")).alias("item_b", "shared"))
         .dropna(subset="shared")
         .withColumns({"holders_a": _holders_of("item_a"), "holders_b": _holders_of("item_b")})
     )

@@ -3,9 +3,11 @@
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
@@ -14,8 +16,7 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     names = [separator.join(path) for path in paths]
     if clashes := [name for name, uses in Counter(names).items() if uses > 1]:
         raise ValueError(f"several fields flatten to the same name: {clashes}")
-    quoted = (".".join("`" + part.replace("`", "``") + "`" for part in path) for path in paths)
-    return rows.select(*quoted).toDF(*names)
+    return rows.select(*(".".join(map(_quoted, path)) for path in paths)).toDF(*names)
 
 
 def leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
@@ -38,7 +39,7 @@ def conform(rows: DataFrame, schema: StructType, *, by_position: bool = False) -
     """Match columns to ``schema``, by name unless told otherwise, and cast them to its types."""
     if by_position:
         rows = rows.toDF(*schema.names)
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.selectExpr(*(_as_field(_quoted(field.name), field) for field in schema))
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -50,5 +51,17 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it vanish."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).limit(0).select(*nulls)
+    return spark.range(1).limit(0).selectExpr(*(_as_field("NULL", field) for field in schema))
+
+
+def literal_rows(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFrame:
+    """SQL's ``VALUES``. Through Arrow the rows become part of the plan, with a known size."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def _as_field(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -1,10 +1,11 @@
 """Notice when senders add fields or change their types, without knowing the fields in advance."""
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import day_of
@@ -13,12 +14,29 @@ from slatehouse.session import temporary_settings
 from slatehouse.sources.documents import EVENT_RECORD, with_records
 from slatehouse.sources.scratch import materialize
 
+# The loads take the last of two fields with one name, so such a record is readable here too.
+_LENIENT_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# What the types of variants are read as. A field of mixed types, or always null, becomes text.
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+
+# A quoted field name, a plain one with its colon, or the name of a type.
+_WORD = re.compile(r"`(?:[^`]|``)*`|\w+:?")
+
+
+def discover_record(files: DataFrame) -> StructType:
+    """The schema with every field that any record of the readable ``files`` has, at any depth."""
+    with temporary_settings(files.sparkSession, _LENIENT_KEYS):
+        (shape,) = _records(files).agg(F.schema_of_variant_agg("value")).first()
+    if not shape.startswith("OBJECT"):
+        return EVENT_RECORD
+    return StructType.fromDDL(_WORD.sub(lambda word: _COLUMN_TYPES.get(word[0], word[0]), shape))
+
 
 def field_census(files: DataFrame) -> DataFrame:
     """Per day of arrival, how many values and files hold each flattened field and JSON type."""
     known = ["_".join(path) for path in leaf_paths(EVENT_RECORD)]
-    # The loads take the last of two fields with one name, so such a record is readable here too.
-    with temporary_settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with temporary_settings(files.sparkSession, _LENIENT_KEYS):
         leaves = _leaves(_record_shapes(files))
     return leaves.groupBy("arrival_date", "column_name", "json_type").agg(
         F.sum("records").alias("leaf_count"),
@@ -27,20 +45,24 @@ def field_census(files: DataFrame) -> DataFrame:
     )
 
 
+def _records(files: DataFrame) -> DataFrame:
+    """Each record of each readable file as a variant, in ``value``."""
+
+    def is_object(record: Column) -> Column:
+        return record.try_cast("struct<id: string>").isNotNull()
+
+    readable = with_records(files, VariantType()).where(F.forall("records", is_object))
+    arrival_date = day_of(F.col("arrived_at")).alias("arrival_date")
+    return readable.select("file_path", arrival_date, F.explode("records").alias("value"))
+
+
 def _record_shapes(files: DataFrame) -> DataFrame:
     """One example ``value`` for each shape of record in each file, with its number of ``records``.
 
     Records of one shape have the same fields and types, so only the examples are taken apart.
     """
-    all_objects = F.forall("records", lambda record: _json_type(record) == "object")
     examples = (
-        with_records(files, VariantType())
-        .where(all_objects)
-        .select(
-            "file_path",
-            day_of(F.col("arrived_at")).alias("arrival_date"),
-            F.explode("records").alias("value"),
-        )
+        _records(files)
         .groupBy("file_path", "arrival_date", F.schema_of_variant("value").alias("shape"))
         .agg(F.count("*").alias("records"), F.any_value("value").alias("value"))
     )

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatehouse.plans.landing import drift, raw_zone, records
-from slatehouse.sources.datasets import read_table, working_copy
-
-RUN_TIME = datetime(2023, 3, 1)
+from slatehouse.plans.defaults import RUN_TIME
+from slatehouse.plans.landing import drift, raw_zone, records, senders
+from slatehouse.sources.datasets import read_table, read_tables, working_copy
+from slatehouse.sources.documents import EXTENDED_EVENT_RECORD
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +16,23 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.inventory(read_table(spark, data_dir, "event_files"))
 
 
-def flatten_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed records with nested objects as columns, the newer apps' fields included."""
-    return records.flatten_documents(read_table(spark, data_dir, "event_files"))
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that repeat an earlier file of their sender and need no second load."""
+    return senders.redeliveries(read_table(spark, data_dir, "event_files"))
+
+
+def audit_sender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's landed events against its declared count, to find who holds a day back."""
+    return senders.reconcile_senders(*read_tables(spark, data_dir, "event_files", "batch_manifest"))
+
+
+def flatten_event_documents(
+    spark: SparkSession, data_dir: str, *, discover_fields: bool = False
+) -> DataFrame:
+    """The landed records with nested objects as columns: all declared fields, or all that occur."""
+    files = read_table(spark, data_dir, "event_files")
+    record = drift.discover_record(files) if discover_fields else EXTENDED_EVENT_RECORD
+    return records.flatten_documents(files, record)
 
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +62,5 @@ def replace_raw_partitions(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Write the landed files over the existing raw zone, and report on each of its batches."""
-    warehouse = working_copy(spark, data_dir, "raw_events")
+    warehouse = working_copy(spark, data_dir, "raw_events", partition_exports=True)
     return raw_zone.replace_batches(warehouse, read_table(spark, data_dir, "event_files"), run_time)

@@ -1,17 +1,21 @@
 """Write landed files to the raw zone: flat, still untyped, and partitioned by batch."""
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
-from slatehouse.operators.keyed import distinct_values, missing_from, skew_join
+from slatehouse.functions.times import time_literal
+from slatehouse.operators.keyed import distinct_values, listed, missing_from, skew_join
 from slatehouse.operators.ordering import number_rows
 from slatehouse.operators.shape import conform
 from slatehouse.plans.landing.records import screen_files
-from slatehouse.sources.scratch import materialize
+from slatehouse.sources.scratch import temporary_table
 from slatehouse.sources.table import Partitions, Table
 from slatehouse.sources.warehouse import Warehouse
 
@@ -30,16 +34,28 @@ def land_files(
     again replaces its own rows and no others, and only then are stored partitions rewritten.
     """
     names = files.select(F.col("file_path").alias("source_file"))
-    landed_before = skew_join(warehouse.landed_files.read(), names, ["source_file"], "left_semi")
-    stale_batches = distinct_values(landed_before, "batch_id")
-    records = _register(warehouse, files, screen_files(files, run_time, accept_late=accept_late))
-    _replace_files(warehouse.raw_zone, stale_batches, names, records.dropna(subset="position"))
-    _replace_files(
-        warehouse.rejected_records, stale_batches, names, records.dropna(subset="reason")
-    )
-    if problems := dict(records.dropna(subset="reason").groupBy("reason").count().collect()):
-        _log.warning("quarantined in %s: %s", warehouse.rejected_records.path, problems)
-    return distinct_values(records.where(F.col("reason").isNull()), "batch_id")
+    stale = _batches_of_files(warehouse, names)
+    screened = screen_files(files, run_time, accept_late=accept_late)
+    with _registered(warehouse, files, screened) as records:
+        _replace_files(warehouse.raw_zone, stale, names, records.dropna(subset="position"))
+        _replace_files(warehouse.rejected_records, stale, names, records.dropna(subset="reason"))
+        tallies = listed(records.groupBy("batch_id", "reason").count())
+    problems = Counter()
+    for _, reason, count in tallies:
+        if reason is not None:
+            problems[reason] += count
+    if problems:
+        _log.warning("quarantined in %s: %s", warehouse.rejected_records.path, dict(problems))
+    return sorted(batch for batch, reason, _ in tallies if reason is None)
+
+
+def landed_since(warehouse: Warehouse, batches: Partitions, arrival: datetime) -> DataFrame:
+    """The raw rows of ``batches`` whose files arrived at or after ``arrival``."""
+    is_recent = F.col("arrived_at") >= time_literal(arrival)
+    (first_file,) = warehouse.landed_files.read().where(is_recent).agg(F.min("file_no")).first()
+    # The bound on the number changes no result, but lets Parquet skip the files of older landings.
+    may_be_recent = F.col("record_no") >= (first_file or 0) << _POSITION_BITS
+    return warehouse.raw_zone.read(batches).where(may_be_recent & is_recent)
 
 
 def replace_batches(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> DataFrame:
@@ -50,7 +66,8 @@ def replace_batches(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     zone = warehouse.raw_zone
     before = zone.read().groupBy("batch_id").agg(F.count("*").alias("rows_before"))
     dated = screen_files(files, run_time).dropna(subset="batch_id")
-    delivered = zone.replace_partitions(_register(warehouse, files, dated))
+    with _registered(warehouse, files, dated) as records:
+        delivered = zone.replace_partitions(records)
     after = (
         zone.read()
         .groupBy(F.col("batch_id").alias("_batch"))
@@ -69,8 +86,17 @@ def replace_batches(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     )
 
 
-def _register(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Number ``records`` in order of arrival, and note which batches each file writes to.
+def _batches_of_files(warehouse: Warehouse, names: DataFrame) -> list[str | None]:
+    """The batches to which the named files wrote when they landed before."""
+    if not warehouse.landed_files.exists():
+        return []
+    landings = skew_join(warehouse.landed_files.read(), names, ["source_file"], "left_semi")
+    return distinct_values(landings, "batch_id")
+
+
+@contextmanager
+def _registered(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> Iterator[DataFrame]:
+    """``records``, parsed once and numbered in order of arrival, with a note of each file's batches.
 
     The note comes before the rows: after a crash it may name too many batches, but never too few.
     """
@@ -80,22 +106,31 @@ def _register(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> Dat
     order = ["arrived_at", "source_file"]
     numbered = number_rows(arrivals, order, "file_no", start=_last_file_no(warehouse) + 1)
     record_no = F.shiftleft("file_no", _POSITION_BITS) + F.col("position")
-    records = materialize(skew_join(records, numbered, order).withColumn("record_no", record_no))
-    warehouse.landed_files.append(records.select("file_no", "source_file", "batch_id").distinct())
-    return records
+    records = skew_join(records, numbered, order).withColumn("record_no", record_no)
+    with temporary_table(records) as stored:
+        landed = warehouse.landed_files
+        landed.append(stored.select(*landed.schema.names).distinct())
+        yield stored
 
 
 def _last_file_no(warehouse: Warehouse) -> int:
     """The highest file number in use, also in a zone whose rows were imported and not landed."""
-    (last,) = warehouse.landed_files.read().agg(F.max("file_no")).first()
-    if last is None:
-        file_no = F.shiftright("record_no", _POSITION_BITS)
-        (last,) = warehouse.raw_zone.read().agg(F.max(file_no)).first()
-    return last or 0
+    for table, file_no in (
+        (warehouse.landed_files, F.col("file_no")),
+        (warehouse.raw_zone, F.shiftright("record_no", _POSITION_BITS)),
+    ):
+        if table.exists() and (last := table.read().agg(F.max(file_no)).first()[0]):
+            return last
+    return 0
+
 
+def _replace_files(table: Table, batches: list, names: DataFrame, rows: DataFrame) -> None:
+    """Add ``rows``, in the place of those that the named files wrote to ``batches`` before."""
 
-def _replace_files(table: Table, batches: Partitions, names: DataFrame, rows: DataFrame) -> None:
     def swap(stored: DataFrame) -> DataFrame:
         return missing_from(stored, names, ["source_file"]).unionByName(conform(rows, table.schema))
 
-    table.rewrite(swap, batches)
+    if batches:
+        table.rewrite(swap, batches)
+    else:
+        table.append(rows)

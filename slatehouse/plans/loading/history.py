@@ -1,0 +1,41 @@
+"""What a table's versions tell: when it changed, in which rows, and which files it has outgrown."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slatehouse.sources.branch import Branch, open_branches
+from slatehouse.sources.table import Table
+
+
+def changes_since(table: Table, number: int) -> DataFrame:
+    """The rows gained or lost since version ``number``, with their net count in ``row_change``.
+
+    An update shows as the old row lost and the new row gained. Folders that both versions list are
+    not read, so a consumer can follow a large table at the cost of its changes.
+    """
+    earlier, latest = table.version(number), table.version()
+    gained = table.read(version=latest.without(earlier)).withColumn("row_change", F.lit(1))
+    lost = table.read(version=earlier.without(latest)).withColumn("row_change", F.lit(-1))
+    return (
+        gained.union(lost)
+        .groupBy(*table.schema.names)
+        .agg(F.sum("row_change").alias("row_change"))
+        .where(F.col("row_change") != 0)
+    )
+
+
+def unused_folders(table: Table, keep_versions: int) -> list[str]:
+    """The paths that neither the last ``keep_versions`` versions nor an open branch need.
+
+    Removing them is left to the operator. A write in progress is not yet listed anywhere, so ask
+    while no job is writing to the table.
+    """
+    if keep_versions < 1:
+        raise ValueError("at least the latest version must be kept")
+    latest = table.version().number
+    needed = [table.version(number) for number in range(latest, 0, -1)[:keep_versions]]
+    for name in open_branches(table):
+        branch = Branch(table, name)
+        needed += [branch.version(), branch.base.version()]
+    in_use = {folder for version in needed for folder in version.folders}
+    return [path for folder, path in table.stored_folders().items() if folder not in in_use]

@@ -5,24 +5,28 @@ batches of different days can't affect each other, and each is still published o
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.functions.labels import first_label
-from slatehouse.functions.times import time_literal, utc_now
-from slatehouse.operators.keyed import distinct_values, latest_per_key, missing_from
-from slatehouse.operators.merge import INSERTED, UPDATED, merge_into
-from slatehouse.operators.shape import no_rows
-from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS, TEXT
+from slatehouse.operators.keyed import latest_per_key, listed
+from slatehouse.operators.merge import Merged, merge_into
+from slatehouse.plans.loading.statuses import (
+    EMPTY,
+    HELD,
+    PUBLISHED,
+    Batch,
+    days_with_status,
+    received_batches,
+    record_statuses,
+)
+from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS
 from slatehouse.sources.branch import Branch, new_branch_name
-from slatehouse.sources.scratch import materialize
-from slatehouse.sources.table import WriteConflict
+from slatehouse.sources.table import Version, WriteConflict
 from slatehouse.sources.warehouse import Warehouse
 
-PUBLISHED, HELD, EMPTY, FAILED, NOT_RUN = "PUBLISHED", "HELD", "EMPTY", "FAILED", "NOT_RUN"
-
 _MAX_ATTEMPTS = 20
 
 _log = logging.getLogger(__name__)
@@ -58,90 +62,97 @@ def load_batches(
     manifest: DataFrame | None,
     *,
     name: str | None = None,
-    fail_on: str | None = None,
+    replace_days: bool = False,
 ) -> DataFrame:
+    """``write_audit_publish``, then record and return the statuses, under ``name`` if given.
+
+    A batch without one usable row is ``EMPTY`` whatever its day's count, and never a success.
+    """
+    loaded = write_audit_publish(warehouse, screened, order, manifest, replace_days=replace_days)
+    batches = [
+        replace(
+            batch,
+            status=EMPTY if batch.is_empty else batch.status,
+            branch_name=batch.branch_name if name is None else name,
+        )
+        for batch in loaded
+    ]
+    return record_statuses(warehouse, batches)
+
+
+def write_audit_publish(
+    warehouse: Warehouse,
+    screened: DataFrame,
+    order: Sequence[Column | str],
+    manifest: DataFrame | None,
+    *,
+    replace_days: bool = False,
+    fail_on: str | None = None,
+) -> list[Batch]:
     """Merge events on a branch, audit each day's row count there, and publish the days that pass.
 
     ``screened`` has the fact columns, the columns of ``order``, and a ``reason`` on the rows to
     leave out. A day passes if it has as many rows as ``manifest`` declares; with no manifest at
     all, as many as it had before plus its new keys. Days that fail stay on the branch for review.
+    With ``replace_days``, a day that gets a usable row loses all its earlier rows first.
 
     Any error drops the branch, as does a row with the reason ``fail_on``, which raises
     ``BatchFailed`` for the first such batch. If another load publishes one of the days meanwhile,
-    the work is done again on top of it. Returns the status rows, as recorded under ``name``.
+    the work is done again on top of it.
     """
-    received = materialize(
-        screened.dropna(subset="batch_date")
-        .groupBy("batch_date")
-        .agg(
-            F.count("*").alias("source_rows"),
-            F.count("reason").alias("rejected_rows"),
-            F.bool_or(F.col("reason") == F.lit(fail_on)).alias("_fails"),
-        )
-    )
+    received = received_batches(screened)
+    days = [batch.batch_date for batch in received if not batch.is_empty]
     events = winning_events(screened.where(F.col("reason").isNull()), *order)
-    fact = warehouse.fact.with_columns(action=TEXT)
-    for attempts_left in reversed(range(_MAX_ATTEMPTS)):
+    for _ in range(_MAX_ATTEMPTS):
         try:
-            with Branch.create(fact, new_branch_name()) as branch:
-                if fail_on and (failed := distinct_values(received.where("_fails"), "batch_date")):
-                    raise BatchFailed(failed[0], fail_on)
-                merge_into(branch, events, EVENT_KEY)
-                statuses = _audit(branch, received.drop("_fails"), events, manifest)
-                branch.publish(batches_with_status(statuses, PUBLISHED))
-            break
+            with Branch.create(warehouse.fact, new_branch_name()) as branch:
+                if fail_on:
+                    _refuse(screened, fail_on)
+                if replace_days:
+                    branch.drop_partitions(days)
+                start = branch.version()
+                merged = merge_into(branch, events, EVENT_KEY, partitions=days)
+                batches = _audit(branch, start, received, merged, manifest)
+                branch.publish(days_with_status(batches, PUBLISHED))
+                return batches
         except WriteConflict:
-            if not attempts_left:
-                raise
             _log.info("another load published the same days first; staging again")
-    statuses = statuses.withColumn("branch_name", F.lit(branch.name if name is None else name))
-    record_statuses(warehouse, statuses)
-    return statuses
+    raise WriteConflict(f"other loads published the same days first, {_MAX_ATTEMPTS} times over")
+
+
+def _refuse(screened: DataFrame, reason: str) -> None:
+    (first,) = screened.where(F.col("reason") == reason).agg(F.min("batch_date")).first()
+    if first is not None:
+        raise BatchFailed(first, reason)
 
 
 def _audit(
-    branch: Branch, received: DataFrame, events: DataFrame, manifest: DataFrame | None
-) -> DataFrame:
-    """Judge each received day by the rows that the branch's files really hold."""
-    days, action = distinct_values(received, "batch_date"), F.col("action")
-    # Files that the branch did not write may carry the actions of an earlier merge.
-    is_merged = F.col("batch_date").isin(branch.changed_partitions())
-    staged = (
-        branch.read(days)
-        .groupBy("batch_date")
-        .agg(
-            F.count_if(is_merged & (action == INSERTED)).alias("inserted_rows"),
-            F.count_if(is_merged & (action == UPDATED)).alias("updated_rows"),
-            F.count("*").alias("row_count"),
-        )
-    )
+    branch: Branch,
+    start: Version,
+    received: list[Batch],
+    merged: Mapping[str, Merged],
+    manifest: DataFrame | None,
+) -> list[Batch]:
+    """Judge each received day by the rows that the branch's files really hold after the merge."""
+    done = {batch.batch_date: merged.get(batch.batch_date, Merged()) for batch in received}
+    staged = dict(listed(rows_per_day(branch.read(done.keys()), "row_count")))
     if manifest is None:
-        before = branch.base.read(days).select(*EVENT_KEY)
-        new_keys = missing_from(events.select(*EVENT_KEY), before, EVENT_KEY)
-        expected = rows_per_day(before.union(new_keys), "expected_results")
+        before = dict(listed(rows_per_day(branch.read(done.keys(), start), "row_count")))
+        expected = {day: before.get(day, 0) + done[day].inserted_rows for day in done}
     else:
-        expected = expected_per_day(manifest)
-    outcomes = {
-        EMPTY: F.col("rejected_rows") == F.col("source_rows"),
-        PUBLISHED: F.col("row_count") == F.col("expected_results"),
-    }
-    return materialize(
-        received.join(staged, "batch_date", "left")
-        .fillna(0)
-        .join(expected, "batch_date", "left")
-        .withColumn("status", first_label(outcomes, otherwise=HELD))
-        .withColumn("held_on", F.when(F.col("status") == HELD, branch.name))
-    )
-
-
-def batches_with_status(statuses: DataFrame, status: str) -> list[str]:
-    return distinct_values(statuses.where(F.col("status") == status), "batch_date")
-
-
-def record_statuses(warehouse: Warehouse, statuses: DataFrame) -> None:
-    """Add rows to the status table, with null in the columns that they lack."""
-    table = warehouse.batch_status
-    stamped = statuses.withColumn("recorded_at", time_literal(utc_now()))
-    table.append(no_rows(table.spark, table.schema).unionByName(stamped, allowMissingColumns=True))
-    if held := batches_with_status(statuses, HELD):
-        _log.warning("held for review after a failed row count audit: %s", ", ".join(held))
+        expected = dict(listed(expected_per_day(manifest.where(F.col("batch_id").isin([*done])))))
+
+    def judged(batch: Batch) -> Batch:
+        day = batch.batch_date
+        passed = staged.get(day, 0) == expected.get(day)
+        return replace(
+            batch,
+            **done[day]._asdict(),
+            branch_name=branch.name,
+            row_count=staged.get(day, 0),
+            expected_results=expected.get(day),
+            status=PUBLISHED if passed else HELD,
+            held_on=branch.name if day in merged and not passed else None,
+        )
+
+    return list(map(judged, received))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from slatehouse.functions.times import time_literal
 from slatehouse.operators.merge import KEPT
-from slatehouse.plans.loading import raw, review, staged, upkeep
+from slatehouse.plans.defaults import RUN_TIME
+from slatehouse.plans.loading import history, raw, review, staged, upkeep
 from slatehouse.plans.loading.publish import BatchFailed, rows_per_day
 from slatehouse.plans.reports import activity
 from slatehouse.schemas import DIMENSION_TABLES, FLAG, LONG, TEXT
@@ -18,8 +19,6 @@ from slatehouse.sources.branch import Branch
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 from slatehouse.sources.warehouse import Warehouse
 
-RUN_TIME = datetime(2023, 3, 1)
-
 _log = logging.getLogger(__name__)
 
 
@@ -42,7 +41,7 @@ def ingest_event_files(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The fact table after the whole daily load, from landed JSON to published days."""
-    warehouse = working_copy(spark, data_dir, "fact_events")
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
     files, manifest = read_tables(spark, data_dir, "event_files", "batch_manifest")
     raw.ingest_files(warehouse, files, run_time, manifest)
     return warehouse.fact.read()
@@ -105,11 +104,21 @@ def rerun_load_without_duplicates(
 
 def append_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a plain bulk insert of the raw zone."""
-    warehouse = working_copy(spark, data_dir, "fact_events")
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
     raw.append_raw(warehouse, read_table(spark, data_dir, "raw_events"))
     return warehouse.fact.read()
 
 
+def compact_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-insert the raw zone, then join each day's scattered files; reports on every day."""
+    warehouse = working_copy(spark, data_dir, "fact_events")
+    raw.append_raw(warehouse, read_table(spark, data_dir, "raw_events"))
+    before = warehouse.fact.version()
+    upkeep.compact(warehouse.fact)
+    rewritten = F.col("batch_date").isin(warehouse.fact.version().differing_partitions(before))
+    return rows_per_day(warehouse.fact.read(), "row_count").withColumn("compacted", rewritten)
+
+
 def active_users_after_load(
     spark: SparkSession,
     data_dir: str,
@@ -144,7 +153,7 @@ def merge_update_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after replacing each staged day by its newest delivery."""
-    warehouse = working_copy(spark, data_dir, "fact_events")
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
     staged.replace_days(warehouse, read_table(spark, data_dir, "staged_events"))
     return warehouse.fact.read()
 
@@ -178,7 +187,7 @@ def read_fact_at_branch(
 
 def publish_audited_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after publishing the open branches that pass their audit."""
-    warehouse = working_copy(spark, data_dir, "fact_events")
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
     rows, manifest = read_tables(spark, data_dir, "staged_events", "batch_manifest")
     staged.publish_passing(warehouse, rows, manifest)
     return warehouse.fact.read()
@@ -186,7 +195,7 @@ def publish_audited_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_publish_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop between the first publish and its status record, then restart."""
-    warehouse = working_copy(spark, data_dir, "fact_events")
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
     rows, manifest = read_tables(spark, data_dir, "staged_events", "batch_manifest")
 
     def stop(days: list[str]) -> None:
@@ -221,6 +230,13 @@ def revert_last_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact.read()
 
 
+def last_publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows gained and lost by publishing the open branches, for consumers downstream."""
+    warehouse = working_copy(spark, data_dir, "fact_events")
+    staged.publish_unaudited(warehouse, read_table(spark, data_dir, "staged_events"))
+    return history.changes_since(warehouse.fact, warehouse.fact.version().previous)
+
+
 def expire_stale_branches(
     spark: SparkSession,
     data_dir: str,
@@ -281,7 +297,7 @@ def partition_fact_by_day(
 
 
 def _merged_fact(spark: SparkSession, data_dir: str, *, update: bool, insert: bool) -> DataFrame:
-    warehouse = working_copy(spark, data_dir, "fact_events")
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
     rows = read_table(spark, data_dir, "staged_events")
     staged.merge_staged(warehouse, rows, update=update, insert=insert)
     return warehouse.fact.with_columns(action=TEXT).read().fillna(KEPT, subset="action")

@@ -1,5 +1,6 @@
 """Loads from landed files and from the raw zone into the fact table."""
 
+from dataclasses import replace
 from datetime import datetime
 from typing import Literal
 
@@ -10,18 +11,17 @@ from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file
 from slatehouse.functions.times import day_text, parse_event_time, time_literal
 from slatehouse.operators.merge import merge_into
-from slatehouse.plans.landing.raw_zone import land_files
+from slatehouse.plans.landing.raw_zone import land_files, landed_since
 from slatehouse.plans.loading.publish import (
-    FAILED,
-    NOT_RUN,
     BatchFailed,
     load_batches,
-    record_statuses,
-    rows_per_day,
     winning_events,
+    write_audit_publish,
 )
+from slatehouse.plans.loading.statuses import FAILED, received_batches, record_statuses
 from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS
 from slatehouse.sources.branch import Branch, new_branch_name
+from slatehouse.sources.table import Partitions
 from slatehouse.sources.warehouse import Warehouse
 
 # A raw row tells its day twice, by its folder and in a column. A load can trust either one, or
@@ -30,6 +30,9 @@ DaySource = Literal["batch_id", "batch_date", "both"]
 
 BAD_TIME = "BAD_TIME"
 
+# The order in which landed records override each other.
+_ARRIVAL = ("arrived_at", "source_file", "record_no")
+
 
 def ingest_files(
     warehouse: Warehouse,
@@ -46,14 +49,40 @@ def ingest_files(
     whatever order the files are processed. Records in another day's file are quarantined, unless
     ``accept_late`` loads them into their own day. Returns the batches' status rows.
     """
-    raw = warehouse.raw_zone.read(land_files(warehouse, files, run_time, accept_late=accept_late))
+    batches = land_files(warehouse, files, run_time, accept_late=accept_late)
+    return load_from_zone(warehouse, batches, manifest, accept_late=accept_late)
+
+
+def load_from_zone(
+    warehouse: Warehouse,
+    batches: Partitions,
+    manifest: DataFrame | None = None,
+    *,
+    accept_late: bool = False,
+    replace_days: bool = False,
+) -> DataFrame:
+    """Merge, audit and publish landed ``batches``, for instance after a manifest was corrected.
+
+    A merge deletes nothing. ``replace_days`` makes each day exactly what the zone holds instead,
+    so that events which an amended file no longer has leave the fact table.
+    """
+    raw = warehouse.raw_zone.read(batches)
     if not accept_late:
         raw = raw.where(F.col("batch_id") == batch_of_file(F.col("source_file")))
-    # Rows that were imported into the zone have no arrival, and rank lowest by their number alone.
-    raw = raw.withColumn("source_file", F.when(F.isnotnull("arrived_at"), F.col("source_file")))
-    order = ["arrived_at", "source_file", "record_no"]
-    events = _typed(_screen(raw, "both"), *order)
-    return load_batches(warehouse, events, order, manifest)
+    return load_batches(warehouse, _landed(raw), _ARRIVAL, manifest, replace_days=replace_days)
+
+
+def ingest_increment(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> DataFrame:
+    """``ingest_files`` for a warehouse that has published all files before these.
+
+    The day so far is not merged again: only ``files`` are, together with any file that arrived
+    after the first of them and so may override them. A day is not complete while files still
+    arrive, so the audit counts the source, and late records go to their own day.
+    """
+    batches = land_files(warehouse, files, run_time, accept_late=True)
+    (first_arrival,) = files.agg(F.min("arrived_at")).first()
+    raw = landed_since(warehouse, batches, first_arrival or run_time)
+    return load_batches(warehouse, _landed(raw), _ARRIVAL, manifest=None)
 
 
 def load_raw(
@@ -69,27 +98,24 @@ def load_raw_strictly(warehouse: Warehouse, raw: DataFrame, manifest: DataFrame
     The batches before it are still audited and published. It is recorded as failed, with the
     error, and the batches after it as not run.
     """
-    events, name = _admit(warehouse, raw, "batch_id"), new_branch_name()
+    events, order = _admit(warehouse, raw, "batch_id"), ["record_no"]
     try:
-        load_batches(warehouse, events, ["record_no"], manifest, name=name, fail_on=BAD_TIME)
+        batches = write_audit_publish(warehouse, events, order, manifest, fail_on=BAD_TIME)
     except BatchFailed as error:
-        day = F.col("batch_date")
-        load_batches(warehouse, events.where(day < error.batch), ["record_no"], manifest, name=name)
-        outcome = {
-            "branch_name": F.lit(name),
-            "status": first_label({FAILED: day == error.batch}, otherwise=NOT_RUN),
-            "error": F.when(day == error.batch, str(error)),
-        }
-        left_out = rows_per_day(events.where(day >= error.batch), "source_rows")
-        record_statuses(warehouse, left_out.withColumns(outcome))
+        is_earlier = F.col("batch_date") < error.batch
+        loaded = write_audit_publish(warehouse, events.where(is_earlier), order, manifest)
+        failed, *not_run = received_batches(events.where(~is_earlier))
+        failed = replace(failed, status=FAILED, error=str(error))
+        record_statuses(warehouse, [*loaded, failed, *not_run])
         raise
+    record_statuses(warehouse, batches)
 
 
 def stage_raw_batch(warehouse: Warehouse, batch_id: str) -> Branch:
     """Merge one partition of the raw zone into the fact table on a new, unpublished branch."""
     with Branch.create(warehouse.fact, new_branch_name()) as branch:
         events = _admit(warehouse, warehouse.raw_zone.read([batch_id]), "both")
-        merge_into(branch, _usable_winners(events), EVENT_KEY)
+        merge_into(branch, _usable_winners(events), EVENT_KEY, partitions=[batch_id])
     return branch
 
 
@@ -113,6 +139,13 @@ def typed_by_own_time(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return typed.dropna(subset="time_stamp")
 
 
+def _landed(raw: DataFrame) -> DataFrame:
+    """Rows of the zone, screened and typed, with the columns of ``_ARRIVAL``."""
+    # Rows that were imported into the zone have no arrival, and rank lowest by their number alone.
+    raw = raw.withColumn("source_file", F.when(F.isnotnull("arrived_at"), F.col("source_file")))
+    return _typed(_screen(raw, "both"), *_ARRIVAL)
+
+
 def _admit(warehouse: Warehouse, raw: DataFrame, day: DaySource) -> DataFrame:
     """Quarantine the unusable rows as they were sent, and return all rows typed."""
     screened = _screen(raw, day)

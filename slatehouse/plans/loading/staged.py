@@ -1,28 +1,32 @@
 """Merge, publish and clear away staged events. ``review`` explains branches and batches."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import groupby, zip_longest
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import time_literal
-from slatehouse.operators.keyed import distinct_values, missing_from, skew_join
-from slatehouse.operators.merge import merge_into
-from slatehouse.plans.loading.publish import (
+from slatehouse.operators.keyed import distinct_values, listed, missing_from, skew_join
+from slatehouse.operators.merge import insert_missing, merge_into
+from slatehouse.operators.shape import literal_rows
+from slatehouse.plans.loading.publish import load_batches, winning_events, write_audit_publish
+from slatehouse.plans.loading.review import BATCH, audit_batches
+from slatehouse.plans.loading.statuses import (
     HELD,
     PUBLISHED,
-    load_batches,
+    Batch,
+    days_with_status,
     record_statuses,
-    winning_events,
 )
-from slatehouse.plans.loading.review import BATCH, audit_batches
-from slatehouse.schemas import EVENT_KEY, TEXT
-from slatehouse.sources.branch import Branch
+from slatehouse.schemas import EVENT_KEY, TEXT, schema_of
+from slatehouse.sources.branch import Branch, new_branch_name
 from slatehouse.sources.scratch import materialize
 from slatehouse.sources.table import Table
 from slatehouse.sources.warehouse import Warehouse
@@ -31,14 +35,18 @@ from slatehouse.sources.warehouse import Warehouse
 def merge_staged(
     warehouse: Warehouse, staged: DataFrame, *, update: bool = True, insert: bool = True
 ) -> list[str]:
-    """Merge all of ``staged`` without an audit, and name the days that it has events for.
+    """Merge all of ``staged`` without an audit, and name the days that it may have changed.
 
     Rows without an id could never be matched again and are quarantined. The files that the merge
     writes note each row's ``action``, for readers who declare that column.
     """
+    if not (update or insert):
+        raise ValueError("a merge must update, insert or both")
     warehouse.set_aside("staged_events", _screen(staged))
     fact, events = warehouse.fact.with_columns(action=TEXT), winning_events(staged, "stage_no")
-    return merge_into(fact, events, EVENT_KEY, update=update, insert=insert)
+    if update:
+        return sorted(merge_into(fact, events, EVENT_KEY, insert=insert))
+    return insert_missing(fact, events, EVENT_KEY)
 
 
 def replace_days(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -63,27 +71,32 @@ def publish_unaudited(warehouse: Warehouse, staged: DataFrame) -> None:
     merge_into(warehouse.fact, winning_events(staged, "branch_name", "stage_no"), EVENT_KEY)
 
 
-def publish_passing(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    manifest: DataFrame,
-    on_publish: Callable[[list[str]], None] | None = None,
-) -> None:
+def publish_passing(warehouse: Warehouse, staged: DataFrame, manifest: DataFrame) -> None:
     """Audit each batch against the table as it is, and publish all that pass in one change.
 
-    The rows of held batches are quarantined for review. ``on_publish`` is told the published
-    days. The statuses are recorded last, so a batch that has one is finished.
+    The rows of held batches are quarantined for review, and every batch gets a status. If another
+    load publishes one of the days after the audit, this raises ``WriteConflict``.
     """
-    stored = warehouse.fact.read(distinct_values(staged, "batch_date"))
-    status = first_label({PUBLISHED: F.col("passed")}, otherwise=HELD)
-    audit = materialize(audit_batches(staged, stored, manifest).withColumn("status", status))
-    judged = skew_join(staged, audit.select(*BATCH, "passed"), BATCH)
-    reason = first_label({HELD: ~F.col("passed"), "NO_ID": F.col("id").isNull()})
-    warehouse.set_aside("staged_events", judged.withColumn("reason", reason))
-    days = merge_into(warehouse.fact, winning_events(judged.where("passed"), "stage_no"), EVENT_KEY)
-    if days and on_publish:
-        on_publish(days)
-    record_statuses(warehouse, audit.withColumnRenamed("staged_rows", "source_rows"))
+    with Branch.create(warehouse.fact, new_branch_name()) as branch:
+        batches = [
+            Batch(
+                row.batch_date,
+                row.staged_rows,
+                branch_name=row.branch_name,
+                status=PUBLISHED if row.passed else HELD,
+                row_count=row.row_count,
+                expected_results=row.expected_results,
+            )
+            for row in listed(audit_batches(staged, branch.read(), manifest))
+        ]
+        passing = [(it.branch_name, it.batch_date) for it in batches if it.status == PUBLISHED]
+        accepted = _of_batches(staged, passing)
+        held = _of_batches(staged, passing, "left_anti").withColumn("reason", F.lit(HELD))
+        warehouse.set_aside("staged_events", _screen(accepted).union(held))
+        days = days_with_status(batches, PUBLISHED)
+        merge_into(branch, winning_events(accepted, "stage_no"), EVENT_KEY, partitions=days)
+        branch.publish()
+    record_statuses(warehouse, batches)
 
 
 def publish_in_order(
@@ -95,17 +108,26 @@ def publish_in_order(
     """Audit and publish batches in order of branch name, each against what is published by then.
 
     Only batches of one day can affect each other, so every day's first batch goes in one step,
-    then every day's second, and so on. After a stop, calling this again skips the batches that
-    have a status. One that was published without getting its status passes again with the same
-    count, and merging it twice changes nothing.
+    then every day's second, and so on. ``on_publish`` is told each step's published days.
+
+    Statuses are recorded last, and after a stop, calling this again skips the batches that have
+    one. A batch that was published without getting its status passes again with the same count,
+    and merging it twice changes nothing.
     """
+    warehouse.set_aside("staged_events", _screen(staged))
     waiting = missing_from(staged.select(*BATCH).distinct(), warehouse.batch_status.read(), BATCH)
-    turn = F.row_number().over(Window.partitionBy("batch_date").orderBy("branch_name"))
-    waiting = materialize(waiting.withColumn("turn", turn))
-    for step in distinct_values(waiting, "turn"):
-        due = waiting.where(F.col("turn") == step).select(*BATCH)
-        rows = materialize(skew_join(staged, due, BATCH, "left_semi"))
-        publish_passing(warehouse, rows, manifest, on_publish)
+    queue_of_day = defaultdict(list)
+    for batch in sorted(listed(waiting)):
+        queue_of_day[batch.batch_date].append(batch)
+    for step in zip_longest(*queue_of_day.values()):
+        due = [batch for batch in step if batch]
+        rows = _screen(_of_batches(staged, due))
+        batches = write_audit_publish(warehouse, rows, ["stage_no"], manifest)
+        if on_publish and (days := days_with_status(batches, PUBLISHED)):
+            on_publish(days)
+        names = {day: name for name, day in due}
+        named = [replace(batch, branch_name=names[batch.batch_date]) for batch in batches]
+        record_statuses(warehouse, named)
 
 
 def publish_concurrently(
@@ -124,6 +146,7 @@ def publish_concurrently(
         rows = _screen(staged.where(F.col("branch_name") == name))
         load_batches(warehouse, rows, ["stage_no"], manifest, name=name)
 
+    warehouse.set_aside("staged_events", _screen(staged))
     loads, last_load_of = [], {}
     batches = distinct_values(staged, F.struct(*BATCH))
     with ThreadPoolExecutor(max_loads) as pool:
@@ -154,5 +177,14 @@ def expire_branches(staging: Table, as_of: datetime, retention: timedelta) -> Da
     return branches.join(left, "branch_name", "left").fillna(0, subset="rows_left")
 
 
+def _of_batches(
+    staged: DataFrame, batches: Iterable[tuple[str, str]], how: str = "left_semi"
+) -> DataFrame:
+    """The rows of the given (branch, day) pairs, or with an anti join all other rows."""
+    pairs = [dict(zip(BATCH, batch, strict=True)) for batch in batches]
+    chosen = literal_rows(staged.sparkSession, schema_of(**dict.fromkeys(BATCH, TEXT)), pairs)
+    return skew_join(staged, chosen, BATCH, how)
+
+
 def _screen(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reason", F.when(F.col("id").isNull(), "NO_ID"))

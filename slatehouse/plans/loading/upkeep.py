@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slatehouse.functions.text import plain_spelling
 from slatehouse.functions.times import day_text, time_literal
-from slatehouse.operators.keyed import latest_per_key, skew_join
+from slatehouse.operators.keyed import distinct_values, latest_per_key, skew_join
 from slatehouse.operators.shape import no_rows, update_where
 from slatehouse.plans.dimensions import (
     OBJECT,
@@ -51,6 +51,31 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
+def compact(table: Table) -> None:
+    """Rewrite each partition that appends have spread over several folders; no row changes."""
+    folders = table.version().folders_per_partition()
+    if scattered := [partition for partition, count in folders.items() if count > 1]:
+        table.rewrite(lambda rows: rows, scattered)
+
+
+def remove_repeats(warehouse: Warehouse) -> None:
+    """Apply ``without_repeats`` to the days that hold a key twice, and leave the others alone."""
+    copies = warehouse.fact.read().dropna(subset="id").groupBy(*EVENT_KEY).count()
+    if days := distinct_values(copies.where(F.col("count") > 1), "batch_date"):
+        warehouse.fact.rewrite(without_repeats, days)
+
+
+def repair_spelling(warehouse: Warehouse) -> None:
+    """Apply ``with_repaired_spelling`` to the days that need it, and leave the others alone."""
+    members = [warehouse.table(name).read() for name in ("dim_verb", "dim_object", "dim_product")]
+
+    def repaired(events: DataFrame) -> DataFrame:
+        return with_repaired_spelling(events, *members)
+
+    if days := distinct_values(repaired(warehouse.fact.read()).where("repaired"), "batch_date"):
+        warehouse.fact.rewrite(repaired, days)
+
+
 def without_repeats(events: DataFrame) -> DataFrame:
     """One row per merge key, the last loaded. Rows without an id can't be matched and all stay."""
     order = ("elt_created_at", "time_stamp", "user_id", "verb", "object", "product")

@@ -14,7 +14,8 @@ def recommend(events: DataFrame, products: DataFrame, places: int = 3) -> DataFr
 
     This is item-based collaborative filtering: two products are as similar as the cosine of their
     audiences, and a product scores the sum of its similarities to those that the user has. Ties go
-    to the product with more users.
+    to the product with more users. Users with the same products get the same offers, so each
+    distinct set of products is scored only once.
     """
     catalogue = distinct_values(PRODUCT.names(products.where("is_active")), "product")
     uses = events.select("user_id", "product").dropna().where(F.col("product").isin(catalogue))
@@ -27,19 +28,16 @@ def recommend(events: DataFrame, products: DataFrame, places: int = 3) -> DataFr
         .agg(F.map_from_entries(F.collect_list(F.struct("item_b", cosine))).alias("similarity"))
     )
     unused = F.array_except(F.lit(catalogue).cast("array<string>"), "used")
-    candidates = (
-        uses.groupBy("user_id")
-        .agg(F.sort_array(F.collect_set("product")).alias("used"))
-        .withColumn("product_name", F.explode(unused))
-    )
+    users = uses.groupBy("user_id").agg(F.sort_array(F.collect_set("product")).alias("used"))
+    candidates = users.select("used").distinct().withColumn("product_name", F.explode(unused))
     score = F.aggregate(
         "used",
         F.lit(0.0),
         lambda total, name: total + F.coalesce(F.try_element_at("similarity", name), F.lit(0.0)),
     )
     scored = skew_join(candidates, model, ["product_name"], "left").select(
-        "user_id", "product_name", "audience", score.alias("score")
+        "used", "product_name", "audience", score.alias("score")
     )
     order = [F.desc("score"), F.desc("audience"), "product_name"]
-    best = top_per_key(scored, ["user_id"], order, places)
-    return best.select("user_id", "place", "product_name", "score")
+    best = top_per_key(scored, ["used"], order, places)
+    return skew_join(users, best, ["used"]).select("user_id", "place", "product_name", "score")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file
-from slatehouse.functions.times import day_of, parse_event_time
+from slatehouse.functions.times import day_of, day_text, parse_event_time
 from slatehouse.operators.keyed import missing_from, skew_join
 from slatehouse.plans.dimensions import USER, Dimension, look_up_user_version, user_timeline
 from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
@@ -60,6 +60,19 @@ def reconcile_days(events: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def day_checks(events: DataFrame) -> DataFrame:
+    """Per partition, the events of another day and those stamped later than their own load.
+
+    While no partition has a misfiled row, reports may skip partitions by their name.
+    """
+    time = F.col("time_stamp")
+    return events.groupBy("batch_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(day_text(time) != F.col("batch_date")).alias("misfiled_rows"),
+        F.count_if(time > F.col("elt_created_at")).alias("future_rows"),
+    )
+
+
 def orphan_values(events: DataFrame, members: Members) -> DataFrame:
     """The values in events that their dimension lacks. Events are counted before the join."""
     key = ["dimension", "orphan_value"]

@@ -18,6 +18,11 @@ def audit_published_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconcile_days(*read_tables(spark, data_dir, "fact_events", "batch_manifest"))
 
 
+def audit_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published day's misfiled events and wrong clocks; tells if pruning by day is safe."""
+    return checks.day_checks(read_table(spark, data_dir, "fact_events"))
+
+
 def orphan_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, verbs, objects and products in the fact table that no dimension knows."""
     events = read_table(spark, data_dir, "fact_events")

@@ -5,12 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from slatehouse.operators.intervals import join_valid_versions
+from slatehouse.plans.defaults import AS_OF
 from slatehouse.plans.loading.staged import merge_staged
 from slatehouse.plans.reports import activity, engagement, estimates, summaries
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 
-AS_OF = datetime(2023, 2, 1)
-
 
 def active_users_by_product(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, prune_days: bool = False

@@ -5,10 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatehouse.plans.users import history, updates
-from slatehouse.sources.datasets import read_table, working_copy
-
-RUN_TIME = datetime(2023, 3, 1)
+from slatehouse.plans.defaults import AS_OF, RUN_TIME
+from slatehouse.plans.users import history, updates, versions
+from slatehouse.sources.datasets import read_table, read_tables, working_copy
 
 _USERS = "dim_user_type2"
 
@@ -38,6 +37,11 @@ def sync_user_roster(
     return warehouse.users.read()
 
 
+def preview_roster_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school, how many users the roster would add, expire and change, before it is applied."""
+    return versions.preview_roster(*read_tables(spark, data_dir, _USERS, "user_roster"))
+
+
 def splice_late_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users' histories, rebuilt with every change in its true place, backdated ones too."""
     warehouse = working_copy(spark, data_dir, _USERS)
@@ -82,11 +86,7 @@ def user_version_history(
 
 
 def monthly_user_headcount(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: datetime = datetime(2023, 2, 1),
-    months: int = 4,
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, months: int = 4
 ) -> DataFrame:
     """Users by school, type and grade at the start of each of the last months."""
     this_month = as_of.year * 12 + as_of.month - 1

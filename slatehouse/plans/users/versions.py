@@ -66,10 +66,8 @@ def apply_changes(
 
 def sync_roster(users: DataFrame, roster: DataFrame, as_of: datetime) -> DataFrame:
     """Follow a full roster: version changed users, add new ones, and expire those who left."""
-    current = users.dropna(subset="user_id").groupBy("user_id")
     differing = (
-        current.agg(_current_attributes().alias("_current"))
-        .join(_listed_users(roster), "user_id", "full")
+        _beside_roster(users, roster)
         .where(~F.col("attributes").eqNullSafe(F.col("_current")))
         .select("user_id", "attributes")
     )
@@ -81,6 +79,25 @@ def sync_roster(users: DataFrame, roster: DataFrame, as_of: datetime) -> DataFra
     return _expire(users, endings).unionByName(added)
 
 
+def preview_roster(users: DataFrame, roster: DataFrame) -> DataFrame:
+    """What ``sync_roster`` would do, per school: the roster's, or for leavers their present one.
+
+    A school that is missing from an export shows here before all its users are expired.
+    """
+    now, then = F.col("_current"), F.col("attributes")
+    return (
+        _beside_roster(users, roster)
+        .where(now.isNotNull() | then.isNotNull())
+        .groupBy(F.coalesce(then, now)["school_id"].alias("school_id"))
+        .agg(
+            F.count_if(now.isNull()).alias("joining_users"),
+            F.count_if(then.isNull()).alias("leaving_users"),
+            F.count_if(now != then).alias("changed_users"),
+            F.count_if(now == then).alias("unchanged_users"),
+        )
+    )
+
+
 def placeholder_versions(users: DataFrame, events: DataFrame, run_time: datetime) -> DataFrame:
     """Only the rows to add: a version without attributes for each user known from events alone."""
     seen = events.dropna(subset="user_id").groupBy("user_id")
@@ -197,6 +214,13 @@ def _listed_users(roster: DataFrame) -> DataFrame:
     return lines.agg(F.max_by(F.struct(*USER_ATTRIBUTES), "roster_no").alias("attributes"))
 
 
+def _beside_roster(users: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each user's ``_current`` and listed ``attributes``, either null where there are none."""
+    stored = users.dropna(subset="user_id").groupBy("user_id")
+    current = stored.agg(_current_attributes().alias("_current"))
+    return current.join(_listed_users(roster), "user_id", "full")
+
+
 def _mark_repeats(points: DataFrame, *precedence: str) -> DataFrame:
     """Keep one point per user and instant, and tell whether it ``repeats`` the one before."""
     instant = ["user_id", "changed_at"]

@@ -7,24 +7,41 @@ from slatehouse.sources.scratch import new_scratch_path
 from slatehouse.sources.warehouse import Warehouse
 
 
+def read_export(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A Parquet file or folder that holds rows of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The published table if ``data_dir`` is a warehouse, else ``<data_dir>/<name>.parquet``."""
     stored = Warehouse(spark, data_dir).table(name)
-    if stored.exists():
-        return stored.read()
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return stored.read() if stored.exists() else read_export(spark, name, _export(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse in the shared folder, holding the named tables of ``data_dir``.
+def working_copy(
+    spark: SparkSession, data_dir: str, *names: str, partition_exports: bool = False
+) -> Warehouse:
+    """A new warehouse in the shared folder that starts with the named tables of ``data_dir``.
 
-    Queries that write do so here and never change their input.
+    Queries that write do so here and never change their input. The copy shares the input's files,
+    so a query pays only for the partitions that it changes. With ``partition_exports`` an export
+    is stored in partitions first, for queries whose product is the whole partitioned table.
     """
     warehouse = Warehouse(spark, new_scratch_path(spark, "warehouse"))
     for name in names:
-        warehouse.table(name).overwrite(read_table(spark, data_dir, name))
+        stored, copy = Warehouse(spark, data_dir).table(name), warehouse.table(name)
+        if stored.exists():
+            copy.adopt(stored)
+        elif partition_exports:
+            copy.overwrite(read_table(spark, data_dir, name))
+        else:
+            copy.adopt(_export(data_dir, name))
     return warehouse
+
+
+def _export(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -63,8 +63,16 @@ def with_records(files: DataFrame, record: DataType = EVENT_RECORD) -> DataFrame
     wrapped = F.concat(F.lit("["), "content", F.lit(",null]"))
     parsed = F.from_json(wrapped, ArrayType(ArrayType(record)), _STRICT_JSON)
     # A generator is evaluated once per file; a plain column would be parsed again by each filter.
-    files = files.withColumn("records", F.explode(F.array(parsed)))
+    files = _on_all_cores(files).withColumn("records", F.explode(F.array(parsed)))
     document = F.get("records", 0)
     is_complete = (F.size("records") == 2) & F.get("records", 1).isNull()
     only_records = F.forall(document, lambda element: element.isNotNull())
     return files.withColumn("records", F.when(is_complete & only_records, document))
+
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """JSON compresses so well that a table of documents can have fewer splits than cores."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_path")

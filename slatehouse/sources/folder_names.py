@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 _PLAIN = "[0-9A-Za-z][0-9A-Za-z_-]*"
 
+# What Spark calls the folder of the null partition.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
 
-def encode(text: str) -> str:
+
+def encode(text: str | None) -> str:
+    if text is None:
+        return _NULL
     return text if re.fullmatch(_PLAIN, text) else "~" + text.encode().hex().upper()
 
 
-def decode(name: str) -> str:
+def decode(name: str) -> str | None:
+    if name == _NULL:
+        return None
     return bytes.fromhex(name[1:]).decode() if name.startswith("~") else name
 
 

@@ -1,12 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import os
-import uuid
+import secrets
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def fresh_name(prefix: str) -> str:
+    """A name that no other run uses."""
+    return prefix + secrets.token_hex(8)
+
+
 class Folder:
     """A folder, which need not exist yet. It offers no way to remove or overwrite anything."""
 
@@ -16,9 +21,6 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def child(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
-
     def contains(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
@@ -38,7 +40,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear with its whole text at once; false if the name is taken."""
-        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
+        draft = self._entry(fresh_name("_draft-"))
         try:
             stream = self._files.create(draft, False)
             try:
@@ -69,10 +71,10 @@ class OwnFolder(Folder):
     """A folder under a fresh random name: made by this run, and so safe for it to remove."""
 
     def __init__(self, parent: Folder, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.name = fresh_name(prefix)
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def remove_all_but(self, keep: frozenset[str] = frozenset()) -> None:
-        """Remove the entries not named in ``keep``, or the whole folder if nothing is kept."""
+    def remove(self, keep: frozenset[str] = frozenset()) -> None:
+        """Remove the whole folder or, if some entries are to be kept, all the others."""
         for name in set(self.names()) - keep if keep else ["."]:
             self._files.delete(self._entry(name), True)

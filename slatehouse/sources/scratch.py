@@ -1,10 +1,13 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatehouse.sources.folders import Folder, OwnFolder, fresh_name
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -24,10 +27,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{fresh_name(label + '-')}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives a lost executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for large rows that are not needed after the block, which removes them.
+
+    Each use reads only its own columns, and Spark plans joins by the real size of the files.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(Folder(spark, shared_root(spark)), prefix="temporary-")
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

@@ -12,13 +12,18 @@ was made from.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from slatehouse.functions.times import utc_now
+from slatehouse.operators.keyed import distinct_values
 from slatehouse.operators.shape import conform, no_rows
 from slatehouse.schemas import schema_of
 from slatehouse.sources import folder_names
@@ -27,6 +32,9 @@ from slatehouse.sources.folders import Folder, OwnFolder
 # A choice of partitions by value; None stands for the whole table.
 Partitions = Collection[str | None] | None
 
+# Stands in the list of folders for rows that are still read from where the table adopted them.
+_ORIGIN = "origin"
+
 
 class WriteConflict(RuntimeError):
     """Another writer changed the same partitions first; nothing was published."""
@@ -47,9 +55,13 @@ class Version:
     previous: int = 0
     folders: list[str] = field(default_factory=list)
     increments: dict[str, int] = field(default_factory=dict)
+    made_at: str | None = None
+
+    def folders_per_partition(self) -> Counter[str | None]:
+        return Counter(map(_partition_of, self.folders))
 
     def partitions(self) -> set[str | None]:
-        return {_partition_of(folder) for folder in self.folders}
+        return set(self.folders_per_partition())
 
     def folders_of(self, partitions: Partitions) -> set[str]:
         if partitions is None:
@@ -57,6 +69,13 @@ class Version:
         wanted = set(partitions)
         return {folder for folder in self.folders if _partition_of(folder) in wanted}
 
+    def without(self, other: "Version") -> "Version":
+        """The part of this version that ``other`` lacks."""
+        return replace(self, folders=sorted(set(self.folders) - set(other.folders)))
+
+    def differing_partitions(self, other: "Version") -> set[str | None]:
+        return self.without(other).partitions() | other.without(self).partitions()
+
     def includes(self, increment: Increment | None) -> bool:
         return bool(increment) and self.increments.get(increment.stream, -1) >= increment.number
 
@@ -100,17 +119,35 @@ class Table:
     def read(self, partitions: Partitions = None, version: Version | None = None) -> DataFrame:
         """The rows of the chosen partitions; no other folder is listed or opened."""
         folders = (version or self.version()).folders_of(partitions)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-        rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in sorted(folders)))
-        if self.partition_by:
-            rows = rows.withColumn(self.partition_by, folder_names.decoded(self.partition_by))
-        return rows.select(*self.schema.names)
+        adopted = {folder for folder in folders if folder.startswith(_ORIGIN)}
+        parts = [self._read_origin(set(map(_partition_of, adopted)))] if adopted else []
+        if own := folders - adopted:
+            parts.append(self._read_folders(own))
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
+
+    def adopt(self, origin: "str | Table") -> None:
+        """Create the table from a Parquet export or another table, without copying a row.
+
+        A partition gets files of its own when it is first rewritten. Until then it is read from
+        ``origin``, which is never written to; an export must stay as it is.
+        """
+        if isinstance(origin, Table):
+            note = {"path": origin.path, "version": origin.version().number}
+        else:
+            note = {"path": origin}
+        if self.exists() or not self._data.create_text(f"_{_ORIGIN}.json", json.dumps(note)):
+            raise FileExistsError(f"{self.path} exists already")
+        folders = {_ORIGIN}
+        if column := self.partition_by:
+            names = map(folder_names.encode, distinct_values(self._read_origin(None), column))
+            folders = {f"{_ORIGIN}/{column}={name}" for name in names}
+        self._commit(Version(), None, folders)
 
     def append(self, rows: DataFrame, increment: Increment | None = None) -> None:
         """Add ``rows``, matching columns by name. No stored row is read or rewritten."""
-        self.extend(lambda _: rows, partitions=(), increment=increment)
+        base = self.version()
+        if not base.includes(increment):
+            self.write(rows, base, read=(), replaced=(), increment=increment)
 
     def extend(
         self,
@@ -124,19 +161,8 @@ class Table:
         """
         base = self.version()
         if not base.includes(increment):
-            written = self._write(additions(self.read(partitions, base)))
-            self._commit(base, partitions, base.folders_of(partitions) | written, increment)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self.version(), None, self._write(rows))
-
-    def replace_partitions(self, rows: DataFrame) -> set[str | None]:
-        """Replace the partitions that occur in ``rows``, keep all others, and name the former."""
-        base, written = self.version(), self._write(rows)
-        partitions = {_partition_of(folder) for folder in written}
-        self._commit(base, partitions, written)
-        return partitions
+            rows = additions(self.read(partitions, base))
+            self.write(rows, base, read=partitions, replaced=(), increment=increment)
 
     def rewrite(
         self,
@@ -150,8 +176,36 @@ class Table:
         """
         base = self.version()
         if not base.includes(increment):
-            written = self._write(change(self.read(partitions, base)))
-            self._commit(base, partitions, written, increment)
+            rows = change(self.read(partitions, base))
+            self.write(rows, base, read=partitions, replaced=partitions, increment=increment)
+
+    def write(
+        self,
+        rows: DataFrame,
+        base: Version,
+        *,
+        read: Partitions,
+        replaced: Partitions,
+        increment: Increment | None = None,
+    ) -> None:
+        """Add ``rows`` and take out the earlier rows of the ``replaced`` partitions, as one change.
+
+        ``read`` names the partitions of ``base`` that the change relies on, the replaced among
+        them. If another writer has changed one of these since, this raises ``WriteConflict``.
+        """
+        kept = base.folders_of(read) - base.folders_of(replaced)
+        self._commit(base, read, kept | self._write_folders(rows), increment)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.write(rows, self.version(), read=None, replaced=None)
+
+    def replace_partitions(self, rows: DataFrame) -> set[str | None]:
+        """Replace the partitions that occur in ``rows``, keep all others, and name the former."""
+        base, written = self.version(), self._write_folders(rows)
+        partitions = set(map(_partition_of, written))
+        self._commit(base, partitions, written)
+        return partitions
 
     def drop_partitions(self, partitions: Partitions) -> None:
         self._commit(self.version(), partitions, set())
@@ -162,14 +216,41 @@ class Table:
         if not self._add_version(replace(self.version(latest.previous), number=latest.number + 1)):
             raise WriteConflict(f"{self.path} changed while its latest change was being undone")
 
+    def stored_folders(self) -> dict[str, str]:
+        """The path of every folder of rows in storage, by the name that versions use for it."""
+        folders = self._data.names()
+        if self.partition_by:
+            writes = {name: Folder(self.spark, f"{self._data.path}/{name}") for name in folders}
+            folders = [f"{name}/{sub}" for name, write in writes.items() for sub in write.names()]
+        return {folder: f"{self._data.path}/{folder}" for folder in folders}
+
     def free_own_folders(self, keep: Collection[str]) -> None:
         """Remove the folders that this very object wrote, except for those in ``keep``."""
         for write in self._own_writes:
             if write.name not in keep:
                 parts = (folder.partition("/") for folder in keep)
-                write.remove_all_but(frozenset(sub for top, _, sub in parts if top == write.name))
+                write.remove(keep=frozenset(sub for top, _, sub in parts if top == write.name))
+
+    def _read_folders(self, folders: set[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in sorted(folders)))
+        if self.partition_by:
+            rows = rows.withColumn(self.partition_by, folder_names.decoded(self.partition_by))
+        return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame) -> set[str]:
+    def _read_origin(self, partitions: set[str | None] | None) -> DataFrame:
+        note = json.loads(self._data.read_text(f"_{_ORIGIN}.json"))
+        if "version" in note:
+            origin = Table(self.spark, note["path"], self.schema, self.partition_by)
+            return origin.read(partitions, origin.version(note["version"]))
+        rows = self.spark.read.schema(self.schema).parquet(note["path"]).select(*self.schema.names)
+        if partitions is None or self.partition_by is None:
+            return rows
+        value = F.col(self.partition_by)
+        is_chosen = value.isin(partitions - {None})
+        return rows.where(is_chosen | value.isNull() if None in partitions else is_chosen)
+
+    def _write_folders(self, rows: DataFrame) -> set[str]:
         """Write ``rows`` where no reader looks yet, and name the folders that hold them."""
         target = OwnFolder(self._data, prefix="write=w")
         self._own_writes.append(target)
@@ -186,25 +267,27 @@ class Table:
     def _commit(
         self,
         base: Version,
-        replaced: Partitions,
-        written: set[str],
+        partitions: Partitions,
+        folders: set[str],
         increment: Increment | None = None,
     ) -> None:
-        """Swap ``replaced`` for ``written``, provided that they are still as in ``base``."""
+        """Put ``folders`` in the place of ``partitions``, if these are still as in ``base``."""
         while True:
             latest = self.version()
-            outgoing = latest.folders_of(replaced)
-            if outgoing == written and latest.number > 0:
-                return
-            if outgoing != base.folders_of(replaced):
-                raise WriteConflict(f"{self.path} changed in partitions that this write replaces")
-            folders = sorted(set(latest.folders) - outgoing | written)
+            outgoing = latest.folders_of(partitions)
+            if outgoing != base.folders_of(partitions):
+                # An attempt that stopped just after this very change has left nothing to do.
+                if outgoing == folders:
+                    return
+                raise WriteConflict(f"{self.path} changed in partitions that this write relies on")
+            listed = sorted(set(latest.folders) - outgoing | folders)
             increments = latest.increments | dict([increment] if increment else [])
-            if self._add_version(Version(latest.number + 1, latest.number, folders, increments)):
+            if self._add_version(Version(latest.number + 1, latest.number, listed, increments)):
                 return
 
     def _add_version(self, version: Version) -> bool:
-        return self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
+        stamped = replace(version, made_at=utc_now().isoformat(" ", "seconds"))
+        return self._versions.create_text(f"{version.number}.json", json.dumps(asdict(stamped)))
 
     def _latest_number(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -219,4 +302,4 @@ class Table:
 
 def _partition_of(folder: str) -> str | None:
     name = folder.partition("/")[2].partition("=")[2]
-    return None if name in ("", "__HIVE_DEFAULT_PARTITION__") else folder_names.decode(name)
+    return folder_names.decode(name) if name else None

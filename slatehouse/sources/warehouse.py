@@ -15,7 +15,7 @@ _PARTITION_COLUMNS = {
     "staged_events": "branch_name",
 }
 
-_LANDED_FILES = schema_of(file_no=LONG, source_file=TEXT, batch_id=TEXT)
+_LANDED_FILES = schema_of(file_no=LONG, source_file=TEXT, arrived_at=TIME, batch_id=TEXT)
 
 _REJECTED_RECORDS = schema_of(
     source_file=TEXT,
@@ -87,21 +87,28 @@ class Warehouse:
         return self.declare("batch_status", _BATCH_STATUS)
 
     def quarantine(self, source: str) -> Table:
-        """The rows of the table ``source`` that jobs have set aside, each with its reason."""
-        return self.declare(f"quarantine/{source}", schema_of(SCHEMAS[source], reason=TEXT))
+        """The rows of the table ``source`` that jobs have set aside, by their reason."""
+        schema = schema_of(SCHEMAS[source], reason=TEXT)
+        return self.declare(f"quarantine/{source}", schema, partition_by="reason")
 
     def set_aside(self, source: str, rows: DataFrame) -> None:
         """Quarantine those ``rows`` that have a ``reason``, once however often a job runs."""
         quarantine, row_number = self.quarantine(source), SCHEMAS[source].names[0]
         rejected = rows.dropna(subset="reason")
-        quarantine.append(missing_from(rejected, quarantine.read(), [row_number, "reason"]))
+        if quarantine.exists():
+            rejected = missing_from(rejected, quarantine.read(), [row_number, "reason"])
+        quarantine.append(rejected)
 
     def checkpoint_path(self, stream: str) -> str:
         """Where the named stream keeps its progress: beside the tables that it writes."""
         return f"{self.location}/streams/{stream}"
 
     def register_views(self) -> None:
-        """Make the star schema, as it is published now, available to ``spark.sql``."""
-        for name in ("fact_events", *DIMENSION_TABLES):
-            self.table(name).read().createOrReplaceTempView(name)
-        self.batch_status.read().createOrReplaceTempView("batch_status")
+        """Make the star schema and the loads' records, as they are now, known to ``spark.sql``."""
+        tables = {name: self.table(name) for name in ("fact_events", *DIMENSION_TABLES)} | {
+            "raw_events": self.raw_zone,
+            "batch_status": self.batch_status,
+            "rejected_records": self.rejected_records,
+        }
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)

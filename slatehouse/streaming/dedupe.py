@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import day_text, parse_event_time, time_slot
 from slatehouse.operators.keyed import earliest_per_key
-from slatehouse.operators.merge import merge_into
+from slatehouse.operators.merge import insert_missing
 from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS, LONG, SCHEMAS, schema_of
 from slatehouse.sources.table import Increment, Table
 from slatehouse.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def dedupe_forever(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def add_new(events: DataFrame, _: Increment) -> None:
         firsts = earliest_per_key(events, EVENT_KEY, "record_no")
-        merge_into(first_deliveries_table(warehouse), firsts, EVENT_KEY, update=False)
+        insert_missing(first_deliveries_table(warehouse), firsts, EVENT_KEY)
 
     return for_each_increment(_usable(raw), warehouse.checkpoint_path("dedupe"), add_new)
 
@@ -64,8 +64,8 @@ def dedupe_within(raw: DataFrame, warehouse: Warehouse, lateness: timedelta) ->
         .select("first.*")
     )
     checkpoint = warehouse.checkpoint_path("dedupe_within")
-    writer = for_each_increment(firsts, checkpoint, first_deliveries_table(warehouse).append)
-    return writer.outputMode("update")
+    store = first_deliveries_table(warehouse).append
+    return for_each_increment(firsts, checkpoint, store, cache=True).outputMode("update")
 
 
 def quarantine_refused(raw: DataFrame, warehouse: Warehouse, lateness: timedelta) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Run a job on each increment of a stream, and feed a stored table through such a job."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -11,22 +12,28 @@ from slatehouse.sources.table import Increment
 
 
 def for_each_increment(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Increment], None]
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, Increment], None],
+    *,
+    cache: bool = False,
 ) -> DataStreamWriter:
-    """Call ``handle`` with each micro-batch, which is computed once however often it is used.
+    """Call ``handle`` with each micro-batch.
 
     After a crash Spark offers the last micro-batch again. A write that is not harmless to repeat
     passes the ``Increment`` on to its table, which then takes it only once.
+
+    With ``cache`` the rows are computed exactly once, whatever ``handle`` does with them. A stream
+    with state needs that to advance, and it pays for a source that is not columnar.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        try:
-            # A stream's state advances only if its rows are computed, which ``handle`` may skip.
-            rows.persist().count()
+        with ExitStack() as cleanup:
+            if cache:
+                cleanup.callback(rows.unpersist)
+                rows.persist().count()
             handle(rows, Increment(stream_id, number))
-        finally:
-            rows.unpersist()
 
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
 

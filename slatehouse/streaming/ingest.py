@@ -11,7 +11,7 @@ from slatehouse.functions.times import utc_now
 from slatehouse.operators.keyed import distinct_values, missing_from
 from slatehouse.plans.dimensions import PRODUCT, look_up_user_version, user_timeline
 from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
-from slatehouse.plans.loading.raw import ingest_files, typed_by_own_time
+from slatehouse.plans.loading.raw import ingest_increment, typed_by_own_time
 from slatehouse.schemas import EVENT_KEY, LONG, SCHEMAS, TEXT, schema_of
 from slatehouse.sources.table import Increment, Table
 from slatehouse.sources.warehouse import Warehouse
@@ -23,14 +23,13 @@ def ingest_arriving_files(
 ) -> DataStreamWriter:
     """Land, stage, audit and publish each increment of files, late records in their own day.
 
-    A day is not complete while files still arrive, so the audit counts the source and not the
-    senders' manifest. Without ``run_time``, each increment is stamped with its own time.
+    Without ``run_time``, each increment is stamped with its own time.
     """
 
     def load(arrived: DataFrame, _: Increment) -> None:
-        ingest_files(warehouse, arrived, run_time or utc_now(), accept_late=True)
+        ingest_increment(warehouse, arrived, run_time or utc_now())
 
-    return for_each_increment(files, warehouse.checkpoint_path("ingest_files"), load)
+    return for_each_increment(files, warehouse.checkpoint_path("ingest_files"), load, cache=True)
 
 
 def enriched_events_table(warehouse: Warehouse) -> Table:

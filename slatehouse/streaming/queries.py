@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatehouse.functions.times import whole_seconds
+from slatehouse.plans.defaults import RUN_TIME
 from slatehouse.schemas import EVENT_KEY, EVENT_VALUES, USER_ATTRIBUTES
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 from slatehouse.streaming import activity, dedupe, ingest, users
@@ -17,14 +18,10 @@ from slatehouse.streaming.increments import replay
 
 
 def stream_ingest_event_files(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_time: datetime = datetime(2023, 3, 1),
-    increments: int = 2,
+    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME, increments: int = 2
 ) -> DataFrame:
     """The fact table after staging, auditing and publishing landed files as they arrive."""
-    warehouse = working_copy(spark, data_dir, "fact_events")
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
     replay(
         read_table(spark, data_dir, "event_files"),
         whole_seconds(F.col("arrived_at")),
@@ -99,7 +96,7 @@ def stream_hourly_product_counts(
     """Live event counts per hour of event time and product."""
     warehouse, products = working_copy(spark, data_dir), read_table(spark, data_dir, "dim_product")
     replay(
-        read_table(spark, data_dir, "fact_events"),
+        _activity_feed(spark, data_dir),
         whole_seconds(F.col("elt_created_at")),
         lambda events: activity.count_by_hour(events, warehouse, products),
         increments=increments,
@@ -113,7 +110,7 @@ def stream_weekly_active_users(
     """The users who passed five events in a week for a product, and when they did."""
     warehouse = working_copy(spark, data_dir)
     replay(
-        read_table(spark, data_dir, "fact_events"),
+        _activity_feed(spark, data_dir),
         whole_seconds(F.col("elt_created_at")),
         lambda events: activity.flag_active_users(events, warehouse),
         increments=increments,
@@ -128,7 +125,7 @@ def stream_product_sessions(
     """Each user's sessions in each product, kept right as late events arrive."""
     warehouse = working_copy(spark, data_dir)
     replay(
-        read_table(spark, data_dir, "fact_events"),
+        _activity_feed(spark, data_dir),
         whole_seconds(F.col("elt_created_at")),
         lambda events: activity.track_sessions(events, warehouse),
         increments=increments,
@@ -149,3 +146,8 @@ def stream_user_versions(spark: SparkSession, data_dir: str, *, increments: int
     return versions.select(
         "user_id", "effective_date", "user_sk", *USER_ATTRIBUTES, "expiration_date", "is_current"
     )
+
+
+def _activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events without the columns that no activity job reads; ids are most of their bytes."""
+    return read_table(spark, data_dir, "fact_events").drop("id", "object", "batch_date")

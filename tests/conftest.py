@@ -12,6 +12,7 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

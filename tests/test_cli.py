@@ -1,12 +1,15 @@
 """A day of operating a warehouse from the command line, on real JSON files."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from slatehouse.cli import EXIT_BATCH_HELD, main
+from slatehouse.cli import main
+from slatehouse.commands import CHORES, EXIT_BATCH_HELD, STREAMS
 from slatehouse.sources.branch import open_branches
-from tests.support import bag, manifest, pairs, record, write_tables
+from slatehouse.sources.datasets import read_table
+from tests.support import at, bag, manifest, pairs, record, write_tables
 
 MON, TUE = "2023-01-02", "2023-01-03"
 
@@ -53,6 +56,54 @@ def test_watch_takes_each_file_once(warehouse, landing):
     assert warehouse.batch_status.read().count() == 3
 
 
+def test_a_reload_shows_in_the_history_and_in_the_changes(spark, warehouse, landing, capsys):
+    place, delta = warehouse.location, str(landing.parent / "delta")
+    main(["ingest", place, str(landing)])
+    send(landing, MON, "a")
+    main(["ingest", place, str(landing / f"{MON}_a.json")])
+    assert main(["reload", place, MON, "--replace"]) == 0
+    main(["changes", place, "2", "--output", delta])
+    assert pairs(spark.read.parquet(delta), "id", "row_change") == {"b": -1}
+
+    capsys.readouterr()
+    main(["history", place])
+    lines = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert [(line[0], line[3:]) for line in lines] == [("3", [MON]), ("2", [MON]), ("1", [MON, TUE])]
+    main(["unused", place, "--keep-versions", "1"])
+    assert [path[-10:] for path in capsys.readouterr().out.split()] == [MON, MON]
+    main(["sql", place, "SELECT 'ids: ' || count(id) FROM fact_events", "--version", "1"])
+    assert "ids: 3" in capsys.readouterr().out
+
+
+def test_dimensions_can_be_filled_and_versioned_by_hand(warehouse):
+    place, users = warehouse.location, "dim_user_type2"
+    times = "'2023-01-01', '9999-12-31 23:59:59', true, '2023-01-01', '2023-01-01'"
+    main(["bootstrap", place, "--empty"])
+    main(["insert", place, users, f"VALUES (1, '007', NULL, NULL, NULL, NULL, 'K', 's', {times})"])
+    expiry = ["--set", f"expiration_date='{TUE}'", "--set", "is_current=false"]
+    main(["update", place, users, *expiry, "--where", "user_id = '007' AND is_current"])
+    successor = f"SELECT * EXCEPT (user_sk, is_current), 2 user_sk, true is_current FROM {users}"
+    main(["insert", place, users, successor, "--by-name"])
+    found = bag(warehouse.users.read(), "user_sk", "expiration_date", "is_current")
+    assert sorted(found) == [(1, at(TUE), False), (2, at(TUE), True)]
+
+
+def test_every_chore_runs_on_a_loaded_warehouse(warehouse, landing):
+    main(["ingest", warehouse.location, str(landing)])
+    main(["insert", warehouse.location, "fact_events", "SELECT * FROM fact_events"])
+    main(["tidy", warehouse.location, *CHORES])
+    assert pairs(warehouse.fact.read(), "id", "batch_date") == dict(a=MON, b=MON, c=TUE)
+    assert pairs(warehouse.users.read(), "user_sk", "user_id") == {1: "007"}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_each_streaming_job_takes_the_files_of_a_folder(spark, warehouse, messy_dir, tmp_path, job):
+    feed, (table, _) = str(tmp_path / "feed"), STREAMS[job]
+    read_table(spark, messy_dir, table).write.parquet(feed)
+    main(["stream", warehouse.location, job, feed, "--max-files", "5"])
+    assert list(Path(warehouse.location).glob("*/data/**/*.parquet"))
+
+
 def test_update_users_from_a_roster(warehouse, tmp_path):
     write_tables(tmp_path, {"user_roster": [{"roster_no": 1, "user_id": "007"}]})
     main(["update-users", warehouse.location, "--roster", str(tmp_path / "user_roster.parquet")])

@@ -4,10 +4,10 @@ import json
 import os
 from collections import Counter
 
-from slatehouse.plans.landing.drift import field_census
+from slatehouse.plans.landing.drift import discover_record, field_census
 from slatehouse.plans.landing.raw_zone import land_files, replace_batches
 from slatehouse.plans.landing.records import flatten_documents, inventory
-from slatehouse.sources.documents import read_event_files
+from slatehouse.sources.documents import EVENT_RECORD, read_event_files
 from tests.messy_tables import BAD_DOCUMENTS
 from tests.support import LOAD_TIME, at, bag, event_file, frame, pairs, record
 
@@ -45,6 +45,18 @@ def test_the_census_reaches_any_depth_and_takes_the_last_of_two_equal_names(spar
     assert found == Counter([("a_b_c_d_e_f", "number", False), ("id", "string", True)])
 
 
+def test_fields_that_nobody_declared_flow_through_when_discovered(spark):
+    records = [
+        {"id": 7, "app": {"OBJECT": {"a b": [1, 2]}, "unset": None}},
+        {"id": "x", "app": {"beta": True}},
+    ]
+    files = documents(spark, json.dumps(records), '{"lone": 1}')
+    flat = flatten_documents(files, discover_record(files)).drop("file_path").orderBy("position")
+    assert flat.columns == ["position", "app_OBJECT_a b", "app_beta", "app_unset", "id"]
+    assert flat.collect() == [(0, [1, 2], None, None, "7"), (1, None, True, None, "x")]
+    assert discover_record(documents(spark, "[]")) == EVENT_RECORD
+
+
 def test_files_on_disk_become_rows_with_their_time_in_utc(spark, tmp_path):
     path = tmp_path / "hub=1" / f"{MONDAY}_a.json"
     path.parent.mkdir()

@@ -8,10 +8,21 @@ from threading import Barrier
 
 import pytest
 
-from slatehouse.plans.loading import publish, raw, staged, upkeep
+from slatehouse.plans.loading import publish, queries, raw, staged, upkeep
 from slatehouse.plans.reports import summaries
 from slatehouse.sources.branch import Branch, open_branches
-from tests.support import LOAD_TIME, at, bag, event, event_file, frame, manifest, pairs, record
+from tests.support import (
+    LOAD_TIME,
+    at,
+    bag,
+    event,
+    event_file,
+    frame,
+    manifest,
+    pairs,
+    record,
+    write_tables,
+)
 
 MON, TUE, WED = "2023-01-02", "2023-01-03", "2023-01-04"
 
@@ -80,6 +91,33 @@ def test_the_last_file_to_arrive_wins_even_if_it_is_loaded_first(warehouse):
     assert pairs(warehouse.fact.read(), "id", "verb") == {"a": "new"}
 
 
+def test_an_increment_merges_only_its_files_and_those_that_override_them(spark, warehouse):
+    def take(name, hour, *keys):
+        records = (record(key, f"{MON} 08:00:00.0", verb=name) for key in keys)
+        delivery = event_file(f"{MON}_{name}.json", f"{TUE} {hour}:00", *records)
+        files = frame(spark, "event_files", [delivery])
+        return raw.ingest_increment(warehouse, files, LOAD_TIME).first().source_rows
+
+    assert take("first", "01", "a", "b") == 2
+    first_files = set(warehouse.fact.read().inputFiles())
+    assert take("newest", "05", "c") == 1
+    assert first_files < set(warehouse.fact.read().inputFiles())
+    assert take("delayed", "03", "b", "c") == 3
+    assert pairs(warehouse.fact.read(), "id", "verb") == dict(a="first", b="delayed", c="newest")
+
+
+def test_a_day_held_for_a_withdrawn_event_passes_when_it_is_replaced(spark, warehouse):
+    def delivery(*keys):
+        return event_file(f"{MON}_a.json", TUE, *(record(key, f"{MON} 08:00:00.0") for key in keys))
+
+    ingest(warehouse, {MON: 2}, delivery("a", "b"))
+    assert ingest(warehouse, {MON: 1}, delivery("a")) == {MON: "HELD"}
+    raw.load_from_zone(warehouse, [MON], manifest(spark, {MON: 7}), replace_days=True)
+    assert published_ids(warehouse) == ["a", "b"]
+    raw.load_from_zone(warehouse, [MON], replace_days=True)
+    assert published_ids(warehouse) == ["a"]
+
+
 def test_unusable_raw_rows_are_quarantined_once_as_they_were_sent(spark, warehouse):
     rows = raw_rows(
         spark,
@@ -116,6 +154,23 @@ def test_a_strict_load_raises_and_keeps_the_batches_before_the_failure(spark, wa
     assert errors.keys() == {"PUBLISHED", "FAILED", "NOT_RUN"} and TUE in errors["FAILED"]
 
 
+def test_a_strict_load_judges_a_batch_without_usable_rows_by_its_count(spark, warehouse):
+    warehouse.fact.overwrite(frame(spark, "fact_events", [event("a", MON)]))
+    rows = raw_rows(spark, (None, MON, f"{MON} 08:00:00.0"), ("b", TUE, None))
+    raw.load_raw_strictly(warehouse, rows, manifest(spark, {MON: 1, TUE: 1}))
+    statuses = pairs(warehouse.batch_status.read(), "batch_date", "status")
+    assert statuses == {MON: "PUBLISHED", TUE: "HELD"}
+
+
+def test_undoing_a_publish_that_changed_nothing_keeps_the_one_before(spark, tmp_path):
+    rows = [
+        event("b", MON, stage_no=1, branch_name="x"),
+        event(None, MON, stage_no=2, branch_name="y"),
+    ]
+    data_dir = write_tables(tmp_path, {"fact_events": [event("a", MON)], "staged_events": rows})
+    assert bag(queries.revert_last_publish(spark, data_dir), "id") == {("a",): 1, ("b",): 1}
+
+
 def test_an_error_after_staging_leaves_no_branch_and_no_files(spark, warehouse, monkeypatch):
     def unreachable(_):
         raise OSError("the manifest is unreachable")
@@ -218,6 +273,20 @@ def test_bootstrap_resets_the_dimensions_and_keeps_the_facts(spark, warehouse):
     assert warehouse.users.exists() and warehouse.users.read().isEmpty()
 
 
+def test_upkeep_rewrites_only_the_days_that_need_it(spark, warehouse):
+    days = [("a", MON, "opened"), ("b", TUE, "opened"), ("b", TUE, "opened"), ("c", WED, " Opened")]
+    contents = {
+        "dim_verb": frame(spark, "dim_verb", [(1, "opened", None, True)]),
+        "fact_events": frame(spark, "fact_events", [event(k, day, verb=v) for k, day, v in days]),
+    }
+    upkeep.bootstrap(warehouse, contents)
+    for chore, day in ((upkeep.remove_repeats, TUE), (upkeep.repair_spelling, WED)):
+        before = warehouse.fact.version()
+        chore(warehouse)
+        assert warehouse.fact.version().differing_partitions(before) == {day}
+    assert pairs(warehouse.fact.read(), "id", "verb") == dict.fromkeys("abc", "opened")
+
+
 def test_a_time_bounded_read_opens_no_earlier_day(spark, warehouse):
     times = [f"{MON} 23:59:59", f"{TUE} 00:00:00", f"{TUE} 12:00:00", f"{WED} 00:00:00"]
     events = frame(spark, "fact_events", [event(time, time) for time in times])

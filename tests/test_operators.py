@@ -196,7 +196,8 @@ def test_timeline_gives_each_event_one_version_and_the_number_of_valid_ones(spar
     assert bag(joined, "no", "sk", "matches") == Counter(expected)
 
 
-def test_shared_holders_count_intersections(spark):
+@pytest.mark.parametrize("page_size", [2, 64])
+def test_shared_holders_count_intersections(spark, page_size):
     pick, catalogue = random.Random(5), ["a", "b", "c", "", "unheld"]
     rows = [(pick.randrange(60), pick.choice(catalogue[:-1])) for _ in range(150)]
     holders = {item: {holder for holder, held in rows if held == item} for item in catalogue}
@@ -204,8 +205,8 @@ def test_shared_holders_count_intersections(spark):
         (a, b, len(holders[a] & holders[b]), len(holders[a]), len(holders[b]))
         for a, b in product(catalogue[:-1], repeat=2)
     ]
-    found = shared_holders(frame(spark, "who int, item string", rows), ["who"], "item", catalogue)
-    assert bag(found) == Counter(expected)
+    holdings = frame(spark, "who int, item string", rows)
+    assert bag(shared_holders(holdings, ["who"], "item", catalogue, page_size)) == Counter(expected)
 
 
 def test_components_follow_long_chains_hubs_and_cycles(spark):

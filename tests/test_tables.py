@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slatehouse.operators.merge import merge_into
+from slatehouse.functions.times import utc_now
+from slatehouse.operators.merge import Merged, merge_into, update_table
+from slatehouse.plans.loading.history import changes_since, unused_folders
+from slatehouse.plans.loading.upkeep import compact
 from slatehouse.schemas import TEXT
-from slatehouse.sources.branch import Branch, new_branch_name, open_branches
+from slatehouse.sources.branch import Branch, drop_idle_branches, new_branch_name, open_branches
 from slatehouse.sources.folders import Folder
+from slatehouse.sources.scratch import temporary_table
 from slatehouse.sources.table import Increment, Table, WriteConflict
 from tests.support import at, bag, frame
 
@@ -63,13 +68,99 @@ def test_appending_matches_columns_by_name_and_rewrites_nothing(spark, table):
 
 def test_a_merge_touches_only_the_partitions_of_its_source(table, rows):
     monday = table.read(["mon"]).inputFiles()
-    assert merge_into(table, rows((2, "tue"), (3, "tue")), ["v", "day"]) == ["tue"]
+    merged = merge_into(table, rows((2, "tue"), (3, "tue")), ["v", "day"])
+    assert merged == {"tue": Merged(inserted_rows=1, updated_rows=1)}
     assert values(table) == [1, 2, 3]
     assert table.read(["mon"]).inputFiles() == monday
     with pytest.raises(ValueError, match="partition column"):
         merge_into(table, rows(), ["v"])
 
 
+def test_a_merge_rewrites_a_partition_only_to_update_it(table, rows):
+    monday, tuesday = (set(table.read([day]).inputFiles()) for day in ("mon", "tue"))
+    merge_into(table, rows((5, "mon"), (2, "tue")), ["v", "day"])
+    files = set(table.read().inputFiles())
+    assert values(table) == [1, 2, 5]
+    assert monday < files and tuesday.isdisjoint(files)
+
+
+def test_an_insert_conflicts_if_the_keys_that_it_checked_have_changed(table, rows):
+    base = table.version()
+    table.append(rows((5, "mon")))
+    with pytest.raises(WriteConflict):
+        table.write(rows((5, "mon")), base, read=["mon"], replaced=())
+    table.write(rows((6, "tue")), base, read=["tue"], replaced=())
+    assert values(table) == [1, 2, 5, 6]
+
+
+def test_an_update_can_move_rows_and_spares_partitions_without_a_match(table):
+    monday = set(table.read(["mon"]).inputFiles())
+    update_table(table, F.col("v") == 2, {"v": F.lit("20"), "day": F.lit("mon")})
+    assert bag(table.read()) == Counter([(1, "mon"), (20, "mon")])
+    assert monday < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("from_export", [True, False])
+def test_an_adopted_table_copies_only_the_partitions_that_change(
+    spark, tmp_path, table, rows, from_export
+):
+    table.append(rows((3, None), (4, "")))
+    origin = str(tmp_path / "export") if from_export else table
+    if from_export:
+        table.read().write.parquet(origin)
+    copy = Table(spark, str(tmp_path / "copy"), table.schema, "day")
+    copy.adopt(origin)
+    table.append(rows((9, "mon")))
+    assert (values(copy), stored_files(copy)) == ([1, 2, 3, 4], set())
+    assert bag(copy.read([None, ""])) == Counter([(3, None), (4, "")])
+
+    copy.rewrite(lambda stored: stored.withColumn("v", F.col("v") * 10), ["tue", None])
+    copy.append(rows((5, "mon")))
+    assert (values(copy), values(table)) == ([1, 4, 5, 20, 30], [1, 2, 3, 4, 9])
+    assert len(stored_files(copy)) == 3
+    with pytest.raises(FileExistsError):
+        copy.adopt(origin)
+
+
+def test_compaction_joins_scattered_partitions_and_changes_no_row(table, rows):
+    for value in (3, 3):
+        table.append(rows((value, "tue")))
+    before, monday = table.version().number, table.read(["mon"]).inputFiles()
+    for _ in range(2):
+        compact(table)
+    assert (values(table), table.version().number) == ([1, 2, 3, 3], before + 1)
+    assert table.read(["mon"]).inputFiles() == monday
+    assert table.version().folders_per_partition() == {"mon": 1, "tue": 1}
+    assert changes_since(table, before).isEmpty()
+
+
+def test_changes_are_net_and_read_from_changed_folders_only(table, rows):
+    table.replace_partitions(rows((3, "tue"), (3, "tue")))
+    table.append(rows((4, "wed")))
+    table.revert()
+    changes = changes_since(table, 1)
+    assert bag(changes) == Counter([(2, "tue", -1), (3, "tue", 2)])
+    assert not any("=mon" in path for path in changes.inputFiles())
+
+
+def test_folders_are_unused_once_no_kept_version_or_open_branch_lists_them(table, rows):
+    (first_tuesday,) = (path for name, path in table.stored_folders().items() if "=tue" in name)
+    branch = Branch.create(table, "load")
+    table.replace_partitions(rows((3, "tue")))
+    assert unused_folders(table, keep_versions=1) == []
+    branch.drop()
+    assert unused_folders(table, keep_versions=2) == []
+    assert unused_folders(table, keep_versions=1) == [first_tuesday]
+
+
+def test_a_temporary_table_is_removed_also_after_an_error(rows):
+    with pytest.raises(OSError), temporary_table(rows((1, "mon"))) as stored:
+        files = [Path(uri.removeprefix("file:")) for uri in stored.inputFiles()]
+        assert stored.collect() == [(1, "mon")] and files[0].exists()
+        raise OSError
+    assert not files[0].parent.exists()
+
+
 def test_a_reader_keeps_the_version_that_it_started_with(table, rows):
     earlier = table.read()
     table.overwrite(rows((9, "mon")))
@@ -179,6 +270,13 @@ def test_dropping_another_runs_branch_removes_no_file(table, rows):
     assert (stored_files(table), open_branches(table)) == (files, [])
 
 
+def test_only_idle_branches_are_dropped(table):
+    Branch.create(table, "load")
+    assert drop_idle_branches(table, since=utc_now() - timedelta(hours=1)) == []
+    assert drop_idle_branches(table, since=utc_now() + timedelta(hours=1)) == ["load"]
+    assert open_branches(table) == []
+
+
 def test_branch_names_are_unique_and_stay_inside_the_table(table):
     names = {new_branch_name(at("2023-03-01 08:09:10")) for _ in range(2)} | {"../versions"}
     for name in names:
