@@ -69,7 +69,7 @@ def _add_streams(add: _AddCommand) -> None:
     stream.add_argument("job", choices=commands.STREAMS)
     for sub in (watch, stream):
         sub.add_argument("folder", help="where the files arrive")
-        sub.add_argument("--every", help="keep running, such as '5 minutes'; else catch up and stop")
+        sub.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
         sub.add_argument("--max-files", type=int, help="the most files to take in one increment")
 
 

@@ -14,7 +14,7 @@ from slatehouse.operators.merge import update_table
 from slatehouse.operators.shape import conform
 from slatehouse.plans.loading import raw, upkeep
 from slatehouse.plans.loading.history import changes_since, unused_folders
-from slatehouse.plans.loading.statuses import HELD
+from slatehouse.plans.loading.statuses import PUBLISHED
 from slatehouse.plans.users import updates
 from slatehouse.schemas import DIMENSION_TABLES, SCHEMAS
 from slatehouse.sources.branch import Branch, drop_idle_branches, open_branches
@@ -26,6 +26,7 @@ from slatehouse.streaming import activity, dedupe, users
 from slatehouse.streaming.increments import drain
 from slatehouse.streaming.ingest import enrich_events, ingest_arriving_files
 
+# The exit status of a load that ran to its end, but left a batch unpublished.
 EXIT_BATCH_HELD = 3
 
 CHORES: dict[str, Callable[[Warehouse], None]] = {
@@ -186,7 +187,7 @@ def _manifest(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
 
 def _report(statuses: DataFrame, args: Namespace) -> int:
     statuses.drop("branch_name", "error", "recorded_at").show(args.rows, truncate=False)
-    return 0 if statuses.where(F.col("status") == HELD).isEmpty() else EXIT_BATCH_HELD
+    return 0 if statuses.where(F.col("status") != PUBLISHED).isEmpty() else EXIT_BATCH_HELD
 
 
 def _start(writer: DataStreamWriter, args: Namespace) -> None:

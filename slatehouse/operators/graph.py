@@ -75,7 +75,9 @@ def page_rank(
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
 
 
-def _flows(nodes: DataFrame, edges: DataFrame, pool: Column, size: int, damping: float) -> DataFrame:
+def _flows(
+    nodes: DataFrame, edges: DataFrame, pool: Column, size: int, damping: float
+) -> DataFrame:
     """The ``share`` of its amount that each ``source`` passes to each ``target`` per iteration."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     along_edges = skew_join(edges, totals, ["source"]).select(

@@ -94,7 +94,12 @@ def _cell(time: Column) -> Column:
 
 
 def timeline(
-    versions: DataFrame, key: str, version_id: str, columns: Sequence[str] = ()
+    versions: DataFrame,
+    key: str,
+    version_id: str,
+    columns: Sequence[str] = (),
+    *,
+    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """Cut possibly overlapping versions into stretches that don't overlap, both ends included.
 
@@ -103,10 +108,48 @@ def timeline(
     most one stretch, so overlaps are settled here and the far larger event table needs no
     second shuffle to choose among its matches.
     """
-    choice = F.struct("effective_date", version_id, *columns)
-    opening = F.struct(F.col("effective_date").alias("at"), choice.alias("opened"))
+    choice = F.struct("effective_date", version_id, *columns).alias("choice")
+    versions = _matchable(versions, key)
+    versions = versions.select(key, version_id, "effective_date", "expiration_date", choice)
+    sizes = versions.groupBy(key).count()
+    long_keys = materialize(sizes.where(F.col("count") > short_history).select(key))
+    if long_keys.isEmpty():
+        stretches = _short_timelines(versions, key)
+    else:
+        short = skew_join(versions, long_keys, [key], "left_anti")
+        long = skew_join(versions, long_keys, [key], "left_semi")
+        stretches = _short_timelines(short, key).unionByName(_long_timelines(long, key, version_id))
+    chosen = (f"choice.{name}" for name in (version_id, *columns))
+    return materialize(stretches.select("*", *chosen).drop("choice"))
+
+
+def _short_timelines(versions: DataFrame, key: str) -> DataFrame:
+    """The stretches of keys with so few versions that one row can hold them all."""
+    version = F.struct("choice", "effective_date", (F.col("expiration_date") + _TICK).alias("stop"))
+    ends = F.sort_array(F.array_union("versions.effective_date", "versions.stop"))
+    at = F.col("at")
+    valid = F.filter("versions", lambda one: (one["effective_date"] <= at) & (at < one["stop"]))
+    return (
+        versions.groupBy(key)
+        .agg(F.collect_list(version).alias("versions"))
+        .withColumn("ends", ends)
+        .select("*", F.posexplode("ends").alias("index", "at"))
+        .select(
+            key,
+            at.alias("effective_date"),
+            (F.get("ends", F.col("index") + 1) - _TICK).alias("expiration_date"),
+            F.size(valid).cast("bigint").alias("matches"),
+            F.array_max(valid)["choice"].alias("choice"),
+        )
+        .where(F.col("matches") > 0)
+    )
+
+
+def _long_timelines(versions: DataFrame, key: str, version_id: str) -> DataFrame:
+    """The stretches of keys with any number of versions, spread evenly over the tasks."""
+    opening = F.struct(F.col("effective_date").alias("at"), F.col("choice").alias("opened"))
     closing = F.struct((F.col("expiration_date") + _TICK).alias("at"), F.lit(None).alias("opened"))
-    ends = _matchable(versions, key).select(key, version_id, F.inline(F.array(opening, closing)))
+    ends = versions.select(key, version_id, F.inline(F.array(opening, closing)))
     # A stretch runs from one end to the next, so a version covers a range of positions.
     ends = with_neighbours(ends, [key], ["at", version_id], ["at"])
     ranges = ends.groupBy(version_id).agg(
@@ -120,9 +163,7 @@ def timeline(
         F.col("at").alias("effective_date"),
         (F.col("next.at") - _TICK).alias("expiration_date"),
     )
-    chosen = (F.col("choice")[name].alias(name) for name in (version_id, *columns))
-    covered = _covering_ranges(stretches, materialize(ranges))
-    return materialize(covered.select(key, "effective_date", "expiration_date", "matches", *chosen))
+    return _covering_ranges(stretches, materialize(ranges)).drop("position")
 
 
 def _covering_ranges(points: DataFrame, ranges: DataFrame) -> DataFrame:

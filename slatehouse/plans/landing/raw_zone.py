@@ -96,7 +96,7 @@ def _batches_of_files(warehouse: Warehouse, names: DataFrame) -> list[str | None
 
 @contextmanager
 def _registered(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> Iterator[DataFrame]:
-    """``records``, parsed once and numbered in order of arrival, with a note of each file's batches.
+    """``records``, parsed once and numbered by arrival, with a note of each file's batches.
 
     The note comes before the rows: after a crash it may name too many batches, but never too few.
     """

@@ -14,7 +14,7 @@ _ID_AND_TIME = schema_of(id=TEXT, common=schema_of(timestamp=TEXT))
 
 
 def reconcile_senders(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """For each day that a file is named for, each sender's distinct events beside its declared count.
+    """Each sender's distinct events beside its declared count, on days that files are named for.
 
     An event counts for the day of its own time, also if it came late in another day's file.
     """

@@ -5,7 +5,7 @@ batches of different days can't affect each other, and each is still published o
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -62,20 +62,19 @@ def load_batches(
     manifest: DataFrame | None,
     *,
     name: str | None = None,
-    replace_days: bool = False,
+    **options,
 ) -> DataFrame:
     """``write_audit_publish``, then record and return the statuses, under ``name`` if given.
 
     A batch without one usable row is ``EMPTY`` whatever its day's count, and never a success.
     """
-    loaded = write_audit_publish(warehouse, screened, order, manifest, replace_days=replace_days)
     batches = [
         replace(
             batch,
             status=EMPTY if batch.is_empty else batch.status,
             branch_name=batch.branch_name if name is None else name,
         )
-        for batch in loaded
+        for batch in write_audit_publish(warehouse, screened, order, manifest, **options)
     ]
     return record_statuses(warehouse, batches)
 
@@ -86,6 +85,7 @@ def write_audit_publish(
     order: Sequence[Column | str],
     manifest: DataFrame | None,
     *,
+    awaited: Collection[str] = (),
     replace_days: bool = False,
     fail_on: str | None = None,
 ) -> list[Batch]:
@@ -94,13 +94,14 @@ def write_audit_publish(
     ``screened`` has the fact columns, the columns of ``order``, and a ``reason`` on the rows to
     leave out. A day passes if it has as many rows as ``manifest`` declares; with no manifest at
     all, as many as it had before plus its new keys. Days that fail stay on the branch for review.
-    With ``replace_days``, a day that gets a usable row loses all its earlier rows first.
+    The ``awaited`` days are judged even if they have no row. With ``replace_days``, a day that
+    gets a usable row loses all its earlier rows first.
 
     Any error drops the branch, as does a row with the reason ``fail_on``, which raises
     ``BatchFailed`` for the first such batch. If another load publishes one of the days meanwhile,
     the work is done again on top of it.
     """
-    received = received_batches(screened)
+    received = received_batches(screened, awaited)
     days = [batch.batch_date for batch in received if not batch.is_empty]
     events = winning_events(screened.where(F.col("reason").isNull()), *order)
     for _ in range(_MAX_ATTEMPTS):

@@ -1,5 +1,6 @@
 """Loads from landed files and from the raw zone into the fact table."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 from typing import Literal
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file
-from slatehouse.functions.times import day_text, parse_event_time, time_literal
+from slatehouse.functions.times import day_text, is_day, parse_event_time, time_literal
+from slatehouse.operators.keyed import distinct_values
 from slatehouse.operators.merge import merge_into
 from slatehouse.plans.landing.raw_zone import land_files, landed_since
 from slatehouse.plans.loading.publish import (
@@ -21,7 +23,6 @@ from slatehouse.plans.loading.publish import (
 from slatehouse.plans.loading.statuses import FAILED, received_batches, record_statuses
 from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS
 from slatehouse.sources.branch import Branch, new_branch_name
-from slatehouse.sources.table import Partitions
 from slatehouse.sources.warehouse import Warehouse
 
 # A raw row tells its day twice, by its folder and in a column. A load can trust either one, or
@@ -50,12 +51,15 @@ def ingest_files(
     ``accept_late`` loads them into their own day. Returns the batches' status rows.
     """
     batches = land_files(warehouse, files, run_time, accept_late=accept_late)
-    return load_from_zone(warehouse, batches, manifest, accept_late=accept_late)
+    # A day whose files are all unreadable has landed nothing, but must not go unreported.
+    claim = batch_of_file(F.col("file_path"))
+    claimed = distinct_values(files.where(is_day(claim)), claim)
+    return load_from_zone(warehouse, {*batches, *claimed}, manifest, accept_late=accept_late)
 
 
 def load_from_zone(
     warehouse: Warehouse,
-    batches: Partitions,
+    batches: Collection[str],
     manifest: DataFrame | None = None,
     *,
     accept_late: bool = False,
@@ -69,7 +73,9 @@ def load_from_zone(
     raw = warehouse.raw_zone.read(batches)
     if not accept_late:
         raw = raw.where(F.col("batch_id") == batch_of_file(F.col("source_file")))
-    return load_batches(warehouse, _landed(raw), _ARRIVAL, manifest, replace_days=replace_days)
+    return load_batches(
+        warehouse, _landed(raw), _ARRIVAL, manifest, awaited=batches, replace_days=replace_days
+    )
 
 
 def ingest_increment(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> DataFrame:

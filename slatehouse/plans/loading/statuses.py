@@ -39,10 +39,15 @@ class Batch:
         return self.rejected_rows == self.source_rows
 
 
-def received_batches(screened: DataFrame) -> list[Batch]:
-    """The batches that ``screened`` brings, in order of day. Rows with a ``reason`` are rejected."""
+def received_batches(screened: DataFrame, awaited: Iterable[str] = ()) -> list[Batch]:
+    """The batches of ``screened`` in order of day, with an empty one for each other awaited day.
+
+    Rows with a ``reason`` count as rejected.
+    """
     days = screened.dropna(subset="batch_date").groupBy("batch_date")
-    return [Batch(*counts) for counts in sorted(listed(days.agg(F.count("*"), F.count("reason"))))]
+    counts = {day: (0, 0) for day in awaited}
+    counts |= {day: sizes for day, *sizes in listed(days.agg(F.count("*"), F.count("reason")))}
+    return [Batch(day, *counts[day]) for day in sorted(counts)]
 
 
 def days_with_status(batches: Iterable[Batch], status: str) -> list[str]:

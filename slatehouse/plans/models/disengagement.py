@@ -14,7 +14,7 @@ from slatehouse.sources.scratch import materialize
 def silence_risk(
     events: DataFrame, cutoff: date, lookback: int = 28, horizon: int = 14, past_cutoffs: int = 3
 ) -> DataFrame:
-    """For users active in the ``lookback`` days before ``cutoff``, the ``risk`` of a silent horizon.
+    """The ``risk`` of a silent horizon for users active in the ``lookback`` days before ``cutoff``.
 
     A logistic regression learns from the same question asked at earlier cut-offs, whose horizons
     all end by ``cutoff``. ``went_silent`` is what really happened, and only serves to judge it.

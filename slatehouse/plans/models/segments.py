@@ -10,7 +10,9 @@ from slatehouse.plans.dimensions import VERB
 from slatehouse.sources.scratch import materialize
 
 
-def segment_users(events: DataFrame, verbs: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
+def segment_users(
+    events: DataFrame, verbs: DataFrame, segments: int = 4, seed: int = 7
+) -> DataFrame:
     """Each user's k-means ``segment`` by their shares of events in the verb categories.
 
     ``distance`` is how far the user's shares lie from the mean of their segment.

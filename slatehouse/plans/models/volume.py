@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatehouse.functions.times import day_of
+from slatehouse.sources.scratch import materialize
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -16,9 +17,10 @@ def forecast_volume(
 ) -> DataFrame:
     """Forecast ``days`` days from ``forecast_from`` on, and compare with what they really hold.
 
-    School weeks repeat, so a day is predicted by the median of its weekday since ``train_from``,
-    with bounds from that weekday's median deviation. Medians shrug off holidays and incomplete
-    loads. The bounds are never tighter than the chance variation of a count.
+    School weeks repeat, so a day is predicted by the median of its weekday since ``train_from``.
+    The bounds come from the median relative error over all those days, as one weekday has too few.
+    Medians shrug off holidays and incomplete loads. The bounds are never tighter than the chance
+    variation of a count.
     """
     day, actual, predicted = F.col("event_date"), F.col("actual_rows"), F.col("predicted_rows")
     last_day = forecast_from + timedelta(days=days - 1)
@@ -33,14 +35,16 @@ def forecast_volume(
     )
     weekday = Window.partitionBy(F.dayofweek(day))
     known = F.when(day < forecast_from, actual)
-    deviation = _MAD_TO_SIGMA * F.median(F.abs(known - predicted)).over(weekday)
-    margin = sigmas * F.greatest(deviation, F.sqrt(predicted))
-    return (
+    fitted = materialize(
         calendar.join(volumes, "event_date", "left")
         .fillna(0)
         .withColumn("predicted_rows", F.coalesce(F.median(known).over(weekday), F.lit(0.0)))
+    )
+    (error,) = fitted.agg(F.median(F.try_divide(F.abs(known - predicted), predicted))).first()
+    margin = sigmas * F.greatest(_MAD_TO_SIGMA * (error or 0) * predicted, F.sqrt(predicted))
+    return (
+        fitted.where(day >= forecast_from)
         .withColumn("lower_rows", F.greatest(predicted - margin, F.lit(0.0)))
         .withColumn("upper_rows", predicted + margin)
         .withColumn("in_range", actual.between(F.col("lower_rows"), F.col("upper_rows")))
-        .where(day >= forecast_from)
     )

@@ -81,16 +81,19 @@ def funnel(
         .agg(F.min(time_of(first)).alias("first_at"), F.max(time_of(last)).alias("last_at"))
         .dropna(subset="first_at")
     )
-    went_on = (
-        skew_join(events.where(verb == middle), started, keys, condition=time > F.col("first_at"))
+    goes_on = (verb == middle) & (time > F.col("first_at"))
+    completes = goes_on & (time < F.col("last_at"))
+    return (
+        skew_join(events.where(verb.isin(first, middle)), started, keys)
         .groupBy(*keys)
-        .agg(F.bool_or(time < F.col("last_at")).alias("completed"))
-    )
-    first_counts = started.groupBy("event_date", "product").agg(F.count("*").alias(f"{first}_users"))
-    later_counts = went_on.groupBy("event_date", "product").agg(
-        F.count("*").alias(f"{middle}_users"), F.count_if("completed").alias(f"{last}_users")
+        .agg(F.bool_or(goes_on).alias("went_on"), F.bool_or(completes).alias("completed"))
+        .groupBy("event_date", "product")
+        .agg(
+            F.count("*").alias(f"{first}_users"),
+            F.count_if("went_on").alias(f"{middle}_users"),
+            F.count_if("completed").alias(f"{last}_users"),
+        )
     )
-    return first_counts.join(later_counts, ["event_date", "product"], "left").fillna(0)
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:

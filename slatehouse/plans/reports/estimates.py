@@ -34,7 +34,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 
 def rolling_users(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """From ``daily_user_sketches``, the users of each span of days that ends with a sketched day."""
+    """From ``daily_user_sketches``, the users of each span of days ending with a sketched day."""
     reach = F.sequence("event_date", F.date_add("event_date", max(spans) - 1))
 
     def users_within(days: int) -> Column:

@@ -33,7 +33,8 @@ def count_by_hour(events: DataFrame, warehouse: Warehouse, products: DataFrame)
             hours = stored.unionByName(rows).groupBy("year_month", "hour_start", "product_name")
             return hours.agg(*(F.sum(n).alias(n) for n in ("event_count", "selected_events")))
 
-        hourly_counts_table(warehouse).rewrite(summed, distinct_values(rows, "year_month"), increment)
+        months = distinct_values(rows, "year_month")
+        hourly_counts_table(warehouse).rewrite(summed, months, increment)
 
     tallies = PRODUCT.look_up(events, products).select(
         month_text(F.col("time_stamp")).alias("year_month"),

@@ -68,7 +68,9 @@ def dedupe_within(raw: DataFrame, warehouse: Warehouse, lateness: timedelta) ->
     return for_each_increment(firsts, checkpoint, store, cache=True).outputMode("update")
 
 
-def quarantine_refused(raw: DataFrame, warehouse: Warehouse, lateness: timedelta) -> DataStreamWriter:
+def quarantine_refused(
+    raw: DataFrame, warehouse: Warehouse, lateness: timedelta
+) -> DataStreamWriter:
     """Set aside the rows that ``dedupe_within`` refuses, each with its reason."""
     refused = _screen_lateness(raw, lateness).dropna(subset="reason")
     checkpoint = warehouse.checkpoint_path("dedupe_refused")

@@ -56,7 +56,8 @@ def replay(
     """
     spark, feed = rows.sparkSession, new_scratch_path(rows.sparkSession, "feed")
     shares = [part / increments for part in range(1, increments)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+    arrivals = rows.select(arrival.alias("arrival"))
+    cuts = arrivals.approxQuantile("arrival", shares, 0.01) if shares else []
     for low, high in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         rows.where((arrival > low) & (arrival <= high)).write.mode("append").parquet(feed)
         for job in jobs:

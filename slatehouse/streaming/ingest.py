@@ -93,7 +93,11 @@ def track_completeness(
 
 def _completeness(ledger: DataFrame, published: DataFrame, manifest: DataFrame) -> DataFrame:
     size, expected = F.col("published_rows") + F.col("new_events"), F.col("expected_results")
-    outcomes = {"NO_MANIFEST": expected.isNull(), "WAITING": size < expected, "OVER": size > expected}
+    outcomes = {
+        "NO_MANIFEST": expected.isNull(),
+        "WAITING": size < expected,
+        "OVER": size > expected,
+    }
     return (
         ledger.groupBy("batch_date")
         .agg(F.sum("received_rows").alias("received_rows"), F.count("id").alias("new_events"))

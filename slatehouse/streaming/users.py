@@ -18,7 +18,9 @@ def live_users_table(warehouse: Warehouse) -> Table:
     return warehouse.declare("live_users", schema, partition_by="user_group")
 
 
-def maintain_versions(changes: DataFrame, warehouse: Warehouse, groups: int = 16) -> DataStreamWriter:
+def maintain_versions(
+    changes: DataFrame, warehouse: Warehouse, groups: int = 16
+) -> DataStreamWriter:
     """Log each increment's changes, and rebuild the histories of the users that it names.
 
     The log also keeps changes that seemed to change nothing, as a backdated one can make them

@@ -12,7 +12,9 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "6g",
+        # The tests' jobs are too short to gain from the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

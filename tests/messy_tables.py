@@ -137,7 +137,8 @@ class _Picker(random.Random):
         day = self.choice(DAYS)
         records = [self.record(day) for _ in range(self.choice([0, 1, 9, 20]))]
         content = json.dumps(records, indent=self.choice([None, 2]), ensure_ascii=no % 2 == 0)
-        name = self.rarely(["export.json", f"copy_{day}.json", "2023-02-30_x", "_"], f"{day}_a.json")
+        odd_names = ["export.json", f"copy_{day}.json", "2023-02-30_x", "_"]
+        name = self.rarely(odd_names, f"{day}_a.json")
         return {
             "file_path": f"landing/hub_{no}/{name}",
             "arrived_at": datetime(2023, 2, self.randrange(1, 5)),

@@ -68,7 +68,8 @@ def test_a_reload_shows_in_the_history_and_in_the_changes(spark, warehouse, land
     capsys.readouterr()
     main(["history", place])
     lines = [line.split() for line in capsys.readouterr().out.splitlines()]
-    assert [(line[0], line[3:]) for line in lines] == [("3", [MON]), ("2", [MON]), ("1", [MON, TUE])]
+    versions = [(line[0], line[3:]) for line in lines]
+    assert versions == [("3", [MON]), ("2", [MON]), ("1", [MON, TUE])]
     main(["unused", place, "--keep-versions", "1"])
     assert [path[-10:] for path in capsys.readouterr().out.split()] == [MON, MON]
     main(["sql", place, "SELECT 'ids: ' || count(id) FROM fact_events", "--version", "1"])

@@ -55,7 +55,8 @@ def test_slots_have_equal_length_on_both_sides_of_1970(spark):
 
 def test_a_files_batch_is_its_base_name_up_to_the_first_underscore(spark):
     paths = ["a_b/2023-01-01_x_y.json", "plain.json", "a/_x", "a/"]
-    assert evaluate(spark, text.batch_of_file, "string", paths) == ["2023-01-01", "plain.json", "", ""]
+    batches = evaluate(spark, text.batch_of_file, "string", paths)
+    assert batches == ["2023-01-01", "plain.json", "", ""]
 
 
 def test_plain_spelling_only_lowers_and_strips_spaces(spark):

@@ -72,6 +72,12 @@ def test_a_short_day_is_held_until_its_missing_file_lands(warehouse):
     assert published_ids(warehouse) == ["a", "b", "c"]
 
 
+def test_a_day_whose_only_file_is_cut_off_is_reported_as_empty(warehouse):
+    # The broken document is made up for this test.
+    cut_off = event_file(f"{MON}_a.json", TUE) | {"content": '[{"id": '}
+    assert ingest(warehouse, None, cut_off, event_file("notes.json", TUE)) == {MON: "EMPTY"}
+
+
 def test_ingesting_again_changes_no_table(warehouse):
     records = [record(key, f"{MON} 08:00:00.0") for key in ("a", "a", "b", None)]
     tables = (warehouse.fact, warehouse.raw_zone, warehouse.rejected_records)
@@ -241,7 +247,8 @@ def test_a_restart_finishes_the_unrecorded_batch_and_skips_finished_ones(spark,
 def test_an_insert_only_merge_rewrites_no_file(spark, warehouse):
     warehouse.fact.overwrite(frame(spark, "fact_events", [event("a", MON, verb="kept")]))
     before = set(warehouse.fact.read().inputFiles())
-    staged.merge_staged(warehouse, staged_rows(spark, ("x", "a", MON), ("x", "b", MON)), update=False)
+    rows = staged_rows(spark, ("x", "a", MON), ("x", "b", MON))
+    staged.merge_staged(warehouse, rows, update=False)
     assert before < set(warehouse.fact.read().inputFiles())
     assert pairs(warehouse.fact.read(), "id", "verb") == {"a": "kept", "b": "x"}
 

@@ -52,12 +52,14 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(with_and_without_
 
 
 def test_every_recent_user_gets_a_probability(spark, data_dir):
-    sql = """SELECT user_id, count(*) FILTER (time_stamp < '2023-01-18') AS recent, recent = count(*)
+    sql = """SELECT user_id, count(*) FILTER (time_stamp < '2023-01-18') AS recent,
+            recent = count(*)
         FROM fact_events
         WHERE user_id IS NOT NULL AND time_stamp >= '2022-12-21' AND time_stamp < '2023-02-01'
         GROUP BY user_id HAVING recent > 0"""
     scored = queries.predict_disengaged_users(spark, data_dir).collect()
-    assert sorted(row[:3] for row in scored) == sorted(duckdb_over(data_dir).execute(sql).fetchall())
+    expected = duckdb_over(data_dir).execute(sql).fetchall()
+    assert sorted(row[:3] for row in scored) == sorted(expected)
     assert all(0 <= row.risk <= 1 for row in scored)
 
 

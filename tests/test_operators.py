@@ -121,7 +121,8 @@ def clicks():
 @pytest.mark.parametrize("slot_minutes", [1, 60, 100_000])
 def test_consecutive_events_do_not_depend_on_the_slot(spark, clicks, slot_minutes):
     events = frame(spark, "key string, time_stamp timestamp_ntz, v string", clicks)
-    steps = ordering.consecutive_events(events, ["key"], ["v"], GAP, timedelta(minutes=slot_minutes))
+    slot = timedelta(minutes=slot_minutes)
+    steps = ordering.consecutive_events(events, ["key"], ["v"], GAP, slot)
     ordered = sorted({click for click in clicks if click[2] is not None})
     expected = [
         (a[0], a[1:], b[1:]) for a, b in pairwise(ordered) if a[0] == b[0] and b[1] - a[1] <= GAP
@@ -150,7 +151,8 @@ def history():
         end = pick.choice([end] * 30 + [END_OF_TIME, None])
         versions.append((sk, pick.choice([*KEYS, None]), minute(start), end))
     versions += [(-1, "short", minute(0), minute(5)), (-2, "short", minute(5), END_OF_TIME)]
-    events = [(pick.choice([*KEYS, None, "x"]), minute(pick.randrange(-9, 3000))) for _ in range(300)]
+    event_keys = [*KEYS, None, "x"]
+    events = [(pick.choice(event_keys), minute(pick.randrange(-9, 3000))) for _ in range(300)]
     events += [("short", minute(number)) for number in (-1, 0, 5, 6)]
     return versions, [(no, *event) for no, event in enumerate(events)]
 
@@ -182,9 +184,12 @@ def test_point_in_time_join_matches_every_valid_version(spark, history, closed,
     assert bag(joined, "no", "sk") == Counter(expected)
 
 
-def test_timeline_gives_each_event_one_version_and_the_number_of_valid_ones(spark, history):
+@pytest.mark.parametrize("short_history", [0, 64, 10_000])
+def test_timeline_gives_each_event_one_version_and_the_number_of_valid_ones(
+    spark, history, short_history
+):
     versions, events = history
-    stretches = timeline(frame(spark, VERSIONS, versions), "key", "sk")
+    stretches = timeline(frame(spark, VERSIONS, versions), "key", "sk", short_history=short_history)
     rows = frame(spark, "no int, key string, time_stamp timestamp_ntz", events)
     expected = [
         (no, max(valid)[1], len(valid))

@@ -40,7 +40,9 @@ def test_a_month_back_from_the_31st_ends_on_the_last_day_of_february(spark):
     assert ids(days=7) == times[3:]
 
 
-@pytest.mark.parametrize(("closed", "expected"), [(True, {"Old": 1, "New": 1}), (False, {"New": 1})])
+@pytest.mark.parametrize(
+    ("closed", "expected"), [(True, {"Old": 1, "New": 1}), (False, {"New": 1})]
+)
 def test_an_event_on_a_version_boundary(spark, closed, expected):
     spans = [("Old", at("2023-01-01"), at("2023-01-05")), ("New", at("2023-01-05"), END_OF_TIME)]
     users = [

@@ -72,7 +72,8 @@ def test_a_late_event_bridges_two_sessions_across_the_end_of_a_week(warehouse, d
     def job(events):
         return activity.track_sessions(events, warehouse)
 
-    table, sunday, monday = activity.sessions_table(warehouse), "2023-01-08 23:40", "2023-01-09 00:40"
+    table = activity.sessions_table(warehouse)
+    sunday, monday = "2023-01-08 23:40", "2023-01-09 00:40"
     deliver("fact_events", visits("2022-11-02 10:00", sunday, monday), job)
     old_files = table.read(["2022-10-31_2022-10-31"]).inputFiles()
     assert table.read().count() == 3

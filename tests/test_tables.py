@@ -45,7 +45,8 @@ def stored_files(table):
 
 
 def test_any_text_survives_as_a_partition_value(table, rows):
-    days = [None, "", " ", "007", "2023-01-01", "a/b=c%20", "日", "~41", "__HIVE_DEFAULT_PARTITION__"]
+    days = [None, "", " ", "007", "2023-01-01", "a/b=c%20", "日", "~41"]
+    days.append("__HIVE_DEFAULT_PARTITION__")
     table.overwrite(rows(*enumerate(days)))
     assert table.partitions() == set(days)
     assert bag(table.read()) == Counter(enumerate(days))

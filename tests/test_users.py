@@ -64,7 +64,10 @@ def test_expiry_renews_updated_at_unless_told_not_to(spark, school, touch, expec
     [
         ("user_changes", updates.take_changes),
         ("user_roster", lambda warehouse, rows: updates.follow_roster(warehouse, rows, LOAD_TIME)),
-        ("fact_events", lambda warehouse, rows: updates.add_placeholders(warehouse, rows, LOAD_TIME)),
+        (
+            "fact_events",
+            lambda warehouse, rows: updates.add_placeholders(warehouse, rows, LOAD_TIME),
+        ),
         ("dim_user_type2", lambda warehouse, _: updates.mend(warehouse, LOAD_TIME)),
     ],
 )
