@@ -60,7 +60,7 @@ def page_rank(
     size = max(nodes.count(), 1)
     pool = _place(F.lit(None).cast(nodes.schema["node"].dataType))
     flows = materialize(_flows(nodes, edges, pool, size, damping))
-    amounts = nodes.limit(1).select(pool.alias("source"), F.lit(1 / size).alias("amount"))
+    amounts = nodes.sparkSession.range(1).select(pool, F.lit(1 / size)).toDF("source", "amount")
     for iteration in range(1, iterations + 1):
         amounts = (
             skew_join(flows, amounts, ["source"])

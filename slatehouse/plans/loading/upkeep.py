@@ -51,11 +51,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
-def compact(table: Table) -> None:
-    """Rewrite each partition that appends have spread over several folders; no row changes."""
+def compact(table: Table) -> list[str | None]:
+    """Rewrite and name the partitions that appends have spread over several folders."""
     folders = table.version().folders_per_partition()
     if scattered := [partition for partition, count in folders.items() if count > 1]:
         table.rewrite(lambda rows: rows, scattered)
+    return scattered
 
 
 def remove_repeats(warehouse: Warehouse) -> None:

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatehouse.functions.labels import first_label
 from slatehouse.plans.users import versions
 from slatehouse.sources.warehouse import Warehouse
 
@@ -31,7 +32,16 @@ def take_changes(warehouse: Warehouse, changes: DataFrame) -> None:
 
 
 def take_late_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Rebuild the histories with each change in its true place."""
+    """Rebuild the histories with each change in its true place.
+
+    Versions and changes without a user or a time have no such place, and are quarantined.
+    """
+    for source, rows, time in (
+        ("dim_user_type2", warehouse.users.read(), "effective_date"),
+        ("user_changes", changes, "changed_at"),
+    ):
+        reason = first_label({"NO_USER": F.isnull("user_id"), "NO_TIME": F.isnull(time)})
+        warehouse.set_aside(source, rows.withColumn("reason", reason))
     warehouse.users.rewrite(lambda users: versions.splice_changes(users, changes))
 
 

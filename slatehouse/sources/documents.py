@@ -5,11 +5,11 @@ folder, a stream or an archive table. A JSON array can't be split, so parallelis
 number of files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from slatehouse.schemas import LONG, TEXT, schema_of
+from slatehouse.schemas import FLAG, LONG, TEXT, schema_of
 
 # The fields that every sender writes, spelled as in the documents.
 _COMMON = schema_of(userId=TEXT, verb=TEXT, object=TEXT, product=TEXT, timestamp=TEXT)
@@ -22,7 +22,11 @@ EXTENDED_EVENT_RECORD = schema_of(
     context=schema_of(device=schema_of(kind=TEXT, build=TEXT), tags=ArrayType(TEXT)),
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
 
 
 def read_event_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -57,17 +61,28 @@ def _as_file_rows(files: DataFrame) -> DataFrame:
 def with_records(files: DataFrame, record: DataType = EVENT_RECORD) -> DataFrame:
     """Add ``records``: the parsed ``content``, null unless it is one complete array of records.
 
-    On its own ``from_json`` takes a lone object for an array and ignores whatever follows the
-    document. Parsing ``[<content>,null]`` instead exposes both, still in a single pass.
+    A field of the wrong type is null and costs nothing else. Spark passes over some syntax errors
+    in the same way, so a file with any flaw is parsed again without fields to tell the two apart.
     """
-    wrapped = F.concat(F.lit("["), "content", F.lit(",null]"))
-    parsed = F.from_json(wrapped, ArrayType(ArrayType(record)), _STRICT_JSON)
     # A generator is evaluated once per file; a plain column would be parsed again by each filter.
-    files = _on_all_cores(files).withColumn("records", F.explode(F.array(parsed)))
-    document = F.get("records", 0)
-    is_complete = (F.size("records") == 2) & F.get("records", 1).isNull()
-    only_records = F.forall(document, lambda element: element.isNotNull())
-    return files.withColumn("records", F.when(is_complete & only_records, document))
+    files = _on_all_cores(files).withColumn("_parsed", F.explode(F.array(_parsed_content(record))))
+    documents = F.col("_parsed.documents")
+    records = F.get(documents, 0)
+    is_alone = F.col("_parsed.closed") & (F.size(documents) == 2) & F.get(documents, 1).isNull()
+    only_records = F.forall(records, lambda element: element.isNotNull())
+    is_valid = F.col("_parsed.flaw").isNull() | _parsed_content(schema_of())["flaw"].isNull()
+    readable = F.when(is_alone & only_records & is_valid, records)
+    return files.withColumn("records", readable).drop("_parsed")
+
+
+def _parsed_content(record: DataType) -> Column:
+    """``content`` parsed inside a wrapper, which is ``closed`` only if the parser got to its end.
+
+    On its own ``from_json`` takes a lone object for an array and ignores what follows a document.
+    """
+    wrapped = F.concat(F.lit('{"documents":['), "content", F.lit(',null],"closed":true}'))
+    wrapper = schema_of(documents=ArrayType(ArrayType(record)), closed=FLAG, flaw=TEXT)
+    return F.from_json(wrapped, wrapper, _STRICT_JSON)
 
 
 def _on_all_cores(files: DataFrame) -> DataFrame:

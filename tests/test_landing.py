@@ -4,10 +4,18 @@ import json
 import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from slatehouse.plans.landing.drift import discover_record, field_census
 from slatehouse.plans.landing.raw_zone import land_files, replace_batches
 from slatehouse.plans.landing.records import flatten_documents, inventory
-from slatehouse.sources.documents import EVENT_RECORD, read_event_files
+from slatehouse.sources.documents import (
+    EVENT_RECORD,
+    EXTENDED_EVENT_RECORD,
+    read_event_files,
+    with_records,
+)
 from tests.messy_tables import BAD_DOCUMENTS
 from tests.support import LOAD_TIME, at, bag, event_file, frame, pairs, record
 
@@ -29,6 +37,30 @@ def test_only_one_complete_array_of_objects_is_readable(spark):
     assert statuses == {("UNREADABLE",): len(BAD_DOCUMENTS + almost), ("OK",): 1, ("EMPTY",): 1}
 
 
+def records_by_python(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    is_readable = isinstance(value, list) and all(isinstance(item, dict) for item in value)
+    return len(value) if is_readable else None
+
+
+@pytest.mark.parametrize("schema", [EVENT_RECORD, EXTENDED_EVENT_RECORD])
+def test_every_cut_and_every_wrong_character_is_judged_as_python_does(spark, schema):
+    extras = {"context": {"device": {"kind": "k"}, "tags": ["x", None]}}
+    sound = json.dumps([record("a", "t\n", userId=12) | extras, record(None, "t", verb=True)])
+    damaged = {"[{}],null]"}
+    for place in range(len(sound)):
+        head, tail = sound[:place], sound[place:]
+        damaged |= {head, tail}
+        for wrong in ["", *'"{}[],:\\x0\n']:
+            damaged |= {head + wrong + tail, head + wrong + tail[1:]}
+    files = with_records(documents(spark, *damaged), schema)
+    found = pairs(files.withColumn("records", F.array_size("records")), "content", "records")
+    assert found == {text: records_by_python(text) for text in damaged}
+
+
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     records = [
         {"common": {"durationMs": "long", "userId": 42}, "context": {"tags": 1}, "id": "a"},

@@ -52,6 +52,14 @@ def test_unusable_lines_and_changes_are_set_aside(spark, school):
     assert reasons == {0: "NO_USER", 1: "NO_TIME", 2: "BACKDATED"}
 
 
+def test_a_rebuild_keeps_the_rows_that_it_cannot_place(spark, school):
+    school.users.append(frame(spark, "dim_user_type2", [dict(user_sk=9, user_id="03")]))
+    updates.take_late_changes(school, changes(spark, (None, "1", JUNE)))
+    assert pairs(school.users.read(), "user_sk", "user_id") == {1: "01", 2: "02"}
+    assert pairs(school.quarantine("dim_user_type2").read(), "user_sk", "reason") == {9: "NO_TIME"}
+    assert pairs(school.quarantine("user_changes").read(), "change_id", "reason") == {0: "NO_USER"}
+
+
 @pytest.mark.parametrize(("touch", "expected"), [(True, JUNE), (False, NEW_YEAR)])
 def test_expiry_renews_updated_at_unless_told_not_to(spark, school, touch, expected):
     change = changes(spark, ("01", "4", JUNE))
