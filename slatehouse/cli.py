@@ -12,6 +12,7 @@ from slatehouse.catalog import Query, all_queries, options_of
 from slatehouse.functions.times import utc_now
 from slatehouse.schemas import DIMENSION_TABLES
 from slatehouse.session import build_session
+from slatehouse.sources.table import WriteConflict
 from slatehouse.sources.warehouse import Warehouse
 
 # Adds a command that works on a warehouse, and returns its parser.
@@ -25,7 +26,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
-    return args.command(Warehouse(spark, args.location), args) or 0
+    try:
+        return args.command(Warehouse(spark, args.location), args) or 0
+    except (WriteConflict, FileNotFoundError) as error:
+        logging.getLogger(__name__).error("%s", error)
+        return 1
 
 
 def _parser() -> ArgumentParser:

@@ -30,7 +30,7 @@ from slatehouse.streaming.ingest import enrich_events, ingest_arriving_files
 EXIT_BATCH_HELD = 3
 
 CHORES: dict[str, Callable[[Warehouse], None]] = {
-    "compact": lambda warehouse: upkeep.compact(warehouse.fact),
+    "compact": upkeep.compact_all,
     "repeats": upkeep.remove_repeats,
     "spelling": upkeep.repair_spelling,
     "user-intervals": lambda warehouse: updates.mend(warehouse, utc_now()),

@@ -99,6 +99,7 @@ def _registered(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> I
     """``records``, parsed once and numbered by arrival, with a note of each file's batches.
 
     The note comes before the rows: after a crash it may name too many batches, but never too few.
+    Landings that run at the same time may share numbers, so loads order by arrival and path first.
     """
     arrivals = files.groupBy(F.col("file_path").alias("source_file")).agg(
         F.max("arrived_at").alias("arrived_at")

@@ -5,7 +5,7 @@ batches of different days can't affect each other, and each is still published o
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,10 @@ from slatehouse.sources.branch import Branch, new_branch_name
 from slatehouse.sources.table import Version, WriteConflict
 from slatehouse.sources.warehouse import Warehouse
 
+# The rows of a load. If other loads add to their source, a function that reads them as they are
+# now: called after the branch is opened, it sees all that has been published from that source.
+Screened = DataFrame | Callable[[], DataFrame]
+
 _MAX_ATTEMPTS = 20
 
 _log = logging.getLogger(__name__)
@@ -57,7 +61,7 @@ def expected_per_day(manifest: DataFrame) -> DataFrame:
 
 def load_batches(
     warehouse: Warehouse,
-    screened: DataFrame,
+    screened: Screened,
     order: Sequence[Column | str],
     manifest: DataFrame | None,
     *,
@@ -81,7 +85,7 @@ def load_batches(
 
 def write_audit_publish(
     warehouse: Warehouse,
-    screened: DataFrame,
+    screened: Screened,
     order: Sequence[Column | str],
     manifest: DataFrame | None,
     *,
@@ -101,14 +105,15 @@ def write_audit_publish(
     ``BatchFailed`` for the first such batch. If another load publishes one of the days meanwhile,
     the work is done again on top of it.
     """
-    received = received_batches(screened, awaited)
-    days = [batch.batch_date for batch in received if not batch.is_empty]
-    events = winning_events(screened.where(F.col("reason").isNull()), *order)
     for _ in range(_MAX_ATTEMPTS):
         try:
             with Branch.create(warehouse.fact, new_branch_name()) as branch:
+                rows = screened() if callable(screened) else screened
                 if fail_on:
-                    _refuse(screened, fail_on)
+                    _refuse(rows, fail_on)
+                received = received_batches(rows, awaited)
+                days = [batch.batch_date for batch in received if not batch.is_empty]
+                events = winning_events(rows.where(F.col("reason").isNull()), *order)
                 if replace_days:
                     branch.drop_partitions(days)
                 start = branch.version()

@@ -70,11 +70,14 @@ def load_from_zone(
     A merge deletes nothing. ``replace_days`` makes each day exactly what the zone holds instead,
     so that events which an amended file no longer has leave the fact table.
     """
-    raw = warehouse.raw_zone.read(batches)
-    if not accept_late:
-        raw = raw.where(F.col("batch_id") == batch_of_file(F.col("source_file")))
+
+    def landed() -> DataFrame:
+        raw = warehouse.raw_zone.read(batches)
+        in_own_file = F.col("batch_id") == batch_of_file(F.col("source_file"))
+        return _landed(raw if accept_late else raw.where(in_own_file))
+
     return load_batches(
-        warehouse, _landed(raw), _ARRIVAL, manifest, awaited=batches, replace_days=replace_days
+        warehouse, landed, _ARRIVAL, manifest, awaited=batches, replace_days=replace_days
     )
 
 
@@ -87,8 +90,11 @@ def ingest_increment(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     """
     batches = land_files(warehouse, files, run_time, accept_late=True)
     (first_arrival,) = files.agg(F.min("arrived_at")).first()
-    raw = landed_since(warehouse, batches, first_arrival or run_time)
-    return load_batches(warehouse, _landed(raw), _ARRIVAL, manifest=None)
+
+    def landed() -> DataFrame:
+        return _landed(landed_since(warehouse, batches, first_arrival or run_time))
+
+    return load_batches(warehouse, landed, _ARRIVAL, manifest=None)
 
 
 def load_raw(

@@ -59,6 +59,12 @@ def compact(table: Table) -> list[str | None]:
     return scattered
 
 
+def compact_all(warehouse: Warehouse) -> None:
+    """Compact the standard tables, to most of which every load adds a folder."""
+    for table in warehouse.standard_tables().values():
+        compact(table)
+
+
 def remove_repeats(warehouse: Warehouse) -> None:
     """Apply ``without_repeats`` to the days that hold a key twice, and leave the others alone."""
     copies = warehouse.fact.read().dropna(subset="id").groupBy(*EVENT_KEY).count()

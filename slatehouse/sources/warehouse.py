@@ -103,12 +103,16 @@ class Warehouse:
         """Where the named stream keeps its progress: beside the tables that it writes."""
         return f"{self.location}/streams/{stream}"
 
-    def register_views(self) -> None:
-        """Make the star schema and the loads' records, as they are now, known to ``spark.sql``."""
-        tables = {name: self.table(name) for name in ("fact_events", *DIMENSION_TABLES)} | {
+    def standard_tables(self) -> dict[str, Table]:
+        """The star schema and the tables in which the daily load keeps its records, by name."""
+        return {name: self.table(name) for name in ("fact_events", *DIMENSION_TABLES)} | {
             "raw_events": self.raw_zone,
-            "batch_status": self.batch_status,
+            "landed_files": self.landed_files,
             "rejected_records": self.rejected_records,
+            "batch_status": self.batch_status,
         }
-        for name, table in tables.items():
+
+    def register_views(self) -> None:
+        """Make the standard tables, as they are now, known to ``spark.sql``."""
+        for name, table in self.standard_tables().items():
             table.read().createOrReplaceTempView(name)

@@ -111,6 +111,11 @@ def test_update_users_from_a_roster(warehouse, tmp_path):
     assert pairs(warehouse.users.read(), "user_sk", "user_id") == {1: "007"}
 
 
+def test_an_unknown_branch_is_an_error(warehouse, caplog):
+    assert main(["branches", warehouse.location, "--publish", "absent"]) == 1
+    assert "no open branch absent" in caplog.text
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["run", "--help"])

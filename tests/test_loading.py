@@ -216,6 +216,21 @@ def test_loads_that_race_for_one_day_lose_no_update(spark, warehouse, monkeypatc
     assert [warehouse.fact.read(version=version).count() for version in versions] == [1, 2, 3]
 
 
+def test_an_overtaken_ingest_does_not_put_back_an_older_delivery(warehouse, monkeypatch):
+    def delivery(name, arrived_at):
+        sent = record("a", f"{MON} 08:00:00.0", verb=name)
+        return event_file(f"{MON}_{name}.json", arrived_at, sent)
+
+    def let_another_load_pass(branch, days):
+        monkeypatch.undo()
+        ingest(warehouse, None, delivery("new", WED))
+        branch.publish(days)
+
+    monkeypatch.setattr(Branch, "publish", let_another_load_pass)
+    assert ingest(warehouse, None, delivery("old", TUE)) == {MON: "PUBLISHED"}
+    assert pairs(warehouse.fact.read(), "id", "verb") == {"a": "new"}
+
+
 def test_held_batches_are_kept_and_every_batch_gets_a_status(spark, warehouse):
     rows = staged_rows(spark, ("x", "a", MON), ("x", None, MON), ("y", "b", TUE))
     staged.publish_passing(warehouse, rows, manifest(spark, {MON: 1, TUE: 5}))
