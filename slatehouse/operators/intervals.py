@@ -3,7 +3,7 @@
 Events have a ``time_stamp``; versions have an ``effective_date`` and an ``expiration_date``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slatehouse.functions.times import whole_seconds
 from slatehouse.operators.keyed import skew_join
 from slatehouse.operators.ordering import with_neighbours
-from slatehouse.sources.scratch import materialize
+from slatehouse.sources.scratch import materialize, scratch_table
 
 # Up to this many versions, comparing an event with each version of its key is cheap.
 SHORT_HISTORY = 64
@@ -24,15 +24,15 @@ _TICK = timedelta(microseconds=1)
 _BLOCK_BITS = 5
 
 
-def join_valid_versions(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    *,
-    closed: bool = True,
-    short_history: int = SHORT_HISTORY,
-) -> DataFrame:
-    """Left-join each event to every version of its ``key`` that is valid at its time.
+def join_valid_versions(events: DataFrame, versions: DataFrame, key: str, **options) -> DataFrame:
+    """Left-join each event to every version of its ``key`` that is valid at its time."""
+    return version_joiner(versions, key, **options)(events)
+
+
+def version_joiner(
+    versions: DataFrame, key: str, *, closed: bool = True, short_history: int = SHORT_HISTORY
+) -> Callable[[DataFrame], DataFrame]:
+    """Prepare ``versions`` once for ``join_valid_versions`` with any number of event tables.
 
     With ``closed`` validity an event on the boundary of two versions matches both, otherwise only
     the newer. Null keys and null dates match nothing.
@@ -46,16 +46,20 @@ def join_valid_versions(
     versions = _matchable(versions, key)
     grids, grid_bytes = _grids(versions, key, short_history)
     if grid_bytes == 0:
-        return skew_join(events, versions, [key], "left", is_valid)
+        return lambda events: skew_join(events, versions, [key], "left", is_valid)
     if grid_bytes <= _MAX_BROADCAST_BYTES:
         grids = F.broadcast(grids)
 
     def in_cells(rows: DataFrame, cells: Column) -> DataFrame:
         return skew_join(rows, grids, [key], "left").withColumn("_cell", cells).drop("_grid")
 
-    events = in_cells(events, _cell(time))
-    versions = in_cells(versions, F.explode(F.sequence(_cell(start), _cell(end))))
-    return skew_join(events, versions, [key, "_cell"], "left", is_valid).drop("_cell")
+    pieces = scratch_table(in_cells(versions, F.explode(F.sequence(_cell(start), _cell(end)))))
+
+    def join(events: DataFrame) -> DataFrame:
+        placed = in_cells(events, _cell(time))
+        return skew_join(placed, pieces, [key, "_cell"], "left", is_valid).drop("_cell")
+
+    return join
 
 
 def _matchable(versions: DataFrame, key: str) -> DataFrame:
@@ -120,7 +124,7 @@ def timeline(
         long = skew_join(versions, long_keys, [key], "left_semi")
         stretches = _short_timelines(short, key).unionByName(_long_timelines(long, key, version_id))
     chosen = (f"choice.{name}" for name in (version_id, *columns))
-    return materialize(stretches.select("*", *chosen).drop("choice"))
+    return scratch_table(stretches.select("*", *chosen).drop("choice"))
 
 
 def _short_timelines(versions: DataFrame, key: str) -> DataFrame:

@@ -6,12 +6,13 @@ count as a plain join does multiply by ``weight`` instead. There are no broadcas
 broadcasts a dimension while its size allows, and shuffles it beyond that.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.operators.intervals import join_valid_versions, timeline
+from slatehouse.operators.intervals import timeline, version_joiner
 from slatehouse.operators.keyed import skew_join
 
 
@@ -62,13 +63,11 @@ OBJECT = Dimension("object", event_column="object", natural_key="object_type")
 USER = Dimension("user", event_column="user_id", natural_key="user_id")
 
 
-def user_timeline(users: DataFrame, *columns: str) -> DataFrame:
-    """Which version describes each user when: of the valid ones, the last to take effect."""
-    stretches = timeline(users, "user_id", USER.surrogate_key, columns)
-    return stretches.withColumnRenamed("matches", "user_matches")
-
+def with_user_version(users: DataFrame, *columns: str) -> Callable[[DataFrame], DataFrame]:
+    """A transform that adds the key and ``columns`` of the user's version at each event's time.
 
-def look_up_user_version(events: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Add the columns of a ``user_timeline`` as of each event's time; one row per event."""
-    joined = join_valid_versions(events, stretches, "user_id")
-    return joined.drop("effective_date", "expiration_date")
+    Of several valid versions the last to take effect counts, so no event is multiplied.
+    """
+    stretches = timeline(users, "user_id", USER.surrogate_key, columns)
+    join = version_joiner(stretches.withColumnRenamed("matches", "user_matches"), "user_id")
+    return lambda events: join(events).drop("effective_date", "expiration_date")

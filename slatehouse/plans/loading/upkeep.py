@@ -10,15 +10,7 @@ from slatehouse.functions.text import plain_spelling
 from slatehouse.functions.times import day_text, time_literal
 from slatehouse.operators.keyed import distinct_values, latest_per_key, skew_join
 from slatehouse.operators.shape import no_rows, update_where
-from slatehouse.plans.dimensions import (
-    OBJECT,
-    PRODUCT,
-    USER,
-    VERB,
-    Dimension,
-    look_up_user_version,
-    user_timeline,
-)
+from slatehouse.plans.dimensions import OBJECT, PRODUCT, USER, VERB, Dimension, with_user_version
 from slatehouse.schemas import DIMENSION_TABLES, EVENT_KEY, SCHEMAS, TEXT, schema_of
 from slatehouse.sources.table import Table
 from slatehouse.sources.warehouse import Warehouse
@@ -115,7 +107,7 @@ def with_surrogate_keys(
     events: DataFrame, products: DataFrame, verbs: DataFrame, objects: DataFrame, users: DataFrame
 ) -> DataFrame:
     """Add one key per dimension, ``UNKNOWN_MEMBER`` without a match, so joins can't multiply."""
-    keyed = look_up_user_version(events, user_timeline(users))
+    keyed = events.transform(with_user_version(users))
     for dimension, members in ((PRODUCT, products), (VERB, verbs), (OBJECT, objects)):
         keyed = dimension.look_up(keyed, members, dimension.surrogate_key)
     return keyed.select(*events.columns, *SURROGATE_KEYS).fillna(UNKNOWN_MEMBER, SURROGATE_KEYS)

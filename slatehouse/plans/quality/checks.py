@@ -10,7 +10,7 @@ from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file
 from slatehouse.functions.times import day_of, day_text, parse_event_time
 from slatehouse.operators.keyed import missing_from, skew_join
-from slatehouse.plans.dimensions import USER, Dimension, look_up_user_version, user_timeline
+from slatehouse.plans.dimensions import USER, Dimension, with_user_version
 from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
 from slatehouse.schemas import EVENT_VALUES
 
@@ -103,7 +103,7 @@ def join_fanout(events: DataFrame, members: Members) -> DataFrame:
     """
     for dimension, rows in members.items():
         if dimension == USER:
-            events = look_up_user_version(events, user_timeline(rows))
+            events = events.transform(with_user_version(rows))
         else:
             events = dimension.look_up(events, rows)
 

@@ -9,7 +9,7 @@ from slatehouse.functions.times import day_of, month_text, time_literal, week_st
 from slatehouse.operators.keyed import distinct_values, skew_join
 from slatehouse.operators.overlap import shared_holders
 from slatehouse.operators.sessions import SESSION_GAP, activity_spans, merge_spans
-from slatehouse.plans.dimensions import OBJECT, PRODUCT, VERB, look_up_user_version, user_timeline
+from slatehouse.plans.dimensions import OBJECT, PRODUCT, VERB, with_user_version
 from slatehouse.plans.users.history import current_profiles
 
 
@@ -19,7 +19,7 @@ def by_school_and_month(
     """Monthly use by subject area and by the school and grade that users had at the time."""
     events = PRODUCT.look_up(events, products, "subject_area")
     events = OBJECT.look_up(events, objects, "is_interactive")
-    events = look_up_user_version(events, user_timeline(users, "school_id", "grade_level"))
+    events = events.transform(with_user_version(users, "school_id", "grade_level"))
     month = month_text(F.col("time_stamp")).alias("year_month")
     return events.groupBy(month, "school_id", "grade_level", "subject_area").agg(
         F.count("*").alias("event_count"),

@@ -65,9 +65,10 @@ def active_users_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_with_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the user versions valid at its time; on a boundary only the newer one."""
     events, users = read_tables(spark, data_dir, "fact_events", "dim_user_type2")
-    return join_valid_versions(events, users, "user_id", closed=False).select(
-        "id", "user_id", "time_stamp", "user_sk", "user_type", "grade_level", "school_id"
-    )
+    added = ("user_sk", "user_type", "grade_level", "school_id")
+    versions = users.select("user_id", "effective_date", "expiration_date", *added)
+    joined = join_valid_versions(events, versions, "user_id", closed=False)
+    return joined.select("id", "user_id", "time_stamp", *added)
 
 
 def school_engagement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,16 +36,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize`` for large rows that are not needed after the block, which removes them.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet.
 
-    Each use reads only its own columns, and Spark plans joins by the real size of the files.
+    That is slower to write, but each use reads only its own columns, and Spark decides on a
+    broadcast by the real size of the files.
     """
+    return _written(rows, new_scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that is removed at the end of the block."""
     spark = rows.sparkSession
     folder = OwnFolder(Folder(spark, shared_root(spark)), prefix="temporary-")
     try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield _written(rows, folder.path)
     finally:
         folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import utc_now
 from slatehouse.operators.keyed import distinct_values, missing_from
-from slatehouse.plans.dimensions import PRODUCT, look_up_user_version, user_timeline
+from slatehouse.plans.dimensions import PRODUCT, with_user_version
 from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
 from slatehouse.plans.loading.raw import ingest_increment, typed_by_own_time
 from slatehouse.schemas import EVENT_KEY, LONG, SCHEMAS, TEXT, schema_of
@@ -45,11 +45,11 @@ def enrich_events(
 
     The dimensions are taken as they are when the job starts.
     """
-    stretches = user_timeline(users, "grade_level", "school_id")
+    with_school = with_user_version(users, "grade_level", "school_id")
 
     def enrich(rows: DataFrame, increment: Increment) -> None:
         events = PRODUCT.look_up(typed_by_own_time(warehouse, rows), products, "subject_area")
-        enriched_events_table(warehouse).append(look_up_user_version(events, stretches), increment)
+        enriched_events_table(warehouse).append(events.transform(with_school), increment)
 
     return for_each_increment(raw, warehouse.checkpoint_path("enrich_events"), enrich)
 
