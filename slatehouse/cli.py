@@ -18,7 +18,7 @@ from slatehouse.sources.warehouse import Warehouse
 # Adds a command that works on a warehouse, and returns its parser.
 _AddCommand = Callable[[Callable], ArgumentParser]
 
-_STAR_TABLES = ("fact_events", *DIMENSION_TABLES)
+_EDITABLE = ("fact_events", *DIMENSION_TABLES, "batch_manifest", "staged_events")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -85,12 +85,12 @@ def _add_edits(add: _AddCommand) -> None:
     source.add_argument("--roster", help="Parquet file or folder that lists all users")
 
     sub = add(commands.insert)
-    sub.add_argument("table", choices=_STAR_TABLES)
+    sub.add_argument("table", choices=_EDITABLE)
     sub.add_argument("statement", help="such as \"VALUES (1, 'opened', 'Study', true)\"")
     sub.add_argument("--by-name", action="store_true", help="match columns by name, not position")
 
     sub = add(commands.update)
-    sub.add_argument("table", choices=_STAR_TABLES)
+    sub.add_argument("table", choices=_EDITABLE)
     sub.add_argument("--set", action="append", required=True, metavar="COLUMN=EXPRESSION")
     sub.add_argument("--where", required=True, metavar="CONDITION")
 
@@ -106,7 +106,7 @@ def _add_review(add: _AddCommand) -> None:
     about_a_table = (commands.history, commands.changes, commands.revert, commands.unused)
     history, changes, _, unused = parsers = list(map(add, about_a_table))
     for sub in parsers:
-        sub.add_argument("--table", choices=(*_STAR_TABLES, "raw_events"), default="fact_events")
+        sub.add_argument("--table", choices=(*_EDITABLE, "raw_events"), default="fact_events")
     history.add_argument("--rows", type=int, default=20, help="how many versions to print")
     changes.add_argument("since", type=int, help="a version's number, as 'history' prints it")
     _add_output_options(changes)

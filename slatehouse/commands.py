@@ -24,7 +24,7 @@ from slatehouse.sources.folders import Folder
 from slatehouse.sources.warehouse import Warehouse
 from slatehouse.streaming import activity, dedupe, users
 from slatehouse.streaming.increments import drain
-from slatehouse.streaming.ingest import enrich_events, ingest_arriving_files
+from slatehouse.streaming.ingest import enrich_events, ingest_arriving_files, track_completeness
 
 # The exit status of a load that ran to its end, but left a batch unpublished.
 EXIT_BATCH_HELD = 3
@@ -45,6 +45,11 @@ def _enrich(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return enrich_events(rows, warehouse, warehouse.users.read(), products)
 
 
+def _track_completeness(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    manifest = warehouse.table("batch_manifest").read()
+    return track_completeness(rows, warehouse, warehouse.fact.read(), manifest)
+
+
 def _count_by_hour(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return activity.count_by_hour(events, warehouse, warehouse.table("dim_product").read())
 
@@ -53,6 +58,7 @@ def _count_by_hour(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 STREAMS: dict[str, tuple[str, Callable[[DataFrame, Warehouse], DataStreamWriter]]] = {
     "dedupe": ("raw_events", dedupe.dedupe_forever),
     "enrich": ("raw_events", _enrich),
+    "completeness": ("raw_events", _track_completeness),
     "hourly-counts": ("fact_events", _count_by_hour),
     "active-users": ("fact_events", activity.flag_active_users),
     "sessions": ("fact_events", activity.track_sessions),

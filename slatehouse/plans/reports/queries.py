@@ -1,4 +1,8 @@
-"""The reports as runnable queries. ``prune_days`` is explained at ``activity.recent``."""
+"""The reports as runnable queries.
+
+``prune_days`` is explained at ``activity.recent``. With ``closed``, an event on the boundary of two
+user versions counts under both; without it, only under the newer.
+"""
 
 from datetime import datetime, timedelta
 
@@ -12,49 +16,75 @@ from slatehouse.sources.datasets import read_table, read_tables, working_copy
 
 
 def active_users_by_product(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, prune_days: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = 7,
+    threshold: int = activity.ACTIVE_THRESHOLD,
+    prune_days: bool = False,
 ) -> DataFrame:
     """How many users had more than five events in the last week, by product."""
     events, products = read_tables(spark, data_dir, "fact_events", "dim_product")
-    week = activity.recent(events, as_of, days=7, prune_days=prune_days)
-    return activity.active_users(week, products)
+    recent = activity.recent(events, as_of, days=days, prune_days=prune_days)
+    return activity.active_users(recent, products, threshold)
 
 
 def events_per_user_product(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, prune_days: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = 7,
+    closed: bool = True,
+    prune_days: bool = False,
 ) -> DataFrame:
     """The last week's events per user and product."""
     events, products, users = read_tables(
         spark, data_dir, "fact_events", "dim_product", "dim_user_type2"
     )
-    week = activity.recent(events, as_of, days=7, prune_days=prune_days)
-    return activity.events_by_user_and_product(week, products, users)
+    recent = activity.recent(events, as_of, days=days, prune_days=prune_days)
+    return activity.events_by_user_and_product(recent, products, users, closed=closed)
 
 
-def selected_events_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events with the verb 'selected', by month and product."""
+def selected_events_by_product_month(
+    spark: SparkSession, data_dir: str, *, verb: str = "selected"
+) -> DataFrame:
+    """Events with the verb 'selected', or another, by month and product."""
     tables = read_tables(spark, data_dir, "fact_events", "dim_product", "dim_verb")
-    return activity.verb_events_by_month(*tables, verb="selected")
+    return activity.verb_events_by_month(*tables, verb)
 
 
 def events_by_user_verb_object(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, prune_days: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    months: int = 1,
+    closed: bool = True,
+    prune_days: bool = False,
 ) -> DataFrame:
     """The last month's events by user, verb and object, with the user's last name at the time."""
     events, verbs, objects, users = read_tables(
         spark, data_dir, "fact_events", "dim_verb", "dim_object", "dim_user_type2"
     )
-    month = activity.recent(events, as_of, months=1, prune_days=prune_days)
-    return activity.events_by_user_and_action(month, verbs, objects, users)
+    recent = activity.recent(events, as_of, months=months, prune_days=prune_days)
+    return activity.events_by_user_and_action(recent, verbs, objects, users, closed=closed)
 
 
 def top_users_by_product(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, prune_days: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = 7,
+    places: int = 10,
+    prune_days: bool = False,
 ) -> DataFrame:
     """The ten most active users of each product in the last week."""
     events, products = read_tables(spark, data_dir, "fact_events", "dim_product")
-    week = activity.recent(events, as_of, days=7, prune_days=prune_days)
-    return activity.top_users(week, products)
+    recent = activity.recent(events, as_of, days=days, prune_days=prune_days)
+    return activity.top_users(recent, products, places)
 
 
 def active_users_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,18 +43,19 @@ def stream_event_files(spark: SparkSession, path: str, max_files: int | None = N
 
 
 def _whole_files(reader):
-    return reader.format("text").options(
-        wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
+    """This source opens a file only if its content is asked for, and not for its name or time."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = reader.format("binaryFile").schema(schema)
+    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
 
 
 def _as_file_rows(files: DataFrame) -> DataFrame:
-    since_epoch = F.unix_micros("_metadata.file_modification_time").cast("decimal(20)") / 1_000_000
+    since_epoch = F.unix_micros("modificationTime").cast("decimal(20)") / 1_000_000
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return files.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.col("path").alias("file_path"),
         (epoch + F.make_dt_interval(secs=since_epoch)).alias("arrived_at"),
-        F.col("value").alias("content"),
+        F.col("content").cast("string"),
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from slatehouse.sources.scratch import new_scratch_path
 from slatehouse.sources.table import Increment
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def for_each_increment(
     stream: DataFrame,
@@ -24,7 +26,7 @@ def for_each_increment(
     passes the ``Increment`` on to its table, which then takes it only once.
 
     With ``cache`` the rows are computed exactly once, whatever ``handle`` does with them. A stream
-    with state needs that to advance, and it pays for a source that is not columnar.
+    with state needs that to advance, and it pays for a source that is slow to read again.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -62,3 +64,14 @@ def replay(
         rows.where((arrival > low) & (arrival <= high)).write.mode("append").parquet(feed)
         for job in jobs:
             drain(job(spark.readStream.schema(rows.schema).parquet(feed)))
+
+
+def state_sizing(rows: DataFrame) -> dict[str, str]:
+    """The setting that gives a ``replay`` of ``rows`` no more state partitions than it can fill.
+
+    Spark fixes their number at a stream's first start and never merges them, and each one costs a
+    task and several files per increment.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    enough = max(rows.count() // _ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return {setting: str(min(enough, int(spark.conf.get(setting))))}

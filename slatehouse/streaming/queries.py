@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from slatehouse.functions.times import whole_seconds
 from slatehouse.plans.defaults import RUN_TIME
 from slatehouse.schemas import EVENT_KEY, EVENT_VALUES, USER_ATTRIBUTES
+from slatehouse.session import temporary_settings
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 from slatehouse.streaming import activity, dedupe, ingest, users
-from slatehouse.streaming.increments import replay
+from slatehouse.streaming.increments import replay, state_sizing
 
 
 def stream_ingest_event_files(
@@ -79,13 +80,15 @@ def stream_dedupe_with_lateness_limit(
 ) -> DataFrame:
     """The first delivery of each raw event that landed in time, found with bounded state."""
     warehouse, lateness = working_copy(spark, data_dir), timedelta(days=lateness_days)
-    replay(
-        read_table(spark, data_dir, "raw_events"),
-        whole_seconds(F.col("elt_created_at")),
-        lambda raw: dedupe.dedupe_within(raw, warehouse, lateness),
-        lambda raw: dedupe.quarantine_refused(raw, warehouse, lateness),
-        increments=increments,
-    )
+    rows = read_table(spark, data_dir, "raw_events")
+    with temporary_settings(spark, state_sizing(rows)):
+        replay(
+            rows,
+            whole_seconds(F.col("elt_created_at")),
+            lambda raw: dedupe.dedupe_within(raw, warehouse, lateness),
+            lambda raw: dedupe.quarantine_refused(raw, warehouse, lateness),
+            increments=increments,
+        )
     passed = dedupe.first_deliveries_table(warehouse).read()
     return passed.select(*EVENT_KEY, "record_no", *EVENT_VALUES)
 
