@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from slatehouse import Warehouse, build_session
-from tests.messy_tables import messy_tables
+from tests.messy_tables import messy_tables, sparse_tables
 from tests.support import write_tables
 
 
@@ -43,6 +43,11 @@ def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("sparse"), sparse_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

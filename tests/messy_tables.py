@@ -66,6 +66,15 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def sparse_tables(seed: int) -> dict[str, list[dict]]:
+    """A handful of the messy rows, so that whole batches and branches have nothing usable."""
+    pick, messy = _Picker(seed), messy_tables(seed)
+    tables = {name: pick.sample(rows, min(len(rows) // 2, 12)) for name, rows in messy.items()}
+    for row in (tables["raw_events"] + tables["staged_events"])[::2]:
+        row["id"] = None
+    return tables | {"batch_manifest": pick.manifest(tables["fact_events"])}
+
+
 class _Picker(random.Random):
     def rarely(self, rare: list, usual):
         return self.choice(rare) if self.random() < 0.12 else usual

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -74,6 +76,16 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def run_side_by_side(request: pytest.FixtureRequest, case: Callable) -> dict[str, Future]:
+    """Call ``case`` with the parameters of each selected test that uses the calling fixture.
+
+    One small job leaves most cores idle, so several run at a time. Returns the outcomes by test.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {test.nodeid: pool.submit(case, **test.callspec.params) for test in tests}
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:

@@ -1,34 +1,25 @@
 """Every query that SQL can state must return what DuckDB makes of that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from slatehouse.catalog import all_queries, expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_side_by_side
 
 STATED_QUERIES = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
 
-def compare(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, messy_dir, sparse_dir, empty_dir):
+    folders = dict(sample=sample_dir, messy=messy_dir, sparse=sparse_dir, empty=empty_dir)
 
+    def compare(name, tables):
+        query, data_dir = STATED_QUERIES[name], folders[tables]
+        assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
 
-@pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """The selected cases, started several at a time: one alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            compare, spark, STATED_QUERIES[case["name"]], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+    return run_side_by_side(request, compare)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy", "sparse", "empty"])
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_sql(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()

@@ -11,7 +11,16 @@ from slatehouse.functions.times import END_OF_TIME
 from slatehouse.schemas import SCHEMAS
 from slatehouse.sources.table import Table
 from slatehouse.streaming import activity, dedupe, increments, ingest, users
-from tests.support import assert_matches_sql, at, bag, event, frame, manifest, pairs
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    event,
+    frame,
+    manifest,
+    pairs,
+    run_side_by_side,
+)
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 DAY = "2023-01-02"
@@ -42,15 +51,15 @@ def raw(no, key, day=DAY, landed=DAY):
     return dict(record_no=no, id=key, time_stamp=time, batch_id=day, elt_created_at=at(landed))
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_other_cuts_and_crashes_right_after_a_write_change_nothing(
-    spark, messy_dir, monkeypatch, name
-):
+@pytest.fixture(scope="module")
+def crash_drills(request, spark, messy_dir):
+    """Each stream in four increments, crashing right after its first change to each table."""
     real_commit, real_drain, crashed = Table._commit, increments.drain, set()
 
     def commit_then_crash(table, *change):
         real_commit(table, *change)
-        if spark.streams.active and type(table) is Table and table.path not in crashed:
+        in_stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if in_stream and type(table) is Table and table.path not in crashed:
             crashed.add(table.path)
             raise OSError("simulated crash")
 
@@ -61,11 +70,20 @@ def test_other_cuts_and_crashes_right_after_a_write_change_nothing(
             except StreamingQueryException as error:
                 assert "simulated crash" in str(error)
 
-    monkeypatch.setattr(Table, "_commit", commit_then_crash)
-    monkeypatch.setattr(increments, "drain", drain_until_done)
-    result = STREAMS[name](spark, messy_dir, increments=4)
-    assert crashed
-    assert_matches_sql(result, expected_sql(STREAMS[name]), messy_dir)
+    def drill(name):
+        result = STREAMS[name](spark, messy_dir, increments=4)
+        assert any(table in result.inputFiles()[0] for table in crashed.copy())
+        assert_matches_sql(result, expected_sql(STREAMS[name]), messy_dir)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_commit", commit_then_crash)
+        patch.setattr(increments, "drain", drain_until_done)
+        return run_side_by_side(request, drill)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_other_cuts_and_crashes_right_after_a_write_change_nothing(request, crash_drills, name):
+    crash_drills[request.node.nodeid].result()
 
 
 def test_a_late_event_bridges_two_sessions_across_the_end_of_a_week(warehouse, deliver):
