@@ -1,5 +1,6 @@
 """SQL's ``MERGE`` and ``UPDATE`` for Parquet tables, at the cost of the partitions they touch."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -67,10 +68,12 @@ def merge_into(
         outcome = {name: Merged(new, matched or 0) for name, new, matched in listed(counts)}
         rewritten = [name for name, merged in outcome.items() if merged.updated_rows]
         written = _labelled(rows.where(is_new).drop("_matches"), INSERTED)
+        sizes = Counter({name: merged.inserted_rows for name, merged in outcome.items()})
         if rewritten:
-            updates = rows.where(~is_new).drop("_matches")
-            written = written.unionByName(_updated(table.read(rewritten, base), updates, keys))
-        table.write(written, base, read=partitions, replaced=rewritten)
+            stored, updates = table.read(rewritten, base), rows.where(~is_new).drop("_matches")
+            written = written.unionByName(_updated(stored, updates, keys))
+            sizes.update(table.sizes_of(stored))
+        table.write(written, base, read=partitions, replaced=rewritten, sizes=sizes)
     return outcome
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import time_literal
 from slatehouse.operators.keyed import distinct_values, listed, missing_from, skew_join
+from slatehouse.operators.layout import Sizes
 from slatehouse.operators.ordering import number_rows
 from slatehouse.operators.shape import conform
 from slatehouse.plans.landing.records import screen_files
@@ -37,13 +38,15 @@ def land_files(
     stale = _batches_of_files(warehouse, names)
     screened = screen_files(files, run_time, accept_late=accept_late)
     with _registered(warehouse, files, screened) as records:
-        _replace_files(warehouse.raw_zone, stale, names, records.dropna(subset="position"))
-        _replace_files(warehouse.rejected_records, stale, names, records.dropna(subset="reason"))
         tallies = listed(records.groupBy("batch_id", "reason").count())
-    problems = Counter()
-    for _, reason, count in tallies:
-        if reason is not None:
-            problems[reason] += count
+        sizes, problems = Counter(), Counter()
+        for batch, reason, count in tallies:
+            sizes[batch] += count
+            if reason is not None:
+                problems[reason] += count
+        landed, rejected = records.dropna(subset="position"), records.dropna(subset="reason")
+        _replace_files(warehouse.raw_zone, stale, names, landed, sizes)
+        _replace_files(warehouse.rejected_records, stale, names, rejected)
     if problems:
         _log.warning("quarantined in %s: %s", warehouse.rejected_records.path, dict(problems))
     return sorted(batch for batch, reason, _ in tallies if reason is None)
@@ -67,7 +70,7 @@ def replace_batches(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     before = zone.read().groupBy("batch_id").agg(F.count("*").alias("rows_before"))
     dated = screen_files(files, run_time).dropna(subset="batch_id")
     with _registered(warehouse, files, dated) as records:
-        delivered = zone.replace_partitions(records)
+        delivered = zone.replace_partitions(records, zone.sizes_of(records))
     after = (
         zone.read()
         .groupBy(F.col("batch_id").alias("_batch"))
@@ -125,7 +128,9 @@ def _last_file_no(warehouse: Warehouse) -> int:
     return 0
 
 
-def _replace_files(table: Table, batches: list, names: DataFrame, rows: DataFrame) -> None:
+def _replace_files(
+    table: Table, batches: list, names: DataFrame, rows: DataFrame, sizes: Sizes = None
+) -> None:
     """Add ``rows``, in the place of those that the named files wrote to ``batches`` before."""
 
     def swap(stored: DataFrame) -> DataFrame:
@@ -134,4 +139,4 @@ def _replace_files(table: Table, batches: list, names: DataFrame, rows: DataFram
     if batches:
         table.rewrite(swap, batches)
     else:
-        table.append(rows)
+        table.append(rows, sizes=sizes)

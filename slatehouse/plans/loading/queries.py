@@ -246,7 +246,8 @@ def repair_event_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, rewritten with wrong case and padding in dimension values corrected."""
     names = ("fact_events", "dim_verb", "dim_object", "dim_product")
     fact = working_copy(spark, data_dir).fact.with_columns(repaired=FLAG)
-    fact.overwrite(upkeep.with_repaired_spelling(*read_tables(spark, data_dir, *names)))
+    events, *members = read_tables(spark, data_dir, *names)
+    fact.overwrite(upkeep.with_repaired_spelling(events, *members), fact.sizes_of(events))
     return fact.read()
 
 
@@ -255,7 +256,8 @@ def add_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("fact_events", "dim_product", "dim_verb", "dim_object", "dim_user_type2")
     keys = dict.fromkeys(upkeep.SURROGATE_KEYS, LONG)
     fact = working_copy(spark, data_dir).fact.with_columns(**keys)
-    fact.overwrite(upkeep.with_surrogate_keys(*read_tables(spark, data_dir, *names)))
+    events, *members = read_tables(spark, data_dir, *names)
+    fact.overwrite(upkeep.with_surrogate_keys(events, *members), fact.sizes_of(events))
     return fact.read()
 
 

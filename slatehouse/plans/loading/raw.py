@@ -67,8 +67,9 @@ def load_from_zone(
 ) -> DataFrame:
     """Merge, audit and publish landed ``batches``, for instance after a manifest was corrected.
 
-    A merge deletes nothing. ``replace_days`` makes each day exactly what the zone holds instead,
-    so that events which an amended file no longer has leave the fact table.
+    A merge deletes nothing. ``replace_days`` rebuilds each day from the zone alone instead, so
+    that events which an amended file no longer has leave the fact table. Those that came in
+    another day's file leave too, unless ``accept_late``.
     """
 
     def landed() -> DataFrame:
@@ -140,7 +141,8 @@ def merge_raw(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> None:
 
 def append_raw(warehouse: Warehouse, raw: DataFrame) -> None:
     """Bulk-insert each raw row into the day of its time, with no key matching and no audit."""
-    warehouse.fact.append(typed_by_own_time(warehouse, raw))
+    events = typed_by_own_time(warehouse, raw)
+    warehouse.fact.append(events, sizes=warehouse.fact.sizes_of(events))
 
 
 def typed_by_own_time(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

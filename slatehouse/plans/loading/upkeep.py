@@ -26,7 +26,9 @@ def bootstrap(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> None:
     """
     absent_fact = () if warehouse.fact.exists() else ("fact_events",)
     for name in DIMENSION_TABLES + absent_fact:
-        warehouse.table(name).overwrite(contents.get(name, no_rows(warehouse.spark, SCHEMAS[name])))
+        table = warehouse.table(name)
+        rows = contents.get(name, no_rows(table.spark, table.schema))
+        table.overwrite(rows, table.sizes_of(rows))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def store_by_event_day(warehouse: Warehouse, events: DataFrame) -> Table:
     """Store ``events`` by the day of their time, whatever their ``batch_date`` says."""
     schema = schema_of(SCHEMAS["fact_events"], event_day=TEXT)
     table = warehouse.declare("fact_events_by_event_day", schema, partition_by="event_day")
-    table.overwrite(events.withColumn("event_day", day_text(F.col("time_stamp"))))
+    dated = events.withColumn("event_day", day_text(F.col("time_stamp")))
+    table.overwrite(dated, table.sizes_of(dated))
     return table
 
 

@@ -37,7 +37,8 @@ def working_copy(
         if stored.exists():
             copy.adopt(stored)
         elif partition_exports:
-            copy.overwrite(read_table(spark, data_dir, name))
+            rows = read_table(spark, data_dir, name)
+            copy.overwrite(rows, copy.sizes_of(rows))
         else:
             copy.adopt(_export(data_dir, name))
     return warehouse

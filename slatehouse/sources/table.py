@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from slatehouse.functions.times import utc_now
-from slatehouse.operators.keyed import distinct_values
+from slatehouse.operators.keyed import distinct_values, listed
+from slatehouse.operators.layout import Sizes, arrange_for_files
 from slatehouse.operators.shape import conform, no_rows
 from slatehouse.schemas import schema_of
 from slatehouse.sources import folder_names
@@ -143,11 +144,17 @@ class Table:
             folders = {f"{_ORIGIN}/{column}={name}" for name in names}
         self._commit(Version(), None, folders)
 
-    def append(self, rows: DataFrame, increment: Increment | None = None) -> None:
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        """The ``sizes`` that speed up writing ``rows``, worth a count if they are cheap to read."""
+        return dict(listed(rows.groupBy(self.partition_by).count())) if self.partition_by else None
+
+    def append(
+        self, rows: DataFrame, increment: Increment | None = None, sizes: Sizes = None
+    ) -> None:
         """Add ``rows``, matching columns by name. No stored row is read or rewritten."""
         base = self.version()
         if not base.includes(increment):
-            self.write(rows, base, read=(), replaced=(), increment=increment)
+            self.write(rows, base, read=(), replaced=(), increment=increment, sizes=sizes)
 
     def extend(
         self,
@@ -187,6 +194,7 @@ class Table:
         read: Partitions,
         replaced: Partitions,
         increment: Increment | None = None,
+        sizes: Sizes = None,
     ) -> None:
         """Add ``rows`` and take out the earlier rows of the ``replaced`` partitions, as one change.
 
@@ -194,15 +202,15 @@ class Table:
         them. If another writer has changed one of these since, this raises ``WriteConflict``.
         """
         kept = base.folders_of(read) - base.folders_of(replaced)
-        self._commit(base, read, kept | self._write_folders(rows), increment)
+        self._commit(base, read, kept | self._write_folders(rows, sizes), increment)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes = None) -> None:
         """Make ``rows`` the whole table."""
-        self.write(rows, self.version(), read=None, replaced=None)
+        self.write(rows, self.version(), read=None, replaced=None, sizes=sizes)
 
-    def replace_partitions(self, rows: DataFrame) -> set[str | None]:
+    def replace_partitions(self, rows: DataFrame, sizes: Sizes = None) -> set[str | None]:
         """Replace the partitions that occur in ``rows``, keep all others, and name the former."""
-        base, written = self.version(), self._write_folders(rows)
+        base, written = self.version(), self._write_folders(rows, sizes)
         partitions = set(map(_partition_of, written))
         self._commit(base, partitions, written)
         return partitions
@@ -250,7 +258,7 @@ class Table:
         is_chosen = value.isin(partitions - {None})
         return rows.where(is_chosen | value.isNull() if None in partitions else is_chosen)
 
-    def _write_folders(self, rows: DataFrame) -> set[str]:
+    def _write_folders(self, rows: DataFrame, sizes: Sizes) -> set[str]:
         """Write ``rows`` where no reader looks yet, and name the folders that hold them."""
         target = OwnFolder(self._data, prefix="write=w")
         self._own_writes.append(target)
@@ -259,8 +267,8 @@ class Table:
         if column is None:
             rows.write.parquet(target.path)
             return {target.name}
-        # Rebalancing gives a quiet day a single file and spreads a busy day over many tasks.
-        named = rows.withColumn(column, folder_names.encoded(column)).hint("rebalance", column)
+        arranged = arrange_for_files(rows, column, sizes)
+        named = arranged.withColumn(column, folder_names.encoded(column))
         named.write.partitionBy(column).parquet(target.path)
         return {f"{target.name}/{name}" for name in target.names()}
 

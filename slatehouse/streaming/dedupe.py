@@ -78,7 +78,7 @@ def quarantine_refused(
 
 
 def _screen_lateness(raw: DataFrame, lateness: timedelta) -> DataFrame:
-    """Judge each row by its own load time, so the verdict doesn't depend on the increments."""
+    """Screen each row by its own load time, so the outcome doesn't depend on the increments."""
     time, landed = parse_event_time(F.col("time_stamp")), F.col("elt_created_at")
     problems = {
         "BAD_TIME": time.isNull(),

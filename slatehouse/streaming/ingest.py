@@ -48,10 +48,11 @@ def enrich_events(
     with_school = with_user_version(users, "grade_level", "school_id")
 
     def enrich(rows: DataFrame, increment: Increment) -> None:
-        events = PRODUCT.look_up(typed_by_own_time(warehouse, rows), products, "subject_area")
-        enriched_events_table(warehouse).append(events.transform(with_school), increment)
+        table, events = enriched_events_table(warehouse), typed_by_own_time(warehouse, rows)
+        enriched = PRODUCT.look_up(events, products, "subject_area").transform(with_school)
+        table.append(enriched, increment, table.sizes_of(events))
 
-    return for_each_increment(raw, warehouse.checkpoint_path("enrich_events"), enrich)
+    return for_each_increment(raw, warehouse.checkpoint_path("enrich_events"), enrich, cache=True)
 
 
 def completeness_table(warehouse: Warehouse) -> Table:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slatehouse.catalog import all_queries
 from slatehouse.operators.intervals import join_valid_versions
 from slatehouse.operators.keyed import skew_join
+from slatehouse.operators.layout import arrange_for_files
 from slatehouse.operators.merge import merge
 from slatehouse.operators.ordering import number_within, with_neighbours
 from slatehouse.plans.reports import queries as reports
@@ -92,6 +93,18 @@ def test_a_hot_partition_is_written_by_many_tasks_also_in_a_stream(spark, skewed
     assert largest_share(table.read(), F.input_file_name()) < 0.25
 
 
+def test_a_busy_partition_of_any_size_is_written_where_it_is(spark, tmp_path):
+    day = F.expr("CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 7) END")
+    rows = spark.range(2100, numPartitions=5).withColumn("day", day)
+    table = Table(spark, str(tmp_path / "table"), rows.schema, partition_by="day")
+    table.overwrite(rows, table.sizes_of(rows))
+    files = {day: len(table.read([day]).inputFiles()) for day in table.partitions()}
+    assert files == {"hot": 5, None: 1} | dict.fromkeys("123456", 1)
+    assert "Exchange" not in plan_of(arrange_for_files(rows, "day", {"hot": 700}))
+    for sizes in (table.sizes_of(rows), {"hot": 700}, {"absent": 90, None: 90, "1": 1}):
+        assert sorted(arrange_for_files(rows, "day", sizes).collect()) == rows.collect()
+
+
 @pytest.mark.parametrize("name", READING_QUERIES)
 def test_no_result_needs_a_cross_join_or_python(spark, messy_dir, name):
     plan = plan_of(READING_QUERIES[name](spark, messy_dir))
