@@ -39,12 +39,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear with its whole text at once; false if the name is taken."""
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
+        """Make a file appear with its whole content at once; false if the name is taken."""
         draft = self._entry(fresh_name("_draft-"))
         try:
             stream = self._files.create(draft, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
             return self._claim(draft, self._entry(name))
