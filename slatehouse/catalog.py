@@ -39,5 +39,7 @@ def options_of(query: Query) -> list[inspect.Parameter]:
 def expected_sql(query: Query) -> str | None:
     """The query's result with default parameters in DuckDB's SQL; None if no SQL can state it."""
     theme = query.__module__.removesuffix(".queries")
+    if theme == query.__module__:
+        return None
     path = resources.files(theme) / "sql" / f"{query.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

@@ -4,7 +4,8 @@
 a daylight saving gap moves the value. Everything here gives the same result in any session.
 """
 
-from datetime import UTC, datetime, timedelta
+from calendar import monthrange
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,23 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def before(moment: datetime, *, months: int = 0, days: int = 0) -> datetime:
+    """``moment`` less some months and days. A month back from March 31 is February's last day."""
+    year, month = divmod(moment.year * 12 + moment.month - 1 - months, 12)
+    day = min(moment.day, monthrange(year, month + 1)[1])
+    return moment.replace(year, month + 1, day) - timedelta(days=days)
+
+
+def midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day)
+
+
+def in_period(time: Column, start: datetime | None, end: datetime | None) -> Column:
+    """Whether ``time`` is from ``start`` on and before ``end``; None is no bound."""
+    from_start = F.lit(True) if start is None else time >= time_literal(start)
+    return from_start if end is None else from_start & (time < time_literal(end))
+
+
 def parse_event_time(text: Column) -> Column:
     """The time that ``text`` states, or null unless it is a real time in the senders' format."""
     return F.when(text.rlike(rf"\A{_EVENT_TIME}\z"), text.try_cast("timestamp_ntz"))
@@ -45,6 +63,12 @@ def day_text(time: Column) -> Column:
     return day_of(time).cast("string")
 
 
+def sortable_day(time: Column) -> Column:
+    """The day, or the nearest whose year has four digits: as text these sort in order of time."""
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (date.min, date.max))
+    return F.least(F.greatest(day_of(time), first), last)
+
+
 def month_text(time: Column) -> Column:
     """The month as yyyy-MM."""
     return F.substring_index(day_text(time), "-", 2)

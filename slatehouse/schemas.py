@@ -34,9 +34,13 @@ def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructT
 _EVENT = dict.fromkeys(EVENT_COLUMNS, TEXT)
 _PROFILE = dict.fromkeys(("user_id", *USER_ATTRIBUTES), TEXT)
 _FACT = dict(_EVENT, time_stamp=TIME, batch_date=TEXT, elt_created_at=TIME)
+_FILE = dict(file_path=TEXT, arrived_at=TIME, content=TEXT)
+_MANIFEST = dict(manifest_id=LONG, sender=TEXT, batch_id=TEXT, expected_results=LONG)
 
 SCHEMAS = {
-    "event_files": schema_of(file_path=TEXT, arrived_at=TIME, content=TEXT),
+    "event_files": schema_of(**_FILE),
+    "app_event_files": schema_of(**_FILE),
+    "file_uploads": schema_of(upload_no=LONG, **_FILE),
     "raw_events": schema_of(
         record_no=LONG,
         **_EVENT,
@@ -47,9 +51,8 @@ SCHEMAS = {
         source_file=TEXT,
     ),
     "staged_events": schema_of(stage_no=LONG, branch_name=TEXT, **_FACT),
-    "batch_manifest": schema_of(
-        manifest_id=LONG, sender=TEXT, batch_id=TEXT, expected_results=LONG
-    ),
+    "batch_manifest": schema_of(**_MANIFEST),
+    "amended_manifest": schema_of(**_MANIFEST),
     "user_changes": schema_of(change_id=LONG, **_PROFILE, changed_at=TIME, received_at=TIME),
     "user_roster": schema_of(roster_no=LONG, **_PROFILE),
     "fact_events": schema_of(**_FACT),

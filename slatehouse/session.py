@@ -47,11 +47,14 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
     Threads take turns, as one would otherwise restore the settings under another.
     """
     with _settings_lock:
-        earlier = {name: spark.conf.get(name) for name in settings}
+        earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in earlier.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

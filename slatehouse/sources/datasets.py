@@ -1,7 +1,10 @@
 """Input of the runnable queries: a folder of Parquet exports, or a warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from slatehouse.functions.times import in_period
 from slatehouse.schemas import SCHEMAS
 from slatehouse.sources.scratch import new_scratch_path
 from slatehouse.sources.warehouse import Warehouse
@@ -15,7 +18,20 @@ def read_export(spark: SparkSession, name: str, path: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The published table if ``data_dir`` is a warehouse, else ``<data_dir>/<name>.parquet``."""
     stored = Warehouse(spark, data_dir).table(name)
-    return stored.read() if stored.exists() else read_export(spark, name, _export(data_dir, name))
+    if stored.exists():
+        return stored.read().select(*stored.schema.names)
+    return read_export(spark, name, export_path(data_dir, name))
+
+
+def read_events(
+    spark: SparkSession, data_dir: str, start: datetime | None, end: datetime | None = None
+) -> DataFrame:
+    """The facts from ``start`` on and before ``end``. Of a warehouse no other day is opened."""
+    fact = Warehouse(spark, data_dir).fact
+    if fact.exists():
+        return fact.read_between(start, end).select(*fact.schema.names)
+    events = read_export(spark, "fact_events", export_path(data_dir, "fact_events"))
+    return events.where(in_period(events["time_stamp"], start, end))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -37,12 +53,11 @@ def working_copy(
         if stored.exists():
             copy.adopt(stored)
         elif partition_exports:
-            rows = read_table(spark, data_dir, name)
-            copy.overwrite(rows, copy.sizes_of(rows))
+            copy.overwrite(read_table(spark, data_dir, name))
         else:
-            copy.adopt(_export(data_dir, name))
+            copy.adopt(export_path(data_dir, name))
     return warehouse
 
 
-def _export(data_dir: str, name: str) -> str:
+def export_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

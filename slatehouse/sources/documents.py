@@ -5,11 +5,16 @@ folder, a stream or an archive table. A JSON array can't be split, so parallelis
 number of files.
 """
 
+import secrets
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from slatehouse.schemas import FLAG, LONG, TEXT, schema_of
+from slatehouse.operators.shape import literal_rows
+from slatehouse.schemas import LONG, SCHEMAS, TEXT, schema_of
+from slatehouse.sources.folders import read_single_file
 
 # The fields that every sender writes, spelled as in the documents.
 _COMMON = schema_of(userId=TEXT, verb=TEXT, object=TEXT, product=TEXT, timestamp=TEXT)
@@ -22,6 +27,9 @@ EXTENDED_EVENT_RECORD = schema_of(
     context=schema_of(device=schema_of(kind=TEXT, build=TEXT), tags=ArrayType(TEXT)),
 )
 
+# No document can know this, and so none can end the wrapper that it is parsed in.
+_SEAL = secrets.token_hex(8)
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,12 +38,35 @@ _STRICT_JSON = {
 
 
 def read_event_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The ``*.json`` files at or below ``paths``, one row each. Spark skips files of no bytes."""
-    return _as_file_rows(_whole_files(spark.read).load(list(paths)))
+    """Every file that ``paths`` name or hold, one row each, whatever its suffix or size.
+
+    In folders, names that begin with a dot or an underscore are work in progress and passed over.
+    """
+    files = _whole_files(spark.read).load(list(paths))
+    return _as_file_rows(files).union(files_spark_skips(spark, *paths))
+
+
+def files_spark_skips(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files of ``read_event_files`` for which Spark's readers give no row.
+
+    These are the files of no bytes, which only the listing has, and hidden ones that are named.
+    """
+    files = _whole_files(spark.read).load(list(paths))
+    listing = literal_rows(spark, schema_of(uri=TEXT), [{"uri": it} for it in files.inputFiles()])
+    # The listing writes file:///a where a row says file:/a.
+    listing = listing.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri"))
+    with_rows = files.select(F.col("_metadata.file_path").alias("uri"))
+    skipped = [unquote(uri) for (uri,) in listing.join(with_rows, "uri", "left_anti").collect()]
+    skipped += [path for path in paths if path.rpartition("/")[2].startswith((".", "_"))]
+    found = {it["file_path"]: it for path in skipped if (it := read_single_file(spark, path))}
+    return literal_rows(spark, SCHEMAS["event_files"], list(found.values()))
 
 
 def stream_event_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Like ``read_event_files`` as files arrive, at most ``max_files`` in one increment."""
+    """The files that arrive below ``path``, at most ``max_files`` in one increment.
+
+    An empty file starts an increment but is not in it; ``files_spark_skips`` finds those.
+    """
     reader = _whole_files(spark.readStream)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -45,8 +76,7 @@ def stream_event_files(spark: SparkSession, path: str, max_files: int | None = N
 def _whole_files(reader):
     """This source opens a file only if its content is asked for, and not for its name or time."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = reader.format("binaryFile").schema(schema)
-    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    return reader.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
 
 
 def _as_file_rows(files: DataFrame) -> DataFrame:
@@ -66,10 +96,11 @@ def with_records(files: DataFrame, record: DataType = EVENT_RECORD) -> DataFrame
     in the same way, so a file with any flaw is parsed again without fields to tell the two apart.
     """
     # A generator is evaluated once per file; a plain column would be parsed again by each filter.
-    files = _on_all_cores(files).withColumn("_parsed", F.explode(F.array(_parsed_content(record))))
+    files = on_all_cores(files).withColumn("_parsed", F.explode(F.array(_parsed_content(record))))
     documents = F.col("_parsed.documents")
     records = F.get(documents, 0)
-    is_alone = F.col("_parsed.closed") & (F.size(documents) == 2) & F.get(documents, 1).isNull()
+    is_sealed = F.col("_parsed.seal") == _SEAL
+    is_alone = is_sealed & (F.size(documents) == 2) & F.get(documents, 1).isNull()
     only_records = F.forall(records, lambda element: element.isNotNull())
     is_valid = F.col("_parsed.flaw").isNull() | _parsed_content(schema_of())["flaw"].isNull()
     readable = F.when(is_alone & only_records & is_valid, records)
@@ -77,16 +108,16 @@ def with_records(files: DataFrame, record: DataType = EVENT_RECORD) -> DataFrame
 
 
 def _parsed_content(record: DataType) -> Column:
-    """``content`` parsed inside a wrapper, which is ``closed`` only if the parser got to its end.
+    """``content`` parsed inside a wrapper, whose ``seal`` shows that the parser got to its end.
 
     On its own ``from_json`` takes a lone object for an array and ignores what follows a document.
     """
-    wrapped = F.concat(F.lit('{"documents":['), "content", F.lit(',null],"closed":true}'))
-    wrapper = schema_of(documents=ArrayType(ArrayType(record)), closed=FLAG, flaw=TEXT)
+    wrapped = F.concat(F.lit('{"documents":['), "content", F.lit(f',null],"seal":"{_SEAL}"}}'))
+    wrapper = schema_of(documents=ArrayType(ArrayType(record)), seal=TEXT, flaw=TEXT)
     return F.from_json(wrapped, wrapper, _STRICT_JSON)
 
 
-def _on_all_cores(files: DataFrame) -> DataFrame:
+def on_all_cores(files: DataFrame) -> DataFrame:
     """JSON compresses so well that a table of documents can have fewer splits than cores."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming or files.rdd.getNumPartitions() >= cores:

@@ -1,17 +1,36 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import os
+import re
 import secrets
+from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The file systems on which, of two writers that rename a file to one name, only one succeeds.
+_EXCLUSIVE_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "swebhdfs"}
+
 
 def fresh_name(prefix: str) -> str:
     """A name that no other run uses."""
     return prefix + secrets.token_hex(8)
 
 
+def read_single_file(spark: SparkSession, path: str) -> dict | None:
+    """The ``file_path``, ``arrived_at`` and ``content`` of one small file; None for a folder."""
+    entry = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    status = entry.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(entry)
+    if status.isDirectory():
+        return None
+    parent, _, name = status.getPath().toString().rpartition("/")
+    return {
+        "file_path": f"{parent}/{name}",
+        "arrived_at": datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
+        "content": Folder(spark, parent).read_text(name),
+    }
+
+
 class Folder:
     """A folder, which need not exist yet. It offers no way to remove or overwrite anything."""
 
@@ -31,6 +50,21 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._entry(".")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths, from this folder on, of the entries that match a glob."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._glob(pattern) or ())
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def size_of(self, name: str) -> tuple[int, int]:
+        """The number of Parquet files in the folder ``name``, and of all its bytes."""
+        files = len(self._glob(f"{name}/*.parquet"))
+        return files, self._files.getContentSummary(self._entry(name)).getLength()
+
+    def has_exclusive_names(self) -> bool:
+        """Whether ``create`` gives a name to only one of two writers. Object stores don't."""
+        return self._files.getUri().getScheme() in _EXCLUSIVE_SCHEMES
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -66,6 +100,10 @@ class Folder:
                 return False
             raise
 
+    def _glob(self, pattern: str):
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+        return self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -77,7 +115,6 @@ class OwnFolder(Folder):
         self.name = fresh_name(prefix)
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def remove(self, keep: frozenset[str] = frozenset()) -> None:
-        """Remove the whole folder or, if some entries are to be kept, all the others."""
-        for name in set(self.names()) - keep if keep else ["."]:
-            self._files.delete(self._entry(name), True)
+    def remove(self, name: str = ".") -> None:
+        """Remove one entry, or by default the whole folder."""
+        self._files.delete(self._entry(name), True)

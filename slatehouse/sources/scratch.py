@@ -1,9 +1,12 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from slatehouse.sources.folders import Folder, OwnFolder, fresh_name
@@ -25,15 +28,23 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> Folder:
+    """This run's own part of the shared folder, which is removed when the program ends."""
+    return _run_folder(spark.sparkContext, shared_root(spark))
+
+
 def new_scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/{fresh_name(label + '-')}"
+    """A new path in the ``run_folder``."""
+    return f"{run_folder(spark).path}/{fresh_name(label + '-')}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives a lost executor."""
+def materialize(rows: DataFrame, *, eager: bool = True) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, in a way that survives a lost executor.
+
+    Unless ``eager``, they are stored after the first action that uses them, which saves a job.
+    """
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint(eager)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -45,15 +56,37 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return _written(rows, new_scratch_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new folder in the shared one, which is removed at the end of the block."""
+    folder = OwnFolder(run_folder(spark), prefix="temporary-")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """A ``scratch_table`` that is removed at the end of the block."""
-    spark = rows.sparkSession
-    folder = OwnFolder(Folder(spark, shared_root(spark)), prefix="temporary-")
+    with temporary_folder(rows.sparkSession) as path:
+        yield _written(rows, path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once within the block. What a lost executor held is computed again."""
     try:
-        yield _written(rows, folder.path)
+        yield rows.persist()
     finally:
-        folder.remove()
+        rows.unpersist()
+
+
+@cache
+def _run_folder(context: SparkContext, root: str) -> OwnFolder:
+    folder = OwnFolder(Folder(SparkSession.active(), root), prefix=f"{context.applicationId}-")
+    atexit.register(folder.remove)
+    return folder
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

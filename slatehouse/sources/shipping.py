@@ -8,8 +8,8 @@ from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
-from slatehouse.sources.folders import Folder, fresh_name
-from slatehouse.sources.scratch import shared_root
+from slatehouse.sources.folders import fresh_name
+from slatehouse.sources.scratch import run_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -28,7 +28,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 files.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        shared, name = Folder(spark, shared_root(spark)), fresh_name("slatehouse-") + ".zip"
+        shared, name = run_folder(spark), fresh_name("slatehouse-") + ".zip"
         shared.create(name, archive.getvalue())
         context.addPyFile(f"{shared.path}/{name}")
         _shipped_to.add(context)

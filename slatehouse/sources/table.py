@@ -4,7 +4,7 @@ Overwriting partitions in place lets readers see half a load, and a crash leaves
 writes each change to a new folder, and a small numbered file then lists the folders that make up
 the table::
 
-    <table>/data/write=<id>/batch_date=2023-01-31/part-*.parquet
+    <table>/data/write=<id>/batch_date=2023-01-31/event_day=2023-01-31/part-*.parquet
     <table>/versions/7.json
 
 Publishing and undoing therefore copy no rows, and a DataFrame keeps reading the version that it
@@ -12,77 +12,44 @@ was made from.
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
+from datetime import datetime, timedelta
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from slatehouse.functions.times import utc_now
-from slatehouse.operators.keyed import distinct_values, listed
+from slatehouse.functions.times import in_period, sortable_day, utc_now
 from slatehouse.operators.layout import Sizes, arrange_for_files
-from slatehouse.operators.shape import conform, no_rows
+from slatehouse.operators.partitions import counted, partition_totals, partitions_of
+from slatehouse.operators.shape import conform, no_rows, padded, quoted
 from slatehouse.schemas import schema_of
 from slatehouse.sources import folder_names
 from slatehouse.sources.folders import Folder, OwnFolder
+from slatehouse.sources.versions import EVENT_DAY, Increment, Partitions, Version, partition_of
 
-# A choice of partitions by value; None stands for the whole table.
-Partitions = Collection[str | None] | None
+# Declares that only one job at a time writes to a table, as object stores require.
+SINGLE_WRITER_SETTING = "spark.slatehouse.singleWriter"
+
+# Spark reads these from the names of the folders, so no stored column can be called so.
+RESERVED_COLUMNS = ("write", EVENT_DAY)
 
 # Stands in the list of folders for rows that are still read from where the table adopted them.
 _ORIGIN = "origin"
 
 
 class WriteConflict(RuntimeError):
-    """Another writer changed the same partitions first; nothing was published."""
-
-
-class Increment(NamedTuple):
-    """One micro-batch of one stream. A table takes each increment only once."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """The folders of a table at one moment. Version 0 is the table before its creation."""
-
-    number: int = 0
-    previous: int = 0
-    folders: list[str] = field(default_factory=list)
-    increments: dict[str, int] = field(default_factory=dict)
-    made_at: str | None = None
-
-    def folders_per_partition(self) -> Counter[str | None]:
-        return Counter(map(_partition_of, self.folders))
-
-    def partitions(self) -> set[str | None]:
-        return set(self.folders_per_partition())
-
-    def folders_of(self, partitions: Partitions) -> set[str]:
-        if partitions is None:
-            return set(self.folders)
-        wanted = set(partitions)
-        return {folder for folder in self.folders if _partition_of(folder) in wanted}
-
-    def without(self, other: "Version") -> "Version":
-        """The part of this version that ``other`` lacks."""
-        return replace(self, folders=sorted(set(self.folders) - set(other.folders)))
-
-    def differing_partitions(self, other: "Version") -> set[str | None]:
-        return self.without(other).partitions() | other.without(self).partitions()
-
-    def includes(self, increment: Increment | None) -> bool:
-        return bool(increment) and self.increments.get(increment.stream, -1) >= increment.number
+    """Another writer changed the same partitions first, or might have; nothing was published."""
 
 
 class Table:
-    """A Parquet table with a declared schema, optionally partitioned by one text column."""
+    """A Parquet table with a declared schema, optionally partitioned by one text column.
+
+    With ``time_column``, each partition is split further by the day of that time, so that
+    ``read_between`` can skip days whatever the partition column says.
+    """
 
     def __init__(
         self,
@@ -90,26 +57,35 @@ class Table:
         path: str,
         schema: StructType,
         partition_by: str | None = None,
+        time_column: str | None = None,
         versions: str = "versions",
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.time_column = time_column
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/{versions}")
         self._own_writes: list[OwnFolder] = []
 
-    def with_columns(self, **columns: DataType) -> "Table":
-        """The same table with further columns, which are null in rows written without them."""
-        return Table(self.spark, self.path, schema_of(self.schema, **columns), self.partition_by)
+    def with_columns(self, /, **columns: DataType) -> "Table":
+        """The same table with further columns, which are null in rows written without them.
 
-    def version(self, number: int | None = None) -> Version:
-        """The given version, by default the latest."""
-        number = self._latest_number() if number is None else number
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._versions.read_text(f"{number}.json")))
+        From the first write on they belong to the table: every reader gets them, and every rewrite
+        carries them along.
+        """
+        schema = schema_of(self.schema, **columns)
+        return Table(self.spark, self.path, schema, self.partition_by, self.time_column)
+
+    def version(self) -> Version:
+        return self._version(self._latest_number())
+
+    def stored_schema(self, version: Version | None = None) -> StructType:
+        """The declared columns, followed by those that writers have added."""
+        stored, declared = (version or self.version()).columns, set(self.schema.names)
+        added = {name: DataType.fromDDL(stored[name]) for name in stored if name not in declared}
+        return schema_of(self.schema, **added)
 
     def exists(self) -> bool:
         return self._versions.contains("1.json")
@@ -117,14 +93,27 @@ class Table:
     def partitions(self) -> set[str | None]:
         return self.version().partitions()
 
+    def allows_concurrent_writers(self) -> bool:
+        return self._versions.has_exclusive_names()
+
     def read(self, partitions: Partitions = None, version: Version | None = None) -> DataFrame:
         """The rows of the chosen partitions; no other folder is listed or opened."""
-        folders = (version or self.version()).folders_of(partitions)
+        version = version or self.version()
+        folders, schema = version.folders_of(partitions), self.stored_schema(version)
         adopted = {folder for folder in folders if folder.startswith(_ORIGIN)}
-        parts = [self._read_origin(set(map(_partition_of, adopted)))] if adopted else []
+        parts = [self._read_adopted(adopted, schema)] if adopted else []
         if own := folders - adopted:
-            parts.append(self._read_folders(own))
-        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
+            parts.append(self._read_folders(own, schema))
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema)
+
+    def read_between(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
+        """The rows whose time is from ``start`` on and before ``end``; None is no bound.
+
+        No folder of another day is listed or opened.
+        """
+        last = datetime.max if end is None else end - timedelta(microseconds=1)
+        version = self.version().on_days((start or datetime.min).date(), last.date())
+        return self.read(version=version).where(in_period(F.col(self.time_column), start, end))
 
     def adopt(self, origin: "str | Table") -> None:
         """Create the table from a Parquet export or another table, without copying a row.
@@ -132,21 +121,24 @@ class Table:
         A partition gets files of its own when it is first rewritten. Until then it is read from
         ``origin``, which is never written to; an export must stay as it is.
         """
-        if isinstance(origin, Table):
-            note = {"path": origin.path, "version": origin.version().number}
-        else:
-            note = {"path": origin}
+        is_table = isinstance(origin, Table)
+        note = {"table": origin.path} if is_table else {"export": origin}
         if self.exists() or not self._data.create_text(f"_{_ORIGIN}.json", json.dumps(note)):
             raise FileExistsError(f"{self.path} exists already")
-        folders = {_ORIGIN}
-        if column := self.partition_by:
-            names = map(folder_names.encode, distinct_values(self._read_origin(None), column))
-            folders = {f"{_ORIGIN}/{column}={name}" for name in names}
-        self._commit(Version(), None, folders)
+        start, folders = Version(), {_ORIGIN}
+        if is_table:
+            start = origin.version()
+            folders = {f"{_ORIGIN}:{folder}" for folder in start.folders}
+        elif column := self.partition_by:
+            values = partitions_of(self.spark.read.schema(self.schema).parquet(origin), column)
+            folders = {f"{_ORIGIN}/{column}={folder_names.encode(value)}" for value in values}
+        self._commit(start.only([]), None, folders)
 
     def sizes_of(self, rows: DataFrame) -> Sizes:
         """The ``sizes`` that speed up writing ``rows``, worth a count if they are cheap to read."""
-        return dict(listed(rows.groupBy(self.partition_by).count())) if self.partition_by else None
+        if not (column := self.partition_by):
+            return None
+        return dict(partition_totals(column, counted(rows, column, "rows")).values())
 
     def append(
         self, rows: DataFrame, increment: Increment | None = None, sizes: Sizes = None
@@ -202,7 +194,7 @@ class Table:
         them. If another writer has changed one of these since, this raises ``WriteConflict``.
         """
         kept = base.folders_of(read) - base.folders_of(replaced)
-        self._commit(base, read, kept | self._write_folders(rows, sizes), increment)
+        self._commit(base, read, kept | self._write_folders(rows, base, sizes), increment)
 
     def overwrite(self, rows: DataFrame, sizes: Sizes = None) -> None:
         """Make ``rows`` the whole table."""
@@ -210,67 +202,100 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, sizes: Sizes = None) -> set[str | None]:
         """Replace the partitions that occur in ``rows``, keep all others, and name the former."""
-        base, written = self.version(), self._write_folders(rows, sizes)
-        partitions = set(map(_partition_of, written))
+        base = self.version()
+        written = self._write_folders(rows, base, sizes)
+        partitions = set(map(partition_of, written))
         self._commit(base, partitions, written)
         return partitions
 
+    def join_folders(self, base: Version, folders: set[str]) -> None:
+        """Write the rows of ``folders`` anew, gathered into as few files as their size allows."""
+        partitions = set(map(partition_of, folders))
+        rows = self.read(version=base.only(folders))
+        written = self._write_folders(rows if self.partition_by else rows.hint("rebalance"), base)
+        self._commit(base, partitions, base.folders_of(partitions) - folders | written)
+
     def drop_partitions(self, partitions: Partitions) -> None:
         self._commit(self.version(), partitions, set())
 
     def revert(self) -> None:
         """Undo the latest change by listing the earlier folders again; repeat to go further."""
         latest = self.version()
-        if not self._add_version(replace(self.version(latest.previous), number=latest.number + 1)):
+        if not self._add_version(replace(self._version(latest.previous), number=latest.number + 1)):
             raise WriteConflict(f"{self.path} changed while its latest change was being undone")
 
+    def make_final(self) -> None:
+        """Keep ``revert`` from undoing any change so far."""
+        latest = self.version()
+        following = latest.number + 1
+        if not self._add_version(replace(latest, number=following, previous=following)):
+            raise WriteConflict(f"{self.path} changed while it was being made final")
+
+    def folders_within_reach(self, undo_steps: int) -> set[str]:
+        """The table's folders, and those that so many reverts would bring back."""
+        versions = [self.version()]
+        for _ in range(undo_steps):
+            versions.append(self._version(versions[-1].previous))
+        return {folder for version in versions for folder in version.folders}
+
+    def folder_sizes(self, version: Version) -> dict[str, tuple[int, int]]:
+        """The number of files and of bytes in each folder. An adopted one counts as a tiny file."""
+        return {
+            folder: (1, 0) if folder.startswith(_ORIGIN) else self._data.size_of(folder)
+            for folder in version.folders
+        }
+
     def stored_folders(self) -> dict[str, str]:
         """The path of every folder of rows in storage, by the name that versions use for it."""
-        folders = self._data.names()
-        if self.partition_by:
-            writes = {name: Folder(self.spark, f"{self._data.path}/{name}") for name in folders}
-            folders = [f"{name}/{sub}" for name, write in writes.items() for sub in write.names()]
-        return {folder: f"{self._data.path}/{folder}" for folder in folders}
+        return {folder: f"{self._data.path}/{folder}" for folder in self._folders_below("write=*")}
 
     def free_own_folders(self, keep: Collection[str]) -> None:
         """Remove the folders that this very object wrote, except for those in ``keep``."""
         for write in self._own_writes:
-            if write.name not in keep:
-                parts = (folder.partition("/") for folder in keep)
-                write.remove(keep=frozenset(sub for top, _, sub in parts if top == write.name))
+            folders = self._folders_below(write.name)
+            if folders.isdisjoint(keep):
+                write.remove()
+            else:
+                for folder in folders.difference(keep):
+                    write.remove(folder.partition("/")[2])
+
+    def _folders_below(self, writes: str) -> set[str]:
+        levels = [self.partition_by, self.time_column and EVENT_DAY]
+        return set(self._data.matching("/".join([writes, *(f"{it}=*" for it in levels if it)])))
 
-    def _read_folders(self, folders: set[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+    def _read_folders(self, folders: set[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in sorted(folders)))
         if self.partition_by:
             rows = rows.withColumn(self.partition_by, folder_names.decoded(self.partition_by))
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*map(quoted, schema.names))
 
-    def _read_origin(self, partitions: set[str | None] | None) -> DataFrame:
+    def _read_adopted(self, folders: set[str], schema: StructType) -> DataFrame:
         note = json.loads(self._data.read_text(f"_{_ORIGIN}.json"))
-        if "version" in note:
-            origin = Table(self.spark, note["path"], self.schema, self.partition_by)
-            return origin.read(partitions, origin.version(note["version"]))
-        rows = self.spark.read.schema(self.schema).parquet(note["path"]).select(*self.schema.names)
-        if partitions is None or self.partition_by is None:
+        if "table" in note:
+            theirs = Version().only([folder.partition(":")[2] for folder in folders])
+            return Table(self.spark, note["table"], schema, self.partition_by).read(version=theirs)
+        rows = self.spark.read.schema(schema).parquet(note["export"])
+        rows = rows.selectExpr(*map(quoted, schema.names))
+        if self.partition_by is None:
             return rows
-        value = F.col(self.partition_by)
+        value, partitions = F.col(self.partition_by), set(map(partition_of, folders))
         is_chosen = value.isin(partitions - {None})
         return rows.where(is_chosen | value.isNull() if None in partitions else is_chosen)
 
-    def _write_folders(self, rows: DataFrame, sizes: Sizes) -> set[str]:
+    def _write_folders(self, rows: DataFrame, base: Version, sizes: Sizes = None) -> set[str]:
         """Write ``rows`` where no reader looks yet, and name the folders that hold them."""
         target = OwnFolder(self._data, prefix="write=w")
         self._own_writes.append(target)
-        rows = conform(rows, self.schema)
-        column = self.partition_by
-        if column is None:
-            rows.write.parquet(target.path)
-            return {target.name}
-        arranged = arrange_for_files(rows, column, sizes)
-        named = arranged.withColumn(column, folder_names.encoded(column))
-        named.write.partitionBy(column).parquet(target.path)
-        return {f"{target.name}/{name}" for name in target.names()}
+        schema = self.stored_schema(base)
+        rows, levels = conform(padded(rows, schema[len(self.schema) :]), schema), {}
+        if column := self.partition_by:
+            rows = arrange_for_files(rows, column, sizes)
+            levels[column] = folder_names.encoded(column)
+        if self.time_column:
+            levels[EVENT_DAY] = sortable_day(F.col(self.time_column))
+        rows.withColumns(levels).write.partitionBy(*levels).parquet(target.path)
+        return self._folders_below(target.name)
 
     def _commit(
         self,
@@ -280,6 +305,7 @@ class Table:
         increment: Increment | None = None,
     ) -> None:
         """Put ``folders`` in the place of ``partitions``, if these are still as in ``base``."""
+        written = self.stored_schema(base)
         while True:
             latest = self.version()
             outgoing = latest.folders_of(partitions)
@@ -290,10 +316,23 @@ class Table:
                 raise WriteConflict(f"{self.path} changed in partitions that this write relies on")
             listed = sorted(set(latest.folders) - outgoing | folders)
             increments = latest.increments | dict([increment] if increment else [])
-            if self._add_version(Version(latest.number + 1, latest.number, listed, increments)):
+            columns = latest.columns | {it.name: it.dataType.simpleString() for it in written}
+            following = Version(latest.number + 1, latest.number, listed, columns, increments)
+            if self._add_version(following):
                 return
 
+    def _version(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(f"{number}.json")))
+
     def _add_version(self, version: Version) -> bool:
+        is_alone = self.spark.conf.get(SINGLE_WRITER_SETTING, "false") == "true"
+        if not (is_alone or self.allows_concurrent_writers()):
+            raise WriteConflict(
+                f"the file system of {self.path} can't tell which of two writers came first; "
+                f"set {SINGLE_WRITER_SETTING}=true if only one job at a time writes there"
+            )
         stamped = replace(version, made_at=utc_now().isoformat(" ", "seconds"))
         return self._versions.create_text(f"{version.number}.json", json.dumps(asdict(stamped)))
 
@@ -306,8 +345,3 @@ class Table:
             else:
                 step //= 2
         return found
-
-
-def _partition_of(folder: str) -> str | None:
-    name = folder.partition("/")[2].partition("=")[2]
-    return folder_names.decode(name) if name else None

@@ -3,16 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from slatehouse.operators.keyed import missing_from
+from slatehouse.operators.shape import conform
 from slatehouse.schemas import DIMENSION_TABLES, EVENT_COLUMNS, LONG, SCHEMAS, TEXT, TIME, schema_of
 from slatehouse.sources.table import Table
 
-_PARTITION_COLUMNS = {
-    "fact_events": "batch_date",
-    "raw_events": "batch_id",
-    "staged_events": "branch_name",
+_LAYOUTS = {
+    "fact_events": {"partition_by": "batch_date", "time_column": "time_stamp"},
+    "raw_events": {"partition_by": "batch_id"},
+    "staged_events": {"partition_by": "branch_name"},
 }
 
 _LANDED_FILES = schema_of(file_no=LONG, source_file=TEXT, arrived_at=TIME, batch_id=TEXT)
@@ -52,11 +54,11 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of the tables declared in ``slatehouse.schemas``."""
-        return self.declare(name, SCHEMAS[name], _PARTITION_COLUMNS.get(name))
+        return self.declare(name, SCHEMAS[name], **_LAYOUTS.get(name, {}))
 
-    def declare(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        """A table that a job keeps beside the standard ones."""
-        return Table(self.spark, f"{self.location}/{name}", schema, partition_by)
+    def declare(self, name: str, schema: StructType, **layout: str) -> Table:
+        """A table that a job keeps beside the standard ones; ``Table`` explains the layout."""
+        return Table(self.spark, f"{self.location}/{name}", schema, **layout)
 
     @property
     def fact(self) -> Table:
@@ -79,7 +81,7 @@ class Warehouse:
     @property
     def rejected_records(self) -> Table:
         """The landed files and records that a load can't take, each with its reason."""
-        return self.declare("quarantine/event_files", _REJECTED_RECORDS, "batch_id")
+        return self.declare("quarantine/event_files", _REJECTED_RECORDS, partition_by="batch_id")
 
     @property
     def batch_status(self) -> Table:
@@ -92,11 +94,16 @@ class Warehouse:
         return self.declare(f"quarantine/{source}", schema, partition_by="reason")
 
     def set_aside(self, source: str, rows: DataFrame) -> None:
-        """Quarantine those ``rows`` that have a ``reason``, once however often a job runs."""
-        quarantine, row_number = self.quarantine(source), SCHEMAS[source].names[0]
-        rejected = rows.dropna(subset="reason")
+        """Quarantine those ``rows`` that have a ``reason``, once however often a job runs.
+
+        Whole rows are compared, as two deliveries may give one line number to different rows.
+        """
+        quarantine = self.quarantine(source)
+        rejected = conform(rows.where(F.col("reason").isNotNull()), quarantine.schema)
         if quarantine.exists():
-            rejected = missing_from(rejected, quarantine.read(), [row_number, "reason"])
+            row = F.struct(*quarantine.schema.names).alias("row")
+            known = quarantine.read().select(row)
+            rejected = missing_from(rejected.select(row), known, ["row"]).select("row.*")
         quarantine.append(rejected)
 
     def checkpoint_path(self, stream: str) -> str:
