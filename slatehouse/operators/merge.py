@@ -1,16 +1,18 @@
 """SQL's ``MERGE`` and ``UPDATE`` for Parquet tables, at the cost of the partitions they touch."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from slatehouse.operators.keyed import distinct_values, listed, missing_from, skew_join
+from slatehouse.operators.keyed import missing_from, skew_join
+from slatehouse.operators.partitions import counted, partition_totals, partitions_of
 from slatehouse.operators.shape import update_where
 from slatehouse.sources.scratch import temporary_table
-from slatehouse.sources.table import Partitions, Table
+from slatehouse.sources.table import Table
 
 KEPT, UPDATED, INSERTED = "KEPT", "UPDATED", "INSERTED"
 
@@ -36,7 +38,9 @@ def merge(
     too, and repeated target rows stay repeated. This is a left and an anti join, since Spark can
     neither broadcast a full outer join nor split its hot keys.
     """
-    merged = _updated(target, source, keys) if update else _labelled(target, KEPT)
+    merged = _labelled(target, KEPT)
+    if update:
+        merged = _updated(merged, _labelled(source, UPDATED), keys)
     if insert:
         merged = merged.unionByName(_labelled(missing_from(source, target, keys), INSERTED))
     return merged
@@ -47,64 +51,106 @@ def merge_into(
     source: DataFrame,
     keys: Sequence[str],
     *,
+    update: bool = True,
     insert: bool = True,
-    partitions: Partitions = None,
+    ignoring: Collection[str] = (),
 ) -> dict[str, Merged]:
-    """``merge`` into a stored table, as one change. Returns the counts of each changed partition.
+    """``merge`` into a stored table, as one change. Returns the counts of each merged partition.
 
     The partition column is part of the key, so only the partitions that ``source`` has rows for
-    are read; a caller who knows these ``partitions`` saves a pass by naming them. The keys alone
-    are matched first. A partition is rewritten only if one of its rows is updated, so late new
-    rows for an old day cost a small file and not the day.
+    are read, and a small source is broadcast to them. A partition is rewritten only if an update
+    really changes a value outside ``ignoring``, so late new rows for an old day cost a small file,
+    and a redelivery costs none. Stored columns that ``source`` lacks keep their values.
     """
     column, base = _partition_column(table, keys), table.version()
-    if partitions is None:
-        partitions = distinct_values(source, column)
-    stored_keys = table.read(partitions, base).groupBy(*keys).agg(F.count("*").alias("_matches"))
-    is_new = F.col("_matches").isNull()
-    # Both sides hold each key once, so this join can't be skewed and reuses their partitioning.
-    with temporary_table(source.join(stored_keys, [*keys], "left" if insert else "inner")) as rows:
-        counts = rows.groupBy(column).agg(F.count_if(is_new), F.sum("_matches"))
-        outcome = {name: Merged(new, matched or 0) for name, new, matched in listed(counts)}
-        rewritten = [name for name, merged in outcome.items() if merged.updated_rows]
-        written = _labelled(rows.where(is_new).drop("_matches"), INSERTED)
+    with ExitStack() as temporaries:
+        seen = Observation()
+        source = source.observe(seen, F.collect_set(column).alias("partitions"))
+        source = temporaries.enter_context(temporary_table(source))
+        partitions = list(seen.get["partitions"])
+        stored = table.read(partitions, base)
+        compared = [name for name in source.columns if update and name not in (*keys, *ignoring)]
+        matches = _matches(stored, source, keys, compared)
+        if base.folders_of(partitions):
+            matches = temporaries.enter_context(temporary_table(matches))
+        totals = partition_totals(
+            column,
+            counted(source, column, "offered"),
+            counted(stored, column, "stored"),
+            matches.select(column, F.lit(1).alias("known"), "matched", "differing"),
+        )
+        outcome = {
+            name: Merged(insert * (it.offered - it.known), update * it.matched)
+            for name, it in totals.items()
+        }
+        rewritten = [name for name, it in totals.items() if it.differing]
         sizes = Counter({name: merged.inserted_rows for name, merged in outcome.items()})
+        written = skew_join(source, matches, keys, "left_anti").where(F.lit(sizes.total() > 0))
         if rewritten:
-            stored, updates = table.read(rewritten, base), rows.where(~is_new).drop("_matches")
-            written = written.unionByName(_updated(stored, updates, keys))
-            sizes.update(table.sizes_of(stored))
-        table.write(written, base, read=partitions, replaced=rewritten, sizes=sizes)
-    return outcome
-
+            updates = source.where(F.col(column).isin(rewritten))
+            updated = _updated(table.read(rewritten, base), updates, keys)
+            written = written.unionByName(updated, allowMissingColumns=True)
+            sizes.update({name: totals[name].stored for name in rewritten})
+        table.write(written, base, read=partitions, replaced=rewritten, sizes=+sizes)
+    return {name: merged for name, merged in outcome.items() if any(merged)}
 
-def insert_missing(table: Table, source: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Add the rows whose key the table lacks, rewriting none. Returns the source's partitions."""
-    partitions = distinct_values(source, _partition_column(table, keys))
 
-    def new_rows(stored: DataFrame) -> DataFrame:
-        stored_keys = stored.select(*keys).distinct()
-        return _labelled(source.join(stored_keys, [*keys], "left_anti"), INSERTED)
+def with_actions(
+    merged: DataFrame, earlier: DataFrame, source: DataFrame, keys: Sequence[str], *, update: bool
+) -> DataFrame:
+    """Add the ``action`` by which the ``earlier`` rows became ``merged``, told from the keys."""
+    offered = source.select(*keys).distinct()
+    known = skew_join(earlier.select(*keys), offered, keys, "left_semi")
+    found = offered.withColumn("known", F.lit(False)).union(known.withColumn("known", F.lit(True)))
+    action = F.when(F.some("known"), UPDATED if update else KEPT).otherwise(INSERTED)
+    actions = found.groupBy(*keys).agg(action.alias("action"))
+    return skew_join(merged, actions, keys, "left").fillna(KEPT, "action")
 
-    table.extend(new_rows, partitions)
-    return partitions
 
+def update_table(
+    table: Table,
+    condition: Column,
+    values: Mapping[str, Column],
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """``update_where`` on a stored table. Partitions without a matching row keep their files.
 
-def update_table(table: Table, condition: Column, values: Mapping[str, Column]) -> None:
-    """``update_where`` on a stored table. Partitions without a matching row keep their files."""
-    typed = {name: value.cast(table.schema[name].dataType) for name, value in values.items()}
-    partitions = None
+    ``derive`` can renew columns that follow from the updated ones, as a part of the same change.
+    """
+    schema, partitions = table.stored_schema(), None
+    typed = {name: value.cast(schema[name].dataType) for name, value in values.items()}
     if table.partition_by:
-        partitions = distinct_values(table.read().where(condition), table.partition_by)
-    table.rewrite(lambda stored: update_where(stored, condition, typed), partitions)
+        partitions = partitions_of(table.read().where(condition), table.partition_by)
+
+    def updated(stored: DataFrame) -> DataFrame:
+        rows = update_where(stored, condition, typed)
+        return derive(rows) if derive else rows
+
+    table.rewrite(updated, partitions)
+
+
+def _matches(
+    stored: DataFrame, source: DataFrame, keys: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """Each key of both, with how many stored rows have it and how many of these differ."""
+    # A hash passes over nulls, so their places are hashed too.
+    values = F.xxhash64(F.lit(0), *compared, *map(F.isnull, compared))
+    offered = source.select(*keys, values.alias("_offered"))
+    differs = F.col("_stored") != F.col("_offered")
+    return (
+        skew_join(stored.select(*keys, values.alias("_stored")), offered, keys)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("matched"), F.count_if(differs).alias("differing"))
+    )
 
 
 def _updated(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in source.columns if name not in keys]
     incoming = source.select(*keys, F.struct(*values).alias("_new"))
     return update_where(
-        skew_join(_labelled(target, KEPT), incoming, keys, "left"),
+        skew_join(target, incoming, keys, "left"),
         F.col("_new").isNotNull(),
-        {name: F.col(f"_new.{name}") for name in values} | {"action": F.lit(UPDATED)},
+        {name: F.col(f"_new.{name}") for name in values},
     ).drop("_new")
 
 

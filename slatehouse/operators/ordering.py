@@ -28,7 +28,7 @@ def number_rows(
     gives the offsets. Range bounds come from a sample, so the sorted rows are stored to fix them.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+    ranged = materialize(ranged.withColumn(name, F.monotonically_increasing_id()), eager=False)
     range_no, row_no = F.shiftright(name, _ROW_BITS), F.col(name) % 2**_ROW_BITS
     sizes = dict(ranged.groupBy(range_no).count().collect())
     offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)

@@ -1,53 +1,36 @@
-"""How many holders each two items of a short catalogue have in common."""
+"""How many holders each two items have in common."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatehouse.operators.keyed import skew_join
+from slatehouse.sources.scratch import materialize
 
-def shared_holders(
-    rows: DataFrame,
-    holder: Sequence[str],
-    item: str,
-    catalogue: Sequence[str],
-    page_size: int = 64,
-) -> DataFrame:
-    """(``item_a``, ``item_b``, ``shared``) for all items that some holder has together.
 
-    Both directions appear, as does each item with itself. ``holders_a`` and ``holders_b`` count
-    the holders of either item. ``catalogue`` lists every value of ``item``, such as all products,
-    and so bounds a holder's basket.
+def shared_holders(rows: DataFrame, holder: Sequence[str], item: str) -> DataFrame:
+    """(``item_a``, ``item_b``, ``shared``) for all items that some holder has together.
 
-    No pairs are formed per holder. Equal baskets are folded into one, each of a basket's items
-    adds the basket to a row of counters, and only these rows are taken apart. A row covers one
-    page of the catalogue, so a long catalogue does not widen the plan.
+    Both directions appear, as does each item with itself. No pairs are formed per holder: equal
+    baskets are folded into one first, and a task sums its pairs before it shuffles them.
     """
-    baskets = (
+    return (
         rows.groupBy(*holder)
         .agg(F.sort_array(F.collect_set(item)).alias("basket"))
         .groupBy("basket")
         .agg(F.count("*").alias("holders"))
-    )
-    pages = [list(catalogue[at : at + page_size]) for at in range(0, len(catalogue), page_size)]
-    own_pages = F.filter(
-        F.lit(pages).cast("array<array<string>>"), lambda page: F.arrays_overlap(page, "basket")
-    )
-    counters = (
-        F.sum(F.when(F.array_contains("basket", F.get("page", line)), F.col("holders")))
-        for line in range(min(page_size, len(catalogue)))
-    )
-    return (
-        baskets.withColumn("page", F.explode(own_pages))
         .withColumn("item_a", F.explode("basket"))
-        .groupBy("item_a", "page")
-        .agg(F.array(*counters).cast("array<bigint>").alias("counters"))
-        .select("item_a", F.inline(F.arrays_zip("page", "counters")).alias("item_b", "shared"))
-        .dropna(subset="shared")
-        .withColumns({"holders_a": _holders_of("item_a"), "holders_b": _holders_of("item_b")})
+        .withColumn("item_b", F.explode("basket"))
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("holders").alias("shared"))
     )
 
 
-def _holders_of(item: str) -> Column:
-    """An item shares all its holders with itself, and no more with any other."""
-    return F.max("shared").over(Window.partitionBy(item))
+def with_holders(pairs: DataFrame) -> DataFrame:
+    """Add ``holders_a`` and ``holders_b``, which each item shares with itself, to such pairs."""
+    pairs = materialize(pairs)
+    own = pairs.where(F.col("item_a") == F.col("item_b")).select("item_a", "shared")
+    for side in "ab":
+        pairs = skew_join(pairs, own.toDF(f"item_{side}", f"holders_{side}"), [f"item_{side}"])
+    return pairs

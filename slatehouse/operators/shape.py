@@ -16,7 +16,7 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     names = [separator.join(path) for path in paths]
     if clashes := [name for name, uses in Counter(names).items() if uses > 1]:
         raise ValueError(f"several fields flatten to the same name: {clashes}")
-    return rows.select(*(".".join(map(_quoted, path)) for path in paths)).toDF(*names)
+    return rows.select(*(".".join(map(quoted, path)) for path in paths)).toDF(*names)
 
 
 def leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
@@ -39,7 +39,13 @@ def conform(rows: DataFrame, schema: StructType, *, by_position: bool = False) -
     """Match columns to ``schema``, by name unless told otherwise, and cast them to its types."""
     if by_position:
         rows = rows.toDF(*schema.names)
-    return rows.selectExpr(*(_as_field(_quoted(field.name), field) for field in schema))
+    return rows.selectExpr(*(_as_field(quoted(field.name), field) for field in schema))
+
+
+def padded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with nulls for those columns of ``schema`` that they lack."""
+    missing = [field for field in schema if field.name not in rows.columns]
+    return rows.selectExpr("*", *(_as_field("NULL", it) for it in missing)) if missing else rows
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -59,9 +65,10 @@ def literal_rows(spark: SparkSession, schema: StructType, rows: list[dict]) -> D
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def _as_field(value: str, field: StructField) -> str:
-    return f"CAST({value} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+def quoted(name: str) -> str:
+    """``name`` as SQL writes it, so that dots and spaces are a part of it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _as_field(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"

@@ -1,18 +1,32 @@
 """Score recently active users by their risk of falling silent."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.functions.times import day_of
+from slatehouse.functions.times import day_of, midnight
 from slatehouse.sources.scratch import materialize
 
+LOOKBACK, HORIZON, PAST_CUTOFFS = 28, 14, 3
+
+
+def period_of(
+    cutoff: date, lookback: int = LOOKBACK, horizon: int = HORIZON, past_cutoffs: int = PAST_CUTOFFS
+) -> tuple[datetime, datetime]:
+    """The start and the end of the events that ``silence_risk`` looks at."""
+    reach = timedelta(lookback + horizon * past_cutoffs)
+    return midnight(cutoff - reach), midnight(cutoff + timedelta(horizon))
+
 
 def silence_risk(
-    events: DataFrame, cutoff: date, lookback: int = 28, horizon: int = 14, past_cutoffs: int = 3
+    events: DataFrame,
+    cutoff: date,
+    lookback: int = LOOKBACK,
+    horizon: int = HORIZON,
+    past_cutoffs: int = PAST_CUTOFFS,
 ) -> DataFrame:
     """The ``risk`` of a silent horizon for users active in the ``lookback`` days before ``cutoff``.
 

@@ -1,13 +1,12 @@
 """The models as runnable queries. Those with a cut-off learn only from events before it."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from slatehouse.functions.times import time_literal
+from slatehouse.functions.times import midnight
 from slatehouse.plans.models import disengagement, paths, recommendations, segments, volume
-from slatehouse.sources.datasets import read_table, read_tables
+from slatehouse.sources.datasets import read_events, read_table, read_tables
 
 CUTOFF = date(2023, 1, 18)
 
@@ -21,7 +20,7 @@ def forecast_batch_volume(
     days: int = 14,
 ) -> DataFrame:
     """Each day's expected row count with the bounds that an audit should accept."""
-    events = read_table(spark, data_dir, "fact_events")
+    events = read_events(spark, data_dir, midnight(train_from), midnight(cutoff + timedelta(days)))
     return volume.forecast_volume(events, train_from, cutoff, days)
 
 
@@ -29,7 +28,8 @@ def predict_disengaged_users(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Recently active users with their risk of having no event in the next two weeks."""
-    return disengagement.silence_risk(read_table(spark, data_dir, "fact_events"), cutoff)
+    events = read_events(spark, data_dir, *disengagement.period_of(cutoff))
+    return disengagement.silence_risk(events, cutoff)
 
 
 def segment_learners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,8 @@ def recommend_products(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2023, 1, 1)
 ) -> DataFrame:
     """For each user, three active products that they haven't used."""
-    events, products = read_tables(spark, data_dir, "fact_events", "dim_product")
-    training = events.where(F.col("time_stamp") < time_literal(cutoff))
-    return recommendations.recommend(training, products)
+    training = read_events(spark, data_dir, None, cutoff)
+    return recommendations.recommend(training, read_table(spark, data_dir, "dim_product"))
 
 
 def next_verb_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.operators.keyed import distinct_values, skew_join, top_per_key
-from slatehouse.operators.overlap import shared_holders
+from slatehouse.operators.keyed import skew_join, top_per_key
+from slatehouse.operators.ordering import number_rows
+from slatehouse.operators.overlap import shared_holders, with_holders
 from slatehouse.plans.dimensions import PRODUCT
 from slatehouse.sources.scratch import materialize
 
+_SCORE = "decimal(18, 15)"
+
 
 def recommend(events: DataFrame, products: DataFrame, places: int = 3) -> DataFrame:
     """For each user, the best ``places`` active products in which they have no event.
@@ -17,27 +20,35 @@ def recommend(events: DataFrame, products: DataFrame, places: int = 3) -> DataFr
     to the product with more users. Users with the same products get the same offers, so each
     distinct set of products is scored only once.
     """
-    catalogue = distinct_values(PRODUCT.names(products.where("is_active")), "product")
-    uses = events.select("user_id", "product").dropna().where(F.col("product").isin(catalogue))
+    active = products.where("is_active")
+    uses = PRODUCT.only_known(events.select("user_id", "product").dropna(), active)
     uses = materialize(uses.distinct())
+    users = uses.groupBy("user_id").agg(F.sort_array(F.collect_set("product")).alias("used"))
+    baskets = materialize(users.select("used").distinct())
 
     cosine = F.col("shared") / F.sqrt("holders_a") / F.sqrt("holders_b")
-    model = (
-        shared_holders(uses, ["user_id"], "product", catalogue)
-        .groupBy(F.col("item_a").alias("product_name"), F.col("holders_a").alias("audience"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("item_b", cosine))).alias("similarity"))
-    )
-    unused = F.array_except(F.lit(catalogue).cast("array<string>"), "used")
-    users = uses.groupBy("user_id").agg(F.sort_array(F.collect_set("product")).alias("used"))
-    candidates = users.select("used").distinct().withColumn("product_name", F.explode(unused))
-    score = F.aggregate(
-        "used",
-        F.lit(0.0),
-        lambda total, name: total + F.coalesce(F.try_element_at("similarity", name), F.lit(0.0)),
-    )
-    scored = skew_join(candidates, model, ["product_name"], "left").select(
-        "used", "product_name", "audience", score.alias("score")
+    similar = with_holders(shared_holders(uses, ["user_id"], "product"))
+    # As decimals the similarities add up to the same score in any order.
+    similar = similar.select("item_a", F.col("item_b").alias("product"), cosine.cast(_SCORE))
+    related = skew_join(baskets.withColumn("item_a", F.explode("used")), similar, ["item_a"])
+
+    # So many of the most popular products hold enough unused ones, if too few are related.
+    ranks = _by_popularity(PRODUCT.names(active), uses)
+    first_ranks = F.explode(F.sequence(F.lit(1), F.size("used") + places).cast("array<long>"))
+    popular = skew_join(baskets.withColumn("rank", first_ranks), ranks, ["rank"])
+    scored = (
+        popular.select("used", "product", F.lit(0).cast(_SCORE).alias("score"))
+        .union(related.drop("item_a"))
+        .where(~F.array_contains("used", F.col("product")))
+        .groupBy("used", "product")
+        .agg(F.sum("score").cast("double").alias("score"))
     )
-    order = [F.desc("score"), F.desc("audience"), "product_name"]
-    best = top_per_key(scored, ["used"], order, places)
+    ranked = skew_join(scored, ranks, ["product"]).withColumnRenamed("product", "product_name")
+    best = top_per_key(ranked, ["used"], [F.desc("score"), "rank"], places)
     return skew_join(users, best, ["used"]).select("user_id", "place", "product_name", "score")
+
+
+def _by_popularity(names: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each ``product`` with its ``rank`` from 1: by users, most first, and then by name."""
+    audiences = names.join(uses.groupBy("product").count(), "product", "left")
+    return number_rows(audiences, [F.desc("count"), "product"], "rank").drop("count")

@@ -1,11 +1,12 @@
 """Cluster users by what kinds of things they do."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.operators.keyed import distinct_values
+from slatehouse.operators.ordering import number_rows
 from slatehouse.plans.dimensions import VERB
 from slatehouse.sources.scratch import materialize
 
@@ -17,16 +18,22 @@ def segment_users(
 
     ``distance`` is how far the user's shares lie from the mean of their segment.
     """
-    categories = distinct_values(verbs.dropna(subset="verb_category"), "verb_category")
-    shares = (F.count_if(F.col("verb_category") == name) / F.count("*") for name in categories)
+    categories = verbs.select("verb_category").dropna().distinct()
+    categories = number_rows(categories, ["verb_category"], "axis", start=0)
+    axes = F.transform(F.array_repeat(F.lit(0), categories.count()), lambda _, axis: axis)
+    counts, total = F.col("counts"), F.col("event_count")
+    shares = F.transform(axes, lambda axis: F.zeroifnull(counts[axis]) / total)
     profiles = materialize(
-        VERB.look_up(events, verbs, "verb_category")
-        .dropna(subset=["user_id", "verb_category"])
+        VERB.look_up(events, verbs.join(categories, "verb_category", "left"), "axis")
+        .dropna(subset=["user_id", "axis"])
+        .groupBy("user_id", "axis")
+        .count()
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("event_count"),
-            F.array(*shares).cast("array<double>").alias("profile"),
+            F.sum("count").alias("event_count"),
+            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
         )
+        .select("user_id", total, shares.alias("profile"))
     )
     if profiles.isEmpty():
         return profiles.drop("profile").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
@@ -35,7 +42,7 @@ def segment_users(
     assigned = model.transform(profiles)
 
     # The model's centres predate the last assignment, so the means are taken afresh.
-    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(categories))))
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
     one_per_segment = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
