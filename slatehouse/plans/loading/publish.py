@@ -5,15 +5,19 @@ batches of different days can't affect each other, and each is still published o
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.operators.keyed import latest_per_key, listed
+from slatehouse.operators.keyed import latest_per_key
 from slatehouse.operators.merge import Merged, merge_into
+from slatehouse.operators.partitions import counted, partition_totals
+from slatehouse.plans.loading.keys import as_stored
 from slatehouse.plans.loading.statuses import (
+    EMPTIED,
     EMPTY,
     HELD,
     PUBLISHED,
@@ -24,7 +28,8 @@ from slatehouse.plans.loading.statuses import (
 )
 from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS
 from slatehouse.sources.branch import Branch, new_branch_name
-from slatehouse.sources.table import Version, WriteConflict
+from slatehouse.sources.table import WriteConflict
+from slatehouse.sources.versions import Version
 from slatehouse.sources.warehouse import Warehouse
 
 # The rows of a load. If other loads add to their source, a function that reads them as they are
@@ -44,9 +49,10 @@ class BatchFailed(RuntimeError):
         self.batch = batch
 
 
-def winning_events(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """One fact row per merge key: of the rows with an id, the last in ``order``."""
-    return latest_per_key(rows.dropna(subset="id"), EVENT_KEY, *order).select(*FACT_COLUMNS)
+def winning_events(warehouse: Warehouse, rows: DataFrame, *order: Column | str) -> DataFrame:
+    """One row for the fact table per merge key: of the rows with an id, the last in ``order``."""
+    winners = latest_per_key(rows.dropna(subset="id"), EVENT_KEY, *order)
+    return as_stored(warehouse, winners.select(*FACT_COLUMNS))
 
 
 def rows_per_day(events: DataFrame, name: str) -> DataFrame:
@@ -70,12 +76,13 @@ def load_batches(
 ) -> DataFrame:
     """``write_audit_publish``, then record and return the statuses, under ``name`` if given.
 
-    A batch without one usable row is ``EMPTY`` whatever its day's count, and never a success.
+    A batch without one usable row is ``EMPTY`` whatever its day's count, and never a success,
+    unless it was meant to empty its day.
     """
     batches = [
         replace(
             batch,
-            status=EMPTY if batch.is_empty else batch.status,
+            status=EMPTY if batch.is_empty and batch.status != EMPTIED else batch.status,
             branch_name=batch.branch_name if name is None else name,
         )
         for batch in write_audit_publish(warehouse, screened, order, manifest, **options)
@@ -91,15 +98,20 @@ def write_audit_publish(
     *,
     awaited: Collection[str] = (),
     replace_days: bool = False,
+    keep_held: bool = True,
+    ignoring: Collection[str] = (),
     fail_on: str | None = None,
 ) -> list[Batch]:
     """Merge events on a branch, audit each day's row count there, and publish the days that pass.
 
     ``screened`` has the fact columns, the columns of ``order``, and a ``reason`` on the rows to
     leave out. A day passes if it has as many rows as ``manifest`` declares; with no manifest at
-    all, as many as it had before plus its new keys. Days that fail stay on the branch for review.
-    The ``awaited`` days are judged even if they have no row. With ``replace_days``, a day that
-    gets a usable row loses all its earlier rows first.
+    all, as many as it had before plus its new keys. With ``keep_held``, days that fail stay on the
+    branch for review. The ``awaited`` days are judged even if they have no row.
+
+    With ``replace_days`` a day loses all its earlier rows first; one that gets no usable row does
+    so only if a manifest can vouch for that. A day whose rows would change only in the columns
+    ``ignoring`` is left as it is.
 
     Any error drops the branch, as does a row with the reason ``fail_on``, which raises
     ``BatchFailed`` for the first such batch. If another load publishes one of the days meanwhile,
@@ -112,14 +124,17 @@ def write_audit_publish(
                 if fail_on:
                     _refuse(rows, fail_on)
                 received = received_batches(rows, awaited)
-                days = [batch.batch_date for batch in received if not batch.is_empty]
-                events = winning_events(rows.where(F.col("reason").isNull()), *order)
+                events = winning_events(warehouse, rows.where(F.col("reason").isNull()), *order)
                 if replace_days:
-                    branch.drop_partitions(days)
+                    replaced = (it for it in received if manifest is not None or not it.is_empty)
+                    branch.drop_partitions([batch.batch_date for batch in replaced])
                 start = branch.version()
-                merged = merge_into(branch, events, EVENT_KEY, partitions=days)
+                merged = merge_into(branch, events, EVENT_KEY, ignoring=ignoring)
                 batches = _audit(branch, start, received, merged, manifest)
-                branch.publish(days_with_status(batches, PUBLISHED))
+                branch.publish(days_with_status(batches, PUBLISHED, EMPTIED))
+                if not keep_held:
+                    branch.drop()
+                    return [replace(batch, held_on=None) for batch in batches]
                 return batches
         except WriteConflict:
             _log.info("another load published the same days first; staging again")
@@ -140,25 +155,33 @@ def _audit(
     manifest: DataFrame | None,
 ) -> list[Batch]:
     """Judge each received day by the rows that the branch's files really hold after the merge."""
-    done = {batch.batch_date: merged.get(batch.batch_date, Merged()) for batch in received}
-    staged = dict(listed(rows_per_day(branch.read(done.keys()), "row_count")))
+    days, changed = [batch.batch_date for batch in received], branch.changed_partitions()
     if manifest is None:
-        before = dict(listed(rows_per_day(branch.read(done.keys(), start), "row_count")))
-        expected = {day: before.get(day, 0) + done[day].inserted_rows for day in done}
+        basis = counted(branch.read(days, start), "batch_date", "rows_before")
     else:
-        expected = dict(listed(expected_per_day(manifest.where(F.col("batch_id").isin([*done])))))
+        basis = manifest.where(F.col("batch_id").isin(days))
+        basis = basis.selectExpr("batch_id AS batch_date", "expected_results", "1 AS senders")
+    staged = counted(branch.read(days), "batch_date", "row_count")
+    totals = partition_totals("batch_date", staged, basis)
 
     def judged(batch: Batch) -> Batch:
         day = batch.batch_date
-        passed = staged.get(day, 0) == expected.get(day)
+        done = merged.get(day, Merged())
+        found = Counter(totals[day].asDict() if day in totals else {})
+        if manifest is None:
+            expected = found["rows_before"] + done.inserted_rows
+        else:
+            expected = found["expected_results"] if found["senders"] else None
+        passed = found["row_count"] == expected
+        success = EMPTIED if day in changed and not expected else PUBLISHED
         return replace(
             batch,
-            **done[day]._asdict(),
+            **done._asdict(),
             branch_name=branch.name,
-            row_count=staged.get(day, 0),
-            expected_results=expected.get(day),
-            status=PUBLISHED if passed else HELD,
-            held_on=branch.name if day in merged and not passed else None,
+            row_count=found["row_count"],
+            expected_results=expected,
+            status=success if passed else HELD,
+            held_on=branch.name if day in changed and not passed else None,
         )
 
     return list(map(judged, received))

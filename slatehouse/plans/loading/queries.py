@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatehouse.functions.times import time_literal
-from slatehouse.operators.merge import KEPT
+from slatehouse.functions.times import before, day_of, day_text, in_period, midnight, time_literal
+from slatehouse.operators.merge import KEPT, with_actions
+from slatehouse.operators.partitions import partitions_of
 from slatehouse.plans.defaults import RUN_TIME
-from slatehouse.plans.loading import raw, review, staged, upkeep
+from slatehouse.plans.loading import amendments, keys, nightly, raw, review, staged, upkeep
 from slatehouse.plans.loading.publish import BatchFailed, rows_per_day
 from slatehouse.plans.reports import activity
-from slatehouse.schemas import DIMENSION_TABLES, FLAG, LONG, TEXT
+from slatehouse.schemas import DIMENSION_TABLES, EVENT_KEY, FLAG
 from slatehouse.sources.branch import Branch
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 from slatehouse.sources.warehouse import Warehouse
@@ -47,6 +48,42 @@ def ingest_event_files(
     return warehouse.fact.read()
 
 
+def reload_amended_files(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The fact table after replacing audited days from amended files, withdrawn events gone."""
+    warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
+    uploads, manifest = read_tables(spark, data_dir, "file_uploads", "amended_manifest")
+    amendments.reload_amended(warehouse, uploads, manifest, run_time)
+    return warehouse.fact.read()
+
+
+def release_held_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's outcomes when held days are carried forward until later files complete them."""
+    warehouse = working_copy(spark, data_dir, "fact_events")
+    files, manifest = read_tables(spark, data_dir, "event_files", "batch_manifest")
+    arrival = F.col("arrived_at")
+    for day in partitions_of(files, day_of(arrival)):
+        end = midnight(day) + timedelta(days=1)
+        tonight = files.where(in_period(arrival, midnight(day), end))
+        nightly.load_night(warehouse, tonight, manifest, end, name=day.isoformat())
+    return warehouse.batch_status.read().select(
+        F.col("branch_name").cast("date").alias("run_date"),
+        "batch_date",
+        F.col("source_rows").alias("waiting_events"),
+        "row_count",
+        "expected_results",
+        "status",
+    )
+
+
+def load_keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed fact table after an audited load of the raw zone, which keys only its own rows."""
+    warehouse = _keyed_copy(spark, data_dir)
+    raw.load_raw(warehouse, *read_tables(spark, data_dir, "raw_events", "batch_manifest"))
+    return warehouse.fact.read()
+
+
 def load_raw_batch(
     spark: SparkSession, data_dir: str, *, batch_id: str = "2023-01-23"
 ) -> DataFrame:
@@ -89,7 +126,7 @@ def rerun_load_without_duplicates(
     """Each day's rows before and after a load, and after the same load again a day later."""
     warehouse = working_copy(spark, data_dir, "fact_events")
     rows, rerun_time = read_table(spark, data_dir, "raw_events"), run_time + timedelta(days=1)
-    before = rows_per_day(warehouse.fact.read(), "rows_before")
+    earlier = rows_per_day(warehouse.fact.read(), "rows_before")
     raw.merge_raw(warehouse, rows, run_time)
     first = rows_per_day(warehouse.fact.read(), "rows_after_first")
     raw.merge_raw(warehouse, rows, rerun_time)
@@ -99,7 +136,7 @@ def rerun_load_without_duplicates(
         .groupBy("batch_date")
         .agg(F.count("*").alias("rows_after_second"), F.count_if(is_renewed).alias("renewed_rows"))
     )
-    return before.join(first, "batch_date", "right").join(second, "batch_date", "right").fillna(0)
+    return earlier.join(first, "batch_date", "right").join(second, "batch_date", "right").fillna(0)
 
 
 def append_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +146,18 @@ def append_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact.read()
 
 
+def compact_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-insert the raw zone, and join the small files of the days that it adds to."""
+    warehouse = working_copy(spark, data_dir, "fact_events")
+    earlier = warehouse.fact.version()
+    raw.append_raw(warehouse, read_table(spark, data_dir, "raw_events"))
+    grown = warehouse.fact.version().differing_partitions(earlier) & earlier.partitions()
+    compacted = F.col("batch_date").isin(upkeep.compact(warehouse.fact, grown))
+    return rows_per_day(warehouse.fact.read(), "row_count").withColumn("compacted", compacted)
+
+
 def active_users_after_load(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: datetime = datetime(2023, 2, 13),
-    prune_days: bool = False,
+    spark: SparkSession, data_dir: str, *, as_of: datetime = datetime(2023, 2, 13)
 ) -> DataFrame:
     """Load the raw zone, then count each product's active users in what was published."""
     warehouse = working_copy(spark, data_dir, "fact_events")
@@ -122,8 +165,7 @@ def active_users_after_load(
         spark, data_dir, "raw_events", "batch_manifest", "dim_product"
     )
     raw.load_raw(warehouse, rows, manifest, day="batch_date")
-    week = activity.recent(warehouse.fact.read(), as_of, days=7, prune_days=prune_days)
-    return activity.active_users(week, products)
+    return activity.active_users(warehouse.fact.read_between(before(as_of, days=7)), products)
 
 
 def merge_upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +201,11 @@ def review_branch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.pending_changes(*read_tables(spark, data_dir, "staged_events", "fact_events"))
 
 
+def last_publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows gained and lost by publishing the open branches, for consumers downstream."""
+    return review.net_changes(*read_tables(spark, data_dir, "staged_events", "fact_events"))
+
+
 def branch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open branches that write the same events, so that the order of publishing matters."""
     return review.conflicts(read_table(spark, data_dir, "staged_events"))
@@ -247,30 +294,25 @@ def repair_event_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("fact_events", "dim_verb", "dim_object", "dim_product")
     fact = working_copy(spark, data_dir).fact.with_columns(repaired=FLAG)
     events, *members = read_tables(spark, data_dir, *names)
-    fact.overwrite(upkeep.with_repaired_spelling(events, *members), fact.sizes_of(events))
+    fact.overwrite(upkeep.with_repaired_spelling(events, *members))
     return fact.read()
 
 
 def add_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, rewritten with the surrogate keys of its four dimensions."""
-    names = ("fact_events", "dim_product", "dim_verb", "dim_object", "dim_user_type2")
-    keys = dict.fromkeys(upkeep.SURROGATE_KEYS, LONG)
-    fact = working_copy(spark, data_dir).fact.with_columns(**keys)
-    events, *members = read_tables(spark, data_dir, *names)
-    fact.overwrite(upkeep.with_surrogate_keys(events, *members), fact.sizes_of(events))
-    return fact.read()
+    return _keyed_copy(spark, data_dir).fact.read()
 
 
 def partition_fact_by_day(
     spark: SparkSession, data_dir: str, *, since: datetime = datetime(2023, 1, 25, 12)
 ) -> DataFrame:
     """Store the events by day; report each partition and what a time-bounded read finds in it."""
-    events = read_table(spark, data_dir, "fact_events")
-    table = upkeep.store_by_event_day(working_copy(spark, data_dir), events)
-    recent = upkeep.read_since(table, since).groupBy("event_day")
+    fact = working_copy(spark, data_dir, "fact_events", partition_exports=True).fact
+    event_day = day_text(F.col("time_stamp")).alias("event_day")
+    recent = fact.read_between(since).groupBy(event_day)
     return (
-        table.read()
-        .groupBy("event_day")
+        fact.read()
+        .groupBy(event_day)
         .agg(
             F.count("*").alias("row_count"),
             F.min("time_stamp").alias("first_event"),
@@ -283,9 +325,18 @@ def partition_fact_by_day(
 
 def _merged_fact(spark: SparkSession, data_dir: str, *, update: bool, insert: bool) -> DataFrame:
     warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
-    rows = read_table(spark, data_dir, "staged_events")
-    staged.merge_staged(warehouse, rows, update=update, insert=insert)
-    return warehouse.fact.with_columns(action=TEXT).read().fillna(KEPT, subset="action")
+    fact, rows = warehouse.fact, read_table(spark, data_dir, "staged_events")
+    earlier = fact.version()
+    days = staged.merge_staged(warehouse, rows, update=update, insert=insert)
+    merged = with_actions(fact.read(days), fact.read(days, earlier), rows, EVENT_KEY, update=update)
+    return merged.union(fact.read(fact.partitions() - set(days)).withColumn("action", F.lit(KEPT)))
+
+
+def _keyed_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
+    events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"))
+    keys.keyed_fact(warehouse).overwrite(events)
+    return warehouse
 
 
 def _statuses_with_day_size(warehouse: Warehouse, name: str) -> DataFrame:

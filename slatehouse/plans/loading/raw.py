@@ -1,6 +1,7 @@
 """Loads from landed files and from the raw zone into the fact table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from typing import Literal
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file
-from slatehouse.functions.times import day_text, is_day, parse_event_time, time_literal
-from slatehouse.operators.keyed import distinct_values
+from slatehouse.functions.times import day_text, is_day, parse_event_time, time_literal, utc_now
 from slatehouse.operators.merge import merge_into
+from slatehouse.operators.partitions import partitions_of
 from slatehouse.plans.landing.raw_zone import land_files, landed_since
+from slatehouse.plans.loading.keys import as_stored
 from slatehouse.plans.loading.publish import (
     BatchFailed,
     load_batches,
@@ -21,8 +23,9 @@ from slatehouse.plans.loading.publish import (
     write_audit_publish,
 )
 from slatehouse.plans.loading.statuses import FAILED, received_batches, record_statuses
-from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS
+from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS, SCHEMAS
 from slatehouse.sources.branch import Branch, new_branch_name
+from slatehouse.sources.scratch import cached
 from slatehouse.sources.warehouse import Warehouse
 
 # A raw row tells its day twice, by its folder and in a column. A load can trust either one, or
@@ -42,19 +45,21 @@ def ingest_files(
     manifest: DataFrame | None = None,
     *,
     accept_late: bool = False,
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """The daily load: land ``files``, then merge, audit and publish their batches.
 
     A batch is loaded from its whole raw partition, so a day that was held for a missing file goes
     through once that file lands. Of several deliveries of an event, the last to arrive wins, in
     whatever order the files are processed. Records in another day's file are quarantined, unless
-    ``accept_late`` loads them into their own day. Returns the batches' status rows.
+    ``accept_late`` loads them into their own day. ``land_files`` explains ``keep_undeclared``.
+    Returns the batches' status rows.
     """
-    batches = land_files(warehouse, files, run_time, accept_late=accept_late)
-    # A day whose files are all unreadable has landed nothing, but must not go unreported.
-    claim = batch_of_file(F.col("file_path"))
-    claimed = distinct_values(files.where(is_day(claim)), claim)
-    return load_from_zone(warehouse, {*batches, *claimed}, manifest, accept_late=accept_late)
+    batches = land_files(
+        warehouse, files, run_time, accept_late=accept_late, keep_undeclared=keep_undeclared
+    )
+    days = {*batches, *_claimed_days(files)}
+    return load_from_zone(warehouse, days, manifest, accept_late=accept_late)
 
 
 def load_from_zone(
@@ -64,6 +69,7 @@ def load_from_zone(
     *,
     accept_late: bool = False,
     replace_days: bool = False,
+    order: Sequence[str] = _ARRIVAL,
 ) -> DataFrame:
     """Merge, audit and publish landed ``batches``, for instance after a manifest was corrected.
 
@@ -78,31 +84,45 @@ def load_from_zone(
         return _landed(raw if accept_late else raw.where(in_own_file))
 
     return load_batches(
-        warehouse, landed, _ARRIVAL, manifest, awaited=batches, replace_days=replace_days
+        warehouse, landed, order, manifest, awaited=batches, replace_days=replace_days
     )
 
 
-def ingest_increment(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> DataFrame:
+def ingest_increment(
+    warehouse: Warehouse,
+    files: DataFrame,
+    run_time: datetime | None = None,
+    *,
+    keep_undeclared: bool = False,
+) -> DataFrame:
     """``ingest_files`` for a warehouse that has published all files before these.
 
     The day so far is not merged again: only ``files`` are, together with any file that arrived
     after the first of them and so may override them. A day is not complete while files still
     arrive, so the audit counts the source, and late records go to their own day.
+
+    Without ``run_time`` rows are stamped with the present time, and no day is rewritten just to
+    renew that stamp.
     """
-    batches = land_files(warehouse, files, run_time, accept_late=True)
+    ignoring, run_time = (() if run_time else ("elt_created_at",)), run_time or utc_now()
+    batches = land_files(
+        warehouse, files, run_time, accept_late=True, keep_undeclared=keep_undeclared
+    )
     (first_arrival,) = files.agg(F.min("arrived_at")).first()
 
     def landed() -> DataFrame:
         return _landed(landed_since(warehouse, batches, first_arrival or run_time))
 
-    return load_batches(warehouse, landed, _ARRIVAL, manifest=None)
+    awaited = _claimed_days(files)
+    return load_batches(warehouse, landed, _ARRIVAL, None, awaited=awaited, ignoring=ignoring)
 
 
 def load_raw(
     warehouse: Warehouse, raw: DataFrame, manifest: DataFrame | None, day: DaySource = "both"
 ) -> DataFrame:
     """Merge, audit and publish every batch of ``raw``, with unusable rows set aside."""
-    return load_batches(warehouse, _admit(warehouse, raw, day), ["record_no"], manifest)
+    with _admitted(warehouse, raw, day) as events:
+        return load_batches(warehouse, events, ["record_no"], manifest)
 
 
 def load_raw_strictly(warehouse: Warehouse, raw: DataFrame, manifest: DataFrame | None) -> None:
@@ -111,38 +131,41 @@ def load_raw_strictly(warehouse: Warehouse, raw: DataFrame, manifest: DataFrame
     The batches before it are still audited and published. It is recorded as failed, with the
     error, and the batches after it as not run.
     """
-    events, order = _admit(warehouse, raw, "batch_id"), ["record_no"]
-    try:
-        batches = write_audit_publish(warehouse, events, order, manifest, fail_on=BAD_TIME)
-    except BatchFailed as error:
-        is_earlier = F.col("batch_date") < error.batch
-        loaded = write_audit_publish(warehouse, events.where(is_earlier), order, manifest)
-        failed, *not_run = received_batches(events.where(~is_earlier))
-        failed = replace(failed, status=FAILED, error=str(error))
-        record_statuses(warehouse, [*loaded, failed, *not_run])
-        raise
+    order = ["record_no"]
+    with _admitted(warehouse, raw, "batch_id") as events:
+        try:
+            batches = write_audit_publish(warehouse, events, order, manifest, fail_on=BAD_TIME)
+        except BatchFailed as error:
+            is_earlier = F.col("batch_date") < error.batch
+            loaded = write_audit_publish(warehouse, events.where(is_earlier), order, manifest)
+            failed, *not_run = received_batches(events.where(~is_earlier))
+            failed = replace(failed, status=FAILED, error=str(error))
+            record_statuses(warehouse, [*loaded, failed, *not_run])
+            raise
     record_statuses(warehouse, batches)
 
 
 def stage_raw_batch(warehouse: Warehouse, batch_id: str) -> Branch:
     """Merge one partition of the raw zone into the fact table on a new, unpublished branch."""
-    with Branch.create(warehouse.fact, new_branch_name()) as branch:
-        events = _admit(warehouse, warehouse.raw_zone.read([batch_id]), "both")
-        merge_into(branch, _usable_winners(events), EVENT_KEY, partitions=[batch_id])
+    with (
+        Branch.create(warehouse.fact, new_branch_name()) as branch,
+        _admitted(warehouse, warehouse.raw_zone.read([batch_id]), "both") as events,
+    ):
+        merge_into(branch, _usable_winners(warehouse, events), EVENT_KEY)
     return branch
 
 
 def merge_raw(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> None:
     """Merge ``raw`` without an audit. Running it again changes nothing but the load time."""
-    events = _usable_winners(_admit(warehouse, raw, "batch_date"))
-    stamped = events.withColumn("elt_created_at", time_literal(run_time))
-    merge_into(warehouse.fact, stamped, EVENT_KEY)
+    with _admitted(warehouse, raw, "batch_date") as events:
+        stamped = events.withColumn("elt_created_at", time_literal(run_time))
+        merge_into(warehouse.fact, _usable_winners(warehouse, stamped), EVENT_KEY)
 
 
 def append_raw(warehouse: Warehouse, raw: DataFrame) -> None:
     """Bulk-insert each raw row into the day of its time, with no key matching and no audit."""
     events = typed_by_own_time(warehouse, raw)
-    warehouse.fact.append(events, sizes=warehouse.fact.sizes_of(events))
+    warehouse.fact.append(as_stored(warehouse, events), sizes=warehouse.fact.sizes_of(events))
 
 
 def typed_by_own_time(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -153,6 +176,12 @@ def typed_by_own_time(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return typed.dropna(subset="time_stamp")
 
 
+def _claimed_days(files: DataFrame) -> list[str]:
+    """A day whose files are all unreadable has landed nothing, but must not go unreported."""
+    claim = batch_of_file(F.col("file_path"))
+    return partitions_of(files.where(is_day(claim)), claim)
+
+
 def _landed(raw: DataFrame) -> DataFrame:
     """Rows of the zone, screened and typed, with the columns of ``_ARRIVAL``."""
     # Rows that were imported into the zone have no arrival, and rank lowest by their number alone.
@@ -160,11 +189,12 @@ def _landed(raw: DataFrame) -> DataFrame:
     return _typed(_screen(raw, "both"), *_ARRIVAL)
 
 
-def _admit(warehouse: Warehouse, raw: DataFrame, day: DaySource) -> DataFrame:
-    """Quarantine the unusable rows as they were sent, and return all rows typed."""
-    screened = _screen(raw, day)
-    warehouse.set_aside("raw_events", screened)
-    return _typed(screened, "record_no")
+@contextmanager
+def _admitted(warehouse: Warehouse, raw: DataFrame, day: DaySource) -> Iterator[DataFrame]:
+    """All rows, screened and typed once; the unusable ones are quarantined as they were sent."""
+    with cached(_screen(raw.select(*SCHEMAS["raw_events"].names), day)) as screened:
+        warehouse.set_aside("raw_events", screened)
+        yield _typed(screened, "record_no")
 
 
 def _screen(raw: DataFrame, day: DaySource) -> DataFrame:
@@ -189,5 +219,5 @@ def _typed(screened: DataFrame, *order: str) -> DataFrame:
     return typed.select(*FACT_COLUMNS, *order, "reason")
 
 
-def _usable_winners(events: DataFrame) -> DataFrame:
-    return winning_events(events.where(F.col("reason").isNull()), "record_no")
+def _usable_winners(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    return winning_events(warehouse, events.where(F.col("reason").isNull()), "record_no")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import all_labels, first_label
-from slatehouse.operators.keyed import distinct_values, latest_per_key, skew_join
+from slatehouse.operators.keyed import latest_per_key, skew_join
 from slatehouse.operators.overlap import shared_holders
+from slatehouse.operators.partitions import partitions_of
 from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
-from slatehouse.schemas import EVENT_KEY, EVENT_VALUES
+from slatehouse.schemas import EVENT_KEY, EVENT_VALUES, FACT_COLUMNS
 
 BATCH = ("branch_name", "batch_date")
 
@@ -70,12 +71,32 @@ def pending_changes(staged: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def net_changes(staged: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows that publishing all branches gains or loses, with their count in ``row_change``.
+
+    An update shows as the old row lost and the new row gained, unless the two are equal. Later
+    branch names override earlier ones.
+    """
+    winners = latest_per_key(staged.dropna(subset="id"), EVENT_KEY, "branch_name", "stage_no")
+    stored = _on_staged_days(events, staged)
+    lost = skew_join(stored, staged.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_semi")
+    copies = lost.groupBy(*EVENT_KEY).agg(F.count("*").alias("row_change"))
+    gained = winners.join(copies, [*EVENT_KEY], "left").fillna(1, "row_change")
+    return (
+        gained.select(*FACT_COLUMNS, "row_change")
+        .union(lost.select(*FACT_COLUMNS, F.lit(-1)))
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.sum("row_change").alias("row_change"))
+        .where(F.col("row_change") != 0)
+    )
+
+
 def conflicts(staged: DataFrame) -> DataFrame:
     """For each two branches with keys in common: how many, and on how many they disagree."""
-    winners, branches = _branch_winners(staged), distinct_values(staged, "branch_name")
+    winners = _branch_winners(staged)
 
     def in_common(holder: tuple[str, ...], name: str) -> DataFrame:
-        pairs = shared_holders(winners, holder, "branch_name", branches)
+        pairs = shared_holders(winners, holder, "branch_name")
         pairs = pairs.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b", "shared")
         return pairs.toDF("branch_a", "branch_b", name)
 
@@ -94,4 +115,4 @@ def _branch_winners(staged: DataFrame) -> DataFrame:
 
 def _on_staged_days(events: DataFrame, staged: DataFrame) -> DataFrame:
     """A literal list of days reaches the scan, so the other days are never read."""
-    return events.where(F.col("batch_date").isin(distinct_values(staged, "batch_date")))
+    return events.where(F.col("batch_date").isin(partitions_of(staged, "batch_date")))

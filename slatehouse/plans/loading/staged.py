@@ -1,11 +1,9 @@
 """Merge, publish and clear away staged events. ``review`` explains branches and batches."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timedelta
-from itertools import groupby, zip_longest
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -13,22 +11,24 @@ from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import time_literal
-from slatehouse.operators.keyed import distinct_values, listed, missing_from, skew_join
-from slatehouse.operators.merge import insert_missing, merge_into
-from slatehouse.operators.shape import literal_rows
-from slatehouse.plans.loading.publish import load_batches, winning_events, write_audit_publish
+from slatehouse.operators.keyed import missing_from, skew_join
+from slatehouse.operators.merge import merge_into
+from slatehouse.operators.partitions import partitions_of
+from slatehouse.plans.loading.publish import winning_events, write_audit_publish
 from slatehouse.plans.loading.review import BATCH, audit_batches
 from slatehouse.plans.loading.statuses import (
+    EMPTY,
     HELD,
     PUBLISHED,
     Batch,
     days_with_status,
+    record_status_rows,
     record_statuses,
 )
-from slatehouse.schemas import EVENT_KEY, TEXT, schema_of
+from slatehouse.schemas import EVENT_KEY
 from slatehouse.sources.branch import Branch, new_branch_name
 from slatehouse.sources.scratch import materialize
-from slatehouse.sources.table import Table
+from slatehouse.sources.table import Table, WriteConflict
 from slatehouse.sources.warehouse import Warehouse
 
 
@@ -37,16 +37,13 @@ def merge_staged(
 ) -> list[str]:
     """Merge all of ``staged`` without an audit, and name the days that it may have changed.
 
-    Rows without an id could never be matched again and are quarantined. The files that the merge
-    writes note each row's ``action``, for readers who declare that column.
+    Rows without an id could never be matched again and are quarantined.
     """
     if not (update or insert):
         raise ValueError("a merge must update, insert or both")
     warehouse.set_aside("staged_events", _screen(staged))
-    fact, events = warehouse.fact.with_columns(action=TEXT), winning_events(staged, "stage_no")
-    if update:
-        return sorted(merge_into(fact, events, EVENT_KEY, insert=insert))
-    return insert_missing(fact, events, EVENT_KEY)
+    events = winning_events(warehouse, staged, "stage_no")
+    return sorted(merge_into(warehouse.fact, events, EVENT_KEY, update=update, insert=insert))
 
 
 def replace_days(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -56,19 +53,20 @@ def replace_days(warehouse: Warehouse, staged: DataFrame) -> None:
         F.max_by("branch_name", "stage_no").alias("branch_name")
     )
     delivered = skew_join(staged, newest, BATCH, "left_semi")
-    warehouse.fact.replace_partitions(winning_events(delivered, "stage_no"))
+    warehouse.fact.replace_partitions(winning_events(warehouse, delivered, "stage_no"))
 
 
 def stage_branch(warehouse: Warehouse, staged: DataFrame, name: str) -> None:
     """Merge the rows staged under ``name`` on a branch of that name, and leave it unpublished."""
     rows = staged.where(F.col("branch_name") == name)
     with Branch.create(warehouse.fact, name) as branch:
-        merge_into(branch, winning_events(rows, "stage_no"), EVENT_KEY)
+        merge_into(branch, winning_events(warehouse, rows, "stage_no"), EVENT_KEY)
 
 
 def publish_unaudited(warehouse: Warehouse, staged: DataFrame) -> None:
     """Publish branches as one change that ``revert`` can undo; later names override earlier."""
-    merge_into(warehouse.fact, winning_events(staged, "branch_name", "stage_no"), EVENT_KEY)
+    events = winning_events(warehouse, staged, "branch_name", "stage_no")
+    merge_into(warehouse.fact, events, EVENT_KEY)
 
 
 def publish_passing(warehouse: Warehouse, staged: DataFrame, manifest: DataFrame) -> None:
@@ -78,25 +76,14 @@ def publish_passing(warehouse: Warehouse, staged: DataFrame, manifest: DataFrame
     load publishes one of the days after the audit, this raises ``WriteConflict``.
     """
     with Branch.create(warehouse.fact, new_branch_name()) as branch:
-        batches = [
-            Batch(
-                row.batch_date,
-                row.staged_rows,
-                branch_name=row.branch_name,
-                status=PUBLISHED if row.passed else HELD,
-                row_count=row.row_count,
-                expected_results=row.expected_results,
-            )
-            for row in listed(audit_batches(staged, branch.read(), manifest))
-        ]
-        passing = [(it.branch_name, it.batch_date) for it in batches if it.status == PUBLISHED]
-        accepted = _of_batches(staged, passing)
-        held = _of_batches(staged, passing, "left_anti").withColumn("reason", F.lit(HELD))
-        warehouse.set_aside("staged_events", _screen(accepted).union(held))
-        days = days_with_status(batches, PUBLISHED)
-        merge_into(branch, winning_events(accepted, "stage_no"), EVENT_KEY, partitions=days)
+        audits = materialize(audit_batches(staged, branch.read(), manifest))
+        judged = skew_join(_screen(staged), audits.select(*BATCH, "passed"), BATCH)
+        reason = F.when(F.col("passed"), F.col("reason")).otherwise(HELD)
+        warehouse.set_aside("staged_events", judged.withColumn("reason", reason))
+        merge_into(branch, winning_events(warehouse, judged.where("passed"), "stage_no"), EVENT_KEY)
         branch.publish()
-    record_statuses(warehouse, batches)
+    outcomes = audits.withColumn("status", F.when(F.col("passed"), PUBLISHED).otherwise(HELD))
+    record_status_rows(warehouse, outcomes.withColumnRenamed("staged_rows", "source_rows"))
 
 
 def publish_in_order(
@@ -107,56 +94,52 @@ def publish_in_order(
 ) -> None:
     """Audit and publish batches in order of branch name, each against what is published by then.
 
-    Only batches of one day can affect each other, so every day's first batch goes in one step,
-    then every day's second, and so on. ``on_publish`` is told each step's published days.
+    The first batch that passes is published on its own, after all before it have been held, so
+    that a fault shows on one batch and not on many. From there on days advance side by side, as
+    they can't affect each other. ``on_publish`` is told the days of each publish.
 
     Statuses are recorded last, and after a stop, calling this again skips the batches that have
     one. A batch that was published without getting its status passes again with the same count,
     and merging it twice changes nothing.
     """
     warehouse.set_aside("staged_events", _screen(staged))
-    waiting = missing_from(staged.select(*BATCH).distinct(), warehouse.batch_status.read(), BATCH)
-    queue_of_day = defaultdict(list)
-    for batch in sorted(listed(waiting)):
-        queue_of_day[batch.batch_date].append(batch)
-    for step in zip_longest(*queue_of_day.values()):
-        due = [batch for batch in step if batch]
-        rows = _screen(_of_batches(staged, due))
-        batches = write_audit_publish(warehouse, rows, ["stage_no"], manifest)
-        if on_publish and (days := days_with_status(batches, PUBLISHED)):
-            on_publish(days)
-        names = {day: name for name, day in due}
-        named = [replace(batch, branch_name=names[batch.batch_date]) for batch in batches]
-        record_statuses(warehouse, named)
+    waiting = missing_from(staged, warehouse.batch_status.read(), BATCH)
+    batch = F.struct(*BATCH)
+    passing = audit_batches(waiting, warehouse.fact.read(), manifest).where("passed")
+    phases = [F.lit(True)]
+    if first := passing.agg(F.min(batch)).first()[0]:
+        first = F.struct(*(F.lit(first[name]).alias(name) for name in BATCH))
+        phases = [batch < first, batch == first, batch > first]
+    for phase in phases:
+        for batches in _publish_by_turns(warehouse, waiting.where(phase), manifest):
+            if on_publish and (days := days_with_status(batches, PUBLISHED)):
+                on_publish(days)
+            record_statuses(warehouse, batches)
 
 
 def publish_concurrently(
-    warehouse: Warehouse, staged: DataFrame, manifest: DataFrame, max_loads: int = 8
+    warehouse: Warehouse, staged: DataFrame, manifest: DataFrame, loads: int = 4
 ) -> None:
-    """Run one whole write-audit-publish load per branch, up to ``max_loads`` at a time.
+    """Audit and publish the batches by several ``loads`` at the same time.
 
     Each publish is atomic, and a load that loses a race for a day stages it again, so other
-    writers may be at work too. Among these branches, one waits for the earlier ones with which it
-    shares a day: racing them would waste a merge, and could put old values over a correction.
+    writers may be at work too. These loads share out the days, and each takes a day's batches in
+    order: racing them would waste a merge, and could put old values over a correction.
     """
+    if not warehouse.fact.allows_concurrent_writers():
+        raise WriteConflict(f"the file system of {warehouse.location} allows only one writer")
 
-    def load(name: str, earlier: set[Future]) -> None:
-        for other in earlier:
-            other.result()
-        rows = _screen(staged.where(F.col("branch_name") == name))
-        load_batches(warehouse, rows, ["stage_no"], manifest, name=name)
+    def load(share: int) -> None:
+        rows = staged.where(F.pmod(F.hash("batch_date"), F.lit(loads)) == share)
+        for batches in _publish_by_turns(warehouse, rows, manifest):
+            outcomes = [replace(it, status=EMPTY) if it.is_empty else it for it in batches]
+            record_statuses(warehouse, outcomes)
 
     warehouse.set_aside("staged_events", _screen(staged))
-    loads, last_load_of = [], {}
-    batches = distinct_values(staged, F.struct(*BATCH))
-    with ThreadPoolExecutor(max_loads) as pool:
-        for name, own_batches in groupby(batches, key=lambda batch: batch.branch_name):
-            days = [batch.batch_date for batch in own_batches]
-            earlier = {last_load_of[day] for day in days if day in last_load_of}
-            in_this_session = inheritable_thread_target(warehouse.spark)(load)
-            loads.append(pool.submit(in_this_session, name, earlier))
-            last_load_of.update(dict.fromkeys(days, loads[-1]))
-    for finished in loads:
+    with ThreadPoolExecutor(loads) as pool:
+        in_this_session = inheritable_thread_target(warehouse.spark)
+        running = [pool.submit(in_this_session(load), share) for share in range(loads)]
+    for finished in running:
         finished.result()
 
 
@@ -172,18 +155,26 @@ def expire_branches(staging: Table, as_of: datetime, retention: timedelta) -> Da
         .agg(F.max("elt_created_at").alias("last_written"), F.count("*").alias("staged_rows"))
         .withColumn("action", first_label({"DROPPED": is_stale}, otherwise="KEPT"))
     )
-    staging.drop_partitions(distinct_values(branches.where(is_stale), "branch_name"))
+    staging.drop_partitions(partitions_of(branches.where(is_stale), "branch_name"))
     left = staging.read().groupBy("branch_name").agg(F.count("*").alias("rows_left"))
     return branches.join(left, "branch_name", "left").fillna(0, subset="rows_left")
 
 
-def _of_batches(
-    staged: DataFrame, batches: Iterable[tuple[str, str]], how: str = "left_semi"
-) -> DataFrame:
-    """The rows of the given (branch, day) pairs, or with an anti join all other rows."""
-    pairs = [dict(zip(BATCH, batch, strict=True)) for batch in batches]
-    chosen = literal_rows(staged.sparkSession, schema_of(**dict.fromkeys(BATCH, TEXT)), pairs)
-    return skew_join(staged, chosen, BATCH, how)
+def _publish_by_turns(
+    warehouse: Warehouse, staged: DataFrame, manifest: DataFrame
+) -> Iterator[list[Batch]]:
+    """Load every day's first batch, then every day's second, and so on; yields each turn's."""
+    waiting = staged.select(*BATCH).distinct()
+    while True:
+        waiting = materialize(waiting, eager=False)
+        due = waiting.groupBy("batch_date").agg(F.min("branch_name").alias("branch_name"))
+        branch_of_day = dict(due.collect())
+        if not branch_of_day:
+            return
+        rows = _screen(skew_join(staged, due, BATCH, "left_semi"))
+        batches = write_audit_publish(warehouse, rows, ["stage_no"], manifest)
+        yield [replace(it, branch_name=branch_of_day[it.batch_date]) for it in batches]
+        waiting = missing_from(waiting, due, BATCH)
 
 
 def _screen(staged: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.functions.times import utc_now
-from slatehouse.operators.keyed import listed
-from slatehouse.operators.shape import literal_rows
+from slatehouse.functions.times import time_literal, utc_now
+from slatehouse.operators.partitions import partition_totals
+from slatehouse.operators.shape import literal_rows, padded
 from slatehouse.sources.warehouse import Warehouse
 
 PUBLISHED, HELD, EMPTY, FAILED, NOT_RUN = "PUBLISHED", "HELD", "EMPTY", "FAILED", "NOT_RUN"
 
+# Kinds of publish: of a day that was replaced by no rows, and of one that had been held.
+EMPTIED, RELEASED = "EMPTIED", "RELEASED"
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,21 +47,32 @@ def received_batches(screened: DataFrame, awaited: Iterable[str] = ()) -> list[B
 
     Rows with a ``reason`` count as rejected.
     """
-    days = screened.dropna(subset="batch_date").groupBy("batch_date")
+    rows = screened.dropna(subset="batch_date").selectExpr(
+        "batch_date", "1 AS source_rows", "int(reason IS NOT NULL) AS rejected_rows"
+    )
     counts = {day: (0, 0) for day in awaited}
-    counts |= {day: sizes for day, *sizes in listed(days.agg(F.count("*"), F.count("reason")))}
+    counts |= {day: sizes for day, *sizes in partition_totals("batch_date", rows).values()}
     return [Batch(day, *counts[day]) for day in sorted(counts)]
 
 
-def days_with_status(batches: Iterable[Batch], status: str) -> list[str]:
-    return sorted({batch.batch_date for batch in batches if batch.status == status})
+def days_with_status(batches: Iterable[Batch], *statuses: str) -> list[str]:
+    return sorted({batch.batch_date for batch in batches if batch.status in statuses})
 
 
 def record_statuses(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
     """Add ``batches`` to the status table, and return their rows."""
     table, stamp = warehouse.batch_status, {"recorded_at": utc_now()}
     rows = literal_rows(table.spark, table.schema, [asdict(batch) | stamp for batch in batches])
-    table.append(rows.hint("rebalance"))
+    table.append(rows.coalesce(1))
     if held := days_with_status(batches, HELD):
         _log.warning("held for review after a failed row count audit: %s", ", ".join(held))
     return rows
+
+
+def record_status_rows(warehouse: Warehouse, batches: DataFrame) -> None:
+    """``record_statuses`` for any number of batches, as rows with some of a ``Batch``'s fields."""
+    table = warehouse.batch_status
+    stamped = batches.withColumn("recorded_at", time_literal(utc_now()))
+    table.append(padded(stamped, table.schema).hint("rebalance"))
+    if held := batches.where(F.col("status") == HELD).count():
+        _log.warning("%d batches are held for review; see %s", held, table.path)

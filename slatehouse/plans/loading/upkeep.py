@@ -1,22 +1,24 @@
 """Set up the star schema, and keep the published fact table in good order."""
 
+from collections import defaultdict
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.functions.text import plain_spelling
-from slatehouse.functions.times import day_text, time_literal
-from slatehouse.operators.keyed import distinct_values, latest_per_key, skew_join
+from slatehouse.operators.keyed import latest_per_key, skew_join
+from slatehouse.operators.partitions import partitions_of
 from slatehouse.operators.shape import no_rows, update_where
-from slatehouse.plans.dimensions import OBJECT, PRODUCT, USER, VERB, Dimension, with_user_version
-from slatehouse.schemas import DIMENSION_TABLES, EVENT_KEY, SCHEMAS, TEXT, schema_of
+from slatehouse.plans.dimensions import OBJECT, PRODUCT, VERB, Dimension
+from slatehouse.plans.loading.keys import as_stored
+from slatehouse.schemas import DIMENSION_TABLES, EVENT_KEY
+from slatehouse.sources.branch import Branch, open_branches
 from slatehouse.sources.table import Table
+from slatehouse.sources.versions import Partitions, event_day_of, partition_of
 from slatehouse.sources.warehouse import Warehouse
 
-UNKNOWN_MEMBER = -1
-SURROGATE_KEYS = tuple(dimension.surrogate_key for dimension in (PRODUCT, VERB, OBJECT, USER))
+SMALL_FILE_BYTES = 8 << 20
 
 
 def bootstrap(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> None:
@@ -45,11 +47,26 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
-def compact(table: Table) -> list[str | None]:
-    """Rewrite and name the partitions that appends have spread over several folders."""
-    folders = table.version().folders_per_partition()
-    if scattered := [partition for partition, count in folders.items() if count > 1]:
-        table.rewrite(lambda rows: rows, scattered)
+def compact(
+    table: Table, partitions: Partitions = None, small_bytes: int = SMALL_FILE_BYTES
+) -> list[str | None]:
+    """Join the small files of the chosen partitions, and name those in which that saves files.
+
+    Folders whose files are not small stay, so one late append does not rewrite a large day.
+    """
+    version = table.version()
+    sizes = table.folder_sizes(version.only(version.folders_of(partitions)))
+    small = defaultdict(set)
+    for folder, (files, size) in sizes.items():
+        if size < files * small_bytes:
+            small[partition_of(folder)].add(folder)
+
+    def is_scattered(folders: set[str]) -> bool:
+        needed = max(len(set(map(event_day_of, folders)) - {None}), 1)
+        return sum(sizes[folder][0] for folder in folders) > needed
+
+    if scattered := [partition for partition, folders in small.items() if is_scattered(folders)]:
+        table.join_folders(version, set().union(*(small[partition] for partition in scattered)))
     return scattered
 
 
@@ -59,10 +76,23 @@ def compact_all(warehouse: Warehouse) -> None:
         compact(table)
 
 
+def unused_folders(table: Table, undo_steps: int) -> list[str]:
+    """The paths that neither the table, nor an open branch, nor ``undo_steps`` reverts need.
+
+    Removing them is left to the operator. A write in progress is not yet listed anywhere, so ask
+    while no job is writing to the table.
+    """
+    in_use = table.folders_within_reach(undo_steps)
+    for name in open_branches(table):
+        branch = Branch(table, name)
+        in_use |= {*branch.version().folders, *branch.base.version().folders}
+    return sorted(path for folder, path in table.stored_folders().items() if folder not in in_use)
+
+
 def remove_repeats(warehouse: Warehouse) -> None:
     """Apply ``without_repeats`` to the days that hold a key twice, and leave the others alone."""
     copies = warehouse.fact.read().dropna(subset="id").groupBy(*EVENT_KEY).count()
-    if days := distinct_values(copies.where(F.col("count") > 1), "batch_date"):
+    if days := partitions_of(copies.where(F.col("count") > 1), "batch_date"):
         warehouse.fact.rewrite(without_repeats, days)
 
 
@@ -73,8 +103,8 @@ def repair_spelling(warehouse: Warehouse) -> None:
     def repaired(events: DataFrame) -> DataFrame:
         return with_repaired_spelling(events, *members)
 
-    if days := distinct_values(repaired(warehouse.fact.read()).where("repaired"), "batch_date"):
-        warehouse.fact.rewrite(repaired, days)
+    if days := partitions_of(repaired(warehouse.fact.read()).where("repaired"), "batch_date"):
+        warehouse.fact.rewrite(lambda events: as_stored(warehouse, repaired(events)), days)
 
 
 def without_repeats(events: DataFrame) -> DataFrame:
@@ -103,28 +133,3 @@ def _respell(events: DataFrame, dimension: Dimension, members: DataFrame) -> Dat
     correction = {column: F.col("_plain"), "repaired": F.lit(True)}
     joined = skew_join(candidates, known, ["_plain"], "left")
     return update_where(joined, F.col("_is_known"), correction).select(*events.columns)
-
-
-def with_surrogate_keys(
-    events: DataFrame, products: DataFrame, verbs: DataFrame, objects: DataFrame, users: DataFrame
-) -> DataFrame:
-    """Add one key per dimension, ``UNKNOWN_MEMBER`` without a match, so joins can't multiply."""
-    keyed = events.transform(with_user_version(users))
-    for dimension, members in ((PRODUCT, products), (VERB, verbs), (OBJECT, objects)):
-        keyed = dimension.look_up(keyed, members, dimension.surrogate_key)
-    return keyed.select(*events.columns, *SURROGATE_KEYS).fillna(UNKNOWN_MEMBER, SURROGATE_KEYS)
-
-
-def store_by_event_day(warehouse: Warehouse, events: DataFrame) -> Table:
-    """Store ``events`` by the day of their time, whatever their ``batch_date`` says."""
-    schema = schema_of(SCHEMAS["fact_events"], event_day=TEXT)
-    table = warehouse.declare("fact_events_by_event_day", schema, partition_by="event_day")
-    dated = events.withColumn("event_day", day_text(F.col("time_stamp")))
-    table.overwrite(dated, table.sizes_of(dated))
-    return table
-
-
-def read_since(table: Table, start: datetime) -> DataFrame:
-    """The events from ``start`` on of a table stored by their day; no earlier day is opened."""
-    days = [day for day in table.partitions() if day >= start.date().isoformat()]
-    return table.read(days).where(F.col("time_stamp") >= time_literal(start))
