@@ -4,9 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from slatehouse.functions.times import time_literal
 from slatehouse.plans.defaults import RUN_TIME
-from slatehouse.plans.landing import drift, raw_zone, records, senders
+from slatehouse.plans.landing import discovery, drift, raw_zone, records, senders
+from slatehouse.schemas import LONG, TEXT
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 from slatehouse.sources.documents import EXTENDED_EVENT_RECORD
 
@@ -23,7 +26,8 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's landed events against its declared count, to find who holds a day back."""
-    return senders.reconcile_senders(*read_tables(spark, data_dir, "event_files", "batch_manifest"))
+    names = ("event_files", "batch_manifest", "fact_events")
+    return senders.reconcile_senders(*read_tables(spark, data_dir, *names))
 
 
 def flatten_event_documents(
@@ -35,6 +39,13 @@ def flatten_event_documents(
     return records.flatten_documents(files, record)
 
 
+def flatten_discovered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the apps' records as a flat table with discovered columns, and list its values."""
+    warehouse = working_copy(spark, data_dir)
+    discovery.store_flat(warehouse, read_table(spark, data_dir, "app_event_files"))
+    return discovery.stored_cells(warehouse)
+
+
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and value types the landed files hold each day, and which are unexpected."""
     return drift.field_census(read_table(spark, data_dir, "event_files"))
@@ -58,6 +69,28 @@ def land_raw_zone(
     return warehouse.raw_zone.read().drop("record_no", "arrived_at")
 
 
+def evolve_raw_zone(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    second_from: datetime = datetime(2023, 2, 17),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Land two deliveries in a zone that gains columns, and read newer apps' fields from both."""
+    warehouse, files = working_copy(spark, data_dir), read_table(spark, data_dir, "event_files")
+    is_first = F.col("arrived_at") < time_literal(second_from)
+    for delivery in (files.where(is_first), files.where(~is_first)):
+        raw_zone.land_files(warehouse, delivery, run_time, keep_undeclared=True)
+    fields = {
+        "common_durationMs": LONG,
+        "context_device_kind": TEXT,
+        "context_device_build": TEXT,
+        "context_tags": ArrayType(TEXT),
+    }
+    rows = raw_zone.read_undeclared(warehouse, **fields)
+    return rows.select("source_file", raw_zone.position(), "batch_id", "id", "user_id", *fields)
+
+
 def replace_raw_partitions(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:

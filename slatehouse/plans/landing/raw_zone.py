@@ -1,23 +1,27 @@
 """Write landed files to the raw zone: flat, still untyped, and partitioned by batch."""
 
 import logging
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import time_literal
-from slatehouse.operators.keyed import distinct_values, listed, missing_from, skew_join
+from slatehouse.operators.keyed import missing_from, skew_join
 from slatehouse.operators.layout import Sizes
 from slatehouse.operators.ordering import number_rows
-from slatehouse.operators.shape import conform
+from slatehouse.operators.partitions import partition_totals, partitions_of
+from slatehouse.operators.shape import conform, quoted
 from slatehouse.plans.landing.records import screen_files
+from slatehouse.schemas import TEXT
+from slatehouse.sources.cells import column_names
 from slatehouse.sources.scratch import temporary_table
-from slatehouse.sources.table import Partitions, Table
+from slatehouse.sources.table import RESERVED_COLUMNS, Table
+from slatehouse.sources.versions import Partitions
 from slatehouse.sources.warehouse import Warehouse
 
 # A record's number is its file's number followed by this many bits for its position in the file.
@@ -27,29 +31,71 @@ _log = logging.getLogger(__name__)
 
 
 def land_files(
-    warehouse: Warehouse, files: DataFrame, run_time: datetime, *, accept_late: bool = False
+    warehouse: Warehouse,
+    files: DataFrame,
+    run_time: datetime,
+    *,
+    accept_late: bool = False,
+    keep_undeclared: bool = False,
+    order_by: str = "arrived_at",
 ) -> list[str]:
     """Add all records of ``files`` to the raw zone, and name the batches that got sound ones.
 
     Unreadable files and unfit records go to ``warehouse.rejected_records``. A file that lands
     again replaces its own rows and no others, and only then are stored partitions rewritten.
+    Records are numbered by the files' column ``order_by``, then by path and position.
+
+    With ``keep_undeclared``, the zone gains a column for each field beyond the declared ones,
+    named by its path joined with underscores. Like all that was sent it is kept as text, arrays as
+    JSON, so neither a new field nor a new type rewrites an earlier row.
     """
     names = files.select(F.col("file_path").alias("source_file"))
-    stale = _batches_of_files(warehouse, names)
-    screened = screen_files(files, run_time, accept_late=accept_late)
-    with _registered(warehouse, files, screened) as records:
-        tallies = listed(records.groupBy("batch_id", "reason").count())
-        sizes, problems = Counter(), Counter()
-        for batch, reason, count in tallies:
-            sizes[batch] += count
-            if reason is not None:
-                problems[reason] += count
+    stale, zone = _batches_of_files(warehouse, names), warehouse.raw_zone
+    screened = screen_files(
+        files, run_time, accept_late=accept_late, keep_undeclared=keep_undeclared
+    )
+    with _registered(warehouse, files, screened, order_by) as records:
+        amounts = records.selectExpr("batch_id", "1 AS rows", "int(reason IS NULL) AS sound")
+        tallies = partition_totals("batch_id", amounts)
         landed, rejected = records.dropna(subset="position"), records.dropna(subset="reason")
-        _replace_files(warehouse.raw_zone, stale, names, landed, sizes)
+        if keep_undeclared:
+            zone, landed = _widened(zone, landed)
+        _replace_files(zone, stale, names, landed, {day: it.rows for day, it in tallies.items()})
         _replace_files(warehouse.rejected_records, stale, names, rejected)
-    if problems:
-        _log.warning("quarantined in %s: %s", warehouse.rejected_records.path, dict(problems))
-    return sorted(batch for batch, reason, _ in tallies if reason is None)
+    if unfit := sum(it.rows - it.sound for it in tallies.values()):
+        path = warehouse.rejected_records.path
+        _log.warning("%d unreadable files and unfit records are quarantined in %s", unfit, path)
+    return sorted(batch for batch, it in tallies.items() if it.sound)
+
+
+def quarantine_records(warehouse: Warehouse, screened: DataFrame) -> None:
+    """Keep the ``screened`` rows that have a reason, without landing the others; once per file."""
+    rejected = screened.dropna(subset="reason")
+    table = warehouse.rejected_records
+    table.append(missing_from(rejected, table.read(), ["source_file"]))
+
+
+def read_undeclared(warehouse: Warehouse, **fields: DataType) -> DataFrame:
+    """The whole raw zone with the given undeclared ``fields`` typed.
+
+    A field is null where a record lacks it or has another type, also if no record ever had it.
+    """
+    zone = warehouse.raw_zone
+    rows = zone.read()
+    columns = column_names(fields, [*zone.schema.names, *RESERVED_COLUMNS], rows.columns)
+
+    def typed(name: str, kind: DataType) -> Column:
+        if columns[name] not in rows.columns:
+            return F.lit(None).cast(kind)
+        text = F.col(quoted(columns[name]))
+        return F.from_json(text, kind) if isinstance(kind, ArrayType) else text.try_cast(kind)
+
+    return rows.select(*zone.schema.names, *(typed(it, fields[it]).alias(it) for it in fields))
+
+
+def position() -> Column:
+    """A landed record's place in its file, from 0."""
+    return (F.col("record_no") % (1 << _POSITION_BITS)).cast("int").alias("position")
 
 
 def landed_since(warehouse: Warehouse, batches: Partitions, arrival: datetime) -> DataFrame:
@@ -94,24 +140,26 @@ def _batches_of_files(warehouse: Warehouse, names: DataFrame) -> list[str | None
     if not warehouse.landed_files.exists():
         return []
     landings = skew_join(warehouse.landed_files.read(), names, ["source_file"], "left_semi")
-    return distinct_values(landings, "batch_id")
+    return partitions_of(landings, "batch_id")
 
 
 @contextmanager
-def _registered(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> Iterator[DataFrame]:
+def _registered(
+    warehouse: Warehouse, files: DataFrame, records: DataFrame, order_by: str = "arrived_at"
+) -> Iterator[DataFrame]:
     """``records``, parsed once and numbered by arrival, with a note of each file's batches.
 
     The note comes before the rows: after a crash it may name too many batches, but never too few.
     Landings that run at the same time may share numbers, so loads order by arrival and path first.
     """
     arrivals = files.groupBy(F.col("file_path").alias("source_file")).agg(
-        F.max("arrived_at").alias("arrived_at")
+        F.max("arrived_at").alias("arrived_at"), F.max(order_by).alias("_turn")
     )
-    order = ["arrived_at", "source_file"]
+    order = ["_turn", "source_file"]
     numbered = number_rows(arrivals, order, "file_no", start=_last_file_no(warehouse) + 1)
     record_no = F.shiftleft("file_no", _POSITION_BITS) + F.col("position")
-    records = skew_join(records, numbered, order).withColumn("record_no", record_no)
-    with temporary_table(records) as stored:
+    records = skew_join(records, numbered.drop("_turn"), ["arrived_at", "source_file"])
+    with temporary_table(records.withColumn("record_no", record_no)) as stored:
         landed = warehouse.landed_files
         landed.append(stored.select(*landed.schema.names).distinct())
         yield stored
@@ -128,13 +176,26 @@ def _last_file_no(warehouse: Warehouse) -> int:
     return 0
 
 
+def _widened(zone: Table, records: DataFrame) -> tuple[Table, DataFrame]:
+    """``zone`` and ``records`` with a column for each of the records' ``undeclared`` fields."""
+    undeclared = F.col("undeclared")
+    fields = records.select(F.explode(F.map_keys(undeclared))).distinct()
+    names = [name for (name,) in fields.collect()]
+    reserved = [*zone.schema.names, *RESERVED_COLUMNS]
+    columns = column_names(names, reserved, zone.version().columns)
+    texts = (undeclared[name]["text"].alias(column) for name, column in columns.items())
+    wider = zone.with_columns(**dict.fromkeys(columns.values(), TEXT))
+    return wider, records.select(*zone.schema.names, *texts)
+
+
 def _replace_files(
     table: Table, batches: list, names: DataFrame, rows: DataFrame, sizes: Sizes = None
 ) -> None:
     """Add ``rows``, in the place of those that the named files wrote to ``batches`` before."""
 
     def swap(stored: DataFrame) -> DataFrame:
-        return missing_from(stored, names, ["source_file"]).unionByName(conform(rows, table.schema))
+        others = missing_from(stored, names, ["source_file"])
+        return others.unionByName(conform(rows, table.schema), allowMissingColumns=True)
 
     if batches:
         table.rewrite(swap, batches)

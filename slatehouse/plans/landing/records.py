@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file, staging_table_name
 from slatehouse.functions.times import day_text, is_day, parse_event_time, time_literal
-from slatehouse.operators.shape import flatten, rename
+from slatehouse.operators.shape import flatten, leaf_paths, rename
 from slatehouse.schemas import TEXT, schema_of
-from slatehouse.sources.documents import EXTENDED_EVENT_RECORD, with_records
+from slatehouse.sources.cells import record_cells
+from slatehouse.sources.documents import EVENT_RECORD, EXTENDED_EVENT_RECORD, with_records
 
 # What the flattened fields are called in the warehouse.
 WAREHOUSE_NAMES = {
@@ -30,17 +31,24 @@ def flatten_documents(files: DataFrame, record: StructType = EXTENDED_EVENT_RECO
     return flatten(records.select("file_path", "position", "record.*"))
 
 
-def screen_files(files: DataFrame, run_time: datetime, *, accept_late: bool = False) -> DataFrame:
+def screen_files(
+    files: DataFrame,
+    run_time: datetime,
+    *,
+    accept_late: bool = False,
+    keep_undeclared: bool = False,
+) -> DataFrame:
     """The files' records in the raw zone's shape, with a ``reason`` on those that are unfit.
 
     An unreadable file gives one row without ``position``, which keeps its content. A record's
     batch is the day of its own time. Unless ``accept_late``, that must be the day which the file's
-    name claims.
+    name claims. With ``keep_undeclared``, the map ``undeclared`` holds a record's other cells.
     """
-    is_unreadable = F.col("records").isNull()
+    files, is_unreadable = with_records(files), F.col("records").isNull()
+    if keep_undeclared:
+        files = _with_undeclared(files)
     rows = (
-        with_records(files)
-        .where(is_unreadable | (F.size("records") > 0))
+        files.where(is_unreadable | (F.size("records") > 0))
         .withColumn("unreadable_content", F.when(is_unreadable, F.col("content")))
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .select(
@@ -85,3 +93,12 @@ def inventory(files: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("distinct_ids"),
     )
+
+
+def _with_undeclared(files: DataFrame) -> DataFrame:
+    """Give each of the ``records`` the cells that the declared schema has no field for."""
+    files = files.withColumn("_cells", record_cells("content", without=[*leaf_paths(EVENT_RECORD)]))
+    widened = F.transform(
+        "records", lambda record, place: record.withField("undeclared", F.get("_cells", place))
+    )
+    return files.withColumn("records", F.explode(F.array(widened))).drop("_cells")

@@ -6,65 +6,109 @@ from pyspark.sql import functions as F
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file, sender_of_file
 from slatehouse.functions.times import day_text, parse_event_time
-from slatehouse.operators.keyed import skew_join
+from slatehouse.operators.keyed import missing_from, skew_join
+from slatehouse.operators.ordering import with_neighbours
+from slatehouse.operators.partitions import partitions_of
 from slatehouse.plans.landing.records import flatten_documents
 from slatehouse.schemas import TEXT, schema_of
+from slatehouse.sources.scratch import materialize
 
 _ID_AND_TIME = schema_of(id=TEXT, common=schema_of(timestamp=TEXT))
+_EVENT = ["batch_id", "id"]
 
 
-def reconcile_senders(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each sender's distinct events beside its declared count, on days that files are named for.
+def reconcile_senders(files: DataFrame, manifest: DataFrame, published: DataFrame) -> DataFrame:
+    """Account, sender by sender, for the row count that a load of ``files`` would give each day.
 
-    An event counts for the day of its own time, also if it came late in another day's file.
+    A sender's ``loadable_events`` came in files named for their day. Its ``late_events`` came only
+    in other days' files, and the daily load rejects them. A row without a sender holds the day's
+    ``stored_surplus``: published rows, repeats among them, that no loadable event accounts for,
+    less the events that several senders delivered. Over a day, loadable events and surplus less
+    the declared counts add up to ``day_difference``, and the day is held unless that is 0.
     """
-    key, path = ["batch_id", "sender"], F.col("file_path")
-    day = day_text(parse_event_time(F.col("common_timestamp")))
-    delivered = (
-        flatten_documents(files, _ID_AND_TIME)
-        .select(day.alias("batch_id"), sender_of_file(path).alias("sender"), "id")
-        .dropna()
-        .groupBy(*key)
-        .agg(F.count_distinct("id").alias("delivered_events"))
+    sender, key = sender_of_file(F.col("file_path")).alias("sender"), ["batch_id", "sender"]
+    is_loadable = F.col("batch_id") == batch_of_file(F.col("file_path"))
+    events = _events_of(files).groupBy(*_EVENT, sender).agg(F.some(is_loadable).alias("loadable"))
+    events = materialize(events)
+    delivered = events.groupBy(*key).agg(
+        F.count_if("loadable").alias("loadable_events"),
+        F.count_if(~F.col("loadable")).alias("late_events"),
     )
     declared = manifest.groupBy(*key).agg(F.sum("expected_results").alias("expected_results"))
-    events, expected = F.col("delivered_events"), F.col("expected_results")
+    senders = materialize(delivered.join(declared, key, "full"))
+
+    rows = F.zeroifnull("rows")
+    days = (
+        senders.groupBy("batch_id")
+        .agg(F.sum("loadable_events").alias("sent"), F.sum("expected_results").alias("declared"))
+        .join(_rows_after_load(events.where("loadable"), published), "batch_id", "left")
+        .select(
+            "batch_id",
+            (rows - F.zeroifnull("sent")).alias("stored_surplus"),
+            (rows - F.col("declared")).alias("day_difference"),
+        )
+    )
+    days = materialize(days)
+    counts = ["loadable_events", "late_events", "stored_surplus"]
+    loadable, late, surplus, expected = map(F.col, [*counts, "expected_results"])
     outcomes = {
+        "STORED_SURPLUS": surplus > 0,
+        "SHARED_EVENTS": surplus < 0,
         "UNDECLARED": expected.isNull(),
-        "MATCH": events == expected,
-        "MISSING": events == 0,
-        "SHORT": events < expected,
+        "MATCH": loadable == expected,
+        "EXCESS": loadable > expected,
+        "ALREADY_STORED": F.col("day_difference") == 0,
+        "MISSING": loadable + late == 0,
+        "LATE": loadable + late >= expected,
     }
-    compared = (
-        delivered.join(declared, key, "full")
-        .fillna(0, subset="delivered_events")
-        .withColumn("status", first_label(outcomes, otherwise="EXCESS"))
+    return (
+        skew_join(senders, days.drop("stored_surplus"), ["batch_id"])
+        .unionByName(days.where(surplus != 0), allowMissingColumns=True)
+        .fillna(0, counts)
+        .select(*key, *counts, "expected_results", "day_difference")
+        .withColumn("status", first_label(outcomes, otherwise="SHORT"))
     )
-    named_days = files.select(batch_of_file(path).alias("batch_id")).distinct()
-    return skew_join(compared, named_days, ["batch_id"], "left_semi")
 
 
 def redeliveries(files: DataFrame) -> DataFrame:
-    """The files whose sender had sent the very same text before, each with its first delivery.
+    """The files that a load can skip, each with its first delivery.
 
-    Only a digest of each text is shuffled.
+    Such a file repeats the very text that its sender had sent for the same batch, and no other
+    text has delivered one of its events in between. Texts are compared by their digest.
     """
-    key = ["sender", "digest"]
-    digests = files.dropna(subset="content").select(
+    path, key = F.col("file_path"), ["sender", "text"]
+    text = F.struct(batch_of_file(path), F.sha2("content", 256)).alias("text")
+    sender = sender_of_file(path).alias("sender")
+    digests = materialize(files.dropna(subset="content").select(path, sender, "arrived_at", text))
+    firsts = digests.groupBy(*key).agg(F.min(F.struct("arrived_at", "file_path")).alias("first"))
+    repeats = skew_join(digests, firsts, key).where(path != F.col("first.file_path"))
+    return missing_from(repeats, _overriding_files(files, digests), ["file_path"]).select(
         "file_path",
-        sender_of_file(F.col("file_path")).alias("sender"),
+        "sender",
         "arrived_at",
-        F.sha2("content", 256).alias("digest"),
-    )
-    firsts = digests.groupBy(*key).agg(F.min(F.struct("arrived_at", "file_path")).alias("first"))
-    return (
-        skew_join(digests, firsts, key)
-        .where(F.col("file_path") != F.col("first.file_path"))
-        .select(
-            "file_path",
-            "sender",
-            "arrived_at",
-            F.col("first.file_path").alias("first_path"),
-            F.col("first.arrived_at").alias("first_arrived_at"),
-        )
+        F.col("first.file_path").alias("first_path"),
+        F.col("first.arrived_at").alias("first_arrived_at"),
     )
+
+
+def _events_of(files: DataFrame) -> DataFrame:
+    """(``file_path``, ``batch_id``, ``id``) of the usable records, by the day of their own time."""
+    day = day_text(parse_event_time(F.col("common_timestamp"))).alias("batch_id")
+    return flatten_documents(files, _ID_AND_TIME).select("file_path", day, "id").dropna()
+
+
+def _rows_after_load(loadable: DataFrame, published: DataFrame) -> DataFrame:
+    """Each day's published ``rows`` plus its new events. No other day's ids are read."""
+    stored = published.select(F.col("batch_date").alias("batch_id"), "id")
+    comparable = stored.where(F.col("batch_id").isin(partitions_of(loadable, "batch_id")))
+    new = missing_from(loadable.select(*_EVENT).distinct(), comparable, _EVENT)
+    return stored.union(new).groupBy("batch_id").agg(F.count("*").alias("rows"))
+
+
+def _overriding_files(files: DataFrame, digests: DataFrame) -> DataFrame:
+    """The files with an event whose delivery just before came in another text."""
+    deliveries = materialize(skew_join(_events_of(files).distinct(), digests, ["file_path"]))
+    texts = deliveries.groupBy(*_EVENT).agg((F.min("text") != F.max("text")).alias("differ"))
+    contested = skew_join(deliveries, texts.where("differ"), _EVENT, "left_semi")
+    chained = with_neighbours(contested, _EVENT, ["arrived_at", "file_path"], ["text"])
+    return chained.where(F.col("text") != F.col("previous.text"))

@@ -1,4 +1,4 @@
--- Each sender's distinct events against its declared count, on the days that files are named for.
+-- Each sender's events against its declared count, and the published rows that no sender explains.
 WITH arrays AS (
     SELECT file_path, arrived_at, json_extract(document, '$[*]') AS elements
     FROM (SELECT *, CASE WHEN json_valid(content) THEN content END AS document FROM event_files)
@@ -12,27 +12,55 @@ records AS (
     SELECT file_path, record ->> '$.id' AS id, record ->> '$.common.timestamp' AS sent_time
     FROM (SELECT file_path, unnest(elements) AS record FROM readable)
 ),
-delivered AS (
-    SELECT sent_time[:10] AS batch_id, split_part(file_path, '/', -2) AS sender,
-        count(DISTINCT id) AS events
+events AS (
+    SELECT DISTINCT file_path, sent_time[:10] AS batch_id, id
     FROM records
     WHERE id IS NOT NULL AND TRY_CAST(sent_time AS TIMESTAMP) IS NOT NULL AND regexp_full_match(
         sent_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,6}'
     )
+),
+sent AS (
+    SELECT batch_id, split_part(file_path, '/', -2) AS sender, id,
+        bool_or(batch_id = split_part(split_part(file_path, '/', -1), '_', 1)) AS loadable
+    FROM events
     GROUP BY ALL
 ),
-declared AS (
-    SELECT batch_id, sender, CAST(sum(expected_results) AS BIGINT) AS expected_results
-    FROM batch_manifest
+senders AS (
+    SELECT batch_id, sender, count(*) FILTER (loadable) AS loadable_events,
+        count(*) FILTER (NOT loadable) AS late_events,
+        CAST(sum(expected_results) AS BIGINT) AS expected_results
+    FROM (FROM sent UNION ALL BY NAME FROM batch_manifest)
     GROUP BY ALL
+),
+days AS (
+    SELECT batch_id, sum(loadable_events) AS loadable_events, sum(expected_results) AS declared,
+        (SELECT count(*) FROM fact_events f WHERE f.batch_date = d.batch_id) + (
+            SELECT count(DISTINCT s.id)
+            FROM sent s ANTI JOIN fact_events f ON f.id = s.id AND f.batch_date = s.batch_id
+            WHERE s.loadable AND s.batch_id = d.batch_id
+        ) AS row_count
+    FROM senders d
+    GROUP BY batch_id
+),
+lines AS (
+    SELECT *, 0 AS stored_surplus FROM senders
+    UNION ALL
+    SELECT batch_id, NULL, 0, 0, NULL, row_count - loadable_events
+    FROM days
+    WHERE row_count <> loadable_events
 )
-SELECT batch_id, sender, coalesce(events, 0) AS delivered_events, expected_results,
+SELECT batch_id, sender, l.loadable_events, late_events,
+    CAST(stored_surplus AS BIGINT) AS stored_surplus, expected_results,
+    CAST(row_count - declared AS BIGINT) AS day_difference,
     CASE
+        WHEN stored_surplus > 0 THEN 'STORED_SURPLUS'
+        WHEN stored_surplus < 0 THEN 'SHARED_EVENTS'
         WHEN expected_results IS NULL THEN 'UNDECLARED'
-        WHEN delivered_events = expected_results THEN 'MATCH'
-        WHEN delivered_events = 0 THEN 'MISSING'
-        WHEN delivered_events < expected_results THEN 'SHORT'
-        ELSE 'EXCESS'
+        WHEN l.loadable_events = expected_results THEN 'MATCH'
+        WHEN l.loadable_events > expected_results THEN 'EXCESS'
+        WHEN day_difference = 0 THEN 'ALREADY_STORED'
+        WHEN l.loadable_events + late_events = 0 THEN 'MISSING'
+        WHEN l.loadable_events + late_events >= expected_results THEN 'LATE'
+        ELSE 'SHORT'
     END AS status
-FROM delivered FULL JOIN declared USING (batch_id, sender)
-WHERE batch_id IN (SELECT split_part(split_part(file_path, '/', -1), '_', 1) FROM event_files)
+FROM lines l JOIN days USING (batch_id)
