@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.functions.times import day_of, day_text, month_text, time_literal
+from slatehouse.functions.times import day_of, month_text, time_literal
 from slatehouse.operators.intervals import join_valid_versions
 from slatehouse.operators.keyed import top_per_key
 from slatehouse.plans.dimensions import OBJECT, PRODUCT, USER, VERB
@@ -19,30 +19,6 @@ from slatehouse.sources.scratch import materialize
 ACTIVE_THRESHOLD = 5
 
 
-def recent(
-    events: DataFrame,
-    as_of: datetime | None = None,
-    *,
-    days: int = 0,
-    months: int = 0,
-    until: datetime | None = None,
-    prune_days: bool = False,
-) -> DataFrame:
-    """The events from ``months`` and ``days`` before ``as_of`` on, by default before now.
-
-    Events stamped in the future count too, unless they are at or after ``until``. ``prune_days``
-    puts the same bounds on ``batch_date``, so that a table partitioned by it opens no other day.
-    Use it wherever ``batch_date`` is known to be the day of ``time_stamp``.
-    """
-    end = F.localtimestamp() if as_of is None else time_literal(as_of)
-    start = end - F.make_ym_interval(months=F.lit(months)) - F.make_dt_interval(days=F.lit(days))
-    in_time, in_days = F.col("time_stamp") >= start, F.col("batch_date") >= day_text(start)
-    if until is not None:
-        in_time &= F.col("time_stamp") < time_literal(until)
-        in_days &= F.col("batch_date") <= day_text(time_literal(until))
-    return events.where(in_time & in_days if prune_days else in_time)
-
-
 def active_users(
     events: DataFrame, products: DataFrame, threshold: int = ACTIVE_THRESHOLD
 ) -> DataFrame:
@@ -138,6 +114,31 @@ def active_users_by_day(
     )
 
 
+def week_over_week(
+    events: DataFrame, week_start: datetime, threshold: int = ACTIVE_THRESHOLD
+) -> DataFrame:
+    """Each product's events from ``week_start`` on against those before it.
+
+    A user with more than ``threshold`` events is kept if that holds on both sides, and otherwise
+    gained or lost. Products are as the events spell them.
+    """
+    is_last = F.col("time_stamp") >= time_literal(week_start)
+    is_user = F.col("user_id").isNotNull()
+    is_active, was_active = (is_user & (F.col(week) > threshold) for week in ("last", "previous"))
+    return (
+        events.groupBy("product", "user_id")
+        .agg(F.count_if(is_last).alias("last"), F.count_if(~is_last).alias("previous"))
+        .groupBy("product")
+        .agg(
+            F.sum("last").alias("event_count"),
+            F.sum("previous").alias("previous_event_count"),
+            F.count_if(is_active & was_active).alias("kept_users"),
+            F.count_if(is_active & ~was_active).alias("gained_users"),
+            F.count_if(~is_active & was_active).alias("lost_users"),
+        )
+    )
+
+
 def _with_user_matches(
     events: DataFrame, users: DataFrame, closed: bool, *columns: str
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatehouse.functions.times import day_of, month_text, time_literal, week_start
-from slatehouse.operators.keyed import distinct_values, skew_join
-from slatehouse.operators.overlap import shared_holders
+from slatehouse.operators.keyed import skew_join
+from slatehouse.operators.overlap import shared_holders, with_holders
 from slatehouse.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from slatehouse.plans.dimensions import OBJECT, PRODUCT, VERB, with_user_version
 from slatehouse.plans.users.history import current_profiles
@@ -134,10 +134,9 @@ def inactive_students(users: DataFrame, events: DataFrame, since: datetime) -> D
 def audience_overlap(events: DataFrame, products: DataFrame) -> DataFrame:
     """How many users each two known products share, also as a share of their joint audience."""
     uses = PRODUCT.only_known(events.select("user_id", "product").dropna(), products).distinct()
-    catalogue = distinct_values(PRODUCT.names(products), "product")
     either = F.col("holders_a") + F.col("holders_b") - F.col("shared")
     return (
-        shared_holders(uses, ["user_id"], "product", catalogue)
+        with_holders(shared_holders(uses, ["user_id"], "product"))
         .where(F.col("item_a") < F.col("item_b"))
         .select(
             F.col("item_a").alias("product_a"),

@@ -1,18 +1,20 @@
 """The reports as runnable queries.
 
-``prune_days`` is explained at ``activity.recent``. With ``closed``, an event on the boundary of two
-user versions counts under both; without it, only under the newer.
+A report on the last week or month opens no earlier day of a warehouse. It has no upper bound, so
+events stamped in the future count too. With ``closed``, an event on the boundary of two user
+versions counts under both; without it, only under the newer.
 """
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatehouse.functions.times import before
 from slatehouse.operators.intervals import join_valid_versions
 from slatehouse.plans.defaults import AS_OF
 from slatehouse.plans.loading.staged import merge_staged
 from slatehouse.plans.reports import activity, engagement, estimates, summaries
-from slatehouse.sources.datasets import read_table, read_tables, working_copy
+from slatehouse.sources.datasets import read_events, read_table, read_tables, working_copy
 
 
 def active_users_by_product(
@@ -22,11 +24,10 @@ def active_users_by_product(
     as_of: datetime = AS_OF,
     days: int = 7,
     threshold: int = activity.ACTIVE_THRESHOLD,
-    prune_days: bool = False,
 ) -> DataFrame:
     """How many users had more than five events in the last week, by product."""
-    events, products = read_tables(spark, data_dir, "fact_events", "dim_product")
-    recent = activity.recent(events, as_of, days=days, prune_days=prune_days)
+    recent = read_events(spark, data_dir, before(as_of, days=days))
+    products = read_table(spark, data_dir, "dim_product")
     return activity.active_users(recent, products, threshold)
 
 
@@ -37,13 +38,10 @@ def events_per_user_product(
     as_of: datetime = AS_OF,
     days: int = 7,
     closed: bool = True,
-    prune_days: bool = False,
 ) -> DataFrame:
     """The last week's events per user and product."""
-    events, products, users = read_tables(
-        spark, data_dir, "fact_events", "dim_product", "dim_user_type2"
-    )
-    recent = activity.recent(events, as_of, days=days, prune_days=prune_days)
+    recent = read_events(spark, data_dir, before(as_of, days=days))
+    products, users = read_tables(spark, data_dir, "dim_product", "dim_user_type2")
     return activity.events_by_user_and_product(recent, products, users, closed=closed)
 
 
@@ -62,14 +60,20 @@ def events_by_user_verb_object(
     as_of: datetime = AS_OF,
     months: int = 1,
     closed: bool = True,
-    prune_days: bool = False,
 ) -> DataFrame:
     """The last month's events by user, verb and object, with the user's last name at the time."""
-    events, verbs, objects, users = read_tables(
-        spark, data_dir, "fact_events", "dim_verb", "dim_object", "dim_user_type2"
-    )
-    recent = activity.recent(events, as_of, months=months, prune_days=prune_days)
-    return activity.events_by_user_and_action(recent, verbs, objects, users, closed=closed)
+    recent = read_events(spark, data_dir, before(as_of, months=months))
+    dimensions = read_tables(spark, data_dir, "dim_verb", "dim_object", "dim_user_type2")
+    return activity.events_by_user_and_action(recent, *dimensions, closed=closed)
+
+
+def week_over_week_activity(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each product's last week against the week before: events, and users kept, gained and lost."""
+    fact = working_copy(spark, data_dir, "fact_events", partition_exports=True).fact
+    two_weeks = fact.read_between(before(as_of, days=14), as_of)
+    return activity.week_over_week(two_weeks, before(as_of, days=7))
 
 
 def top_users_by_product(
@@ -79,11 +83,10 @@ def top_users_by_product(
     as_of: datetime = AS_OF,
     days: int = 7,
     places: int = 10,
-    prune_days: bool = False,
 ) -> DataFrame:
     """The ten most active users of each product in the last week."""
-    events, products = read_tables(spark, data_dir, "fact_events", "dim_product")
-    recent = activity.recent(events, as_of, days=days, prune_days=prune_days)
+    recent = read_events(spark, data_dir, before(as_of, days=days))
+    products = read_table(spark, data_dir, "dim_product")
     return activity.top_users(recent, products, places)
 
 

@@ -1,12 +1,15 @@
 """The user dimension's jobs as runnable queries. Those that write do so to a working copy."""
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatehouse.plans.defaults import AS_OF, RUN_TIME
-from slatehouse.plans.users import history, updates, versions
+from slatehouse.plans.loading import keys
+from slatehouse.plans.users import erasure, history, updates, versions
+from slatehouse.schemas import DIMENSION_TABLES, LONG
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 
 _USERS = "dim_user_type2"
@@ -49,6 +52,36 @@ def splice_late_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.users.read().drop("created_at", "updated_at")
 
 
+def rekey_facts_after_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact's user key before and after backdated changes are spliced into the histories."""
+    warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
+    events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"))
+    fact = keys.keyed_fact(warehouse).with_columns(old_user_sk=LONG)
+    fact.overwrite(events.withColumn("old_user_sk", F.col("user_sk")))
+    earlier_users = warehouse.users.read()
+    updates.take_late_changes(warehouse, read_table(spark, data_dir, "user_changes"))
+    keys.rekey_users(warehouse, earlier_users)
+    return fact.read().select("id", "user_id", "time_stamp", "batch_date", "old_user_sk", "user_sk")
+
+
+def erase_departed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who have left, and count what changed and what is left per table and day."""
+    warehouse = working_copy(spark, data_dir)
+    earlier = {name: read_table(spark, data_dir, name) for name in erasure.ERASED_TABLES}
+    tables = {name: warehouse.table(name) for name in earlier}
+    staged = tables["staged_events"].schema
+    tables["staged_events"] = warehouse.declare("staged_days", staged, partition_by="batch_date")
+    for name, table in tables.items():
+        table.overwrite(earlier[name])
+    departed = erasure.departed_users(earlier[_USERS], read_table(spark, data_dir, "user_roster"))
+    erasure.erase_users(tables.values(), departed)
+    accounts = (
+        erasure.account(name, erasure.of_users(earlier[name], departed), table.read())
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.union, accounts)
+
+
 def repair_user_intervals(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
