@@ -2,6 +2,6 @@
 
 Each job takes a streaming DataFrame and a warehouse, and returns a ``DataStreamWriter`` for the
 caller to give a trigger and start. Unless a job says otherwise, no row is ever too late: state
-that grows with the events lives in partitioned tables, of which an increment reads and writes only
-the partitions that it touches.
+that grows with the events lives in partitioned tables. An increment looks its own keys up in the
+partitions that it touches, and appends what has changed.
 """

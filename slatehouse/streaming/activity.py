@@ -8,21 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from slatehouse.functions.times import hour_start, month_text, week_start
-from slatehouse.operators.keyed import distinct_values, top_per_key
+from slatehouse.operators.keyed import top_per_key
+from slatehouse.operators.partitions import partitions_of
 from slatehouse.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from slatehouse.plans.dimensions import PRODUCT
 from slatehouse.plans.reports.activity import ACTIVE_THRESHOLD
 from slatehouse.schemas import LONG, TEXT, TIME, schema_of
-from slatehouse.sources.table import Increment, Table
+from slatehouse.sources.versions import Increment
 from slatehouse.sources.warehouse import Warehouse
 from slatehouse.streaming.increments import for_each_increment
+from slatehouse.streaming.live import LiveTable
 
 
-def hourly_counts_table(warehouse: Warehouse) -> Table:
+def hourly_counts_table(warehouse: Warehouse) -> LiveTable:
     schema = schema_of(
         hour_start=TIME, product_name=TEXT, event_count=LONG, selected_events=LONG, year_month=TEXT
     )
-    return warehouse.declare("hourly_product_counts", schema, partition_by="year_month")
+    return LiveTable(warehouse.declare("hourly_product_counts", schema, partition_by="year_month"))
 
 
 def count_by_hour(events: DataFrame, warehouse: Warehouse, products: DataFrame) -> DataStreamWriter:
@@ -33,8 +35,8 @@ def count_by_hour(events: DataFrame, warehouse: Warehouse, products: DataFrame)
             hours = stored.unionByName(rows).groupBy("year_month", "hour_start", "product_name")
             return hours.agg(*(F.sum(n).alias(n) for n in ("event_count", "selected_events")))
 
-        months = distinct_values(rows, "year_month")
-        hourly_counts_table(warehouse).rewrite(summed, months, increment)
+        months = partitions_of(rows, "year_month")
+        hourly_counts_table(warehouse).update(rows.select("hour_start"), summed, months, increment)
 
     tallies = PRODUCT.look_up(events, products).select(
         month_text(F.col("time_stamp")).alias("year_month"),
@@ -46,7 +48,7 @@ def count_by_hour(events: DataFrame, warehouse: Warehouse, products: DataFrame)
     return for_each_increment(tallies, warehouse.checkpoint_path("hourly_counts"), add)
 
 
-def weekly_activity_table(warehouse: Warehouse) -> Table:
+def weekly_activity_table(warehouse: Warehouse) -> LiveTable:
     """Every user's week in each product; ``qualified_at`` is set once the user is active."""
     schema = schema_of(
         week_start=TEXT,
@@ -56,7 +58,7 @@ def weekly_activity_table(warehouse: Warehouse) -> Table:
         qualified_at=TIME,
         first_times=ArrayType(TIME),
     )
-    return warehouse.declare("weekly_activity", schema, partition_by="week_start")
+    return LiveTable(warehouse.declare("weekly_activity", schema, partition_by="week_start"))
 
 
 def flag_active_users(
@@ -84,15 +86,15 @@ def flag_active_users(
                 .withColumn("qualified_at", F.get("first_times", threshold))
             )
 
-        weeks = distinct_values(rows, "week_start")
-        weekly_activity_table(warehouse).rewrite(combined, weeks, increment)
+        weeks = partitions_of(rows, "week_start")
+        weekly_activity_table(warehouse).update(rows.select(*keys), combined, weeks, increment)
 
     week = week_start(F.col("time_stamp")).cast("string").alias("week_start")
     visits = events.select(week, "product", "user_id", "time_stamp").dropna()
     return for_each_increment(visits, warehouse.checkpoint_path("weekly_activity"), add)
 
 
-def sessions_table(warehouse: Warehouse) -> Table:
+def sessions_table(warehouse: Warehouse) -> LiveTable:
     """Sessions by their ``reach``: the first and last week in which an event could extend them."""
     schema = schema_of(
         user_id=TEXT,
@@ -102,7 +104,7 @@ def sessions_table(warehouse: Warehouse) -> Table:
         event_count=LONG,
         reach=TEXT,
     )
-    return warehouse.declare("product_sessions", schema, partition_by="reach")
+    return LiveTable(warehouse.declare("product_sessions", schema, partition_by="reach"))
 
 
 def track_sessions(
@@ -118,7 +120,7 @@ def track_sessions(
     reach = F.concat_ws("_", week_start(earliest), week_start(latest))
 
     def add(rows: DataFrame, increment: Increment) -> None:
-        weeks = distinct_values(rows, week_start(F.col("time_stamp")).cast("string"))
+        weeks = partitions_of(rows, week_start(F.col("time_stamp")).cast("string"))
 
         def is_affected(partition: str) -> bool:
             first, last = partition.split("_")
@@ -128,7 +130,8 @@ def track_sessions(
             spans = stored.drop("reach").unionByName(activity_spans(rows, keys, gap))
             return merge_spans(spans, keys, gap).withColumn("reach", reach)
 
-        table.rewrite(merged, set(filter(is_affected, table.partitions())), increment)
+        affected = set(filter(is_affected, table.entries.partitions()))
+        table.update(rows.select(*keys), merged, affected, increment)
 
     visits = events.select(*keys, "time_stamp").dropna()
     return for_each_increment(visits, warehouse.checkpoint_path("product_sessions"), add)

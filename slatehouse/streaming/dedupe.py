@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.times import day_text, parse_event_time, time_slot
-from slatehouse.operators.keyed import earliest_per_key
-from slatehouse.operators.merge import insert_missing
+from slatehouse.operators.keyed import earliest_per_key, missing_from
+from slatehouse.operators.merge import merge_into
 from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS, LONG, SCHEMAS, schema_of
-from slatehouse.sources.table import Increment, Table
+from slatehouse.sources.table import Table
+from slatehouse.sources.versions import Increment
 from slatehouse.sources.warehouse import Warehouse
 from slatehouse.streaming.increments import for_each_increment
 
@@ -31,17 +32,20 @@ def dedupe_forever(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def add_new(events: DataFrame, _: Increment) -> None:
         firsts = earliest_per_key(events, EVENT_KEY, "record_no")
-        insert_missing(first_deliveries_table(warehouse), firsts, EVENT_KEY)
+        merge_into(first_deliveries_table(warehouse), firsts, EVENT_KEY, update=False)
 
     return for_each_increment(_usable(raw), warehouse.checkpoint_path("dedupe"), add_new)
 
 
-def dedupe_within(raw: DataFrame, warehouse: Warehouse, lateness: timedelta) -> DataStreamWriter:
-    """Drop redeliveries with bounded state, refusing events that land over ``lateness`` late.
+def dedupe_within(
+    raw: DataFrame, warehouse: Warehouse, lateness: timedelta = timedelta(days=7)
+) -> DataStreamWriter:
+    """Drop redeliveries with bounded state. Each row is passed on, is a repeat, or is quarantined.
 
-    A watermark forgets a day's ids once no event of that day can be accepted any more. Events
-    stamped in the future are refused before they reach it, or one wrong device clock would make
-    all sound events late. Run ``quarantine_refused`` on the same stream to keep what is refused.
+    A row is ``TOO_LATE`` once its event is more than ``lateness`` old: by its own load time, or,
+    if it is read after much newer rows, by a watermark that has forgotten its day's ids. Events
+    stamped in the future are refused before they reach the watermark, or one wrong device clock
+    would make all sound events late.
 
     This is an aggregate and not ``dropDuplicatesWithinWatermark``, which would keep any one of an
     increment's deliveries and send all copies of an id to one task.
@@ -49,36 +53,35 @@ def dedupe_within(raw: DataFrame, warehouse: Warehouse, lateness: timedelta) ->
     delay = lateness + _CLOCK_TOLERANCE + _DAY
     # A watermark needs a time with a zone and starts in 1970. Counting the days from year 1 gives
     # a clock that is the same in every session and has no event before its start.
-    day_no = time_slot(F.col("time_stamp"), _DAY) + 1
-    day_clock = F.timestamp_seconds(day_no * int(_DAY.total_seconds()))
+    day_no = time_slot(parse_event_time(F.col("time_stamp")), _DAY) + 1
+    day_clock = F.timestamp_seconds(F.col("day_no") * int(_DAY.total_seconds()))
     # In a stream the current time is the micro-batch's, also when it is run again after a crash.
-    this_increment = F.current_timestamp()
-    delivery = F.struct(*FACT_COLUMNS, "record_no", "seen_in")
-    firsts = (
-        _usable(_screen_lateness(raw, lateness).where(F.col("reason").isNull()))
+    this_increment, is_fit = F.current_timestamp(), F.col("reason").isNull()
+    arrived = _screen_lateness(raw, lateness).withColumn("day_no", day_no)
+    order = F.struct("seen_in", "elt_created_at", "record_no")
+    remembered = (
+        arrived.where(is_fit)
         .withColumns({"day_clock": day_clock, "seen_in": this_increment})
         .withWatermark("day_clock", f"{int(delay.total_seconds())} seconds")
         .groupBy("id", "day_clock")
-        .agg(F.min_by(delivery, F.struct("seen_in", "elt_created_at", "record_no")).alias("first"))
-        .where(F.col("first.seen_in") == this_increment)
-        .select("first.*")
+        .agg(F.min_by(F.struct(*arrived.columns, "seen_in"), order).alias("first"))
+        .select("first.*", (F.col("first.seen_in") == this_increment).alias("is_new"))
     )
-    checkpoint = warehouse.checkpoint_path("dedupe_within")
-    store = first_deliveries_table(warehouse).append
-    return for_each_increment(firsts, checkpoint, store, cache=True).outputMode("update")
 
+    def store(rows: DataFrame, increment: Increment) -> None:
+        first_deliveries_table(warehouse).append(_usable(rows.where("is_new")), increment)
+        # The aggregate answers for every key that it took, so the rest is what it dropped as late.
+        sent, answers = rows.where("is_new IS NULL"), rows.where("is_new IS NOT NULL")
+        dropped = missing_from(sent.where(is_fit), answers, ["id", "day_no"])
+        refused = sent.where(~is_fit).union(dropped.withColumn("reason", F.lit("TOO_LATE")))
+        warehouse.quarantine("raw_events").append(refused, increment)
 
-def quarantine_refused(
-    raw: DataFrame, warehouse: Warehouse, lateness: timedelta
-) -> DataStreamWriter:
-    """Set aside the rows that ``dedupe_within`` refuses, each with its reason."""
-    refused = _screen_lateness(raw, lateness).dropna(subset="reason")
-    checkpoint = warehouse.checkpoint_path("dedupe_refused")
-    return for_each_increment(refused, checkpoint, warehouse.quarantine("raw_events").append)
+    both = remembered.unionByName(arrived, allowMissingColumns=True)
+    checkpoint = warehouse.checkpoint_path("dedupe_within")
+    return for_each_increment(both, checkpoint, store, cache=True).outputMode("update")
 
 
 def _screen_lateness(raw: DataFrame, lateness: timedelta) -> DataFrame:
-    """Screen each row by its own load time, so the outcome doesn't depend on the increments."""
     time, landed = parse_event_time(F.col("time_stamp")), F.col("elt_created_at")
     problems = {
         "BAD_TIME": time.isNull(),

@@ -1,16 +1,13 @@
-"""Run a job on each increment of a stream, and feed a stored table through such a job."""
+"""Run a job on each increment of a stream."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
-from itertools import pairwise
+from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from slatehouse.sources.scratch import new_scratch_path
-from slatehouse.sources.table import Increment
-
-_ROWS_PER_STATE_PARTITION = 1_000_000
+from slatehouse.sources.scratch import cached
+from slatehouse.sources.versions import Increment
 
 
 def for_each_increment(
@@ -31,10 +28,9 @@ def for_each_increment(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with ExitStack() as cleanup:
+        with cached(rows) if cache else nullcontext():
             if cache:
-                cleanup.callback(rows.unpersist)
-                rows.persist().count()
+                rows.count()
             handle(rows, Increment(stream_id, number))
 
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -43,35 +39,3 @@ def for_each_increment(
 def drain(writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it take all that has arrived, and stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(
-    rows: DataFrame,
-    arrival: Column,
-    *jobs: Callable[[DataFrame], DataStreamWriter],
-    increments: int = 2,
-) -> None:
-    """Backfill streaming ``jobs`` from a stored table, in order of the number ``arrival``.
-
-    The rows go, unchanged, to a folder that the jobs read as a stream, in ``increments`` of about
-    equal size. The jobs stop after each increment and restart from their checkpoints.
-    """
-    spark, feed = rows.sparkSession, new_scratch_path(rows.sparkSession, "feed")
-    shares = [part / increments for part in range(1, increments)]
-    arrivals = rows.select(arrival.alias("arrival"))
-    cuts = arrivals.approxQuantile("arrival", shares, 0.01) if shares else []
-    for low, high in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        rows.where((arrival > low) & (arrival <= high)).write.mode("append").parquet(feed)
-        for job in jobs:
-            drain(job(spark.readStream.schema(rows.schema).parquet(feed)))
-
-
-def state_sizing(rows: DataFrame) -> dict[str, str]:
-    """The setting that gives a ``replay`` of ``rows`` no more state partitions than it can fill.
-
-    Spark fixes their number at a stream's first start and never merges them, and each one costs a
-    task and several files per increment.
-    """
-    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    enough = max(rows.count() // _ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
-    return {setting: str(min(enough, int(spark.conf.get(setting))))}

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slatehouse.functions.labels import first_label
-from slatehouse.functions.times import utc_now
-from slatehouse.operators.keyed import distinct_values, missing_from
+from slatehouse.operators.keyed import missing_from, skew_join
+from slatehouse.operators.partitions import partitions_of
 from slatehouse.plans.dimensions import PRODUCT, with_user_version
 from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
 from slatehouse.plans.loading.raw import ingest_increment, typed_by_own_time
 from slatehouse.schemas import EVENT_KEY, LONG, SCHEMAS, TEXT, schema_of
-from slatehouse.sources.table import Increment, Table
+from slatehouse.sources.documents import files_spark_skips, stream_event_files
+from slatehouse.sources.scratch import temporary_table
+from slatehouse.sources.table import Table
+from slatehouse.sources.versions import Increment
 from slatehouse.sources.warehouse import Warehouse
 from slatehouse.streaming.increments import for_each_increment
+from slatehouse.streaming.live import LiveTable
 
 
 def ingest_arriving_files(
@@ -27,11 +31,27 @@ def ingest_arriving_files(
     """
 
     def load(arrived: DataFrame, _: Increment) -> None:
-        ingest_increment(warehouse, arrived, run_time or utc_now())
+        ingest_increment(warehouse, arrived, run_time)
 
     return for_each_increment(files, warehouse.checkpoint_path("ingest_files"), load, cache=True)
 
 
+def watch_folder(path: str, warehouse: Warehouse, max_files: int | None = None) -> DataStreamWriter:
+    """``ingest_arriving_files`` for a landing folder, keeping undeclared fields.
+
+    A file without bytes is quarantined like any other that is unreadable.
+    """
+
+    def load(arrived: DataFrame, _: Increment) -> None:
+        empty = files_spark_skips(warehouse.spark, path)
+        landed = warehouse.landed_files.read().withColumnRenamed("source_file", "file_path")
+        arrived = arrived.union(missing_from(empty, landed, ["file_path"]))
+        ingest_increment(warehouse, arrived, keep_undeclared=True)
+
+    files = stream_event_files(warehouse.spark, path, max_files)
+    return for_each_increment(files, warehouse.checkpoint_path("ingest_files"), load, cache=True)
+
+
 def enriched_events_table(warehouse: Warehouse) -> Table:
     added = dict(record_no=LONG, user_sk=LONG, grade_level=TEXT, school_id=TEXT, subject_area=TEXT)
     schema = schema_of(SCHEMAS["fact_events"], **added)
@@ -55,10 +75,10 @@ def enrich_events(
     return for_each_increment(raw, warehouse.checkpoint_path("enrich_events"), enrich, cache=True)
 
 
-def completeness_table(warehouse: Warehouse) -> Table:
+def completeness_table(warehouse: Warehouse) -> LiveTable:
     counts = ("received_rows", "new_events", "published_rows", "expected_results")
     schema = schema_of(batch_id=TEXT, **dict.fromkeys(counts, LONG), status=TEXT)
-    return warehouse.declare("batch_completeness", schema)
+    return LiveTable(warehouse.declare("batch_completeness", schema))
 
 
 def track_completeness(
@@ -66,42 +86,48 @@ def track_completeness(
 ) -> DataStreamWriter:
     """Keep each batch's status up to date: is it below, at or above its declared size?
 
-    A ledger holds one row for each new id of a batch, and one without id for each increment's
-    row count. The statuses of the batches that an increment touches are derived from it.
+    A ledger holds the new ids of each batch. An increment looks up its own ids there and among
+    the published events, and adds its counts to those of its batches.
     """
-    schema = schema_of(id=TEXT, batch_date=TEXT, received_rows=LONG)
+    schema = schema_of(id=TEXT, batch_date=TEXT)
     ledger = warehouse.declare("batch_completeness_ledger", schema, partition_by="batch_date")
 
     def count(rows: DataFrame, increment: Increment) -> None:
-        keys = rows.dropna(subset="batch_id").select("id", F.col("batch_id").alias("batch_date"))
-        days = distinct_values(keys, "batch_date")
-        stored = published.where(F.col("batch_date").isin(days)).select(*EVENT_KEY)
-
-        def entries(earlier: DataFrame) -> DataFrame:
-            known = stored.union(earlier.select(*EVENT_KEY))
-            new_ids = missing_from(keys.dropna().distinct(), known, EVENT_KEY)
-            sizes = rows_per_day(keys, "received_rows")
-            return new_ids.unionByName(sizes, allowMissingColumns=True)
-
-        ledger.extend(entries, days, increment)
-        fresh = _completeness(ledger.read(days), stored, manifest)
-        completeness_table(warehouse).rewrite(
-            lambda statuses: statuses.where(~F.col("batch_id").isin(days)).unionByName(fresh)
-        )
+        keys = rows.dropna(subset="batch_id").groupBy("id", F.col("batch_id").alias("batch_date"))
+        with temporary_table(keys.agg(F.count("*").alias("received_rows"))) as keys:
+            days = partitions_of(keys, "batch_date")
+            stored = published.where(F.col("batch_date").isin(days)).select(*EVENT_KEY)
+            known = skew_join(stored.union(ledger.read(days)), keys, EVENT_KEY, "left_semi")
+            with temporary_table(missing_from(keys.dropna(), known, EVENT_KEY)) as new:
+                # The ledger comes last, so that a repeated increment finds the same ids new.
+                completeness_table(warehouse).update(
+                    keys.select(F.col("batch_date").alias("batch_id")),
+                    lambda earlier: _completeness(earlier, keys, new, stored, manifest),
+                    None,
+                    increment,
+                )
+                ledger.append(new, increment)
 
     return for_each_increment(raw, warehouse.checkpoint_path("batch_completeness"), count)
 
 
-def _completeness(ledger: DataFrame, published: DataFrame, manifest: DataFrame) -> DataFrame:
+def _completeness(
+    earlier: DataFrame, keys: DataFrame, new: DataFrame, published: DataFrame, manifest: DataFrame
+) -> DataFrame:
+    """The ``earlier`` statuses with an increment's ``keys`` and its ``new`` events added."""
     size, expected = F.col("published_rows") + F.col("new_events"), F.col("expected_results")
     outcomes = {
         "NO_MANIFEST": expected.isNull(),
         "WAITING": size < expected,
         "OVER": size > expected,
     }
+    counts = ("received_rows", "new_events")
     return (
-        ledger.groupBy("batch_date")
-        .agg(F.sum("received_rows").alias("received_rows"), F.count("id").alias("new_events"))
+        earlier.select(F.col("batch_id").alias("batch_date"), *counts)
+        .union(keys.select("batch_date", "received_rows", F.lit(0)))
+        .union(new.select("batch_date", F.lit(0), F.lit(1)))
+        .groupBy("batch_date")
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .join(rows_per_day(published, "published_rows"), "batch_date", "left")
         .fillna(0)
         .join(expected_per_day(manifest), "batch_date", "left")

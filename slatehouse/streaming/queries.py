@@ -1,21 +1,21 @@
 """The streaming jobs as runnable queries.
 
-Each replays a stored table through its job in ``increments``, with a stop and a restart between
-any two, and returns what the job has stored by the end.
+Each lets its job catch up on a stored table in ``increments``, as ``backfill`` explains, and
+returns what the job has stored by the end.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatehouse.functions.times import whole_seconds
 from slatehouse.plans.defaults import RUN_TIME
 from slatehouse.schemas import EVENT_KEY, EVENT_VALUES, USER_ATTRIBUTES
 from slatehouse.session import temporary_settings
 from slatehouse.sources.datasets import read_table, read_tables, working_copy
 from slatehouse.streaming import activity, dedupe, ingest, users
-from slatehouse.streaming.increments import replay, state_sizing
+from slatehouse.streaming.backfill import backfill, state_sizing
 
 
 def stream_ingest_event_files(
@@ -23,87 +23,61 @@ def stream_ingest_event_files(
 ) -> DataFrame:
     """The fact table after staging, auditing and publishing landed files as they arrive."""
     warehouse = working_copy(spark, data_dir, "fact_events", partition_exports=True)
-    replay(
-        read_table(spark, data_dir, "event_files"),
-        whole_seconds(F.col("arrived_at")),
-        lambda files: ingest.ingest_arriving_files(files, warehouse, run_time),
-        increments=increments,
-    )
+    job = partial(ingest.ingest_arriving_files, warehouse=warehouse, run_time=run_time)
+    backfill(spark, data_dir, "event_files", job, "arrived_at", increments)
     return warehouse.fact.read()
 
 
-def stream_enrich_events(spark: SparkSession, data_dir: str, *, increments: int = 2) -> DataFrame:
+def stream_enrich_events(spark: SparkSession, data_dir: str, *, increments: int = 1) -> DataFrame:
     """Raw events, typed as they land, with their subject area and their user's version."""
     warehouse = working_copy(spark, data_dir)
-    dimensions = read_tables(spark, data_dir, "dim_user_type2", "dim_product")
-    replay(
-        read_table(spark, data_dir, "raw_events"),
-        F.col("record_no"),
-        lambda raw: ingest.enrich_events(raw, warehouse, *dimensions),
-        increments=increments,
-    )
+    versions, products = read_tables(spark, data_dir, "dim_user_type2", "dim_product")
+    job = partial(ingest.enrich_events, warehouse=warehouse, users=versions, products=products)
+    backfill(spark, data_dir, "raw_events", job, "record_no", increments)
     event = ("record_no", "id", "user_id", "product", "time_stamp")
     added = ("user_sk", "grade_level", "school_id", "subject_area")
     return ingest.enriched_events_table(warehouse).read().select(*event, *added)
 
 
 def stream_batch_completeness(
-    spark: SparkSession, data_dir: str, *, increments: int = 2
+    spark: SparkSession, data_dir: str, *, increments: int = 1
 ) -> DataFrame:
     """Each batch's events, counted as they land, and whether it has reached its declared size."""
     warehouse = working_copy(spark, data_dir)
-    published, manifest = read_tables(spark, data_dir, "fact_events", "batch_manifest")
-    replay(
-        read_table(spark, data_dir, "raw_events"),
-        F.col("record_no"),
-        lambda raw: ingest.track_completeness(raw, warehouse, published, manifest),
-        increments=increments,
-    )
+    fact, manifest = read_tables(spark, data_dir, "fact_events", "batch_manifest")
+    job = partial(ingest.track_completeness, warehouse=warehouse, published=fact, manifest=manifest)
+    backfill(spark, data_dir, "raw_events", job, "record_no", increments)
     return ingest.completeness_table(warehouse).read()
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str, *, increments: int = 2) -> DataFrame:
     """The first delivery of each raw event, however often and however late it comes again."""
     warehouse = working_copy(spark, data_dir)
-    replay(
-        read_table(spark, data_dir, "raw_events"),
-        F.col("record_no"),
-        lambda raw: dedupe.dedupe_forever(raw, warehouse),
-        increments=increments,
-    )
+    job = partial(dedupe.dedupe_forever, warehouse=warehouse)
+    backfill(spark, data_dir, "raw_events", job, "record_no", increments, needs_order=True)
     passed = dedupe.first_deliveries_table(warehouse).read()
     return passed.select(*EVENT_KEY, "record_no", *EVENT_VALUES)
 
 
 def stream_dedupe_with_lateness_limit(
-    spark: SparkSession, data_dir: str, *, lateness_days: int = 7, increments: int = 2
+    spark: SparkSession, data_dir: str, *, lateness_days: int = 7, increments: int = 1
 ) -> DataFrame:
     """The first delivery of each raw event that landed in time, found with bounded state."""
     warehouse, lateness = working_copy(spark, data_dir), timedelta(days=lateness_days)
-    rows = read_table(spark, data_dir, "raw_events")
-    with temporary_settings(spark, state_sizing(rows)):
-        replay(
-            rows,
-            whole_seconds(F.col("elt_created_at")),
-            lambda raw: dedupe.dedupe_within(raw, warehouse, lateness),
-            lambda raw: dedupe.quarantine_refused(raw, warehouse, lateness),
-            increments=increments,
-        )
+    job = partial(dedupe.dedupe_within, warehouse=warehouse, lateness=lateness)
+    with temporary_settings(spark, state_sizing(read_table(spark, data_dir, "raw_events"))):
+        backfill(spark, data_dir, "raw_events", job, "elt_created_at", increments, needs_order=True)
     passed = dedupe.first_deliveries_table(warehouse).read()
     return passed.select(*EVENT_KEY, "record_no", *EVENT_VALUES)
 
 
 def stream_hourly_product_counts(
-    spark: SparkSession, data_dir: str, *, increments: int = 2
+    spark: SparkSession, data_dir: str, *, increments: int = 1
 ) -> DataFrame:
     """Live event counts per hour of event time and product."""
     warehouse, products = working_copy(spark, data_dir), read_table(spark, data_dir, "dim_product")
-    replay(
-        _activity_feed(spark, data_dir),
-        whole_seconds(F.col("elt_created_at")),
-        lambda events: activity.count_by_hour(events, warehouse, products),
-        increments=increments,
-    )
+    job = partial(activity.count_by_hour, warehouse=warehouse, products=products)
+    backfill(spark, data_dir, "fact_events", job, "elt_created_at", increments)
     return activity.hourly_counts_table(warehouse).read().drop("year_month")
 
 
@@ -112,45 +86,28 @@ def stream_weekly_active_users(
 ) -> DataFrame:
     """The users who passed five events in a week for a product, and when they did."""
     warehouse = working_copy(spark, data_dir)
-    replay(
-        _activity_feed(spark, data_dir),
-        whole_seconds(F.col("elt_created_at")),
-        lambda events: activity.flag_active_users(events, warehouse),
-        increments=increments,
-    )
+    job = partial(activity.flag_active_users, warehouse=warehouse)
+    backfill(spark, data_dir, "fact_events", job, "elt_created_at", increments)
     flagged = activity.weekly_activity_table(warehouse).read().dropna(subset="qualified_at")
     return flagged.withColumn("week_start", F.col("week_start").cast("date")).drop("first_times")
 
 
 def stream_product_sessions(
-    spark: SparkSession, data_dir: str, *, increments: int = 2
+    spark: SparkSession, data_dir: str, *, increments: int = 1
 ) -> DataFrame:
     """Each user's sessions in each product, kept right as late events arrive."""
     warehouse = working_copy(spark, data_dir)
-    replay(
-        _activity_feed(spark, data_dir),
-        whole_seconds(F.col("elt_created_at")),
-        lambda events: activity.track_sessions(events, warehouse),
-        increments=increments,
-    )
+    job = partial(activity.track_sessions, warehouse=warehouse)
+    backfill(spark, data_dir, "fact_events", job, "elt_created_at", increments)
     return activity.sessions_table(warehouse).read().drop("reach")
 
 
 def stream_user_versions(spark: SparkSession, data_dir: str, *, increments: int = 2) -> DataFrame:
     """A type 2 user dimension built from profile changes that come repeated and out of order."""
     warehouse = working_copy(spark, data_dir)
-    replay(
-        read_table(spark, data_dir, "user_changes"),
-        F.col("change_id"),
-        lambda changes: users.maintain_versions(changes, warehouse),
-        increments=increments,
-    )
+    job = partial(users.maintain_versions, warehouse=warehouse)
+    backfill(spark, data_dir, "user_changes", job, "change_id", increments)
     versions = users.live_users_table(warehouse).read()
     return versions.select(
         "user_id", "effective_date", "user_sk", *USER_ATTRIBUTES, "expiration_date", "is_current"
     )
-
-
-def _activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events without the columns that no activity job reads; ids are most of their bytes."""
-    return read_table(spark, data_dir, "fact_events").drop("id", "object", "batch_date")

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slatehouse.operators.keyed import distinct_values, missing_from, skew_join
+from slatehouse.operators.keyed import missing_from, skew_join
 from slatehouse.operators.ordering import number_rows
-from slatehouse.plans.users.versions import next_key, versions_from_changes
+from slatehouse.operators.partitions import partitions_of
+from slatehouse.plans.users.versions import versions_from_changes
 from slatehouse.schemas import LONG, SCHEMAS, TEXT, schema_of
-from slatehouse.sources.table import Increment, Table
+from slatehouse.sources.scratch import temporary_table
+from slatehouse.sources.versions import Increment
 from slatehouse.sources.warehouse import Warehouse
 from slatehouse.streaming.increments import for_each_increment
+from slatehouse.streaming.live import LiveTable
 
 
-def live_users_table(warehouse: Warehouse) -> Table:
+def live_users_table(warehouse: Warehouse) -> LiveTable:
     schema = schema_of(SCHEMAS["dim_user_type2"], user_group=TEXT)
-    return warehouse.declare("live_users", schema, partition_by="user_group")
+    return LiveTable(warehouse.declare("live_users", schema, partition_by="user_group"))
 
 
 def maintain_versions(
@@ -25,28 +28,41 @@ def maintain_versions(
 
     The log also keeps changes that seemed to change nothing, as a backdated one can make them
     count. A change gets its surrogate key when it is logged, so a version's key never changes.
-    Both tables are split into ``groups`` by user, a number that must stay the same for good.
+    Only versions that differ are written. Both tables are split into ``groups`` by user, so that a
+    small increment reads less; that number must stay the same for good.
     """
     schema = schema_of(SCHEMAS["user_changes"], user_sk=LONG, user_group=TEXT)
     log = warehouse.declare("user_change_log", schema, partition_by="user_group")
     user_group = F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("string")
 
-    def apply(rows: DataFrame, _: Increment) -> None:
-        touched, named = distinct_values(rows, "user_group"), rows.select("user_id").distinct()
+    def apply(rows: DataFrame, increment: Increment) -> None:
+        touched = partitions_of(rows, "user_group")
+        with temporary_table(rows.select("user_id").distinct()) as named:
 
-        def their_changes(logged: DataFrame) -> DataFrame:
-            return skew_join(logged, named, ["user_id"], "left_semi")
+            def their_changes(logged: DataFrame) -> DataFrame:
+                return skew_join(logged, named, ["user_id"], "left_semi")
 
-        def new_entries(logged: DataFrame) -> DataFrame:
-            unseen = missing_from(rows.distinct(), their_changes(logged), ["change_id"])
-            return number_rows(unseen, ["change_id"], "user_sk", next_key(logged))
+            def new_entries(logged: DataFrame) -> DataFrame:
+                unseen = missing_from(rows.distinct(), their_changes(logged), ["change_id"])
+                numbered = number_rows(unseen, ["change_id"], "user_sk", start=0)
+                first = _reserve_keys(warehouse, numbered.count(), increment)
+                return numbered.withColumn("user_sk", F.col("user_sk") + first)
 
-        log.extend(new_entries)
-        rebuilt = versions_from_changes(their_changes(log.read(touched)))
-        rebuilt = rebuilt.withColumn("user_group", user_group)
-        live_users_table(warehouse).rewrite(
-            lambda stored: missing_from(stored, named, ["user_id"]).unionByName(rebuilt), touched
-        )
+            log.extend(new_entries, touched, increment)
+            rebuilt = versions_from_changes(their_changes(log.read(touched)))
+            rebuilt = rebuilt.withColumn("user_group", user_group)
+            live_users_table(warehouse).update(named, lambda _: rebuilt, touched, increment)
 
     usable = changes.dropna(subset=["user_id", "changed_at"]).withColumn("user_group", user_group)
     return for_each_increment(usable, warehouse.checkpoint_path("user_versions"), apply)
+
+
+def _reserve_keys(warehouse: Warehouse, count: int, increment: Increment) -> int:
+    """The first of ``count`` unused surrogate keys; the same one if the increment asks again."""
+    counter = warehouse.declare("user_key_counter", schema_of(first_key=LONG, next_key=LONG))
+    first = F.coalesce(F.max("next_key"), F.lit(1))
+    counter.rewrite(
+        lambda last: last.agg(first.alias("first_key"), (first + count).alias("next_key")),
+        increment=increment,
+    )
+    return counter.read().first().first_key
