@@ -61,6 +61,7 @@ def _add_loads(add: _AddCommand) -> None:
 
     ingest, reload = add(commands.ingest), add(commands.reload)
     ingest.add_argument("paths", nargs="+", help="JSON files, or folders that hold them")
+    ingest.add_argument("--declared-only", action="store_true", help="land no undeclared fields")
     reload.add_argument("days", nargs="+", help="the batches, as yyyy-MM-dd")
     reload.add_argument("--replace", action="store_true", help="drop events that the zone lacks")
     for sub in (ingest, reload):
@@ -84,6 +85,9 @@ def _add_edits(add: _AddCommand) -> None:
     source.add_argument("--late-changes", help="the same, with backdated ones spliced into history")
     source.add_argument("--roster", help="Parquet file or folder that lists all users")
 
+    sub = add(commands.erase_users)
+    sub.add_argument("roster", help="Parquet file or folder that lists all users who stay")
+
     sub = add(commands.insert)
     sub.add_argument("table", choices=_EDITABLE)
     sub.add_argument("statement", help="such as \"VALUES (1, 'opened', 'Study', true)\"")
@@ -103,20 +107,14 @@ def _add_review(add: _AddCommand) -> None:
     action.add_argument("--drop", metavar="BRANCH", help="give up its held days")
     action.add_argument("--drop-idle", metavar="DAYS", type=int, help="drop all idle for so long")
 
-    about_a_table = (commands.history, commands.changes, commands.revert, commands.unused)
-    history, changes, _, unused = parsers = list(map(add, about_a_table))
-    for sub in parsers:
+    revert, unused = add(commands.revert), add(commands.unused)
+    for sub in (revert, unused):
         sub.add_argument("--table", choices=(*_EDITABLE, "raw_events"), default="fact_events")
-    history.add_argument("--rows", type=int, default=20, help="how many versions to print")
-    changes.add_argument("since", type=int, help="a version's number, as 'history' prints it")
-    _add_output_options(changes)
-    unused.add_argument("--keep-versions", type=int, default=30, help="default: %(default)s")
+    unused.add_argument("--undo-steps", type=int, default=1, help="reverts to keep possible")
 
     sub = add(commands.sql)
     sub.add_argument("statement")
-    view = sub.add_mutually_exclusive_group()
-    view.add_argument("--branch", help="see fact_events as this open branch does")
-    view.add_argument("--version", type=int, help="see fact_events as it was at this version")
+    sub.add_argument("--branch", help="see fact_events as this open branch does")
     _add_output_options(sub)
 
 

@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +13,45 @@ from slatehouse.catalog import options_of
 from slatehouse.functions.times import utc_now
 from slatehouse.operators.merge import update_table
 from slatehouse.operators.shape import conform
-from slatehouse.plans.loading import raw, upkeep
-from slatehouse.plans.loading.history import changes_since, unused_folders
-from slatehouse.plans.loading.statuses import PUBLISHED
-from slatehouse.plans.users import updates
+from slatehouse.plans.loading import keys, nightly, raw, upkeep
+from slatehouse.plans.loading.statuses import EMPTIED, PUBLISHED
+from slatehouse.plans.users import erasure, updates
 from slatehouse.schemas import DIMENSION_TABLES, SCHEMAS
 from slatehouse.sources.branch import Branch, drop_idle_branches, open_branches
 from slatehouse.sources.datasets import read_export, read_table
-from slatehouse.sources.documents import read_event_files, stream_event_files
+from slatehouse.sources.documents import read_event_files
 from slatehouse.sources.folders import Folder
 from slatehouse.sources.warehouse import Warehouse
 from slatehouse.streaming import activity, dedupe, users
 from slatehouse.streaming.increments import drain
-from slatehouse.streaming.ingest import enrich_events, ingest_arriving_files, track_completeness
+from slatehouse.streaming.ingest import (
+    completeness_table,
+    enrich_events,
+    track_completeness,
+    watch_folder,
+)
 
 # The exit status of a load that ran to its end, but left a batch unpublished.
 EXIT_BATCH_HELD = 3
 
+_LIVE_TABLES = (
+    activity.hourly_counts_table,
+    activity.weekly_activity_table,
+    activity.sessions_table,
+    completeness_table,
+    users.live_users_table,
+)
+
+
+def _fold_live_tables(warehouse: Warehouse) -> None:
+    for table in _LIVE_TABLES:
+        table(warehouse).fold()
+        upkeep.compact(table(warehouse).entries)
+
+
 CHORES: dict[str, Callable[[Warehouse], None]] = {
+    "surrogate-keys": keys.add_keys,
+    "stream-results": _fold_live_tables,
     "compact": upkeep.compact_all,
     "repeats": upkeep.remove_repeats,
     "spelling": upkeep.repair_spelling,
@@ -57,6 +79,7 @@ def _count_by_hour(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 # Each streaming job with the table whose rows it takes.
 STREAMS: dict[str, tuple[str, Callable[[DataFrame, Warehouse], DataStreamWriter]]] = {
     "dedupe": ("raw_events", dedupe.dedupe_forever),
+    "dedupe-within-a-week": ("raw_events", dedupe.dedupe_within),
     "enrich": ("raw_events", _enrich),
     "completeness": ("raw_events", _track_completeness),
     "hourly-counts": ("fact_events", _count_by_hour),
@@ -78,8 +101,8 @@ def bootstrap(warehouse: Warehouse, args: Namespace) -> None:
 def ingest(warehouse: Warehouse, args: Namespace) -> int:
     """Land JSON event files, then audit and publish their batches."""
     files, manifest = read_event_files(warehouse.spark, *args.paths), _manifest(warehouse, args)
-    statuses = raw.ingest_files(warehouse, files, utc_now(), manifest, accept_late=args.accept_late)
-    return _report(statuses, args)
+    options = {"accept_late": args.accept_late, "keep_undeclared": not args.declared_only}
+    return _report(raw.ingest_files(warehouse, files, utc_now(), manifest, **options), args)
 
 
 def reload(warehouse: Warehouse, args: Namespace) -> int:
@@ -91,8 +114,7 @@ def reload(warehouse: Warehouse, args: Namespace) -> int:
 
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest each JSON file of a landing folder once, as it arrives."""
-    files = stream_event_files(warehouse.spark, args.folder, args.max_files)
-    _start(ingest_arriving_files(files, warehouse), args)
+    _start(watch_folder(args.folder, warehouse, args.max_files), args)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -105,28 +127,41 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def update_users(warehouse: Warehouse, args: Namespace) -> None:
-    """Bring the user dimension up to date from profile changes or from a full roster."""
-    spark = warehouse.spark
+    """Update the user dimension from profile changes or a roster, and the facts' user keys."""
+    spark, earlier_users = warehouse.spark, warehouse.users.read()
     if args.changes:
         updates.take_changes(warehouse, read_export(spark, "user_changes", args.changes))
     elif args.late_changes:
         updates.take_late_changes(warehouse, read_export(spark, "user_changes", args.late_changes))
     else:
         updates.follow_roster(warehouse, read_export(spark, "user_roster", args.roster), utc_now())
+    keys.rekey_users(warehouse, earlier_users)
+
+
+def erase_users(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase the users who are not on a full roster, and list the earlier folders to remove."""
+    roster = read_export(warehouse.spark, "user_roster", args.roster)
+    names = erasure.ERASED_TABLES
+    tables = [*map(warehouse.quarantine, names), warehouse.rejected_records]
+    tables += [nightly.held_events_table(warehouse), *map(warehouse.table, names)]
+    for path in erasure.erase_users(tables, erasure.departed_users(warehouse.users.read(), roster)):
+        print(path)
 
 
 def insert(warehouse: Warehouse, args: Namespace) -> None:
     """Add the rows of a VALUES list or a SELECT to a table."""
     warehouse.register_views()
     table, rows = warehouse.table(args.table), warehouse.spark.sql(args.statement)
-    table.append(conform(rows, table.schema, by_position=not args.by_name))
+    rows = conform(rows, table.schema, by_position=not args.by_name)
+    table.append(keys.as_stored(warehouse, rows) if args.table == "fact_events" else rows)
 
 
 def update(warehouse: Warehouse, args: Namespace) -> None:
     """Set columns of the rows of a table that meet a condition."""
     assignments = (text.split("=", 1) for text in args.set)
     values = {name.strip(): F.expr(value) for name, value in assignments}
-    update_table(warehouse.table(args.table), F.expr(args.where), values)
+    derive = partial(keys.as_stored, warehouse) if args.table == "fact_events" else None
+    update_table(warehouse.table(args.table), F.expr(args.where), values, derive)
 
 
 def tidy(warehouse: Warehouse, args: Namespace) -> None:
@@ -147,20 +182,6 @@ def branches(warehouse: Warehouse, args: Namespace) -> None:
         print(name)
 
 
-def history(warehouse: Warehouse, args: Namespace) -> None:
-    """List a table's latest versions with their time in UTC and the partitions they changed."""
-    table = warehouse.table(args.table)
-    for number in range(table.version().number, 0, -1)[: args.rows]:
-        version = table.version(number)
-        changed = version.differing_partitions(table.version(number - 1)) - {None}
-        print(number, version.made_at, *sorted(changed))
-
-
-def changes(warehouse: Warehouse, args: Namespace) -> None:
-    """Show the rows that a table has gained and lost since one of its versions."""
-    _deliver(changes_since(warehouse.table(args.table), args.since), args)
-
-
 def revert(warehouse: Warehouse, args: Namespace) -> None:
     """Undo the latest change to a table."""
     warehouse.table(args.table).revert()
@@ -168,16 +189,15 @@ def revert(warehouse: Warehouse, args: Namespace) -> None:
 
 def unused(warehouse: Warehouse, args: Namespace) -> None:
     """List the folders that a table no longer needs. Use it while no job is writing."""
-    for path in unused_folders(warehouse.table(args.table), args.keep_versions):
+    for path in upkeep.unused_folders(warehouse.table(args.table), args.undo_steps):
         print(path)
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Query the star schema and the records of the loads with Spark SQL."""
     warehouse.register_views()
-    if args.branch or args.version is not None:
-        fact = Branch.open(warehouse.fact, args.branch) if args.branch else warehouse.fact
-        fact.read(version=fact.version(args.version)).createOrReplaceTempView("fact_events")
+    if args.branch:
+        Branch.open(warehouse.fact, args.branch).read().createOrReplaceTempView("fact_events")
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -193,7 +213,8 @@ def _manifest(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
 
 def _report(statuses: DataFrame, args: Namespace) -> int:
     statuses.drop("branch_name", "error", "recorded_at").show(args.rows, truncate=False)
-    return 0 if statuses.where(F.col("status") != PUBLISHED).isEmpty() else EXIT_BATCH_HELD
+    unpublished = statuses.where(~F.col("status").isin(PUBLISHED, EMPTIED))
+    return 0 if unpublished.isEmpty() else EXIT_BATCH_HELD
 
 
 def _start(writer: DataStreamWriter, args: Namespace) -> None:

@@ -63,6 +63,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             ["tile", "tile", "tile", "clip", None],
             ("object_sk", "object_type", "object_category", "is_interactive"),
         ),
+        "app_event_files": [pick.event_file(no) for no in range(30)],
+        "file_uploads": [pick.upload(no) for no in pick.numbers(30)],
+        "amended_manifest": [(no, "hub", day, no % 4) for no, day in enumerate(DAYS + ODD_BATCHES)],
     }
 
 
@@ -154,6 +157,16 @@ class _Picker(random.Random):
             "content": BAD_DOCUMENTS[no] if no < len(BAD_DOCUMENTS) else content,
         }
 
+    def upload(self, no: int) -> dict:
+        """One of a few small files, so that paths repeat and days have a handful of events."""
+        records = [self.record(self.choice(DAYS)) for _ in range(self.randrange(4))]
+        return {
+            "upload_no": no,
+            "file_path": f"landing/hub/{self.choice(DAYS)}_a.json",
+            "arrived_at": datetime(2023, 2, self.randrange(1, 5)),
+            "content": self.choice([json.dumps(records)] * 2 + [self.choice(BAD_DOCUMENTS)]),
+        }
+
     def manifest(self, fact: list[dict]) -> list[dict]:
         """Totals at or just above the published ones, so that some loads pass and some don't."""
         rows = []

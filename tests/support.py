@@ -58,6 +58,24 @@ def manifest(spark: SparkSession, expected: dict[str, int]) -> DataFrame:
     return frame(spark, "batch_manifest", rows)
 
 
+def raw_rows(spark: SparkSession, *rows: tuple, **values) -> DataFrame:
+    """Raw events from (id, batch, time as sent)."""
+    named = [
+        dict(record_no=no, id=key, batch_id=day, batch_date=day, time_stamp=time, **values)
+        for no, (key, day, time) in enumerate(rows)
+    ]
+    return frame(spark, "raw_events", named)
+
+
+def staged_rows(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Staged events from (branch, id, day); the verb names the branch."""
+    named = [
+        event(key, day, stage_no=no, branch_name=branch, verb=branch)
+        for no, (branch, key, day) in enumerate(rows)
+    ]
+    return frame(spark, "staged_events", named)
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
@@ -88,8 +106,8 @@ def run_side_by_side(request: pytest.FixtureRequest, case: Callable) -> dict[str
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

@@ -56,24 +56,43 @@ def test_watch_takes_each_file_once(warehouse, landing):
     assert warehouse.batch_status.read().count() == 3
 
 
-def test_a_reload_shows_in_the_history_and_in_the_changes(spark, warehouse, landing, capsys):
-    place, delta = warehouse.location, str(landing.parent / "delta")
+@pytest.mark.parametrize("command", ["ingest", "watch"])
+def test_an_empty_upload_is_quarantined_and_a_loud_suffix_is_loaded(warehouse, landing, command):
+    (landing / "2023-01-04_a.json").touch()
+    sound = record("d", "2023-01-05 08:00:00.0", durationMs=7)
+    (landing / "2023-01-05_a.JSON").write_text(json.dumps([sound]))
+    main([command, warehouse.location, str(landing)])
+    statuses = pairs(warehouse.batch_status.read(), "batch_date", "status")
+    assert statuses.pop("2023-01-04") == "EMPTY"
+    assert statuses == dict.fromkeys([MON, TUE, "2023-01-05"], "PUBLISHED")
+    rejected = warehouse.rejected_records.read()
+    assert pairs(rejected, "reason", "unreadable_content") == {"UNREADABLE_FILE": ""}
+    assert pairs(warehouse.raw_zone.read(), "id", "common_durationMs")["d"] == "7"
+
+
+def test_a_reload_drops_withdrawn_events_and_leaves_folders_unused(warehouse, landing, capsys):
+    place = warehouse.location
     main(["ingest", place, str(landing)])
     send(landing, MON, "a")
-    main(["ingest", place, str(landing / f"{MON}_a.json")])
+    main(["ingest", place, str(landing / f"{MON}_a.json"), "--declared-only"])
     assert main(["reload", place, MON, "--replace"]) == 0
-    main(["changes", place, "2", "--output", delta])
-    assert pairs(spark.read.parquet(delta), "id", "row_change") == {"b": -1}
+    assert pairs(warehouse.fact.read(), "id", "batch_date") == dict(a=MON, c=TUE)
+    capsys.readouterr()
+    main(["unused", place, "--undo-steps", "0"])
+    assert [path[-10:] for path in capsys.readouterr().out.split()] == [MON]
+
 
+def test_erasing_users_lists_the_folders_of_earlier_runs(warehouse, landing, tmp_path, capsys):
+    place = warehouse.location
+    main(["ingest", place, str(landing / f"{TUE}_c.json"), "--declared-only"])
+    main(["tidy", place, "missing-users"])
     capsys.readouterr()
-    main(["history", place])
-    lines = [line.split() for line in capsys.readouterr().out.splitlines()]
-    versions = [(line[0], line[3:]) for line in lines]
-    assert versions == [("3", [MON]), ("2", [MON]), ("1", [MON, TUE])]
-    main(["unused", place, "--keep-versions", "1"])
-    assert [path[-10:] for path in capsys.readouterr().out.split()] == [MON, MON]
-    main(["sql", place, "SELECT 'ids: ' || count(id) FROM fact_events", "--version", "1"])
-    assert "ids: 3" in capsys.readouterr().out
+    main(["erase-users", place, f"{write_tables(tmp_path, {})}/user_roster.parquet"])
+    tables = {Path(path).relative_to(place).parts[0] for path in capsys.readouterr().out.split()}
+    assert tables >= {"dim_user_type2", "fact_events", "raw_events"}
+    main(["revert", place])
+    assert pairs(warehouse.fact.read(), "id", "user_id") == {"c": None}
+    assert warehouse.users.read().isEmpty()
 
 
 def test_dimensions_can_be_filled_and_versioned_by_hand(warehouse):

@@ -7,9 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from slatehouse.plans.landing.discovery import flat_records_table, store_flat, stored_cells
 from slatehouse.plans.landing.drift import discover_record, field_census
-from slatehouse.plans.landing.raw_zone import land_files, replace_batches
+from slatehouse.plans.landing.queries import flatten_discovered_fields
+from slatehouse.plans.landing.raw_zone import land_files, read_undeclared, replace_batches
 from slatehouse.plans.landing.records import flatten_documents, inventory
+from slatehouse.plans.landing.senders import reconcile_senders, redeliveries
+from slatehouse.schemas import LONG
+from slatehouse.sources.datasets import read_table
 from slatehouse.sources.documents import (
     EVENT_RECORD,
     EXTENDED_EVENT_RECORD,
@@ -17,7 +22,7 @@ from slatehouse.sources.documents import (
     with_records,
 )
 from tests.messy_tables import BAD_DOCUMENTS
-from tests.support import LOAD_TIME, at, bag, event_file, frame, pairs, record
+from tests.support import LOAD_TIME, at, bag, event, event_file, frame, manifest, pairs, record
 
 MONDAY, TUESDAY = "2023-01-02", "2023-01-03"
 
@@ -33,6 +38,7 @@ def land(warehouse, *files):
 
 def test_only_one_complete_array_of_objects_is_readable(spark):
     almost = ["[{}] x", "[{}]]", "[{}],[{}]", "[{},]", "[{'id': 1}]", '[{"id": NaN}]', "[{}, 2]"]
+    almost += ['[{"id":"a"}],null],"closed":true} garbage', '[{}],null],"seal":"guessed"} x']
     statuses = bag(inventory(documents(spark, *BAD_DOCUMENTS, *almost, " [{}]\n", "[]")), "status")
     assert statuses == {("UNREADABLE",): len(BAD_DOCUMENTS + almost), ("OK",): 1, ("EMPTY",): 1}
 
@@ -94,13 +100,130 @@ def test_files_on_disk_become_rows_with_their_time_in_utc(spark, tmp_path):
     path.parent.mkdir()
     path.write_text('[\n  {"id": "é"}\n]', encoding="utf-8")
     os.utime(path, (1_672_617_600.5, 1_672_617_600.5))
-    (tmp_path / "notes.txt").write_text("no events")
+    (tmp_path / "_SUCCESS").touch()
     ((file_path, arrived_at, content),) = read_event_files(spark, str(tmp_path)).collect()
     assert file_path.endswith(f"hub=1/{MONDAY}_a.json")
     assert arrived_at == at(f"{MONDAY} 00:00:00.5")
     assert json.loads(content) == [{"id": "é"}]
 
 
+def test_no_file_is_passed_over_for_its_size_or_suffix_or_if_it_is_named(spark, tmp_path):
+    contents = {"100% empty+.json": "", "loud.JSON": "[]", "notes.txt": "x", "_named": "[{}]"}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    files = read_event_files(spark, str(tmp_path), str(tmp_path / "_named"))
+    found = pairs(files, "file_path", "content")
+    assert found == {f"file:{tmp_path / name}": content for name, content in contents.items()}
+
+
+def test_the_zone_gains_columns_without_rewriting_earlier_rows(spark, warehouse):
+    def deliver(name, **fields):
+        file = event_file(name, TUESDAY, record(name, f"{MONDAY} 10:00:00.0") | fields)
+        land_files(warehouse, frame(spark, "event_files", [file]), LOAD_TIME, keep_undeclared=True)
+
+    deliver("a", app={"size": 1})
+    first_files = set(warehouse.raw_zone.read().inputFiles())
+    deliver("b", app={"size": "big", "Size": 2, "a.b c": [1, {"y": "é", "x": None}]}, batch_id=3)
+    zone = warehouse.raw_zone.read()
+    assert first_files < set(zone.inputFiles())
+    added = zone.drop(*warehouse.raw_zone.schema.names)
+    assert [name.partition("~")[0] for name in added.columns] == [
+        "app_size",
+        "app_Size",
+        "app_a.b c",
+        "batch_id",
+    ]
+    array = '[1,{"x":null,"y":"é"}]'
+    assert bag(added) == Counter([("1", None, None, None), ("big", "2", array, "3")])
+
+    deliver("a", app={"size": 5})
+    typed = read_undeclared(warehouse, app_size=LONG, never_sent=LONG)
+    assert set(bag(typed, "id", "app_size", "never_sent")) == {("a", 5, None), ("b", None, None)}
+    assert pairs(read_undeclared(warehouse, app_Size=LONG), "id", "app_Size") == {"a": None, "b": 2}
+
+
+def test_discovered_columns_are_typed_by_all_their_cells(spark, warehouse):
+    files = documents(
+        spark,
+        '[{"n": 9007199254740993, "x": 1, "mixed": 7.10, "a": {"b": true}, "none": null, "e": {}}]',
+        '[{}, {"N": "\\u00e9", "x": 2.5, "mixed": false, "a_b": false, "position": [1.0, {}]}]',
+        '[{"n": NaN}]',
+    )
+    store_flat(warehouse, files)
+    assert sorted(stored_cells(warehouse).drop("file_path").collect(), key=str) == [
+        (0, "a_b", "boolean", "true", None),
+        (0, "mixed", "string", "7.10", None),
+        (0, "n", "bigint", "9007199254740993", None),
+        (0, "x", "double", None, 1.0),
+        (1, "N", "string", "é", None),
+        (1, "a_b", "boolean", "false", None),
+        (1, "mixed", "string", "false", None),
+        (1, "position", "array", "[1.0,{}]", None),
+        (1, "x", "double", None, 2.5),
+    ]
+    assert flat_records_table(warehouse).read().count() == 3
+    assert bag(warehouse.quarantine("app_event_files").read(), "file_path") == {("2.json",): 1}
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+def test_discovery_finds_every_value_that_python_does(spark, request, tables):
+    def names(fields, prefix=""):
+        for name, value in fields.items():
+            if isinstance(value, dict):
+                yield from names(value, f"{prefix}{name}_")
+            elif value is not None:
+                yield prefix + name
+
+    data_dir = request.getfixturevalue(tables)
+    expected = {
+        (path, position, name)
+        for path, _, content in read_table(spark, data_dir, "app_event_files").collect()
+        if records_by_python(content or "")
+        for position, fields in enumerate(json.loads(content))
+        for name in names(fields)
+    }
+    cells = flatten_discovered_fields(spark, data_dir)
+    assert bag(cells, "file_path", "position", "column_name") == Counter(expected)
+
+
+def test_a_repeat_is_skippable_only_if_nothing_overrode_it_and_its_batch_is_the_same(spark):
+    def sent(name, hour, key, verb):
+        delivery = record(key, f"{MONDAY} 10:00:00.0", verb=verb)
+        return event_file(f"hub/{name}.json", f"{TUESDAY} 0{hour}:00", delivery)
+
+    files = [
+        sent(f"{MONDAY}_first", 1, "a", "old"),
+        sent(f"{MONDAY}_amended", 2, "a", "new"),
+        sent(f"{MONDAY}_taken-back", 3, "a", "old"),
+        sent("misnamed", 4, "b", "old"),
+        sent(f"{MONDAY}_renamed", 5, "b", "old"),
+        sent(f"{MONDAY}_copy", 6, "a", "old"),
+    ]
+    skippable = pairs(redeliveries(frame(spark, "event_files", files)), "file_path", "first_path")
+    assert skippable == {files[-1]["file_path"]: files[0]["file_path"]}
+
+
+def test_every_cause_of_a_held_day_has_a_row(spark):
+    on_time, late = record("a", f"{MONDAY} 10:00:00.0"), record("b", f"{MONDAY} 23:00:00.0")
+    files = [
+        event_file(f"hub/{MONDAY}_a.json", TUESDAY, on_time),
+        event_file(f"hub/{TUESDAY}_a.json", TUESDAY, late, record("c", f"{TUESDAY} 10:00:00.0")),
+    ]
+    report = reconcile_senders(
+        frame(spark, "event_files", files),
+        manifest(spark, {MONDAY: 2, TUESDAY: 1, "2023-01-04": 3}),
+        frame(spark, "fact_events", [event("c", TUESDAY)] * 2),
+    )
+    assert bag(report, "batch_id", "sender", "status", "day_difference") == Counter(
+        [
+            (MONDAY, "hub", "LATE", -1),
+            (TUESDAY, "hub", "MATCH", 1),
+            (TUESDAY, None, "STORED_SURPLUS", 1),
+            ("2023-01-04", "hub", "MISSING", -3),
+        ]
+    )
+
+
 def test_landing_a_file_again_replaces_its_rows_and_no_others(warehouse):
     first = [record("a", f"{MONDAY} 10:00:00.0"), record("stray", f"{TUESDAY} 10:00:00.0")]
     land(
@@ -122,7 +245,7 @@ def test_an_unreadable_file_is_kept_and_reported(warehouse, caplog):
     assert land(warehouse, broken) == []
     rejected = warehouse.rejected_records.read()
     assert pairs(rejected, "reason", "unreadable_content") == {"UNREADABLE_FILE": '[{"id": '}
-    assert "UNREADABLE_FILE" in caplog.text
+    assert "1 unreadable files and unfit records" in caplog.text
 
 
 def test_record_numbers_rise_with_landing_also_after_imported_rows(spark, warehouse):

@@ -1,6 +1,5 @@
 """What loads leave behind in the warehouse: published, held, quarantined and recorded."""
 
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -8,7 +7,7 @@ from threading import Barrier
 
 import pytest
 
-from slatehouse.plans.loading import publish, queries, raw, staged, upkeep
+from slatehouse.plans.loading import amendments, nightly, publish, queries, raw, staged, upkeep
 from slatehouse.plans.reports import summaries
 from slatehouse.sources.branch import Branch, open_branches
 from tests.support import (
@@ -20,31 +19,15 @@ from tests.support import (
     frame,
     manifest,
     pairs,
+    raw_rows,
     record,
+    staged_rows,
     write_tables,
 )
 
 MON, TUE, WED = "2023-01-02", "2023-01-03", "2023-01-04"
 
 
-def raw_rows(spark, *rows):
-    """Raw events from (id, batch, time as sent)."""
-    named = [
-        dict(record_no=no, id=key, batch_id=day, batch_date=day, time_stamp=time)
-        for no, (key, day, time) in enumerate(rows)
-    ]
-    return frame(spark, "raw_events", named)
-
-
-def staged_rows(spark, *rows):
-    """Staged events from (branch, id, day); the verb names the branch."""
-    named = [
-        event(key, day, stage_no=no, branch_name=branch, verb=branch)
-        for no, (branch, key, day) in enumerate(rows)
-    ]
-    return frame(spark, "staged_events", named)
-
-
 def ingest(warehouse, expected, *files):
     spark = warehouse.spark
     declared = None if expected is None else manifest(spark, expected)
@@ -212,8 +195,9 @@ def test_loads_that_race_for_one_day_lose_no_update(spark, warehouse, monkeypatc
         list(pool.map(lambda rows: raw.load_raw(warehouse, rows, None), deliveries))
     assert len(attempts) >= 5
     assert published_ids(warehouse) == ["a", "b", "c"]
-    versions = (warehouse.fact.version(number) for number in (1, 2, 3))
-    assert [warehouse.fact.read(version=version).count() for version in versions] == [1, 2, 3]
+    for left in (2, 1):
+        warehouse.fact.revert()
+        assert warehouse.fact.read().count() == left
 
 
 def test_an_overtaken_ingest_does_not_put_back_an_older_delivery(warehouse, monkeypatch):
@@ -259,6 +243,70 @@ def test_a_restart_finishes_the_unrecorded_batch_and_skips_finished_ones(spark,
     assert pairs(warehouse.batch_status.read(), "branch_name", "row_count") == {"x": 2, "y": 2}
 
 
+def test_the_first_publish_of_a_run_is_one_batch_after_the_held_ones_before_it(spark, warehouse):
+    rows = staged_rows(spark, ("w", "a", WED), ("x", "b", TUE), ("y", "c", MON), ("z", "d", WED))
+
+    def stop(days):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        staged.publish_in_order(warehouse, rows, manifest(spark, {MON: 1, TUE: 1, WED: 9}), stop)
+    assert published_ids(warehouse) == ["b"]
+    assert pairs(warehouse.batch_status.read(), "branch_name", "status") == {"w": "HELD"}
+
+
+def test_a_second_merge_labels_the_rows_of_the_first_as_kept(spark, warehouse):
+    staged.merge_staged(warehouse, staged_rows(spark, ("x", "a", MON), ("x", "b", MON)))
+    warehouse.table("staged_events").overwrite(staged_rows(spark, ("y", "b", MON), ("y", "c", MON)))
+    actions = pairs(queries.merge_upsert_events(spark, warehouse.location), "id", "action")
+    assert actions == {"a": "KEPT", "b": "UPDATED", "c": "INSERTED"}
+    assert "action" not in warehouse.fact.read().columns
+
+
+def test_an_unchanged_redelivery_rewrites_no_day(spark, warehouse):
+    files_after = []
+    for name in ("first", "again"):
+        delivery = event_file(f"{MON}_{name}.json", TUE, record("a", f"{MON} 08:00:00.0"))
+        raw.ingest_increment(warehouse, frame(spark, "event_files", [delivery]))
+        files_after.append(warehouse.fact.read().inputFiles())
+    assert files_after[0] == files_after[1] != []
+
+
+def test_an_amendment_withdraws_and_moves_events_but_a_broken_one_does_not(spark, warehouse):
+    def upload(no, *keys_and_days):
+        records = (record(key, f"{day} 08:00:00.0") for key, day in keys_and_days)
+        return event_file(f"{MON}_a.json", WED, *records) | {"upload_no": no}
+
+    def reload(expected, *uploads):
+        rows, declared = frame(spark, "file_uploads", uploads), manifest(spark, expected)
+        statuses = amendments.reload_amended(warehouse, rows, declared, LOAD_TIME)
+        return pairs(statuses, "batch_date", "status")
+
+    assert reload({MON: 2}, upload(1, ("a", MON), ("b", MON))) == {MON: "PUBLISHED"}
+    # The broken document is made up for this test.
+    broken = upload(3) | {"content": '[{"id": '}
+    statuses = reload({MON: 0, TUE: 1, WED: 4}, upload(2, ("a", TUE)), broken)
+    assert statuses == {MON: "EMPTIED", TUE: "PUBLISHED", WED: "EMPTY"}
+    assert pairs(warehouse.fact.read(), "id", "batch_date") == {"a": TUE}
+    assert bag(warehouse.quarantine("file_uploads").read(), "upload_no") == {(3,): 1}
+
+
+def test_a_held_day_is_released_by_a_later_night_with_its_latest_deliveries(spark, warehouse):
+    def night(name, *keys):
+        records = (record(key, f"{MON} 08:00:00.0", verb=name) for key in keys)
+        files = frame(spark, "event_files", [event_file(f"{name}_a.json", name, *records)])
+        statuses = nightly.load_night(warehouse, files, manifest(spark, {MON: 3}), LOAD_TIME, name)
+        return pairs(statuses, "status", "source_rows")
+
+    held = nightly.held_events_table(warehouse)
+    assert night(TUE, "a", "b", None) == {"HELD": 2}
+    assert (published_ids(warehouse), held.partitions()) == ([], {MON})
+    assert night(WED, "b", "c") == {"RELEASED": 3}
+    assert pairs(warehouse.fact.read(), "id", "verb") == {"a": TUE, "b": WED, "c": WED}
+    assert (held.partitions(), open_branches(warehouse.fact)) == (set(), [])
+    assert bag(warehouse.rejected_records.read(), "reason") == {("NO_ID",): 1}
+
+
 def test_an_insert_only_merge_rewrites_no_file(spark, warehouse):
     warehouse.fact.overwrite(frame(spark, "fact_events", [event("a", MON, verb="kept")]))
     before = set(warehouse.fact.read().inputFiles())
@@ -309,14 +357,6 @@ def test_upkeep_rewrites_only_the_days_that_need_it(spark, warehouse):
     assert pairs(warehouse.fact.read(), "id", "verb") == dict.fromkeys("abc", "opened")
 
 
-def test_a_time_bounded_read_opens_no_earlier_day(spark, warehouse):
-    times = [f"{MON} 23:59:59", f"{TUE} 00:00:00", f"{TUE} 12:00:00", f"{WED} 00:00:00"]
-    events = frame(spark, "fact_events", [event(time, time) for time in times])
-    recent = upkeep.read_since(upkeep.store_by_event_day(warehouse, events), at(times[2]))
-    assert bag(recent, "id") == Counter([(times[2],), (times[3],)])
-    assert not any(f"={MON}" in path for path in recent.inputFiles())
-
-
 def test_a_summary_refresh_replaces_only_the_merged_days(spark, warehouse):
     warehouse.fact.overwrite(frame(spark, "fact_events", [event("a", MON), event("b", TUE)]))
     summary = summaries.daily_summary_table(warehouse)

@@ -14,7 +14,7 @@ from slatehouse.operators import keyed, ordering, shape
 from slatehouse.operators.graph import connected_components, page_rank
 from slatehouse.operators.intervals import join_valid_versions, timeline
 from slatehouse.operators.merge import merge
-from slatehouse.operators.overlap import shared_holders
+from slatehouse.operators.overlap import shared_holders, with_holders
 from slatehouse.operators.sessions import activity_spans, merge_spans
 from tests.support import at, bag, frame, pairs
 
@@ -62,11 +62,6 @@ def test_latest_per_key_keeps_whole_rows_with_their_nulls(spark):
     assert bag(latest) == Counter([("a", 2, None), (None, 1, "z")])
 
 
-def test_distinct_values_fails_rather_than_return_a_part(spark):
-    with pytest.raises(ValueError, match="too many"):
-        keyed.distinct_values(spark.range(keyed.MAX_LISTED_VALUES + 1), "id")
-
-
 @pytest.mark.parametrize(("update", "insert"), list(product([True, False], repeat=2)))
 def test_merge_overwrites_with_nulls_and_keeps_repeats(spark, update, insert):
     target = frame(spark, "key string, v int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
@@ -201,8 +196,7 @@ def test_timeline_gives_each_event_one_version_and_the_number_of_valid_ones(
     assert bag(joined, "no", "sk", "matches") == Counter(expected)
 
 
-@pytest.mark.parametrize("page_size", [2, 64])
-def test_shared_holders_count_intersections(spark, page_size):
+def test_shared_holders_count_intersections(spark):
     pick, catalogue = random.Random(5), ["a", "b", "c", "", "unheld"]
     rows = [(pick.randrange(60), pick.choice(catalogue[:-1])) for _ in range(150)]
     holders = {item: {holder for holder, held in rows if held == item} for item in catalogue}
@@ -211,7 +205,7 @@ def test_shared_holders_count_intersections(spark, page_size):
         for a, b in product(catalogue[:-1], repeat=2)
     ]
     holdings = frame(spark, "who int, item string", rows)
-    assert bag(shared_holders(holdings, ["who"], "item", catalogue, page_size)) == Counter(expected)
+    assert bag(with_holders(shared_holders(holdings, ["who"], "item"))) == Counter(expected)
 
 
 def test_components_follow_long_chains_hubs_and_cycles(spark):

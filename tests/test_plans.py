@@ -15,9 +15,10 @@ from slatehouse.operators.ordering import number_within, with_neighbours
 from slatehouse.plans.reports import queries as reports
 from slatehouse.session import temporary_settings
 from slatehouse.sources.datasets import working_copy
-from slatehouse.sources.scratch import new_scratch_path
+from slatehouse.sources.scratch import shared_root
 from slatehouse.sources.table import Table
-from slatehouse.streaming.increments import for_each_increment, replay
+from slatehouse.streaming.backfill import run_in_slices
+from slatehouse.streaming.increments import for_each_increment
 
 ROWS = 60_000
 
@@ -89,7 +90,7 @@ def test_a_hot_partition_is_written_by_many_tasks_also_in_a_stream(spark, skewed
     def store(stream):
         return for_each_increment(stream, str(tmp_path / "progress"), table.append)
 
-    replay(rows, F.lit(0), store, increments=1)
+    run_in_slices(rows, store, "time_stamp", slices=1)
     assert largest_share(table.read(), F.input_file_name()) < 0.25
 
 
@@ -114,8 +115,9 @@ def test_no_result_needs_a_cross_join_or_python(spark, messy_dir, name):
 def test_a_weekly_report_scans_only_its_days_and_columns(spark, messy_dir):
     warehouse = working_copy(spark, messy_dir, "fact_events", "dim_product", partition_exports=True)
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = plan_of(reports.active_users_by_product(spark, warehouse.location, prune_days=True))
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2023-01-25", plan)
+        report = reports.active_users_by_product(spark, warehouse.location)
+        plan = plan_of(report)
+    assert min(re.findall("event_day=([^/]+)", " ".join(report.inputFiles()))) == "2023-01-25"
     assert "GreaterThanOrEqual(time_stamp,2023-01-25T00:00)" in plan
     assert "ReadSchema: struct<user_id:string,product:string,time_stamp:timestamp_ntz>" in plan
 
@@ -133,6 +135,6 @@ def cluster_session(settings):
 
 def test_a_cluster_works_in_its_shared_folder_or_not_at_all():
     configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert new_scratch_path(configured, "feed").startswith("hdfs:///shared/feed-")
+    assert shared_root(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_scratch_path(cluster_session({}), "feed")
+        shared_root(cluster_session({}))

@@ -1,8 +1,13 @@
 """What the comparison with SQL can't see: row order, and parameters other than the defaults."""
 
+from pathlib import Path
+
 import pytest
 
-from slatehouse.functions.times import END_OF_TIME
+from slatehouse import Warehouse
+from slatehouse.catalog import all_queries
+from slatehouse.functions.times import END_OF_TIME, before
+from slatehouse.plans.loading import upkeep
 from slatehouse.plans.reports import activity, queries
 from tests.support import at, bag, event, frame, pairs
 
@@ -28,16 +33,57 @@ def test_reports_come_in_their_stated_order(spark, messy_dir, query, order):
     assert len(set(places)) > 1 and places == sorted(places)
 
 
-def test_a_month_back_from_the_31st_ends_on_the_last_day_of_february(spark):
-    times = ["2023-02-27 23:59:59.999999", "2023-02-28", "2023-04-01", "2999-01-01"]
-    events = frame(spark, "fact_events", [event(time, time) for time in times])
+def test_a_month_back_from_the_31st_ends_on_the_last_day_of_february(spark, warehouse):
+    times = ["0001-01-01", "2023-02-27 23:59:59.999999", "2023-02-28", "2023-04-01", "9999-12-31"]
+    warehouse.fact.overwrite(frame(spark, "fact_events", [event(time, time) for time in times]))
+
+    def ids(*period):
+        return sorted(key for (key,) in bag(warehouse.fact.read_between(*period), "id"))
+
+    start = before(at("2023-03-31"), months=1)
+    assert ids(start) == times[2:]
+    assert ids(start, at("2023-04-01")) == times[2:3]
+    assert ids(None, start) == times[:2]
+
+
+@pytest.fixture(scope="module")
+def without_old_files(spark, tmp_path_factory):
+    """A warehouse with a misfiled user, in which the files of an old day can't be read."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("pruned")))
+    misfiled = event("a", "2023-01-30", user_id="u", product="art", batch_date="2001-01-01")
+    events = [misfiled] * 6 + [event("b", "2001-01-01")]
+    warehouse.fact.overwrite(frame(spark, "fact_events", events))
+    products = frame(spark, "dim_product", [{"product_sk": 1, "product_name": "art"}])
+    upkeep.bootstrap(warehouse, {"dim_product": products})
+    for name in ("raw_events", "batch_manifest"):
+        warehouse.table(name).overwrite(frame(spark, name, []))
+    (old,) = Path(warehouse.fact.path).rglob("event_day=2001-01-01/*.parquet")
+    # The damage is made up for these tests.
+    old.write_text("not Parquet")
+    return warehouse.location
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("active_users_by_product", [("art", 1)]),
+        ("events_per_user_product", [("u", "art", 6)]),
+        ("events_by_user_verb_object", [("u", None, None, None, 6)]),
+        ("top_users_by_product", [("art", 1, "u", 6)]),
+        ("week_over_week_activity", [("art", 6, 0, 0, 1, 0)]),
+        ("active_users_after_load", []),
+        ("predict_disengaged_users", []),
+    ],
+)
+def test_a_report_opens_no_earlier_day_and_counts_misfiled_rows(
+    spark, without_old_files, name, expected
+):
+    assert all_queries()[name](spark, without_old_files).collect() == expected
 
-    def ids(**window):
-        return sorted(key for (key,) in bag(activity.recent(events, **window), "id"))
 
-    assert ids(as_of=at("2023-03-31"), months=1) == times[1:]
-    assert ids(as_of=at("2023-03-31"), months=1, until=at("2023-04-01")) == times[1:2]
-    assert ids(days=7) == times[3:]
+def test_the_forecast_opens_no_earlier_day_and_counts_misfiled_rows(spark, without_old_files):
+    forecast = all_queries()["forecast_batch_volume"](spark, without_old_files)
+    assert pairs(forecast, "event_date", "actual_rows")[at("2023-01-30").date()] == 6
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from slatehouse.catalog import all_queries, expected_sql
 from slatehouse.functions.times import END_OF_TIME
 from slatehouse.schemas import SCHEMAS
 from slatehouse.sources.table import Table
-from slatehouse.streaming import activity, dedupe, increments, ingest, users
+from slatehouse.streaming import activity, backfill, dedupe, ingest, users
 from tests.support import (
     assert_matches_sql,
     at,
@@ -28,15 +28,14 @@ DAY = "2023-01-02"
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add rows to a feed and let the jobs catch up, each from its checkpoint."""
+    """Add rows to a feed and let a job catch up from its checkpoint."""
 
-    def run(table, rows, *jobs):
+    def run(table, rows, job):
         feed = str(tmp_path / "feed")
         frame(spark, table, rows).write.mode("append").parquet(feed)
-        for job in jobs:
-            stream = spark.readStream.schema(SCHEMAS[table]).parquet(feed)
-            query = job(stream).trigger(availableNow=True).start()
-            query.awaitTermination()
+        stream = spark.readStream.schema(SCHEMAS[table]).parquet(feed)
+        query = job(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
         return query.lastProgress
 
     return run
@@ -54,7 +53,7 @@ def raw(no, key, day=DAY, landed=DAY):
 @pytest.fixture(scope="module")
 def crash_drills(request, spark, messy_dir):
     """Each stream in four increments, crashing right after its first change to each table."""
-    real_commit, real_drain, crashed = Table._commit, increments.drain, set()
+    real_commit, real_drain, crashed = Table._commit, backfill.drain, set()
 
     def commit_then_crash(table, *change):
         real_commit(table, *change)
@@ -77,7 +76,7 @@ def crash_drills(request, spark, messy_dir):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_commit", commit_then_crash)
-        patch.setattr(increments, "drain", drain_until_done)
+        patch.setattr(backfill, "drain", drain_until_done)
         return run_side_by_side(request, drill)
 
 
@@ -141,16 +140,78 @@ def test_a_batch_goes_from_waiting_to_complete_to_over(spark, warehouse, deliver
 
 
 def test_a_lateness_limit_bounds_the_state_and_survives_a_wrong_clock(warehouse, deliver):
-    jobs = [
-        lambda rows: dedupe.quarantine_refused(rows, warehouse, timedelta(days=2)),
-        lambda rows: dedupe.dedupe_within(rows, warehouse, timedelta(days=2)),
-    ]
+    def job(rows):
+        return dedupe.dedupe_within(rows, warehouse, timedelta(days=2))
+
     later = "2023-02-01"
-    deliver("raw_events", [raw(1, "a"), raw(2, "a"), raw(3, "clock", "2030-01-01")], *jobs)
-    deliver("raw_events", [raw(4, "a"), raw(5, "b")], *jobs)
-    progress = deliver("raw_events", [raw(6, "a", DAY, later), raw(7, "c", later, later)], *jobs)
+    deliver("raw_events", [raw(1, "a"), raw(2, "a"), raw(3, "clock", "2030-01-01")], job)
+    deliver("raw_events", [raw(4, "a"), raw(5, "b")], job)
+    progress = deliver("raw_events", [raw(6, "a", DAY, later), raw(7, "c", later, later)], job)
     passed = dedupe.first_deliveries_table(warehouse).read()
     assert bag(passed, "record_no") == Counter([(1,), (5,), (7,)])
     refused = pairs(warehouse.quarantine("raw_events").read(), "record_no", "reason")
     assert refused == {3: "FUTURE_TIME", 6: "TOO_LATE"}
     assert progress.stateOperators[0].numRowsTotal == 1
+
+    # This one landed on time, but is read after its day has been forgotten.
+    deliver("raw_events", [raw(8, "overtaken")], job)
+    assert pairs(warehouse.quarantine("raw_events").read(), "record_no", "reason")[8] == "TOO_LATE"
+    assert dedupe.first_deliveries_table(warehouse).read().count() == 3
+
+
+def crowd(count):
+    return [event("e", f"{DAY} 10:00", user_id=str(no), product="p") for no in range(count)]
+
+
+def profiles(grade, day, count, first_no):
+    return [
+        dict(change_id=first_no + no, user_id=str(no), grade_level=grade, changed_at=at(day))
+        for no in range(count)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "source", "history", "one_more", "entries"),
+    [
+        (activity.track_sessions, activity.sessions_table, "fact_events", crowd(300), crowd(1), 2),
+        (
+            activity.flag_active_users,
+            activity.weekly_activity_table,
+            "fact_events",
+            crowd(300),
+            crowd(1),
+            2,
+        ),
+        (
+            users.maintain_versions,
+            users.live_users_table,
+            "user_changes",
+            profiles("K", DAY, 300, first_no=0),
+            profiles("1", "2023-02-01", 1, first_no=300),
+            3,
+        ),
+    ],
+)
+def test_one_event_writes_a_few_rows_however_many_are_stored(
+    warehouse, deliver, job, result, source, history, one_more, entries
+):
+    table = result(warehouse)
+    deliver(source, history, lambda rows: job(rows, warehouse))
+    earlier_files = set(table.read().inputFiles())
+    deliver(source, one_more, lambda rows: job(rows, warehouse))
+    assert earlier_files < set(table.read().inputFiles())
+    assert table.entries.read().count() == 300 + entries
+
+    rows = sorted(table.read().collect(), key=str)
+    table.fold()
+    assert sorted(table.read().collect(), key=str) == rows
+    assert table.entries.read().count() == len(rows)
+
+
+def test_a_folder_of_files_is_streamed_from_where_it_is(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(backfill, "run_in_slices")
+    events = frame(spark, "fact_events", crowd(1) * 9).repartition(3)
+    events.write.parquet(str(tmp_path / "fact_events.parquet"))
+    flagged = STREAMS["stream_weekly_active_users"](spark, str(tmp_path), increments=3)
+    assert pairs(flagged, "user_id", "event_count") == {"0": 9}
+    assert len(flagged.inputFiles()) == 3

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from slatehouse.functions.times import utc_now
 from slatehouse.operators.merge import Merged, merge_into, update_table
-from slatehouse.plans.loading.history import changes_since, unused_folders
-from slatehouse.plans.loading.upkeep import compact
+from slatehouse.plans.loading.upkeep import compact, unused_folders
 from slatehouse.schemas import TEXT
+from slatehouse.session import temporary_settings
 from slatehouse.sources.branch import Branch, drop_idle_branches, new_branch_name, open_branches
 from slatehouse.sources.folders import Folder
 from slatehouse.sources.scratch import temporary_table
-from slatehouse.sources.table import Increment, Table, WriteConflict
+from slatehouse.sources.table import SINGLE_WRITER_SETTING, Table, WriteConflict
+from slatehouse.sources.versions import Increment
 from tests.support import at, bag, frame
 
 SCHEMA = "v int, day string"
@@ -77,9 +78,11 @@ def test_a_merge_touches_only_the_partitions_of_its_source(table, rows):
         merge_into(table, rows(), ["v"])
 
 
-def test_a_merge_rewrites_a_partition_only_to_update_it(table, rows):
+def test_a_merge_rewrites_a_partition_only_to_change_a_value(spark, table):
     monday, tuesday = (set(table.read([day]).inputFiles()) for day in ("mon", "tue"))
-    merge_into(table, rows((5, "mon"), (2, "tue")), ["v", "day"])
+    source = [(1, "mon", None), (5, "mon", "new"), (2, "tue", "changed")]
+    source = frame(spark, f"{SCHEMA}, note string", source)
+    merge_into(table.with_columns(note=TEXT), source, ["v", "day"])
     files = set(table.read().inputFiles())
     assert values(table) == [1, 2, 5]
     assert monday < files and tuesday.isdisjoint(files)
@@ -131,27 +134,44 @@ def test_compaction_joins_scattered_partitions_and_changes_no_row(table, rows):
         compact(table)
     assert (values(table), table.version().number) == ([1, 2, 3, 3], before + 1)
     assert table.read(["mon"]).inputFiles() == monday
-    assert table.version().folders_per_partition() == {"mon": 1, "tue": 1}
-    assert changes_since(table, before).isEmpty()
+    assert len(table.read(["tue"]).inputFiles()) == 1
 
 
-def test_changes_are_net_and_read_from_changed_folders_only(table, rows):
-    table.replace_partitions(rows((3, "tue"), (3, "tue")))
-    table.append(rows((4, "wed")))
-    table.revert()
-    changes = changes_since(table, 1)
-    assert bag(changes) == Counter([(2, "tue", -1), (3, "tue", 2)])
-    assert not any("=mon" in path for path in changes.inputFiles())
+def test_compaction_goes_by_the_size_of_files_and_not_by_the_number_of_writes(spark, table, rows):
+    def spread(day, count, files):
+        return spark.range(count, numPartitions=files).selectExpr("hash(id) v", f"'{day}' day")
+
+    table.overwrite(spread("mon", 25, files=25), sizes={"mon": 25})
+    table.append(spread("tue", 20_000, files=1))
+    (large,) = table.read(["tue"]).inputFiles()
+    table.append(rows((1, "tue")))
+    assert compact(table, small_bytes=10_000) == ["mon"]
+    assert len(table.read(["mon"]).inputFiles()) == 1
+    table.append(rows((2, "tue")))
+    assert compact(table, small_bytes=10_000) == ["tue"]
+    assert len(table.read(["tue"]).inputFiles()) == 2 and large in table.read().inputFiles()
+    assert table.read().count() == 20_027
+
+
+def test_a_store_without_exclusive_names_takes_only_a_declared_single_writer(
+    spark, table, rows, monkeypatch
+):
+    monkeypatch.setattr(Folder, "has_exclusive_names", lambda _: False)
+    with pytest.raises(WriteConflict, match=SINGLE_WRITER_SETTING):
+        table.append(rows((3, "mon")))
+    with temporary_settings(spark, {SINGLE_WRITER_SETTING: "true"}):
+        table.append(rows((4, "mon")))
+    assert values(table) == [1, 2, 4]
 
 
-def test_folders_are_unused_once_no_kept_version_or_open_branch_lists_them(table, rows):
+def test_folders_are_unused_once_no_undo_or_open_branch_needs_them(table, rows):
     (first_tuesday,) = (path for name, path in table.stored_folders().items() if "=tue" in name)
     branch = Branch.create(table, "load")
     table.replace_partitions(rows((3, "tue")))
-    assert unused_folders(table, keep_versions=1) == []
+    assert unused_folders(table, undo_steps=0) == []
     branch.drop()
-    assert unused_folders(table, keep_versions=2) == []
-    assert unused_folders(table, keep_versions=1) == [first_tuesday]
+    assert unused_folders(table, undo_steps=1) == []
+    assert unused_folders(table, undo_steps=0) == [first_tuesday]
 
 
 def test_a_temporary_table_is_removed_also_after_an_error(rows):
@@ -196,11 +216,12 @@ def test_an_increment_is_taken_only_once(table, rows):
     assert values(table) == [1, 2, 7, 7, 7]
 
 
-def test_added_columns_are_null_in_older_rows(table, rows):
+def test_added_columns_are_null_in_older_rows_and_survive_other_writers(table, rows):
     wider = table.with_columns(note=TEXT)
     wider.append(rows((3, "mon")).withColumn("note", F.lit("new")))
-    assert bag(wider.read(["mon"]), "v", "note") == Counter([(1, None), (3, "new")])
-    assert table.read().columns == ["v", "day"]
+    table.rewrite(lambda stored: stored.withColumn("v", -F.col("v")), ["mon"])
+    table.append(rows((4, "mon")))
+    assert bag(table.read(["mon"]), "v", "note") == Counter([(-1, None), (-3, "new"), (4, None)])
 
 
 def test_only_one_of_many_writers_gets_a_file_name(spark, tmp_path):
