@@ -1,7 +1,7 @@
 """Score the quality of a text by which of two Zstandard dictionaries compresses it better.
 
 One dictionary is built from good text and one from bad. A text's margin is the difference of its
-two compressed sizes over their sum. A logistic curve (Platt, 1999), fitted to labelled documents
+two compressed sizes over its own. A logistic curve (Platt, 1999), fitted to labelled documents
 that the dictionaries have not seen, turns the margin into the probability that the text is good.
 """
 
@@ -40,7 +40,7 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     sample: SampleBound = SampleBound(texts_per_label=2000, characters=8_000_000),
-    dictionary_bytes: int = 1 << 16,
+    dictionary_bytes: int = 1 << 18,
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality``), where 1 is good and 0 is bad.
 
@@ -84,7 +84,7 @@ def _margin_function(model: QualityModel) -> TextFunction:
     def margin(text: str) -> float:
         windows = _windows(text)
         good, bad = (sum(len(pack(window)) for window in windows) for pack in (with_good, with_bad))
-        return (bad - good) / (bad + good) if windows else 0.0
+        return (bad - good) / max(sum(map(len, windows)), 1)
 
     return lambda texts: {"margin": list(map(margin, texts))}
 

@@ -32,12 +32,15 @@ def sample_texts(documents: DataFrame, labels: DataFrame, bound: SampleBound) ->
 
     budget, length = bound.characters // max(counts.count(), 1), F.length("text")
     texts = documents.select("doc_id", "text").join(join_side(chosen.drop("ids")), "doc_id")
-    texts = texts.distinct().withColumn("length", F.when(length.between(1, budget), length))
-    so_far = F.sum("length").over(Window.partitionBy("label").orderBy("place", "text"))
-    texts = texts.withColumn("fits", F.col("length").isNotNull() & (so_far <= budget)).where("fits")
-    sample: dict = {}
-    for label, _, text in sorted(texts.select("label", "place", "text").collect()):
-        sample.setdefault(label, []).append(text)
+    with temporary_table(texts.withColumn("length", length)) as texts:
+        texts = texts.where(F.col("length").between(1, budget))
+        so_far = F.sum("length").over(Window.partitionBy("label").orderBy("place"))
+        fitting = texts.select("label", "place", so_far.alias("so_far"))
+        fitting = fitting.where(F.col("so_far") <= budget)
+        rows = texts.join(fitting, ["label", "place"], "left_semi").select("label", "place", "text")
+        sample: dict = {}
+        for label, _, text in sorted(set(rows.collect())):
+            sample.setdefault(label, []).append(text)
     return sample
 
 
