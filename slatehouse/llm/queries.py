@@ -99,8 +99,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that no other continues, as ChatML with the assistant's spans."""
-    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    """The conversations that no other continues, as ChatML, with the assistant's spans as JSON."""
+    rendered = format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    return rendered.withColumn("trained_spans", F.to_json("trained_spans"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
