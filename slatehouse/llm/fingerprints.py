@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatehouse.llm.batches import lists, text_function, text_slices
-from slatehouse.llm.edit_embedding import END, SAMPLES, WALKS, at_level, embed, level_of
+from slatehouse.llm.edit_embedding import SAMPLES, WALKS, at_level, embed, level_of
 from slatehouse.llm.linking import BLOCK_DOCUMENTS, similarity_classes
 from slatehouse.llm.words import mix
 from slatehouse.sources.shipping import ship_library

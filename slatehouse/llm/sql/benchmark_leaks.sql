@@ -10,7 +10,7 @@ WITH texts AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, item_id, is_item,
-        unnest([array_to_string(words[no : no + 4], ' ') FOR no IN range(1, len(words) - 3)]) AS shingle
+        unnest([words[no : no + 4] FOR no IN range(1, len(words) - 3)]) AS shingle
     FROM texts
 ),
 items AS (

@@ -26,8 +26,9 @@ written AS (
 ),
 placed AS (
     SELECT *,
-        sum(length(head || body) + 1) OVER (PARTITION BY conv_id, part ORDER BY position) - 1 AS stop
+        sum(length(head || body) + 1) OVER so_far - 1 AS stop
     FROM written
+    WINDOW so_far AS (PARTITION BY conv_id, part ORDER BY position)
 )
 SELECT conv_id, part, CAST(count(*) AS INTEGER) AS n_turns,
     string_agg(head || body || chr(10), '' ORDER BY position) AS text,

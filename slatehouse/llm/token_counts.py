@@ -88,7 +88,8 @@ class PieceCounter:
                 best[end], pieces[end] = total, pieces[start] + 1
                 if score == self._unknown_score:
                     if self._byte_fallback:
-                        pieces[end] = pieces[start] + len(text[last].encode())
+                        spelled = text[last].replace(" ", _SPACE_MARK)
+                        pieces[end] = pieces[start] + len(spelled.encode())
                     elif unknown_until == start:
                         pieces[end] = pieces[start]
                     unknown_until = end

@@ -22,9 +22,7 @@ def test_only_maximal_conversations_stay_however_they_are_cut_into_parts(spark,
         turn = (pick.choice(["user", "assistant"]), pick.choice("abc"))
         earlier = pick.choice(logs[-8:])
         logs.append(pick.choice([[*earlier, turn], [*earlier, turn], earlier[::-1] or [turn]]))
-    rows = [
-        (no, 3 * place - no, *turn) for no, turns in enumerate(logs) for place, turn in enumerate(turns)
-    ]
+    rows = [(no, 3 * at - no, *turn) for no, log in enumerate(logs) for at, turn in enumerate(log)]
     expected = {
         logs.index(turns): rendered(turns)
         for turns in logs

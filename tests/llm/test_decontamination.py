@@ -7,7 +7,7 @@ from slatehouse.catalog import expected_sql
 from slatehouse.llm.decontamination import drop_contaminated, find_leaks, signature_bits
 from slatehouse.llm.queries import benchmark_leaks
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, shingles, words
-from tests.support import bag, frame
+from tests.support import assert_matches_sql, bag, frame
 
 ITEMS = "item_id long, text string"
 

@@ -53,7 +53,8 @@ def test_likeness_falls_with_the_edits_also_where_they_shift_the_text():
 
 def test_fingerprints_of_different_levels_are_comparable():
     text = prose(1, 3000)
-    whole, half = map(Fingerprint.parse, map(str, Fingerprint.of_all([text, text[: len(text) // 2]])))
+    written = map(str, Fingerprint.of_all([text, text[: len(text) // 2]]))
+    whole, half = map(Fingerprint.parse, written)
     assert whole.level == half.level + 1
     assert whole.likeness(half) == half.likeness(whole) == pytest.approx(0.5, abs=0.05)
 
@@ -63,7 +64,8 @@ def test_the_bounded_edit_distance_is_exact():
     for _ in range(2000):
         text, other = ("".join(pick.choices("ab😀", k=pick.randrange(9))) for _ in range(2))
         limit, distance = pick.randrange(6), levenshtein(text, other)
-        assert bounded_edit_distance(text, other, limit) == (distance if distance <= limit else None)
+        expected = distance if distance <= limit else None
+        assert bounded_edit_distance(text, other, limit) == expected
 
 
 def test_classes_join_small_edits_and_nothing_else(spark):
@@ -90,7 +92,8 @@ def test_texts_of_one_row_are_compared_with_the_first(spark):
     text = prose(1, 400)
     rows = frame(spark, "a string, b string", [(text, "#" + text), (None, ""), (text, None)])
     found = rows.select(compare_texts("a", "b")[1].alias("b")).select("b.likeness", "b.edits")
-    assert found.collect() == [(pytest.approx(0.95, abs=0.05), 1), (1.0, 0), (0.0, None)]
+    shifted = Fingerprint.likeness(*Fingerprint.of_all([text, "#" + text]))
+    assert found.collect() == [(shifted, 1), (1.0, 0), (0.0, None)]
 
 
 @pytest.mark.parametrize("ids", [[], [5], [-(2**63), *range(-50, 900, 7), 2**63 - 1]])

@@ -21,7 +21,8 @@ from tests.support import bag, frame, pairs
 
 @pytest.fixture(scope="module")
 def model():
-    return LanguageModel.train({name: [prose(no, 300, name) for no in range(9)] for name in SYLLABLES})
+    examples = {name: [prose(no, 300, name) for no in range(9)] for name in SYLLABLES}
+    return LanguageModel.train(examples)
 
 
 def test_marginals_and_transition_counts_are_those_of_all_paths():
@@ -49,7 +50,8 @@ def test_evidence_travels_along_a_sticky_chain_and_stops_at_its_end():
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
     truth = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "lang")
-    judged = document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id").toPandas()
+    held_out = document_languages(spark, sample_dir).where("held_out")
+    judged = held_out.join(truth, "doc_id").toPandas()
     assert (judged.lang == judged.lang_pred).mean() > 0.98
 
 
@@ -79,6 +81,7 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 def test_a_model_of_no_language_or_of_one(spark, lang, expected):
     corpus = frame(spark, f"{DOCUMENTS}, lang string", [(1, "kalo", lang), (2, None, "bb")])
     model = fit_language_model(corpus)
-    assert pairs(identify_languages(corpus, model), "doc_id", "lang_pred") == {1: expected, 2: "und"}
+    found = pairs(identify_languages(corpus, model), "doc_id", "lang_pred")
+    assert found == {1: expected, 2: "und"}
     assert bag(keep_identified(corpus, model), "doc_id") == {(1,): 1}
     assert identify_languages(corpus.limit(0), model).isEmpty()

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import chain, combinations, permutations
+from itertools import chain, combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -33,16 +33,16 @@ def test_the_search_keeps_every_item_and_ends_where_no_exchange_helps():
         assert all(sum(own) <= 100 for own in loads)
         for giver, taker in permutations((own for own in loads if sum(own) < 100), 2):
             for given, taken in ((1, 0), (1, 1), (2, 1), (1, 2)):
-                gains = {
-                    sum(a) - sum(b) for a in combinations(giver, given) for b in combinations(taker, taken)
-                }
+                exchanges = product(combinations(giver, given), combinations(taker, taken))
+                gains = {sum(theirs) - sum(own) for theirs, own in exchanges}
                 least = max(sum(giver) - sum(taker), 0)
                 assert not any(least < gain <= 100 - sum(taker) for gain in gains)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_sequences_give_back_the_tokenizers_ids(spark, name):
-    pick, parts = random.Random(2), [*"aB1.'s\n\t   \u00a0\u2003\u3000\x85\x1cé😀", "'ll", "<|endoftext|>"]
+    pick = random.Random(2)
+    parts = [*"aB1.'s\n\t   \u00a0\u2003\u3000\x85\x1cé😀", "'ll", "<|endoftext|>"]
     texts = ["".join(pick.choices(parts, k=pick.randrange(90))) for _ in range(400)]
     texts += [*ODD_TEXTS, prose(1, 30_000), " a" * 63, " a" * 64]
     pieces = tokenize_pieces(documents(spark, texts), tokenizer_file(name), end_id=0, capacity=64)
@@ -63,8 +63,8 @@ def test_sequences_give_back_the_tokenizers_ids(spark, name):
 
 
 def test_the_sample_needs_no_more_sequences_than_its_tokens_do(spark, sample_dir):
-    needed = F.ceil(F.sum("length") / 2048)
-    used, needed = packed_sequences(spark, sample_dir).agg(F.count_distinct("sequence_id"), needed).first()
+    counts = F.count_distinct("sequence_id"), F.ceil(F.sum("length") / 2048)
+    used, needed = packed_sequences(spark, sample_dir).agg(*counts).first()
     assert needed <= used <= needed + 1
 
 
@@ -73,5 +73,6 @@ def test_repeats_null_ids_clashing_columns_and_no_rows(spark):
     corpus = frame(spark, DOCUMENTS, [(1, "a"), (1, "a"), (None, None)])
     pieces = tokenize_pieces(corpus.withColumn("pieces", F.lit(0)), path, end_id=0)
     placed = pack_pieces(pieces.withColumns(dict.fromkeys(("offset", "group", "fill"), F.lit(-1))))
-    assert bag(placed, "doc_id", "offset", "fill") == {(1, 0, -1): 1, (1, 2, -1): 1, (None, 4, -1): 1}
+    expected = {(1, 0, -1): 1, (1, 2, -1): 1, (None, 4, -1): 1}
+    assert bag(placed, "doc_id", "offset", "fill") == expected
     assert pack_pieces(pieces.limit(0)).isEmpty()

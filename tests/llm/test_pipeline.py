@@ -22,11 +22,12 @@ def folder_of(spark, tmp_path):
 
 
 def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder_of):
-    clean, item = {no: prose(no, 200, ("aa", "bb")[no % 2]) for no in range(12)}, prose(99, 30)
+    labels, item = {no: ("aa", "bb")[no % 2] for no in range(12)}, prose(99, 30)
+    clean = {no: prose(no, 200, language) for no, language in labels.items()}
     texts = {no: f"Share this page\n{text}" for no, text in clean.items()}
     texts |= {20: None, 21: "1 + 2", 22: "Share this page", 23: texts[0]}
     texts |= {24: with_changed_words(clean[2], 2, 0), 26: f"{prose(50, 300)} {item}"}
-    rows = [(no, text, ("aa", "bb")[no % 2] if no < 12 else None, None, 0, 7) for no, text in texts.items()]
+    rows = [(no, text, labels.get(no), None, 0, 7) for no, text in texts.items()]
     folder = folder_of(rows + rows[:1], [item, None])
 
     docs, lost = spark.read.parquet(f"{folder}/documents.parquet"), {}
@@ -39,7 +40,8 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder_of)
     assert lost == {"near_dedup": [0, 23, 24], "decontamination": [26]}
     kept = sorted(docs.select("doc_id", "text", "n_chars").collect())
     assert kept == [(no, text, len(text)) for no, text in clean.items()]
-    assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, folder).collect()} == set(clean)
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert {row.doc_id for row in packed.collect()} == set(clean)
 
 
 def test_an_empty_corpus_gives_no_sequence(spark, folder_of):

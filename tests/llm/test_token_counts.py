@@ -34,9 +34,9 @@ def library_counter(vocabulary):
 def test_ties_and_unknown_characters_are_settled_as_the_library_does(byte_fallback):
     pick = random.Random(1)
     for _ in range(150):
-        pieces = {"".join(pick.choices("abé ", k=pick.randint(1, 4))) for _ in range(14)}
+        pieces = {"".join(pick.choices("abé▁", k=pick.randint(1, 4))) for _ in range(14)}
         # Scores that follow the length make many cuts equally good.
-        scores = {it.replace(" ", "▁"): -len(it) - pick.choice([0.0, 0, 1]) for it in sorted(pieces)}
+        scores = {it: -len(it) - pick.choice([0.0, 0, 1]) for it in sorted(pieces)}
         vocabulary = UnigramVocabulary(scores, byte_fallback)
         ours, theirs = PieceCounter(vocabulary).count, library_counter(vocabulary)
         for _ in range(20):
@@ -55,7 +55,8 @@ def test_counts_of_whole_documents_equal_the_librarys(spark, sample_dir, vocabul
 def test_odd_rows_are_counted_as_sentencepiece_does(spark, vocabulary):
     model = SentencePieceProcessor(model_proto=vocabulary.normalizer + AS_UNIGRAM)
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 40)), (9, "twice"), (9, "twice")]
-    counts = count_tokens(frame(spark, DOCUMENTS, rows).withColumn("n_tokens", F.lit(0)), vocabulary)
+    corpus = frame(spark, DOCUMENTS, rows).withColumn("n_tokens", F.lit(0))
+    counts = count_tokens(corpus, vocabulary)
     expected = [(doc_id, len(model.encode(text or ""))) for doc_id, text in rows]
     assert sorted(bag(counts).elements(), key=str) == sorted(expected, key=str)
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
