@@ -57,7 +57,7 @@ def store_flat(warehouse: Warehouse, files: DataFrame) -> None:
 
 
 def stored_cells(warehouse: Warehouse) -> DataFrame:
-    """The flat table with one row per value: a ``number_value`` if double, else a ``text_value``."""
+    """One row per value of the flat table: a ``number_value`` if double, else a ``text_value``."""
 
     def cell(name: str, kind: str, stored_as: str) -> Column:
         value, nothing = F.col(quoted(stored_as)), F.lit(None)

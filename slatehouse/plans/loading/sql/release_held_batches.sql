@@ -39,7 +39,8 @@ arrivals AS (
 audits AS (
     SELECT *,
         (SELECT count(*) FROM fact_events f WHERE f.batch_date = r.batch_date)
-            + (SELECT count(DISTINCT id) FROM arrivals a ANTI JOIN fact_events USING (id, batch_date)
+            + (SELECT count(DISTINCT id)
+               FROM arrivals a ANTI JOIN fact_events USING (id, batch_date)
                WHERE a.batch_date = r.batch_date AND a.run_date <= r.run_date) AS row_count,
         (SELECT CAST(sum(expected_results) AS BIGINT) FROM batch_manifest
          WHERE batch_id = r.batch_date) AS expected_results
