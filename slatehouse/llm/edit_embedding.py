@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 
-from slatehouse.llm.batches import offsets_of
+from slatehouse.llm.batches import offsets_of, repeated
 from slatehouse.llm.words import code_points, mix
 
 WALKS = 4
@@ -26,12 +26,15 @@ END = 0
 # A walk needs two steps per character on average, and hardly ever three.
 _STEPS_PER_CHARACTER = 3
 
-# Coins repeat after this prime number of steps, long after two walks have met again.
-_PERIOD = 8191
+# Coins repeat after this prime number of steps, which is far more than two walks drift apart. Each
+# of the walks enters the cycle at its own place.
+_PERIOD = 1021
+_PHASES = np.arange(WALKS)[:, None] * (_PERIOD // WALKS)
 
-# For so few texts, a loop over each is faster than array operations on all.
-_FEW_TEXTS = 16
-_STEPS_AT_ONCE = 256
+# Texts are read in chunks of so many characters; the table of coins covers any walk over one.
+_CHUNK_BITS = 7
+_CHUNK = 1 << _CHUNK_BITS
+_TABLE_STEPS = 5 * _PERIOD
 
 
 def level_of(length: int) -> int:
@@ -41,31 +44,31 @@ def level_of(length: int) -> int:
 
 def embed(texts: list[str]) -> np.ndarray:
     """The symbols that each walk reads at each text's sampled steps: texts x WALKS x SAMPLES."""
-    lengths = np.array([len(text) for text in texts], np.int64)
-    strides = 1 << np.array([level_of(len(text)) for text in texts], np.int64)
-    starts = offsets_of(lengths + 1)
-    symbols = np.full(starts[-1], END, np.uint8)
-    for text, start in zip(texts, starts.tolist()):
+    chunks = np.array([-(-len(text) // _CHUNK) for text in texts], np.int64)
+    levels = np.array([level_of(len(text)) for text in texts], np.int64)
+    first_chunks = offsets_of(chunks)
+    symbols = np.full(first_chunks[-1] * _CHUNK, END, np.uint8)
+    for text, start in zip(texts, (first_chunks * _CHUNK).tolist()):
         points = code_points(text)
         symbols[start : start + len(text)] = points - points // 255 * 255 + 1
 
+    # All texts are read side by side, the longest first, so that finished ones drop off the end.
     samples = np.full((len(texts), WALKS, SAMPLES), END, np.uint8)
-    walking, step = np.argsort(strides, kind="stable"), 0
-    positions = np.tile(starts[walking], (WALKS, 1))
-    while len(walking) > _FEW_TEXTS:
-        # Strides are powers of two in ascending order, so the texts that are due come first.
-        due = walking[step % strides[walking] == 0]
-        samples[due, :, step // strides[due]] = symbols[positions[:, : len(due)]].T
-        span = min(int(strides[walking[0]]), _STEPS_AT_ONCE)
-        stop = (step // span + 1) * span
-        _walk_together(symbols, positions, range(step, stop))
-        step = stop
-        goes_on = (symbols[positions] != END).any(axis=0) & (step < SAMPLES * strides[walking])
-        walking, positions = walking[goes_on], np.ascontiguousarray(positions[:, goes_on])
-    for column, text_no in enumerate(walking):
-        for walk, position in enumerate(positions[:, column]):
-            rest = symbols[position : starts[text_no] + lengths[text_no]].tobytes()
-            _walk_alone(rest, walk, step, int(strides[text_no]), samples[text_no, walk])
+    walking, steps = np.argsort(-chunks), np.zeros((WALKS, len(texts)), np.int64)
+    for chunk_no in range(chunks.max(initial=0)):
+        walking = walking[chunks[walking] > chunk_no]
+        steps, own_levels = steps[:, : len(walking)], levels[walking]
+        chunk = symbols.reshape(-1, _CHUNK)[first_chunks[walking] + chunk_no]
+        arrivals = _arrivals(chunk, (steps + _PHASES) % _PERIOD)
+        later = steps + arrivals[-1] - arrivals[0]
+
+        first, end = (np.minimum(-(-it >> own_levels), SAMPLES) for it in (steps, later))
+        lane, sample_no = repeated((end - first).ravel())
+        walk, column = np.divmod(lane, len(walking))
+        sample_no += first.ravel()[lane]
+        due = (sample_no << own_levels[column]) + (arrivals[0] - steps).ravel()[lane]
+        samples[walking[column], walk, sample_no] = chunk[column, _places(arrivals, lane, due)]
+        steps = later
     return samples
 
 
@@ -79,35 +82,28 @@ def at_level(samples: np.ndarray, level: int, higher_level: int) -> np.ndarray:
     return result
 
 
-def _walk_together(symbols: np.ndarray, positions: np.ndarray, steps: range) -> None:
-    coins, own_bit = _coins(), (1 << np.arange(WALKS, dtype=np.uint8))[:, None]
-    for step in steps:
-        tosses = coins[step % _PERIOD].take(symbols.take(positions))
-        tosses &= own_bit
-        positions += tosses.astype(bool)
+def _arrivals(chunk: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The step of the table at which each walk reaches each place: places x WALKS x texts."""
+    leaving, rows = _leaving_steps().ravel(), chunk.T.astype(np.int64, order="C") * _TABLE_STEPS
+    arrivals = np.empty((_CHUNK + 1, *entering.shape), np.int64)
+    arrivals[0] = entering
+    for row, arrived, left in zip(rows, arrivals, arrivals[1:]):
+        leaving.take(arrived + row, out=left, mode="clip")
+    return arrivals
 
 
-def _walk_alone(rest: bytes, walk: int, step: int, stride: int, samples: np.ndarray) -> None:
-    waits, due = _waits(walk), -(-step // stride) * stride
-    for symbol in rest:
-        step += waits[symbol][step % _PERIOD]
-        while due < step and due < SAMPLES * stride:
-            samples[due // stride] = symbol
-            due += stride
+def _places(arrivals: np.ndarray, lanes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Where in their chunk the walks ``lanes`` are at ``steps``, by bisection."""
+    arrivals, places = arrivals.reshape(_CHUNK + 1, -1), np.zeros_like(lanes)
+    for bit in reversed(range(_CHUNK_BITS)):
+        places += (arrivals[places + (1 << bit), lanes] <= steps) << bit
+    return places
 
 
 @cache
-def _coins() -> np.ndarray:
-    """For each step and symbol, one bit per walk: whether to move on."""
-    coins = mix(np.arange(_PERIOD * 32, dtype=np.uint64)).view(np.uint8).reshape(_PERIOD, 256)
-    coins[:, END] = 0
-    return coins
-
-
-@cache
-def _waits(walk: int) -> list[bytes]:
-    """The same coins by symbol and step: how many steps a walk that arrives then spends there."""
-    moves = np.tile(_coins() >> walk & 1, (2, 1)).T
-    steps = np.arange(2 * _PERIOD, dtype=np.int16)
-    next_move = np.minimum.accumulate(np.where(moves, steps, steps[-1])[:, ::-1], axis=1)[:, ::-1]
-    return [row.tobytes() for row in (next_move - steps + 1)[:, :_PERIOD].astype(np.uint8)]
+def _leaving_steps() -> np.ndarray:
+    """For each symbol and step of arrival, the step after the first coin that says to move on."""
+    coins = mix(np.arange(256 * _PERIOD, dtype=np.uint64)).reshape(256, _PERIOD) & np.uint64(1)
+    moves = np.tile(coins.astype(bool), _TABLE_STEPS // _PERIOD)
+    after = np.where(moves, np.arange(1, _TABLE_STEPS + 1), _TABLE_STEPS)
+    return np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1].copy()
