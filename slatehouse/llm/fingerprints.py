@@ -92,7 +92,7 @@ class EditLikeness:
         return roots
 
     def may_link(self, documents: DataFrame) -> DataFrame:
-        return documents.select("doc_id")
+        return documents.select("circle", "doc_id")
 
     def band_keys(self, text: str, fingerprint: Fingerprint) -> np.ndarray:
         """A text's buckets, in its own class of lengths and in any that a few edits lead up to."""

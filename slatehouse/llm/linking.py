@@ -25,10 +25,10 @@ from slatehouse.operators.graph import connected_components
 from slatehouse.operators.keyed import skew_join
 from slatehouse.sources.scratch import scratch_table
 
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 256
 
 # In a block, a long text takes the room of one document for every so many bytes.
-_BYTES_PER_DOCUMENT = 4096
+_BYTES_PER_DOCUMENT = 8192
 
 
 class Likeness(Protocol):
@@ -43,7 +43,7 @@ class Likeness(Protocol):
         """For each text the index of the first one that a chain of alike texts connects it to."""
 
     def may_link(self, documents: DataFrame) -> DataFrame:
-        """The ``doc_id`` of at least those ``documents`` that are like one of their ``circle``."""
+        """(``circle``, ``doc_id``) of at least those that are like another of their circle."""
 
 
 def similarity_classes(
@@ -118,7 +118,7 @@ def _meetings_of_strays(
 ) -> DataFrame:
     """Blocks in which each member that has not reached its leader meets all the circle's others."""
     texts = skew_join(documents, join_side(members.select("circle", "doc_id")), ["doc_id"])
-    members = skew_join(members, likeness.may_link(texts), ["doc_id"], "left_semi")
+    members = skew_join(members, likeness.may_link(texts), ["circle", "doc_id"], "left_semi")
     reached = found.where(F.col("root") == F.col("circle")).distinct()
     is_stray = F.col("root").isNull() & (F.col("doc_id") != F.col("circle"))
     members = members.join(reached, ["circle", "doc_id"], "left")

@@ -16,6 +16,7 @@ from slatehouse.llm.batches import lists, repeated, text_function
 from slatehouse.llm.darts import dart_signatures
 from slatehouse.llm.joins import join_side
 from slatehouse.llm.linking import BLOCK_DOCUMENTS, first_connected, similarity_classes
+from slatehouse.llm.unshared import unshared_counts
 from slatehouse.llm.words import SHINGLE_WORDS, Words, mix, split_words
 from slatehouse.operators.keyed import skew_join
 from slatehouse.sources.scratch import scratch_table
@@ -63,25 +64,15 @@ class ShingleLikeness:
         That settles pages which only share a template, however many, without comparing any two.
         """
         units = text_function("text", lambda: self._unit_lists, "units array<long>")["units"]
-        sets = scratch_table(documents.select("circle", "doc_id", units.alias("units")))
-        unshared = (
-            sets.select("circle", "doc_id", F.explode("units").alias("unit"))
-            .groupBy("circle", "unit")
-            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-            .where(F.col("holders") == 1)
-            .groupBy("circle", "doc_id")
-            .agg(F.count("*").alias("unshared"))
-        )
-        sizes = sets.groupBy("circle", "doc_id").agg(
-            F.min(F.size("units")).alias("size"), F.count("*").alias("texts")
-        )
-        smallest = sizes.groupBy("circle").agg(F.min("size").alias("smallest"))
-        sizes = skew_join(sizes.join(unshared, ["circle", "doc_id"], "left"), smallest, ["circle"])
+        sets = documents.select("circle", "doc_id", units.alias("hashes"))
+        numbering = {"set_no": F.monotonically_increasing_id(), "size": F.size("hashes")}
+        sets = scratch_table(sets.withColumns(numbering))
+        smallest = sets.groupBy("circle").agg(F.min("size").alias("smallest"))
+        sizes = skew_join(sets.join(unshared_counts(sets), "set_no", "left"), smallest, ["circle"])
         # The best partner holds all the shared weight, and as little else as its size allows.
         shared = F.col("size") - F.zeroifnull("unshared")
         union = F.col("size") + F.greatest(F.col("smallest") - shared, F.lit(0))
-        has_a_chance = F.try_divide(shared, union) >= self.threshold
-        return sizes.where(has_a_chance | (F.col("texts") > 1)).select("doc_id")
+        return sizes.where(F.try_divide(shared, union) >= self.threshold).select("circle", "doc_id")
 
     def _weighted_shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct shingles, how often each occurs there, and the text's index."""

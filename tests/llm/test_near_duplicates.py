@@ -68,7 +68,7 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_family(spark, families, w
 def test_pages_that_only_share_a_template_are_never_compared(spark):
     texts = [f"{prose(7, 100)} {prose(no, 20)}" for no in range(10, 40)]
     circle = documents(spark, [*texts, texts[0] + " more"]).withColumn("circle", F.lit(0))
-    assert sorted(ShingleLikeness().may_link(circle).collect()) == [(0,), (30,)]
+    assert sorted(ShingleLikeness().may_link(circle).collect()) == [(0, 0), (0, 30)]
 
 
 def test_odd_rows_keep_one_of_each_class(spark):
