@@ -20,7 +20,7 @@ from slatehouse.sources.scratch import scratch_table
 PART_TURNS = 1024
 
 # Two hashes with different salts make 128 bits, enough for any number of prefixes.
-_HALVES = {"high": 1, "low": 2}
+_HALVES = ("high", "low")
 _PREFIX = ["position", *_HALVES]
 
 
@@ -57,9 +57,10 @@ def format_conversations(
     keys = ["conv_id", "turn_key"]
     numbered = number_within(turns.select(*keys).distinct(), ["conv_id"], ["turn_key"], "position")
     part = F.floor((F.col("position") - 1) / part_turns)
-    prefixes = scratch_table(_with_prefix_hashes(scratch_table(numbered.withColumn("part", part))))
+    numbered = scratch_table(numbered.withColumn("part", part))
+    prefixes = scratch_table(_prefix_hashes(numbered))
 
-    later_parts = join_side(prefixes.where(F.col("part") > 0).select(*keys, "part"))
+    later_parts = join_side(numbered.where(F.col("part") > 0).select(*keys, "part"))
     parts = (
         skew_join(turns, later_parts, keys, "left")
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
@@ -72,38 +73,37 @@ def format_conversations(
 def _tidied(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Turns without nulls, and with a ``turn_key`` that orders them and ends in their digest."""
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
+    digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
     key = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.zeroifnull("turn").alias("turn"),
-        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest"),
+        F.unhex(F.left(digest, F.lit(32))).alias("digest"),
     )
     named = turns.where(F.col("conv_id").isNotNull())
     return named.select("conv_id", key.alias("turn_key"), role.alias("role"), text.alias("text"))
 
 
-def _with_prefix_hashes(numbered: DataFrame) -> DataFrame:
-    """Add the hash of each conversation up to each turn.
+def _prefix_hashes(numbered: DataFrame) -> DataFrame:
+    """The hash of each conversation up to each ``position``.
 
     It is the XOR of the hashes of the turns with their positions. That can be rolled within each
     part first and over the parts' totals afterwards, so no window spans a whole conversation.
     """
-    terms = {
-        half: F.xxhash64(F.lit(salt), "position", "turn_key.digest")
-        for half, salt in _HALVES.items()
-    }
-    totals = numbered.groupBy("conv_id", "part").agg(
-        *(F.bit_xor(term).alias(half) for half, term in terms.items())
-    )
-    earlier = Window.partitionBy("conv_id").orderBy("part")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumns({half: F.bit_xor(half).over(earlier) for half in _HALVES})
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    return skew_join(numbered, carried, ["conv_id", "part"]).withColumns(
-        {
-            half: F.bit_xor(term).over(so_far).bitwiseXOR(F.zeroifnull(half))
-            for half, term in terms.items()
-        }
+    hashes = (F.xxhash64(F.lit(it), "position", "turn_key.digest").alias(it) for it in _HALVES)
+    terms = numbered.select("conv_id", "part", "position", *hashes)
+    totals = terms.groupBy("conv_id", "part").agg(*(F.bit_xor(it).alias(it) for it in _HALVES))
+    over_parts = Window.partitionBy("conv_id").orderBy("part")
+    carried = totals.select(
+        "conv_id",
+        (F.col("part") + 1).alias("part"),
+        F.struct(*(F.bit_xor(it).over(over_parts).alias(it) for it in _HALVES)).alias("earlier"),
     )
+    in_part = Window.partitionBy("conv_id", "part").orderBy("position")
+    rolled = {
+        half: F.bit_xor(half).over(in_part).bitwiseXOR(F.zeroifnull(f"earlier.{half}"))
+        for half in _HALVES
+    }
+    return terms.join(carried, ["conv_id", "part"], "left").withColumns(rolled).drop("earlier")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
