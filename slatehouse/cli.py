@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from slatehouse import commands
 from slatehouse.catalog import Query, all_queries, options_of
 from slatehouse.functions.times import utc_now
+from slatehouse.plans.loading.keys import keys_kept_current
 from slatehouse.schemas import DIMENSION_TABLES
 from slatehouse.session import build_session
 from slatehouse.sources.table import WriteConflict
@@ -26,8 +28,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
+    warehouse = Warehouse(spark, args.location)
+    upkeep = keys_kept_current if args.command in commands.CHANGING_DIMENSIONS else nullcontext
     try:
-        return args.command(Warehouse(spark, args.location), args) or 0
+        with upkeep(warehouse):
+            return args.command(warehouse, args) or 0
     except (WriteConflict, FileNotFoundError) as error:
         logging.getLogger(__name__).error("%s", error)
         return 1

@@ -128,14 +128,13 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def update_users(warehouse: Warehouse, args: Namespace) -> None:
     """Update the user dimension from profile changes or a roster, and the facts' user keys."""
-    spark, earlier_users = warehouse.spark, warehouse.users.read()
+    spark = warehouse.spark
     if args.changes:
         updates.take_changes(warehouse, read_export(spark, "user_changes", args.changes))
     elif args.late_changes:
         updates.take_late_changes(warehouse, read_export(spark, "user_changes", args.late_changes))
     else:
         updates.follow_roster(warehouse, read_export(spark, "user_roster", args.roster), utc_now())
-    keys.rekey_users(warehouse, earlier_users)
 
 
 def erase_users(warehouse: Warehouse, args: Namespace) -> None:
@@ -207,6 +206,10 @@ def run(source: Warehouse, args: Namespace) -> None:
     _deliver(args.query(source.spark, source.location, **parameters), args)
 
 
+# The commands after which the facts' surrogate keys may have to follow a dimension.
+CHANGING_DIMENSIONS = (bootstrap, update_users, insert, update, tidy, revert)
+
+
 def _manifest(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     return read_export(warehouse.spark, "batch_manifest", args.manifest) if args.manifest else None
 

@@ -1,4 +1,4 @@
-"""Arrange rows for a partitioned write, so that no task is overloaded and no file is tiny."""
+"""Arrange rows over tasks, so that no task is overloaded and no file is tiny."""
 
 from collections.abc import Mapping
 
@@ -27,3 +27,11 @@ def arrange_for_files(rows: DataFrame, column: str, sizes: Sizes = None) -> Data
     is_busy = F.col(column).isin(busy)
     quiet = rows.where(F.col(column).isNull() | ~is_busy)
     return rows.where(is_busy).union(quiet.hint("rebalance", column))
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """``rows``, dealt out by ``key`` if their files have too few splits to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, key)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
+from slatehouse.operators.layout import on_all_cores
 from slatehouse.operators.shape import literal_rows, quoted
 from slatehouse.schemas import TEXT, schema_of
 from slatehouse.sources.cells import column_names, record_cells
-from slatehouse.sources.documents import on_all_cores
 from slatehouse.sources.scratch import temporary_table
-from slatehouse.sources.table import RESERVED_COLUMNS, Table
+from slatehouse.sources.table import Table
 from slatehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def store_flat(warehouse: Warehouse, files: DataFrame) -> None:
     numbers of both kinds, and otherwise string.
     """
     records = F.col("records")
-    parsed = on_all_cores(files).withColumn("records", record_cells("content"))
+    parsed = on_all_cores(files, "file_path").withColumn("records", record_cells("content"))
     parsed = parsed.withColumn("content", F.when(records.isNull(), F.col("content")))
     with temporary_table(parsed) as parsed:
         unreadable = parsed.where(records.isNull()).withColumn("reason", F.lit("UNREADABLE_FILE"))
@@ -45,7 +45,7 @@ def store_flat(warehouse: Warehouse, files: DataFrame) -> None:
 
         cells = parsed.select("file_path", F.posexplode(records).alias("position", "cells"))
         flat, types = flat_records_table(warehouse), _column_types(cells)
-        columns = column_names(types, [*flat.schema.names, *RESERVED_COLUMNS])
+        columns = column_names(types, flat)
         typed = (_typed(F.col("cells")[name], types[name]).alias(columns[name]) for name in columns)
         rows = cells.select(*flat.schema.names, *typed)
         added = {field.name: field.dataType for field in rows.schema[len(flat.schema) :]}

@@ -4,23 +4,25 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from slatehouse.functions.labels import first_label
-from slatehouse.functions.times import time_literal
+from slatehouse.functions.text import batch_of_file
+from slatehouse.functions.times import is_day, time_literal
 from slatehouse.operators.keyed import missing_from, skew_join
 from slatehouse.operators.layout import Sizes
 from slatehouse.operators.ordering import number_rows
-from slatehouse.operators.partitions import partition_totals, partitions_of
+from slatehouse.operators.partitions import counted, partition_totals
 from slatehouse.operators.shape import conform, quoted
 from slatehouse.plans.landing.records import screen_files
 from slatehouse.schemas import TEXT
 from slatehouse.sources.cells import column_names
 from slatehouse.sources.scratch import temporary_table
-from slatehouse.sources.table import RESERVED_COLUMNS, Table
+from slatehouse.sources.table import Table
 from slatehouse.sources.versions import Partitions
 from slatehouse.sources.warehouse import Warehouse
 
@@ -30,6 +32,13 @@ _POSITION_BITS = 30
 _log = logging.getLogger(__name__)
 
 
+class _EarlierLandings(NamedTuple):
+    """The highest file number in use, and the batches to which some files wrote before."""
+
+    last_file_no: int
+    batches: list[str | None]
+
+
 def land_files(
     warehouse: Warehouse,
     files: DataFrame,
@@ -39,7 +48,10 @@ def land_files(
     keep_undeclared: bool = False,
     order_by: str = "arrived_at",
 ) -> list[str]:
-    """Add all records of ``files`` to the raw zone, and name the batches that got sound ones.
+    """Add all records of ``files`` to the raw zone, and name the batches that are due for a load.
+
+    These are the batches that got sound records, and the days that a file is named for: one whose
+    files are all unreadable has landed nothing, but must not go unreported.
 
     Unreadable files and unfit records go to ``warehouse.rejected_records``. A file that lands
     again replaces its own rows and no others, and only then are stored partitions rewritten.
@@ -50,22 +62,25 @@ def land_files(
     JSON, so neither a new field nor a new type rewrites an earlier row.
     """
     names = files.select(F.col("file_path").alias("source_file"))
-    stale, zone = _batches_of_files(warehouse, names), warehouse.raw_zone
+    earlier, zone = _earlier_landings(warehouse, names), warehouse.raw_zone
     screened = screen_files(
         files, run_time, accept_late=accept_late, keep_undeclared=keep_undeclared
     )
-    with _registered(warehouse, files, screened, order_by) as records:
+    with _registered(warehouse, files, screened, earlier, order_by) as records:
         amounts = records.selectExpr("batch_id", "1 AS rows", "int(reason IS NULL) AS sound")
-        tallies = partition_totals("batch_id", amounts)
+        claims = names.select(batch_of_file(F.col("source_file")).alias("batch_id"))
+        claims = counted(claims.where(is_day(F.col("batch_id"))), "batch_id", "claims")
+        tallies = partition_totals("batch_id", amounts, claims)
         landed, rejected = records.dropna(subset="position"), records.dropna(subset="reason")
         if keep_undeclared:
             zone, landed = _widened(zone, landed)
-        _replace_files(zone, stale, names, landed, {day: it.rows for day, it in tallies.items()})
-        _replace_files(warehouse.rejected_records, stale, names, rejected)
+        sizes = {batch: it.rows for batch, it in tallies.items() if it.rows}
+        _replace_files(zone, earlier.batches, names, landed, sizes)
+        _replace_files(warehouse.rejected_records, earlier.batches, names, rejected)
     if unfit := sum(it.rows - it.sound for it in tallies.values()):
         path = warehouse.rejected_records.path
         _log.warning("%d unreadable files and unfit records are quarantined in %s", unfit, path)
-    return sorted(batch for batch, it in tallies.items() if it.sound)
+    return sorted(batch for batch, it in tallies.items() if it.sound or it.claims)
 
 
 def quarantine_records(warehouse: Warehouse, screened: DataFrame) -> None:
@@ -81,8 +96,7 @@ def read_undeclared(warehouse: Warehouse, **fields: DataType) -> DataFrame:
     A field is null where a record lacks it or has another type, also if no record ever had it.
     """
     zone = warehouse.raw_zone
-    rows = zone.read()
-    columns = column_names(fields, [*zone.schema.names, *RESERVED_COLUMNS], rows.columns)
+    rows, columns = zone.read(), column_names(fields, zone)
 
     def typed(name: str, kind: DataType) -> Column:
         if columns[name] not in rows.columns:
@@ -115,7 +129,8 @@ def replace_batches(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     zone = warehouse.raw_zone
     before = zone.read().groupBy("batch_id").agg(F.count("*").alias("rows_before"))
     dated = screen_files(files, run_time).dropna(subset="batch_id")
-    with _registered(warehouse, files, dated) as records:
+    earlier = _earlier_landings(warehouse, files.select(F.col("file_path").alias("source_file")))
+    with _registered(warehouse, files, dated, earlier, "arrived_at") as records:
         delivered = zone.replace_partitions(records, zone.sizes_of(records))
     after = (
         zone.read()
@@ -135,17 +150,28 @@ def replace_batches(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     )
 
 
-def _batches_of_files(warehouse: Warehouse, names: DataFrame) -> list[str | None]:
-    """The batches to which the named files wrote when they landed before."""
-    if not warehouse.landed_files.exists():
-        return []
-    landings = skew_join(warehouse.landed_files.read(), names, ["source_file"], "left_semi")
-    return partitions_of(landings, "batch_id")
+def _earlier_landings(warehouse: Warehouse, names: DataFrame) -> _EarlierLandings:
+    """Both facts in one pass over the notes. A zone of imported rows has numbers but no notes."""
+    if warehouse.landed_files.exists():
+        named = names.distinct().withColumn("is_named", F.lit(True))
+        notes = skew_join(warehouse.landed_files.read(), named, ["source_file"], "left")
+        batches = F.collect_set(F.when(F.col("is_named"), F.struct("batch_id")))["batch_id"]
+        last, batches = notes.agg(F.max("file_no"), batches).first()
+        if last is not None:
+            return _EarlierLandings(last, batches)
+    if warehouse.raw_zone.exists():
+        (last,) = warehouse.raw_zone.read().agg(F.max("record_no")).first()
+        return _EarlierLandings((last or 0) >> _POSITION_BITS, [])
+    return _EarlierLandings(0, [])
 
 
 @contextmanager
 def _registered(
-    warehouse: Warehouse, files: DataFrame, records: DataFrame, order_by: str = "arrived_at"
+    warehouse: Warehouse,
+    files: DataFrame,
+    records: DataFrame,
+    earlier: _EarlierLandings,
+    order_by: str,
 ) -> Iterator[DataFrame]:
     """``records``, parsed once and numbered by arrival, with a note of each file's batches.
 
@@ -156,7 +182,7 @@ def _registered(
         F.max("arrived_at").alias("arrived_at"), F.max(order_by).alias("_turn")
     )
     order = ["_turn", "source_file"]
-    numbered = number_rows(arrivals, order, "file_no", start=_last_file_no(warehouse) + 1)
+    numbered = number_rows(arrivals, order, "file_no", start=earlier.last_file_no + 1)
     record_no = F.shiftleft("file_no", _POSITION_BITS) + F.col("position")
     records = skew_join(records, numbered.drop("_turn"), ["arrived_at", "source_file"])
     with temporary_table(records.withColumn("record_no", record_no)) as stored:
@@ -165,24 +191,11 @@ def _registered(
         yield stored
 
 
-def _last_file_no(warehouse: Warehouse) -> int:
-    """The highest file number in use, also in a zone whose rows were imported and not landed."""
-    for table, file_no in (
-        (warehouse.landed_files, F.col("file_no")),
-        (warehouse.raw_zone, F.shiftright("record_no", _POSITION_BITS)),
-    ):
-        if table.exists() and (last := table.read().agg(F.max(file_no)).first()[0]):
-            return last
-    return 0
-
-
 def _widened(zone: Table, records: DataFrame) -> tuple[Table, DataFrame]:
     """``zone`` and ``records`` with a column for each of the records' ``undeclared`` fields."""
     undeclared = F.col("undeclared")
     fields = records.select(F.explode(F.map_keys(undeclared))).distinct()
-    names = [name for (name,) in fields.collect()]
-    reserved = [*zone.schema.names, *RESERVED_COLUMNS]
-    columns = column_names(names, reserved, zone.version().columns)
+    columns = column_names((name for (name,) in fields.collect()), zone)
     texts = (undeclared[name]["text"].alias(column) for name, column in columns.items())
     wider = zone.with_columns(**dict.fromkeys(columns.values(), TEXT))
     return wider, records.select(*zone.schema.names, *texts)

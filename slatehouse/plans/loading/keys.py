@@ -3,6 +3,8 @@
 Once ``add_keys`` has run, every load looks up the keys of its own rows and publishes them together.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from slatehouse.operators.keyed import skew_join
 from slatehouse.operators.partitions import partitions_of
 from slatehouse.operators.shape import update_where
 from slatehouse.plans.dimensions import OBJECT, PRODUCT, USER, VERB, with_user_version
-from slatehouse.schemas import LONG
+from slatehouse.schemas import DIMENSION_TABLES, LONG
 from slatehouse.sources.scratch import temporary_table
 from slatehouse.sources.table import Table
 from slatehouse.sources.warehouse import Warehouse
@@ -28,8 +30,26 @@ def keyed_fact(warehouse: Warehouse) -> Table:
 
 
 def add_keys(warehouse: Warehouse) -> None:
-    """Key all published facts: once to begin with, and again after a plain dimension changed."""
-    keyed_fact(warehouse).rewrite(lambda events: with_keys(warehouse, events))
+    """Key the published facts: all at first, and later the days whose keys are missing or stale."""
+    fact, days = keyed_fact(warehouse), None
+    if _carries_keys(warehouse):
+        own_keys = F.struct(*SURROGATE_KEYS)
+        checked = with_keys(warehouse, fact.read().withColumn("_stored", own_keys))
+        days = partitions_of(checked.where(own_keys != F.col("_stored")), "batch_date")
+    if days != []:
+        fact.rewrite(lambda events: with_keys(warehouse, events), days)
+
+
+@contextmanager
+def keys_kept_current(warehouse: Warehouse) -> Iterator[None]:
+    """After the block, let the facts' keys follow whatever it has changed in the dimensions."""
+    versions = {name: warehouse.table(name).version() for name in DIMENSION_TABLES}
+    yield
+    changed = {name for name, it in versions.items() if warehouse.table(name).version() != it}
+    if changed == {"dim_user_type2"}:
+        rekey_users(warehouse, warehouse.users.read(version=versions["dim_user_type2"]))
+    elif changed and _carries_keys(warehouse):
+        add_keys(warehouse)
 
 
 def with_keys(warehouse: Warehouse, events: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ def load_night(
         deliveries = held.read(days, before).union(arrived.select(*held.schema.names))
         with temporary_table(latest_per_key(deliveries, EVENT_KEY, *_DELIVERY)) as waiting:
             sound = waiting.withColumn("reason", F.lit(None).cast(TEXT))
-            batches = write_audit_publish(warehouse, sound, [*_DELIVERY], manifest, keep_held=False)
+            batches = write_audit_publish(
+                warehouse, sound, [*_DELIVERY], manifest, days=days, keep_held=False
+            )
             still_waiting = waiting.where(F.col("batch_date").isin(days_with_status(batches, HELD)))
             held.write(still_waiting, before, read=days, replaced=days)
 

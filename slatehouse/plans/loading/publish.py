@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slatehouse.operators.keyed import latest_per_key
 from slatehouse.operators.merge import Merged, merge_into
-from slatehouse.operators.partitions import counted, partition_totals
+from slatehouse.operators.partitions import counted, partition_totals, partitions_of
 from slatehouse.plans.loading.keys import as_stored
 from slatehouse.plans.loading.statuses import (
     EMPTIED,
@@ -23,7 +23,7 @@ from slatehouse.plans.loading.statuses import (
     PUBLISHED,
     Batch,
     days_with_status,
-    received_batches,
+    received_rows,
     record_statuses,
 )
 from slatehouse.schemas import EVENT_KEY, FACT_COLUMNS
@@ -96,7 +96,7 @@ def write_audit_publish(
     order: Sequence[Column | str],
     manifest: DataFrame | None,
     *,
-    awaited: Collection[str] = (),
+    days: Collection[str] | None = None,
     replace_days: bool = False,
     keep_held: bool = True,
     ignoring: Collection[str] = (),
@@ -107,7 +107,8 @@ def write_audit_publish(
     ``screened`` has the fact columns, the columns of ``order``, and a ``reason`` on the rows to
     leave out. A day passes if it has as many rows as ``manifest`` declares; with no manifest at
     all, as many as it had before plus its new keys. With ``keep_held``, days that fail stay on the
-    branch for review. The ``awaited`` days are judged even if they have no row.
+    branch for review. A caller who knows all the ``days`` saves a pass by naming them, and these
+    are judged even if they have no row.
 
     With ``replace_days`` a day loses all its earlier rows first; one that gets no usable row does
     so only if a manifest can vouch for that. A day whose rows would change only in the columns
@@ -123,14 +124,14 @@ def write_audit_publish(
                 rows = screened() if callable(screened) else screened
                 if fail_on:
                     _refuse(rows, fail_on)
-                received = received_batches(rows, awaited)
-                events = winning_events(warehouse, rows.where(F.col("reason").isNull()), *order)
+                due = partitions_of(received_rows(rows), "batch_date") if days is None else days
+                usable = rows.where(F.col("reason").isNull())
                 if replace_days:
-                    replaced = (it for it in received if manifest is not None or not it.is_empty)
-                    branch.drop_partitions([batch.batch_date for batch in replaced])
-                start = branch.version()
+                    vouched = due if manifest is not None else partitions_of(usable, "batch_date")
+                    branch.drop_partitions(vouched)
+                start, events = branch.version(), winning_events(warehouse, usable, *order)
                 merged = merge_into(branch, events, EVENT_KEY, ignoring=ignoring)
-                batches = _audit(branch, start, received, merged, manifest)
+                batches = _audit(branch, start, sorted(set(due)), rows, merged, manifest)
                 branch.publish(days_with_status(batches, PUBLISHED, EMPTIED))
                 if not keep_held:
                     branch.drop()
@@ -150,22 +151,22 @@ def _refuse(screened: DataFrame, reason: str) -> None:
 def _audit(
     branch: Branch,
     start: Version,
-    received: list[Batch],
+    days: list[str],
+    screened: DataFrame,
     merged: Mapping[str, Merged],
     manifest: DataFrame | None,
 ) -> list[Batch]:
-    """Judge each received day by the rows that the branch's files really hold after the merge."""
-    days, changed = [batch.batch_date for batch in received], branch.changed_partitions()
+    """Judge each of the days by the rows that the branch's files really hold after the merge."""
+    changed = branch.changed_partitions()
     if manifest is None:
         basis = counted(branch.read(days, start), "batch_date", "rows_before")
     else:
         basis = manifest.where(F.col("batch_id").isin(days))
         basis = basis.selectExpr("batch_id AS batch_date", "expected_results", "1 AS senders")
     staged = counted(branch.read(days), "batch_date", "row_count")
-    totals = partition_totals("batch_date", staged, basis)
+    totals = partition_totals("batch_date", received_rows(screened), staged, basis)
 
-    def judged(batch: Batch) -> Batch:
-        day = batch.batch_date
+    def judged(day: str) -> Batch:
         done = merged.get(day, Merged())
         found = Counter(totals[day].asDict() if day in totals else {})
         if manifest is None:
@@ -174,8 +175,10 @@ def _audit(
             expected = found["expected_results"] if found["senders"] else None
         passed = found["row_count"] == expected
         success = EMPTIED if day in changed and not expected else PUBLISHED
-        return replace(
-            batch,
+        return Batch(
+            day,
+            found["source_rows"],
+            found["rejected_rows"],
             **done._asdict(),
             branch_name=branch.name,
             row_count=found["row_count"],
@@ -184,4 +187,4 @@ def _audit(
             held_on=branch.name if day in changed and not passed else None,
         )
 
-    return list(map(judged, received))
+    return list(map(judged, days))

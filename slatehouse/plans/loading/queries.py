@@ -333,9 +333,14 @@ def _merged_fact(spark: SparkSession, data_dir: str, *, update: bool, insert: bo
 
 
 def _keyed_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
-    events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"))
-    keys.keyed_fact(warehouse).overwrite(events)
+    """A working copy with keyed facts. Days of a warehouse that are keyed already are shared."""
+    if Warehouse(spark, data_dir).fact.exists():
+        warehouse = working_copy(spark, data_dir, "fact_events", *DIMENSION_TABLES)
+        keys.add_keys(warehouse)
+    else:
+        warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
+        events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"))
+        keys.keyed_fact(warehouse).overwrite(events)
     return warehouse
 
 

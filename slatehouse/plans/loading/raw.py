@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from slatehouse.functions.labels import first_label
 from slatehouse.functions.text import batch_of_file
-from slatehouse.functions.times import day_text, is_day, parse_event_time, time_literal, utc_now
+from slatehouse.functions.times import day_text, parse_event_time, time_literal, utc_now
 from slatehouse.operators.merge import merge_into
-from slatehouse.operators.partitions import partitions_of
 from slatehouse.plans.landing.raw_zone import land_files, landed_since
 from slatehouse.plans.loading.keys import as_stored
 from slatehouse.plans.loading.publish import (
@@ -58,8 +57,7 @@ def ingest_files(
     batches = land_files(
         warehouse, files, run_time, accept_late=accept_late, keep_undeclared=keep_undeclared
     )
-    days = {*batches, *_claimed_days(files)}
-    return load_from_zone(warehouse, days, manifest, accept_late=accept_late)
+    return load_from_zone(warehouse, batches, manifest, accept_late=accept_late)
 
 
 def load_from_zone(
@@ -83,9 +81,7 @@ def load_from_zone(
         in_own_file = F.col("batch_id") == batch_of_file(F.col("source_file"))
         return _landed(raw if accept_late else raw.where(in_own_file))
 
-    return load_batches(
-        warehouse, landed, order, manifest, awaited=batches, replace_days=replace_days
-    )
+    return load_batches(warehouse, landed, order, manifest, days=batches, replace_days=replace_days)
 
 
 def ingest_increment(
@@ -113,8 +109,7 @@ def ingest_increment(
     def landed() -> DataFrame:
         return _landed(landed_since(warehouse, batches, first_arrival or run_time))
 
-    awaited = _claimed_days(files)
-    return load_batches(warehouse, landed, _ARRIVAL, None, awaited=awaited, ignoring=ignoring)
+    return load_batches(warehouse, landed, _ARRIVAL, None, days=batches, ignoring=ignoring)
 
 
 def load_raw(
@@ -176,12 +171,6 @@ def typed_by_own_time(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return typed.dropna(subset="time_stamp")
 
 
-def _claimed_days(files: DataFrame) -> list[str]:
-    """A day whose files are all unreadable has landed nothing, but must not go unreported."""
-    claim = batch_of_file(F.col("file_path"))
-    return partitions_of(files.where(is_day(claim)), claim)
-
-
 def _landed(raw: DataFrame) -> DataFrame:
     """Rows of the zone, screened and typed, with the columns of ``_ARRIVAL``."""
     # Rows that were imported into the zone have no arrival, and rank lowest by their number alone.

@@ -172,7 +172,7 @@ def _publish_by_turns(
         if not branch_of_day:
             return
         rows = _screen(skew_join(staged, due, BATCH, "left_semi"))
-        batches = write_audit_publish(warehouse, rows, ["stage_no"], manifest)
+        batches = write_audit_publish(warehouse, rows, ["stage_no"], manifest, days=branch_of_day)
         yield [replace(it, branch_name=branch_of_day[it.batch_date]) for it in batches]
         waiting = missing_from(waiting, due, BATCH)
 

@@ -42,17 +42,17 @@ class Batch:
         return self.rejected_rows == self.source_rows
 
 
-def received_batches(screened: DataFrame, awaited: Iterable[str] = ()) -> list[Batch]:
-    """The batches of ``screened`` in order of day, with an empty one for each other awaited day.
-
-    Rows with a ``reason`` count as rejected.
-    """
-    rows = screened.dropna(subset="batch_date").selectExpr(
+def received_rows(screened: DataFrame) -> DataFrame:
+    """The amounts for ``partition_totals`` that count all rows, and those with a ``reason``."""
+    return screened.dropna(subset="batch_date").selectExpr(
         "batch_date", "1 AS source_rows", "int(reason IS NOT NULL) AS rejected_rows"
     )
-    counts = {day: (0, 0) for day in awaited}
-    counts |= {day: sizes for day, *sizes in partition_totals("batch_date", rows).values()}
-    return [Batch(day, *counts[day]) for day in sorted(counts)]
+
+
+def received_batches(screened: DataFrame) -> list[Batch]:
+    """The batches of ``screened`` in order of day, before any load."""
+    totals = partition_totals("batch_date", received_rows(screened))
+    return [Batch(*totals[day]) for day in sorted(totals)]
 
 
 def days_with_status(batches: Iterable[Batch], *statuses: str) -> list[str]:

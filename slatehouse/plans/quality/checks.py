@@ -61,10 +61,7 @@ def reconcile_days(events: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def day_checks(events: DataFrame) -> DataFrame:
-    """Per partition, the events of another day and those stamped later than their own load.
-
-    While no partition has a misfiled row, reports may skip partitions by their name.
-    """
+    """Per partition, the events of another day and those stamped later than their own load."""
     time = F.col("time_stamp")
     return events.groupBy("batch_date").agg(
         F.count("*").alias("row_count"),

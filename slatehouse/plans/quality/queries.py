@@ -19,7 +19,7 @@ def audit_published_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published day's misfiled events and wrong clocks; tells if pruning by day is safe."""
+    """Each published day's misfiled events and wrong clocks."""
     return checks.day_checks(read_table(spark, data_dir, "fact_events"))
 
 

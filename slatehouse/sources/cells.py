@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, MapType
 
 from slatehouse.schemas import TEXT, schema_of
 from slatehouse.sources.shipping import ship_library
+from slatehouse.sources.table import RESERVED_COLUMNS, Table
 
 # A cell's ``kind`` is bigint, double, boolean, array or string. An array's ``text`` is compact
 # JSON, and its ``items`` are the JSON of each element.
@@ -44,16 +45,14 @@ def record_cells(content: Column | str, without: Collection[tuple[str, ...]] = (
     return parsed.asNondeterministic()(content)
 
 
-def column_names(
-    names: Iterable[str], reserved: Iterable[str], stored: Iterable[str] = ()
-) -> dict[str, str]:
-    """The column for each of ``names``, which keeps any that it has among the ``stored`` ones.
+def column_names(names: Iterable[str], table: Table) -> dict[str, str]:
+    """The column of ``table`` for each of ``names``; a name that has one already keeps it.
 
-    Spark can't tell columns apart by case. A name that would clash so, or with a ``reserved`` one,
+    Spark can't tell columns apart by case. A name that would clash so, or with a declared column,
     gets a checksum of itself as a suffix.
     """
-    reserved = {"", *reserved}
-    own = set(stored) - reserved
+    reserved = {"", *table.schema.names, *RESERVED_COLUMNS}
+    own = table.version().columns.keys() - reserved
     taken = {name.casefold() for name in own | reserved}
     columns = {}
     for name in sorted(names):

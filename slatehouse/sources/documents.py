@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from slatehouse.operators.layout import on_all_cores
 from slatehouse.operators.shape import literal_rows
 from slatehouse.schemas import LONG, SCHEMAS, TEXT, schema_of
 from slatehouse.sources.folders import read_single_file
@@ -43,29 +44,19 @@ def read_event_files(spark: SparkSession, *paths: str) -> DataFrame:
     In folders, names that begin with a dot or an underscore are work in progress and passed over.
     """
     files = _whole_files(spark.read).load(list(paths))
-    return _as_file_rows(files).union(files_spark_skips(spark, *paths))
+    hidden = [path for path in paths if path.rpartition("/")[2].startswith((".", "_"))]
+    return _as_file_rows(files).union(_single_files(spark, _empty_paths(files) + hidden))
 
 
-def files_spark_skips(spark: SparkSession, *paths: str) -> DataFrame:
-    """The files of ``read_event_files`` for which Spark's readers give no row.
-
-    These are the files of no bytes, which only the listing has, and hidden ones that are named.
-    """
-    files = _whole_files(spark.read).load(list(paths))
-    listing = literal_rows(spark, schema_of(uri=TEXT), [{"uri": it} for it in files.inputFiles()])
-    # The listing writes file:///a where a row says file:/a.
-    listing = listing.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri"))
-    with_rows = files.select(F.col("_metadata.file_path").alias("uri"))
-    skipped = [unquote(uri) for (uri,) in listing.join(with_rows, "uri", "left_anti").collect()]
-    skipped += [path for path in paths if path.rpartition("/")[2].startswith((".", "_"))]
-    found = {it["file_path"]: it for path in skipped if (it := read_single_file(spark, path))}
-    return literal_rows(spark, SCHEMAS["event_files"], list(found.values()))
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of no bytes below ``path``, for which Spark's readers give no row."""
+    return _single_files(spark, _empty_paths(_whole_files(spark.read).load(path)))
 
 
 def stream_event_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The files that arrive below ``path``, at most ``max_files`` in one increment.
 
-    An empty file starts an increment but is not in it; ``files_spark_skips`` finds those.
+    An empty file starts an increment but is not in it; ``empty_files`` finds those.
     """
     reader = _whole_files(spark.readStream)
     if max_files is not None:
@@ -79,6 +70,21 @@ def _whole_files(reader):
     return reader.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
 
 
+def _empty_paths(files: DataFrame) -> list[str]:
+    """The files that Spark has listed but gives no row for."""
+    uris = [{"uri": uri} for uri in files.inputFiles()]
+    # The listing writes file:///a where a row says file:/a.
+    uri = F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri")
+    listed = literal_rows(files.sparkSession, schema_of(uri=TEXT), uris).select(uri)
+    with_rows = files.select(F.col("_metadata.file_path").alias("uri"))
+    return [unquote(row.uri) for row in listed.join(with_rows, "uri", "left_anti").collect()]
+
+
+def _single_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    found = {it["file_path"]: it for path in paths if (it := read_single_file(spark, path))}
+    return literal_rows(spark, SCHEMAS["event_files"], list(found.values()))
+
+
 def _as_file_rows(files: DataFrame) -> DataFrame:
     since_epoch = F.unix_micros("modificationTime").cast("decimal(20)") / 1_000_000
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -95,8 +101,10 @@ def with_records(files: DataFrame, record: DataType = EVENT_RECORD) -> DataFrame
     A field of the wrong type is null and costs nothing else. Spark passes over some syntax errors
     in the same way, so a file with any flaw is parsed again without fields to tell the two apart.
     """
+    # JSON compresses so well that a table of documents can have fewer splits than cores.
+    files = on_all_cores(files, "file_path")
     # A generator is evaluated once per file; a plain column would be parsed again by each filter.
-    files = on_all_cores(files).withColumn("_parsed", F.explode(F.array(_parsed_content(record))))
+    files = files.withColumn("_parsed", F.explode(F.array(_parsed_content(record))))
     documents = F.col("_parsed.documents")
     records = F.get(documents, 0)
     is_sealed = F.col("_parsed.seal") == _SEAL
@@ -115,11 +123,3 @@ def _parsed_content(record: DataType) -> Column:
     wrapped = F.concat(F.lit('{"documents":['), "content", F.lit(f',null],"seal":"{_SEAL}"}}'))
     wrapper = schema_of(documents=ArrayType(ArrayType(record)), seal=TEXT, flaw=TEXT)
     return F.from_json(wrapped, wrapper, _STRICT_JSON)
-
-
-def on_all_cores(files: DataFrame) -> DataFrame:
-    """JSON compresses so well that a table of documents can have fewer splits than cores."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_path")

@@ -13,7 +13,7 @@ from slatehouse.plans.dimensions import PRODUCT, with_user_version
 from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
 from slatehouse.plans.loading.raw import ingest_increment, typed_by_own_time
 from slatehouse.schemas import EVENT_KEY, LONG, SCHEMAS, TEXT, schema_of
-from slatehouse.sources.documents import files_spark_skips, stream_event_files
+from slatehouse.sources.documents import empty_files, stream_event_files
 from slatehouse.sources.scratch import temporary_table
 from slatehouse.sources.table import Table
 from slatehouse.sources.versions import Increment
@@ -43,7 +43,7 @@ def watch_folder(path: str, warehouse: Warehouse, max_files: int | None = None)
     """
 
     def load(arrived: DataFrame, _: Increment) -> None:
-        empty = files_spark_skips(warehouse.spark, path)
+        empty = empty_files(warehouse.spark, path)
         landed = warehouse.landed_files.read().withColumnRenamed("source_file", "file_path")
         arrived = arrived.union(missing_from(empty, landed, ["file_path"]))
         ingest_increment(warehouse, arrived, keep_undeclared=True)

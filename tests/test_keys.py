@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from slatehouse.cli import main
 from slatehouse.functions.times import END_OF_TIME
 from slatehouse.plans.loading import keys, raw, staged, upkeep
 from slatehouse.plans.users import erasure, updates
@@ -53,6 +54,14 @@ def test_a_backdated_change_rewrites_only_the_days_whose_keys_move(spark, keyed)
     assert keyed.fact.version().differing_partitions(before) == {TUE}
 
 
+def test_a_new_member_rekeys_only_the_days_that_name_it(spark, keyed):
+    staged.merge_staged(keyed, staged_rows(spark, ("y", "d", TUE)))
+    before = keyed.fact.version()
+    main(["insert", keyed.location, "dim_verb", "VALUES (8, 'y', NULL, true)"])
+    assert pairs(keyed.fact.read(), "id", "verb_sk") == dict(a=-1, b=-1, c=-1, d=8)
+    assert keyed.fact.version().differing_partitions(before) == {TUE}
+
+
 def test_an_erasure_leaves_no_copy_and_spares_the_other_days(spark, warehouse):
     fact = warehouse.fact
     events = [event("a", MON, user_id="stays"), event("b", TUE, user_id="left")]

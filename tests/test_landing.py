@@ -242,7 +242,7 @@ def test_landing_a_file_again_replaces_its_rows_and_no_others(warehouse):
 
 def test_an_unreadable_file_is_kept_and_reported(warehouse, caplog):
     broken = event_file(f"{MONDAY}_x.json", TUESDAY) | {"content": '[{"id": '}
-    assert land(warehouse, broken) == []
+    assert land(warehouse, broken) == [MONDAY]
     rejected = warehouse.rejected_records.read()
     assert pairs(rejected, "reason", "unreadable_content") == {"UNREADABLE_FILE": '[{"id": '}
     assert "1 unreadable files and unfit records" in caplog.text
