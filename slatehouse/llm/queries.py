@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slatehouse.llm import urls
 from slatehouse.llm.chat import format_conversations
 from slatehouse.llm.decontamination import find_leaks
+from slatehouse.llm.fingerprints import edit_classes
 from slatehouse.llm.language import fit_language_model, identify_languages
 from slatehouse.llm.line_templates import drop_template_lines
 from slatehouse.llm.near_duplicates import near_duplicate_classes
@@ -16,6 +17,7 @@ from slatehouse.llm.packing import pack_pieces, tokenize_pieces
 from slatehouse.llm.quality import fit_quality_model, score_quality
 from slatehouse.llm.sampling import fold_of
 from slatehouse.llm.token_counts import UnigramVocabulary, count_tokens
+from slatehouse.operators.layout import on_all_cores
 
 # The crawl's policy, as verdict, host and path.
 URL_RULES = (
@@ -34,6 +36,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, on all cores even if it is one small file."""
+    return on_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default that named by ``TOKENIZER_DIR``."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
@@ -56,22 +63,26 @@ def unigram_token_counts(
 ) -> DataFrame:
     """Every document's number of tokens in the best-scoring cut into 32,000 scored pieces."""
     path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    documents = read_corpus_table(spark, data_dir, "documents")
-    return count_tokens(documents, UnigramVocabulary.from_sentencepiece(path))
+    return count_tokens(read_documents(spark, data_dir), UnigramVocabulary.from_sentencepiece(path))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates, and whether it is the one to keep."""
-    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
     return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
 
 
+def edit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class: those that steps of at most 16 edits connect it to."""
+    return edit_classes(read_documents(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good. A third is held out from learning."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = fold_of("doc_id", 3) == 1
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scores = score_quality(documents, fit_quality_model(documents, labels))
+    scores = score_quality(read_documents(spark, data_dir), fit_quality_model(documents, labels))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "margin")
 
@@ -80,7 +91,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -94,7 +105,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language and its share. A fifth is held out from learning."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = fold_of("doc_id", 5) == 0
-    found = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    model = fit_language_model(documents.where(~held_out))
+    found = identify_languages(read_documents(spark, data_dir), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from slatehouse.catalog import expected_sql
+from slatehouse.llm.__main__ import main
 from slatehouse.llm.queries import url_verdicts
 from slatehouse.llm.urls import ALLOW, BLOCK, judge_urls, url_rules
 from tests.llm.support import plan_of
@@ -38,8 +39,10 @@ def test_odd_urls_under_the_crawls_policy(spark, tmp_path):
     assert_matches_sql(found, expected_sql(url_verdicts), str(tmp_path))
 
 
-def test_the_sample_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(url_verdicts(spark, sample_dir), expected_sql(url_verdicts), sample_dir)
+def test_the_command_line_stores_the_samples_verdicts(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "verdicts")
+    main(["url_verdicts", sample_dir, output])
+    assert_matches_sql(spark.read.parquet(output), expected_sql(url_verdicts), sample_dir)
 
 
 def test_the_longest_rule_wins_also_where_short_hashes_collide(spark, without_broadcasts):
