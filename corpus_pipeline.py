@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return the columns that they were given. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from slatehouse.llm.decontamination import drop_contaminated
 from slatehouse.llm.language import fit_language_model, keep_identified
 from slatehouse.llm.line_templates import drop_template_lines
 from slatehouse.llm.near_duplicates import drop_near_duplicates
-from slatehouse.llm.queries import packing_plan, read_corpus_table
+from slatehouse.llm.queries import packing_plan, read_corpus_table, read_documents
+from slatehouse.session import build_session
 from slatehouse.sources.scratch import scratch_table
 
 
@@ -57,7 +60,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored in the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
