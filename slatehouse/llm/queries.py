@@ -61,9 +61,10 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Every document's number of tokens in the best-scoring cut into 32,000 scored pieces."""
+    """Every document's number of tokens in its likeliest cut into the 32,000 pieces of a model."""
     path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    return count_tokens(read_documents(spark, data_dir), UnigramVocabulary.from_sentencepiece(path))
+    vocabulary = UnigramVocabulary.from_sentencepiece(path).with_zipf_scores()
+    return count_tokens(read_documents(spark, data_dir), vocabulary)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ numbers per position, the best score and its number of pieces. No path is stored
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from pathlib import Path
 
@@ -48,6 +48,18 @@ class UnigramVocabulary:
         scores = {model.id_to_piece(no): model.get_score(no) for no in ordinary}
         return cls(scores, any(map(model.is_byte, ids)), content)
 
+    def with_zipf_scores(self) -> "UnigramVocabulary":
+        """The same pieces in the same order, scored by the log of their share under Zipf's law.
+
+        A BPE model's scores are only ranks. Summing them favours many common pieces over one rare
+        piece, whereas these scores give about as many tokens as the BPE tokenizer does.
+        """
+        ranked = dict(enumerate(sorted(self.scores, key=self.scores.get, reverse=True), start=1))
+        total = sum(1 / rank for rank in ranked)
+        # Sixty-fourths add up without rounding, so a tie is a tie anywhere in a text.
+        scores = {ranked[rank]: -round(64 * math.log(rank * total)) / 64 for rank in ranked}
+        return replace(self, scores=scores)
+
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """(``doc_id``, ``n_tokens``) for every row, repeated rows too. Nothing is shuffled.

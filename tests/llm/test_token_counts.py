@@ -45,11 +45,13 @@ def test_ties_and_unknown_characters_are_settled_as_the_library_does(byte_fallba
 
 
 def test_counts_of_whole_documents_equal_the_librarys(spark, sample_dir, vocabulary):
-    normalize = SentencePieceProcessor(model_proto=vocabulary.normalizer).normalize
-    count = library_counter(vocabulary)
+    model = SentencePieceProcessor(model_proto=vocabulary.normalizer)
+    count = library_counter(vocabulary.with_zipf_scores())
     texts = pairs(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
-    expected = {doc_id: count(normalize(text)) for doc_id, text in texts.items()}
+    expected = {doc_id: count(model.normalize(text)) for doc_id, text in texts.items()}
     assert pairs(unigram_token_counts(spark, sample_dir), "doc_id", "n_tokens") == expected
+    by_merges = sum(len(model.encode(text)) for text in texts.values())
+    assert sum(expected.values()) == pytest.approx(by_merges, rel=0.03)
 
 
 def test_odd_rows_are_counted_as_sentencepiece_does(spark, vocabulary):
