@@ -1,6 +1,6 @@
 """Run vectorised Python over a text column, a bounded amount of text at a time."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,47 +15,68 @@ from slatehouse.sources.shipping import ship_library
 # Takes texts and gives, for each field of the result, one value per text.
 TextFunction = Callable[[list[str]], Mapping[str, Sequence]]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Even an empty text costs as much memory as so many characters.
+_LENGTH_PER_TEXT = 256
+
 
 def text_function(
     text: Column | str,
     start: Callable[[], TextFunction],
     fields: str,
-    slice_bytes: int = 1 << 20,
+    slice_length: int = 1 << 19,
 ) -> Column:
     """A struct of ``fields`` computed from each whole ``text``; null counts as empty text.
 
     Each task calls ``start`` once, to load what it needs, and applies the function that this
-    returns to about ``slice_bytes`` of text at a time. A worker's memory therefore follows the
+    returns to about ``slice_length`` characters at a time. A worker's memory therefore follows the
     longest single text, not the partition.
     """
-    ship_library(SparkSession.active())
+    prepare_workers()
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
-        for batch in batches:
-            for texts in text_slices(batch, slice_bytes):
-                values = compute(texts)
-                columns = [_as_array(values[field.name], field.type) for field in arrow_fields]
-                yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        for texts in text_slices(batches, slice_length):
+            values = compute(texts)
+            columns = [_as_array(values[field.name], field.type) for field in arrow_fields]
+            yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        pa.default_memory_pool().release_unused()
 
     # The results are repeatable. The mark only keeps the optimizer from computing them twice, as
     # it would by copying the call into a filter.
     return computed.asNondeterministic()(text)
 
 
-def text_slices(texts: pa.Array, slice_bytes: int, multiple_of: int = 1) -> Iterator[list[str]]:
-    """``texts`` in lists of about ``slice_bytes``, with empty text for null."""
-    # Even an empty text costs some memory.
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 256, dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        stop = int(np.searchsorted(ends, ends[start] + slice_bytes))
-        stop += -stop % multiple_of
-        yield [text or "" for text in texts[start:stop].to_numpy(zero_copy_only=False)]
-        start = stop
+def prepare_workers() -> None:
+    """Send the library to the executors, and have them pass texts to Python in small batches.
+
+    With Spark's default of 64 MB, the copies of a batch on both sides take more memory than the
+    work on it. A session that has chosen a batch size keeps it.
+    """
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
+def text_slices(
+    batches: Iterable[pa.Array], slice_length: int, multiple_of: int = 1
+) -> Iterator[list[str]]:
+    """The texts in lists of about ``slice_length`` characters, with empty text for null."""
+    texts, length = [], 0
+    for batch in batches:
+        for text in batch.fill_null("").to_numpy(zero_copy_only=False):
+            texts.append(text)
+            length += len(text) + _LENGTH_PER_TEXT
+            if length >= slice_length and len(texts) % multiple_of == 0:
+                yield texts
+                texts, length = [], 0
+    if texts:
+        yield texts
 
 
 def lists(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:

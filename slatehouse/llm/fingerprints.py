@@ -12,17 +12,16 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.llm.batches import lists, text_function, text_slices
+from slatehouse.llm.batches import lists, prepare_workers, text_function, text_slices
 from slatehouse.llm.edit_embedding import SAMPLES, WALKS, at_level, embed, level_of
 from slatehouse.llm.linking import BLOCK_DOCUMENTS, similarity_classes
 from slatehouse.llm.words import mix
-from slatehouse.sources.shipping import ship_library
 
 # Walks advance in step, so they are cheapest on many texts at once.
-_SLICE_BYTES = 24 << 20
+_SLICE_LENGTH = 24 << 20
 
 _COMPARISON = "fingerprint string, likeness double, edits int"
 _ARROW_COMPARISON = pa.struct(
@@ -70,7 +69,7 @@ class EditLikeness:
     max_share: float = 0.05
     bands: int = 24
     band_symbols: int = 16
-    slice_bytes: int = _SLICE_BYTES
+    slice_length: int = _SLICE_LENGTH
 
     def keys(self, texts: list[str]) -> dict:
         bands = list(map(self.band_keys, texts, Fingerprint.of_all(texts)))
@@ -117,7 +116,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     Equal texts have equal fingerprints, and null counts as empty. Other columns are ignored.
     """
-    found = text_function("text", lambda: _written, "fingerprint string", _SLICE_BYTES)
+    found = text_function("text", lambda: _written, "fingerprint string", _SLICE_LENGTH)
     return documents.select("doc_id", found["fingerprint"].alias("fingerprint"))
 
 
@@ -128,17 +127,16 @@ def compare_texts(*texts: Column | str, likeness: EditLikeness = EditLikeness())
     ``edits``, the verified distance if the two share a band and are alike. Null counts as empty,
     and two empty texts have a likeness of 1.
     """
-    ship_library(SparkSession.active())
+    prepare_workers()
     width = len(texts)
 
     @F.arrow_udf(f"array<struct<{_COMPARISON}>>")
     def compared(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for flat in text_slices(batch.flatten(), likeness.slice_bytes, multiple_of=width):
-                prints = Fingerprint.of_all(flat)
-                rows = (slice(at, at + width) for at in range(0, len(flat), width))
-                found = [list(_compare(flat[row], prints[row], likeness)) for row in rows]
-                yield pa.array(found, pa.list_(_ARROW_COMPARISON))
+        for flat in text_slices((it.flatten() for it in batches), likeness.slice_length, width):
+            prints = Fingerprint.of_all(flat)
+            rows = (slice(at, at + width) for at in range(0, len(flat), width))
+            found = [list(_compare(flat[row], prints[row], likeness)) for row in rows]
+            yield pa.array(found, pa.list_(_ARROW_COMPARISON))
 
     return compared(F.array(*texts))
 

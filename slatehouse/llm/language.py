@@ -19,7 +19,7 @@ _VERDICT = "lang_pred string, score double"
 _SPANS = "spans array<struct<start long, end long, lang string, score double>>"
 
 # A slice needs some numbers per word and language, so more languages get smaller slices.
-_SLICE_BYTES_TIMES_LANGUAGES = 1 << 22
+_SLICE_LENGTH_TIMES_LANGUAGES = 1 << 21
 
 
 def fit_language_model(
@@ -70,8 +70,8 @@ def keep_identified(
 
 def _applied(documents: DataFrame, model: LanguageModel, function: Callable, fields: str) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    slice_bytes = _SLICE_BYTES_TIMES_LANGUAGES // max(len(model.languages), 4)
-    return text_function("text", lambda: partial(function, shared.value), fields, slice_bytes)
+    slice_length = _SLICE_LENGTH_TIMES_LANGUAGES // max(len(model.languages), 4)
+    return text_function("text", lambda: partial(function, shared.value), fields, slice_length)
 
 
 def _verdicts(model: LanguageModel, texts: list[str]) -> dict:

@@ -34,7 +34,7 @@ _BYTES_PER_DOCUMENT = 8192
 class Likeness(Protocol):
     """What makes two texts alike, and how to find such texts."""
 
-    slice_bytes: int
+    slice_length: int
 
     def keys(self, texts: list[str]) -> dict:
         """For each text its ``digest``, equal for copies, and ``bands``, a list of bucket keys."""
@@ -56,7 +56,7 @@ def similarity_classes(
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     fields = "digest binary, bands array<long>"
-    keys = text_function("text", lambda: likeness.keys, fields, likeness.slice_bytes)
+    keys = text_function("text", lambda: likeness.keys, fields, likeness.slice_length)
     room = F.greatest(F.lit(1.0), F.octet_length("text") / _BYTES_PER_DOCUMENT) / block_documents
     keyed = documents.select("doc_id", room.alias("room"), keys.alias("keys"))
     keyed = scratch_table(keyed.select("doc_id", "room", "keys.*"))

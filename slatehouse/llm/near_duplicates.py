@@ -36,7 +36,7 @@ class ShingleLikeness:
     shingle_words: int = SHINGLE_WORDS
     bands: int = 32
     band_rows: int = 5
-    slice_bytes: int = 1 << 17
+    slice_length: int = 1 << 17
 
     def keys(self, texts: list[str]) -> dict:
         words = split_words(texts)

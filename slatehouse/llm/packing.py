@@ -44,7 +44,7 @@ def tokenize_pieces(
     """
     shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     encode = partial(_piece_function, end_id=end_id, capacity=capacity)
-    pieces = text_function("text", lambda: encode(shared.value), "pieces array<binary>", 4 << 20)
+    pieces = text_function("text", lambda: encode(shared.value), "pieces array<binary>", 2 << 20)
 
     def length(ids: Column | str) -> Column:
         return (F.octet_length(ids) / _ID.itemsize).cast("long")

@@ -69,7 +69,7 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     Scores add up in double precision, as in the latter.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    counted = text_function("text", lambda: _text_counter(shared.value), "n_tokens long", 4 << 20)
+    counted = text_function("text", lambda: _text_counter(shared.value), "n_tokens long", 2 << 20)
     return documents.select("doc_id", counted["n_tokens"].alias("n_tokens"))
 
 

@@ -40,7 +40,7 @@ class WordCache:
     Frequent words turn up early, so a full cache just stops growing.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 16 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 8 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_string())

@@ -22,7 +22,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # Enough powers for a slice of ordinary texts, so that they are computed once.
-_USUAL_CHARACTERS = 3 << 19
+_USUAL_CHARACTERS = 3 << 18
 
 
 def mix(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
