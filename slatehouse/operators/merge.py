@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import ExitStack
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.operators.keyed import missing_from, skew_join
@@ -13,6 +13,7 @@ from slatehouse.operators.partitions import counted, partition_totals, partition
 from slatehouse.operators.shape import update_where
 from slatehouse.sources.scratch import temporary_table
 from slatehouse.sources.table import Table
+from slatehouse.sources.versions import Partitions
 
 KEPT, UPDATED, INSERTED = "KEPT", "UPDATED", "INSERTED"
 
@@ -54,20 +55,21 @@ def merge_into(
     update: bool = True,
     insert: bool = True,
     ignoring: Collection[str] = (),
+    partitions: Partitions = None,
 ) -> dict[str, Merged]:
     """``merge`` into a stored table, as one change. Returns the counts of each merged partition.
 
     The partition column is part of the key, so only the partitions that ``source`` has rows for
-    are read, and a small source is broadcast to them. A partition is rewritten only if an update
-    really changes a value outside ``ignoring``, so late new rows for an old day cost a small file,
-    and a redelivery costs none. Stored columns that ``source`` lacks keep their values.
+    are read; a caller who knows these ``partitions`` saves a pass by naming them. A small source is
+    broadcast to them. A partition is rewritten only if an update really changes a value outside
+    ``ignoring``, so late new rows for an old day cost a small file, and a redelivery costs none.
+    Stored columns that ``source`` lacks keep their values.
     """
     column, base = _partition_column(table, keys), table.version()
     with ExitStack() as temporaries:
-        seen = Observation()
-        source = source.observe(seen, F.collect_set(column).alias("partitions"))
         source = temporaries.enter_context(temporary_table(source))
-        partitions = list(seen.get["partitions"])
+        if partitions is None:
+            partitions = partitions_of(source, column)
         stored = table.read(partitions, base)
         compared = [name for name in source.columns if update and name not in (*keys, *ignoring)]
         matches = _matches(stored, source, keys, compared)

@@ -130,7 +130,7 @@ def write_audit_publish(
                     vouched = due if manifest is not None else partitions_of(usable, "batch_date")
                     branch.drop_partitions(vouched)
                 start, events = branch.version(), winning_events(warehouse, usable, *order)
-                merged = merge_into(branch, events, EVENT_KEY, ignoring=ignoring)
+                merged = merge_into(branch, events, EVENT_KEY, ignoring=ignoring, partitions=due)
                 batches = _audit(branch, start, sorted(set(due)), rows, merged, manifest)
                 branch.publish(days_with_status(batches, PUBLISHED, EMPTIED))
                 if not keep_held:

@@ -146,7 +146,7 @@ def stage_raw_batch(warehouse: Warehouse, batch_id: str) -> Branch:
         Branch.create(warehouse.fact, new_branch_name()) as branch,
         _admitted(warehouse, warehouse.raw_zone.read([batch_id]), "both") as events,
     ):
-        merge_into(branch, _usable_winners(warehouse, events), EVENT_KEY)
+        merge_into(branch, _usable_winners(warehouse, events), EVENT_KEY, partitions=[batch_id])
     return branch
 
 

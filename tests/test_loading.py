@@ -161,10 +161,10 @@ def test_undoing_a_publish_that_changed_nothing_keeps_the_one_before(spark, tmp_
 
 
 def test_an_error_after_staging_leaves_no_branch_and_no_files(spark, warehouse, monkeypatch):
-    def unreachable(_):
+    def unreachable(*_):
         raise OSError("the manifest is unreachable")
 
-    monkeypatch.setattr(publish, "expected_per_day", unreachable)
+    monkeypatch.setattr(publish, "partition_totals", unreachable)
     rows = raw_rows(spark, ("a", MON, f"{MON} 08:00:00.0"))
     with pytest.raises(OSError, match="unreachable"):
         raw.load_raw(warehouse, rows, manifest(spark, {MON: 1}))
