@@ -1,6 +1,6 @@
 """Join narrow findings back to a corpus without shuffling its text, where their size allows."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -18,12 +18,11 @@ def join_side(findings: DataFrame) -> DataFrame:
     Larger ones are joined by a shuffle, in which adaptive execution splits hot keys. The rows are
     the same either way.
     """
-    sizes = (_size_of(F.col(field.name), field.dataType) for field in findings.schema)
-    total = F.zeroifnull(F.sum(sum(sizes, _ROW_BYTES)))
-    measured = Observation()
-    stored = scratch_table(findings.observe(measured, total.alias("bytes")))
+    stored = scratch_table(findings)
+    sizes = (_size_of(F.col(field.name), field.dataType) for field in stored.schema)
+    (total,) = stored.agg(F.zeroifnull(F.sum(sum(sizes, _ROW_BYTES)))).first()
     limit = findings.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return F.broadcast(stored) if measured.get["bytes"] <= int(limit) else stored
+    return F.broadcast(stored) if total <= int(limit) else stored
 
 
 def _size_of(value: Column, kind: DataType) -> Column:
