@@ -4,9 +4,8 @@ Only a document that is longer than a sequence is cut (Ding et al., "Fewer Trunc
 Language Modeling", 2024). Token ids travel as bytes, four to an id, least significant first.
 """
 
-import os
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,19 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from slatehouse.llm.batches import TextFunction, offsets_of, text_function
 from slatehouse.llm.bins import Items, best_fit_decreasing, improve_by_exchanges
-from slatehouse.llm.word_cache import WordCache, cut_before_spaces
+from slatehouse.llm.token_ids import TextEncoder
 from slatehouse.sources.scratch import scratch_table
 from slatehouse.sources.shipping import ship_library
 
 SEQUENCE_TOKENS = 2048
 
 _ID = np.dtype("<u4")
-_TEXTS_AT_ONCE = 4096
 
 # Sequences that their own group left emptier than this meet those of other groups.
 _WELL_FILLED = 0.98
@@ -139,47 +135,13 @@ def _placed(group: pa.Table, bins: list[Items], sizes: list[int], first_id: int)
 @lru_cache(maxsize=1)
 def _piece_function(definition: str, end_id: int, capacity: int) -> TextFunction:
     """Kept from task to task, so that a worker encodes each frequent word only once."""
-    # Spark gives a task one core, so the tokenizer must not start threads of its own.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    cache, by_words = WordCache(partial(_encode, tokenizer)), _splits_at_spaces(tokenizer)
+    encoder = TextEncoder(definition)
     end, piece_bytes = np.array([end_id], _ID).tobytes(), capacity * _ID.itemsize
 
-    def cut(ids: bytes) -> list[bytes]:
+    def cut(encoded: np.ndarray) -> list[bytes]:
+        ids = encoded.astype(_ID, copy=False).tobytes() + end
         first = (len(ids) - 1) % piece_bytes + 1
         rest = range(first, len(ids), piece_bytes)
         return [ids[:first], *(ids[at : at + piece_bytes] for at in rest)]
 
-    def pieces(texts: list[str]) -> dict:
-        if by_words:
-            words, word_offsets = cut_before_spaces(texts)
-            encoded = cache.values_of(words)
-            offsets = encoded.offsets.to_numpy()[word_offsets]
-        else:
-            encoded = _encode(tokenizer, texts)
-            offsets = encoded.offsets.to_numpy()
-        ids = encoded.values.to_numpy().astype(_ID, copy=False)
-        return {"pieces": [cut(ids[a:b].tobytes() + end) for a, b in pairwise(offsets.tolist())]}
-
-    return pieces
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, so that each word can be encoded once."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not any(" " in token.content or token.rstrip for token in added)
-    )
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    ids = []
-    for at in range(0, len(texts), _TEXTS_AT_ONCE):
-        some = texts[at : at + _TEXTS_AT_ONCE]
-        ids += [it.ids for it in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    return pa.array(ids, pa.list_(pa.uint32()))
+    return lambda texts: {"pieces": list(map(cut, encoder.encode(texts)))}
