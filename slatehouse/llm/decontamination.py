@@ -11,13 +11,14 @@ one index of the items serves all lengths. A value's ``depth`` is the least numb
 at which it belongs to its set's signature.
 """
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.llm.batches import TextFunction, lists, run_sums, text_function
@@ -31,6 +32,7 @@ _PARTITIONS = 31
 _HASH_BITS = 64
 
 _SKETCH = "size_partition int, signature array<long>, depth array<int>, shingles array<long>"
+_SMALLEST = "array<struct<item_partition: int, least: int>>"
 
 # A shingle sets four bits in one word of the screen; these shifts of its hash choose them.
 _SCREEN_SHIFTS = (24, 30, 36, 42)
@@ -53,7 +55,8 @@ def find_leaks(
     rows count once, null ids are reported as they are, and other columns are ignored.
 
     The corpus is read once and its text is not shuffled. The benchmark is joined, so it can have
-    any size; only a Bloom filter of its shingles, of at most 32 MB, is broadcast.
+    any size; only a Bloom filter of its shingles, of at most 32 MB, is broadcast. A stock phrase
+    that many items and documents share does not pair them all.
     """
     bits = signature_bits(min_containment, miss_rate)
     of_items = partial(_sketches, width=shingle_words, bits=bits.max(axis=0))
@@ -62,13 +65,7 @@ def find_leaks(
     of_documents = partial(_sketches, width=shingle_words, bits=bits.max(axis=1))
     suspects = _sketched(documents, "doc", lambda: partial(of_documents, screen=screen.value))
 
-    all_bits = F.from_json(F.lit(str(bits.tolist())), "array<array<int>>")
-    pair_bits = all_bits[F.col("doc_partition")][F.col("item_partition")]
-    collide = F.greatest("doc_depth", "item_depth") <= pair_bits
-    collisions = skew_join(
-        _values(suspects, "doc"), _values(items, "item"), ["value"], condition=collide
-    )
-    pairs = collisions.select("doc_row", "item_row").distinct()
+    pairs = _candidates(suspects, items, bits, min_containment)
     pairs = skew_join(pairs, suspects.select("doc_row", "doc_id", "doc_shingles"), ["doc_row"])
     pairs = skew_join(pairs, items.select("item_row", "item_id", "item_shingles"), ["item_row"])
     measured = pairs.select(
@@ -144,15 +141,45 @@ def _sketched(texts: DataFrame, side: str, start: Callable[[], TextFunction]) ->
             F.monotonically_increasing_id().alias(f"{side}_row"),
             sketch["size_partition"].alias(f"{side}_partition"),
             sketch["shingles"].alias(f"{side}_shingles"),
+            F.size(sketch["shingles"]).alias(f"{side}_size"),
             "sketch.signature",
             "sketch.depth",
         )
     )
 
 
+def _candidates(
+    suspects: DataFrame, items: DataFrame, bits: np.ndarray, min_containment: float
+) -> DataFrame:
+    """(``doc_row``, ``item_row``) where signatures collide at the length that their sizes need.
+
+    A document shares no more shingles with an item than pass the screen. It therefore searches
+    only the partitions with items that are small enough for these to reach ``min_containment``.
+    """
+    # There is at most one row for each of the _PARTITIONS.
+    smallest = items.groupBy("item_partition").agg(F.min("item_size").alias("least")).collect()
+    partitions = _constant([row.asDict() for row in smallest], _SMALLEST)
+    in_reach = F.filter(partitions, lambda it: F.col("doc_size") / it["least"] >= min_containment)
+    all_bits = _constant(bits.tolist(), "array<array<int>>")
+    pair_bits = all_bits[F.col("doc_partition")][F.col("item_partition")]
+
+    searches = suspects.withColumn("item_partition", F.explode(in_reach["item_partition"]))
+    probes = _values(searches, "doc").where(F.col("doc_depth") <= pair_bits)
+    may_reach = F.col("doc_size") / F.col("item_size") >= min_containment
+    collide = (F.col("item_depth") <= pair_bits) & may_reach
+    index = _values(items, "item")
+    collisions = skew_join(probes, index, ["value", "item_partition"], condition=collide)
+    return collisions.select("doc_row", "item_row").distinct()
+
+
+def _constant(value: list, kind: str) -> Column:
+    """As JSON, a table reaches Spark as one value and not as an expression for each entry."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def _values(sketches: DataFrame, side: str) -> DataFrame:
     entries = F.inline(F.arrays_zip("signature", "depth")).alias("value", f"{side}_depth")
-    return sketches.select(f"{side}_row", f"{side}_partition", entries)
+    return sketches.select("*", entries).drop("signature", "depth", f"{side}_shingles")
 
 
 def _sketches(texts: list[str], width: int, bits: np.ndarray, screen: _Screen | None = None):

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from slatehouse.catalog import expected_sql
+from slatehouse.llm import decontamination
 from slatehouse.llm.decontamination import drop_contaminated, find_leaks, signature_bits
 from slatehouse.llm.queries import benchmark_leaks
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, shingles, words
@@ -38,6 +39,22 @@ def test_whole_and_partial_items_are_found_in_documents_of_any_size(spark):
     assert bag(found.drop("containment")) == dict.fromkeys(expected, 1)
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    candidates, search = [], decontamination._candidates
+
+    def recorded(*arguments):
+        candidates.append(search(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(decontamination, "_candidates", recorded)
+    phrase = "which of the following statements is true"
+    items = [f"{phrase} {prose(no, 20)}" for no in range(200)]
+    texts = [f"{prose(1000 + no, 50)} {phrase}" for no in range(300)] + [items[7]]
+    found = find_leaks(documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))))
+    assert bag(found, "doc_id", "item_id") == {(300, 7): 1}
+    assert candidates[0].count() <= len(items)
+
+
 def test_the_sample_matches_its_sql(spark, sample_dir):
     found = benchmark_leaks(spark, sample_dir)
     assert_matches_sql(found, expected_sql(benchmark_leaks), sample_dir)
