@@ -29,6 +29,11 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    # From 32 folders on, Spark lists with a task for each. On one machine that only costs time.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 _settings_lock = RLock()
 
 
@@ -36,7 +41,8 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("slatehouse").config(map=SETTINGS | (settings or {}))
+    defaults = SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("slatehouse").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
