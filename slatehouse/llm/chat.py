@@ -20,8 +20,8 @@ from slatehouse.sources.scratch import scratch_table
 PART_TURNS = 1024
 
 # Two hashes with different salts make 128 bits, enough for any number of prefixes.
-_HALVES = ("high", "low")
-_PREFIX = ["position", *_HALVES]
+_HALVES = ["high", "low"]
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -53,66 +53,100 @@ def format_conversations(
     within a role or text becomes a space, so that nobody can forge a turn. Other columns are
     ignored. No task holds more than a part of a conversation.
     """
-    turns = _tidied(turns, template)
-    keys = ["conv_id", "turn_key"]
-    numbered = number_within(turns.select(*keys).distinct(), ["conv_id"], ["turn_key"], "position")
-    part = F.floor((F.col("position") - 1) / part_turns)
-    numbered = scratch_table(numbered.withColumn("part", part))
-    prefixes = scratch_table(_prefix_hashes(numbered))
-
-    later_parts = join_side(numbered.where(F.col("part") > 0).select(*keys, "part"))
-    parts = (
-        skew_join(turns, later_parts, keys, "left")
-        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn_key", "role", "text"))).alias("turns"))
-    )
-    kept = skew_join(prefixes.select("conv_id", "part"), _maximal(prefixes), ["conv_id"])
-    return _rendered(parts.join(kept.distinct(), ["conv_id", "part"]), template)
+    # As one struct, the key keeps its partitioning for the join even where the part is constant.
+    place = F.struct(*_PART).alias("place")
+    by_part = _with_part(_tidied(turns, template), part_turns).groupBy(place)
+    keys = by_part.agg(F.sort_array(F.collect_set("turn_key")).alias("keys"))
+    hashed = scratch_table(keys.select("place.*", _rolled("place.part", "keys").alias("rolled")))
+    said = F.struct("turn_key.unnumbered", "turn_key.turn", "role", "text")
+    parts = by_part.agg(F.collect_set(said).alias("turns"))
+    kept = parts.join(_maximal(hashed, part_turns).select(place), "place", "left_semi")
+    return _rendered(kept.select("place.*", _in_order("turns").alias("turns")), template)
 
 
 def _tidied(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Turns without nulls, and with a ``turn_key`` that orders them and ends in their digest."""
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
-    digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
     key = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.zeroifnull("turn").alias("turn"),
-        F.unhex(F.left(digest, F.lit(32))).alias("digest"),
+        _digest(role, text).alias("digest"),
     )
     named = turns.where(F.col("conv_id").isNotNull())
     return named.select("conv_id", key.alias("turn_key"), role.alias("role"), text.alias("text"))
 
 
-def _prefix_hashes(numbered: DataFrame) -> DataFrame:
-    """The hash of each conversation up to each ``position``.
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.left(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(32)))
+
+
+def _with_part(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only conversations too long for one have their turns numbered."""
+    sizes = turns.groupBy("conv_id").count()
+    too_long = join_side(sizes.where(F.col("count") > part_turns).select("conv_id"))
+    if too_long.isEmpty():
+        return turns.withColumn("part", F.lit(0).cast("long"))
+    keys = ["conv_id", "turn_key"]
+    to_number = skew_join(turns.select(*keys), too_long, ["conv_id"], "left_semi").distinct()
+    numbered = number_within(to_number, ["conv_id"], ["turn_key"], "position")
+    parts = numbered.select(*keys, F.floor((F.col("position") - 1) / part_turns).alias("part"))
+    later_parts = join_side(parts.where(F.col("part") > 0))
+    return skew_join(turns, later_parts, keys, "left").fillna(0, "part")
+
 
-    It is the XOR of the hashes of the turns with their positions. That can be rolled within each
-    part first and over the parts' totals afterwards, so no window spans a whole conversation.
+def _rolled(part: str, keys: str) -> Column:
+    """The hash of a part up to each of its turns: the XOR of their hashes with their positions.
+
+    XOR can be rolled within each part first and over the parts' totals afterwards, so no task has
+    to see a whole conversation.
     """
-    hashes = (F.xxhash64(F.lit(it), "position", "turn_key.digest").alias(it) for it in _HALVES)
-    terms = numbered.select("conv_id", "part", "position", *hashes)
-    totals = terms.groupBy("conv_id", "part").agg(*(F.bit_xor(it).alias(it) for it in _HALVES))
+
+    def with_turn(rolled: Column, key: Column) -> Column:
+        placed = part, F.size(rolled), key["digest"]
+        term = F.struct(*(F.xxhash64(F.lit(half), *placed).alias(half) for half in _HALVES))
+        return F.array_append(rolled, _xor(F.try_element_at(rolled, F.lit(-1)), term))
+
+    return F.aggregate(keys, F.array().cast("array<struct<high: long, low: long>>"), with_turn)
+
+
+def _xor(earlier: Column, later: Column) -> Column:
+    """Two hashes combined; ``earlier`` is null at the start of a conversation."""
+    return F.struct(*(later[it].bitwiseXOR(F.zeroifnull(earlier[it])).alias(it) for it in _HALVES))
+
+
+def _maximal(hashed: DataFrame, part_turns: int) -> DataFrame:
+    """The parts of the least ``conv_id`` of each distinct conversation that no other continues."""
+    total = F.element_at("rolled", -1)
+    wholes = hashed.groupBy("conv_id").agg(
+        F.max("part").alias("last"), *(F.bit_xor(total[half]).alias(half) for half in _HALVES)
+    )
+    distinct = wholes.groupBy(*_HALVES).agg(*(F.min(it).alias(it) for it in ("conv_id", "last")))
+    maximal = missing_from(distinct, _proper_prefixes(hashed, part_turns), _HALVES)
+    return maximal.select("conv_id", F.explode(F.sequence(F.lit(0), "last")).alias("part"))
+
+
+def _proper_prefixes(hashed: DataFrame, part_turns: int) -> DataFrame:
+    """The hash of what comes before each turn, other than a conversation's first."""
+    total, earlier = F.element_at("rolled", -1), F.col("earlier")
     over_parts = Window.partitionBy("conv_id").orderBy("part")
-    carried = totals.select(
-        "conv_id",
-        (F.col("part") + 1).alias("part"),
-        F.struct(*(F.bit_xor(it).over(over_parts).alias(it) for it in _HALVES)).alias("earlier"),
+    so_far = (F.bit_xor(total[half]).over(over_parts).alias(half) for half in _HALVES)
+    carried = hashed.where(F.size("rolled") == part_turns).select(
+        "conv_id", (F.col("part") + 1).alias("part"), F.struct(*so_far).alias("earlier")
     )
-    in_part = Window.partitionBy("conv_id", "part").orderBy("position")
-    rolled = {
-        half: F.bit_xor(half).over(in_part).bitwiseXOR(F.zeroifnull(f"earlier.{half}"))
-        for half in _HALVES
-    }
-    return terms.join(carried, ["conv_id", "part"], "left").withColumns(rolled).drop("earlier")
-
-
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The least ``conv_id`` of each distinct conversation that no other one continues."""
-    wholes = prefixes.groupBy("conv_id").agg(F.max(F.struct(*_PREFIX)).alias("whole"))
-    goes_on = F.col("position") < F.col("whole.position")
-    continued = skew_join(prefixes, wholes, ["conv_id"], "left_semi", goes_on)
-    distinct = wholes.groupBy("whole").agg(F.min("conv_id").alias("conv_id"))
-    return missing_from(distinct.select("conv_id", "whole.*"), continued, _PREFIX).select("conv_id")
+    within = F.transform(F.slice("rolled", 1, F.size("rolled") - 1), lambda it: _xor(earlier, it))
+    prefixes = F.array_compact(F.array_prepend(within, earlier))
+    return hashed.join(join_side(carried), _PART, "left").select(F.inline(prefixes))
+
+
+def _in_order(turns: str) -> Column:
+    """Turns sorted by their keys. Digests don't compress, so they are made anew, not shuffled."""
+
+    def keyed(turn: Column) -> Column:
+        role, text = turn["role"], turn["text"]
+        key = F.struct(turn["unnumbered"], turn["turn"], _digest(role, text))
+        return F.struct(key.alias("key"), role.alias("role"), text.alias("text"))
+
+    return F.sort_array(F.transform(turns, keyed))
 
 
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:

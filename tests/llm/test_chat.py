@@ -36,6 +36,16 @@ def test_only_maximal_conversations_stay_however_they_are_cut_into_parts(spark,
     assert found == expected and len(expected) < 100
 
 
+def test_snapshots_collapse_and_repeated_rows_open_no_further_part(spark):
+    log = [("user", "hi"), ("assistant", "hello"), ("user", "hi"), ("assistant", "again?")]
+    logs = {1: log[:1], 2: log[:3], 3: log, 4: log, 5: log[1:], 6: [*log[:2], ("user", "bye")]}
+    rows = [(no, at, *turn) for no, turns in logs.items() for at, turn in enumerate(turns)]
+    expected = [(no, 0, len(logs[no]), rendered(logs[no])) for no in (3, 5, 6)]
+    for repeats in (1, 5):
+        found = format_conversations(frame(spark, TURNS, rows * repeats), part_turns=4)
+        assert sorted(row[:4] for row in found.collect()) == expected
+
+
 def test_odd_turns_and_the_spans_to_train_on(spark):
     long = "😀" * 300_000
     rows = [
