@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given. An empty table
 """
 
 from argparse import ArgumentParser
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from slatehouse.llm.line_templates import drop_template_lines
 from slatehouse.llm.near_duplicates import drop_near_duplicates
 from slatehouse.llm.queries import packing_plan, read_corpus_table, read_documents
 from slatehouse.session import build_session
-from slatehouse.sources.scratch import scratch_table
+from slatehouse.sources.scratch import scratch_table, temporary_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread.
+
+    A result is removed once the next one is written, so at most two copies of the corpus exist.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(temporary_table(stage(spark, docs, sf_dir)))
+        return scratch_table(last(spark, docs, sf_dir))
 
 
 def main() -> None:
