@@ -1,5 +1,8 @@
 """The stages one after the other, on a corpus with one planted case for each."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -44,6 +47,21 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder_of)
     assert {row.doc_id for row in packed.collect()} == set(clean)
 
 
+def test_a_run_keeps_only_the_stored_result_that_it_still_reads(spark, folder_of, monkeypatch):
+    inputs, left = [], []
+
+    def passing_on(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        left.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, passing_on) for name in "abcd"])
+    result = corpus_pipeline.run(spark, folder_of([(1, "text", None, None, 4, 7)], []))
+    assert left[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+    assert result.count() == 1
+
+
 def test_an_empty_corpus_gives_no_sequence(spark, folder_of):
     packed = corpus_pipeline.run(spark, folder_of([], []))
     assert packed.isEmpty() and "sequence_id" in packed.columns
