@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.llm.batches import TextFunction, lists, run_sums, text_function
-from slatehouse.llm.joins import join_side
+from slatehouse.llm.joins import Findings
 from slatehouse.llm.words import SHINGLE_WORDS, split_words
 from slatehouse.operators.keyed import skew_join
 from slatehouse.sources.scratch import scratch_table
@@ -82,8 +82,10 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **search) -> D
 
     All rows without an id count as one document.
     """
-    leaked = join_side(find_leaks(documents, benchmark, **search).select("doc_id").distinct())
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    leaks = find_leaks(documents, benchmark, **search)
+    leaked = Findings(leaks.select("doc_id").distinct(), "doc_id")
+    same_id = documents["doc_id"].eqNullSafe(leaked.rows["doc_id"])
+    return leaked.applied(documents, lambda rows: rows.join(leaked.rows, same_id, "left_anti"))
 
 
 def signature_bits(min_containment: float, miss_rate: float) -> np.ndarray:

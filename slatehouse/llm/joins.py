@@ -1,16 +1,80 @@
-"""Join narrow findings back to a corpus without shuffling its text, where their size allows."""
+"""Join narrow findings back to a corpus, shuffling as little of its text as their size allows.
+
+Few findings are broadcast, and no text moves. Of more, only a Bloom filter of their keys is
+broadcast, and just the rows that pass it are shuffled to meet them. Of still more than such a
+filter can hold, all rows are. The result is the same in all three cases.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from slatehouse.operators.keyed import skew_join
 from slatehouse.sources.scratch import scratch_table
 
 BROADCAST_BYTES_SETTING = "spark.slatehouse.llm.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 24 << 20
+SCREEN_BYTES_SETTING = "spark.slatehouse.llm.screenBytes"
+_DEFAULT_BYTES = {BROADCAST_BYTES_SETTING: 24 << 20, SCREEN_BYTES_SETTING: 32 << 20}
 
 _ROW_BYTES, _VALUE_BYTES = 32, 8
 
+# The screen is a split-block Bloom filter with a row for each block. A key sets one bit in each
+# 64-bit word of its block. Fewer than 0.1% of other keys pass a roomy block, and 32% a full one.
+_BLOCK_WORDS, _BLOCK_BYTES = 8, 128
+_ROOMY_BLOCK_KEYS, _FULL_BLOCK_KEYS = 32, 128
+
+
+class Findings:
+    """Stored findings about those rows of a corpus that agree with them in the column ``key``.
+
+    ``rows`` holds them, marked for a broadcast if they were measured to be small.
+    """
+
+    def __init__(self, findings: DataFrame, key: str):
+        self.rows, to_shuffle = _stored(findings)
+        self._key = self.rows.schema[key]
+        most_blocks = _limit(findings, SCREEN_BYTES_SETTING) // _BLOCK_BYTES
+        self._blocks = min(to_shuffle // _ROOMY_BLOCK_KEYS + 1, most_blocks)
+        is_worth_screening = 0 < to_shuffle <= most_blocks * _FULL_BLOCK_KEYS
+        self._screen = self._filled_blocks() if is_worth_screening else None
+
+    def concerning(self, corpus: DataFrame) -> DataFrame:
+        """The rows of ``corpus`` that are worth joining: all that have a finding, and some more."""
+        return corpus if self._screen is None else self._screened(corpus, "left_semi")
+
+    def joined(self, corpus: DataFrame) -> DataFrame:
+        """Each row of ``corpus`` with each of its findings; the key has one type in both."""
+        return skew_join(self.concerning(corpus), self.rows, [self._key.name])
+
+    def applied(self, corpus: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``change(corpus)``, for a change that keeps the columns and the rows without findings."""
+        changed = change(self.concerning(corpus))
+        if self._screen is None:
+            return changed
+        return changed.union(self._screened(corpus, "left_anti"))
+
+    def _filled_blocks(self) -> DataFrame:
+        block, positions = self._place_of(F.col(self._key.name))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), it) for it in positions)
+        words = F.array(*map(F.bit_or, bits)).alias("words")
+        return F.broadcast(scratch_table(self.rows.groupBy(block.alias("block")).agg(words)))
+
+    def _screened(self, corpus: DataFrame, how: str) -> DataFrame:
+        # Equal numbers of different types have different hashes.
+        block, positions = self._place_of(corpus[self._key.name].try_cast(self._key.dataType))
+        are_set = (F.getbit(self._screen["words"][no], it) == 1 for no, it in enumerate(positions))
+        return corpus.join(self._screen, reduce(and_, are_set, self._screen["block"] == block), how)
+
+    def _place_of(self, key: Column) -> tuple[Column, list[Column]]:
+        """A key's block, and its bit's position in each word there."""
+        hashed = F.xxhash64(key)
+        sixes = (F.shiftright(F.xxhash64(hashed), 6 * no) for no in range(_BLOCK_WORDS))
+        return F.pmod(hashed, self._blocks), [it.bitwiseAND(63).cast("int") for it in sixes]
+
 
 def join_side(findings: DataFrame) -> DataFrame:
     """``findings``, stored, and marked for a broadcast if they were measured to be small.
@@ -18,11 +82,20 @@ def join_side(findings: DataFrame) -> DataFrame:
     Larger ones are joined by a shuffle, in which adaptive execution splits hot keys. The rows are
     the same either way.
     """
+    return _stored(findings)[0]
+
+
+def _stored(findings: DataFrame) -> tuple[DataFrame, int]:
+    """The ``join_side``, and how many of its rows a join has to shuffle: all or none."""
     stored = scratch_table(findings)
     sizes = (_size_of(F.col(field.name), field.dataType) for field in stored.schema)
-    (total,) = stored.agg(F.zeroifnull(F.sum(sum(sizes, _ROW_BYTES)))).first()
-    limit = findings.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return F.broadcast(stored) if total <= int(limit) else stored
+    rows, total = stored.agg(F.count("*"), F.zeroifnull(F.sum(sum(sizes, _ROW_BYTES)))).first()
+    is_small = total <= _limit(findings, BROADCAST_BYTES_SETTING)
+    return (F.broadcast(stored), 0) if is_small else (stored, rows)
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_BYTES[setting])))
 
 
 def _size_of(value: Column, kind: DataType) -> Column:

@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatehouse.llm.joins import join_side
+from slatehouse.llm.joins import Findings, join_side
 from slatehouse.operators.keyed import skew_join
+from slatehouse.sources.folders import fresh_name
 from slatehouse.sources.scratch import scratch_table
 
 WILDCARD = "<*>"
@@ -54,17 +55,22 @@ def drop_template_lines(
     within one document counts once. ``doc_id`` plays no part. Other columns pass through, but
     ``count_as``, if given, names one to add or replace with the number of dropped lines.
 
-    Only hashes are shuffled. The text follows if the findings are too many to broadcast.
+    Only hashes are shuffled, and if the findings are too many to broadcast, the texts concerned.
     """
-    drops = join_side(
-        _boilerplate(documents, tree).groupBy("text_key").agg(F.collect_set("line_no").alias("nos"))
-    )
-    text, dropped = documents["text"], drops["nos"]
+    key = fresh_name("text_key_")
+    texts = _boilerplate(documents, tree).groupBy(F.col("text_key").alias(key))
+    drops = Findings(texts.agg(F.collect_set("line_no").alias("nos")), key)
+    text, dropped = documents["text"], drops.rows["nos"]
+    keyed = documents.select(_text_key(text).alias(key), "*")
     changes = {"text": F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))}
     if count_as:
+        keyed = keyed.withColumn(count_as, F.lit(0))
         changes[count_as] = F.zeroifnull(F.array_size(dropped))
-    joined = documents.join(drops, _text_key(text) == drops["text_key"], "left")
-    return joined.withColumns(changes).drop(drops["text_key"], dropped)
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return rows.join(drops.rows, key, "left").withColumns(changes).drop(dropped)
+
+    return drops.applied(keyed, cleaned).drop(key)
 
 
 def _boilerplate(documents: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -121,7 +127,7 @@ def _templates(lines: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataF
     long_shapes = shapes.where(F.col("length") > tree.min_constants)
     busy = _recurring(long_shapes, "leaf", F.when(F.count("*") > 1, F.sum("documents")), tree)
     wanted = skew_join(long_shapes, join_side(busy), ["leaf"], "left_semi")
-    examples = skew_join(lines, join_side(wanted.select("place", "documents")), ["place"])
+    examples = Findings(wanted.select("place", "documents"), "place").joined(lines)
     # A field is one token at one position of one leaf.
     as_fields = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
     fields = scratch_table(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.llm.batches import text_function
-from slatehouse.llm.joins import join_side
+from slatehouse.llm.joins import Findings, join_side
 from slatehouse.operators.graph import connected_components
 from slatehouse.operators.keyed import skew_join
 from slatehouse.sources.scratch import scratch_table
@@ -117,7 +117,7 @@ def _meetings_of_strays(
     documents: DataFrame, members: DataFrame, found: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Blocks in which each member that has not reached its leader meets all the circle's others."""
-    texts = skew_join(documents, join_side(members.select("circle", "doc_id")), ["doc_id"])
+    texts = Findings(members.select("circle", "doc_id"), "doc_id").joined(documents)
     members = skew_join(members, likeness.may_link(texts), ["circle", "doc_id"], "left_semi")
     reached = found.where(F.col("root") == F.col("circle")).distinct()
     is_stray = F.col("root").isNull() & (F.col("doc_id") != F.col("circle"))
@@ -148,7 +148,7 @@ def _link_in_blocks(documents: DataFrame, places: DataFrame, likeness: Likeness)
         roots = ids[likeness.roots(texts)]
         return pa.table({"circle": circle, "doc_id": ids, "root": roots}).filter(ids != roots)
 
-    blocks = skew_join(documents, join_side(places), ["doc_id"]).groupBy("circle", "block")
+    blocks = Findings(places, "doc_id").joined(documents).groupBy("circle", "block")
     return blocks.applyInArrow(link, "circle long, doc_id long, root long")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slatehouse.llm.batches import lists, repeated, text_function
 from slatehouse.llm.darts import dart_signatures
-from slatehouse.llm.joins import join_side
+from slatehouse.llm.joins import Findings
 from slatehouse.llm.linking import BLOCK_DOCUMENTS, first_connected, similarity_classes
 from slatehouse.llm.unshared import unshared_counts
 from slatehouse.llm.words import SHINGLE_WORDS, Words, mix, split_words
@@ -121,12 +121,13 @@ def drop_near_duplicates(
     rows_per_id = documents.select("doc_id").groupBy("doc_id").count()
     is_first = F.col("doc_id") == F.col("class_id")
     findings = classes.join(rows_per_id, "doc_id").where(~is_first | (F.col("count") > 1))
-    findings = join_side(findings.select("doc_id", "class_id"))
-    same_id = documents["doc_id"] == findings["doc_id"]
-    kept = documents.join(findings, same_id, "left_anti")
-    if findings.where(is_first).isEmpty():
+    findings = Findings(findings.select("doc_id", "class_id"), "doc_id")
+    same_id = documents["doc_id"] == findings.rows["doc_id"]
+    kept = findings.applied(documents, lambda rows: rows.join(findings.rows, same_id, "left_anti"))
+    if findings.rows.where(is_first).isEmpty():
         return kept
-    repeats = documents.join(findings.where(is_first), same_id, "left_semi")
+    repeats = findings.concerning(documents)
+    repeats = repeats.join(findings.rows.where(is_first), same_id, "left_semi")
     rows = repeats.select(F.struct("*").alias("row")).groupBy("row.doc_id")
     return kept.union(rows.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 

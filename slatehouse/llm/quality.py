@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.llm.batches import TextFunction, text_function
-from slatehouse.llm.joins import join_side
+from slatehouse.llm.joins import Findings
 from slatehouse.llm.sampling import SampleBound, sample_texts
 from slatehouse.sources.scratch import scratch_table
 
@@ -56,7 +56,8 @@ def fit_quality_model(
     good, bad = (_dictionary(examples.get(label, []), dictionary_bytes) for label in (1, 0))
     model = QualityModel(good, bad)
 
-    unseen = texts.join(join_side(labels.where(calibrates)), "doc_id")
+    held_back = Findings(labels.where(calibrates), "doc_id")
+    unseen = held_back.concerning(texts).join(held_back.rows, "doc_id")
     margins = unseen.select(F.round(_margin(texts, model), _MARGIN_DIGITS).alias("margin"), "label")
     histogram = np.array(sorted(margins.groupBy("margin", "label").count().collect()), float)
     slope, intercept = _fit_curve(*histogram.reshape(-1, 3).T)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatehouse.llm.joins import join_side
+from slatehouse.llm.joins import Findings, join_side
 from slatehouse.operators.keyed import top_per_key
 from slatehouse.sources.scratch import temporary_table
 
@@ -32,7 +32,8 @@ def sample_texts(documents: DataFrame, labels: DataFrame, bound: SampleBound) ->
     chosen = top_per_key(thinned.distinct(), ["label"], [lot, "doc_id"], bound.texts_per_label)
 
     budget, length = bound.characters // max(counts.count(), 1), F.length("text")
-    texts = documents.select("doc_id", "text").join(join_side(chosen.drop("ids")), "doc_id")
+    wanted = Findings(chosen.drop("ids"), "doc_id")
+    texts = wanted.concerning(documents.select("doc_id", "text")).join(wanted.rows, "doc_id")
     with temporary_table(texts.withColumn("length", length)) as texts:
         texts = texts.where(F.col("length").between(1, budget))
         so_far = F.sum("length").over(Window.partitionBy("label").orderBy("place"))
