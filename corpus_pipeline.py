@@ -18,6 +18,9 @@ from slatehouse.llm.queries import packing_plan, read_corpus_table, read_documen
 from slatehouse.session import build_session
 from slatehouse.sources.scratch import scratch_table, temporary_table
 
+# A line of so many tokens is prose, and not an entry of a menu or a banner.
+PARAGRAPH_TOKENS = 30
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, null ones too, and those with no main language.
@@ -28,8 +31,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, then documents that are left null or blank; renew ``n_chars``."""
-    cleaned = drop_template_lines(docs, count_as=None).where(F.col("text").rlike(r"\S"))
+    """Drop recurring lines, then documents that are left null or blank; renew ``n_chars``.
+
+    An article whose every line recurs in its near copies stays whole, for the next stage to keep
+    one of them.
+    """
+    cleaned = drop_template_lines(docs, count_as=None, paragraph_tokens=PARAGRAPH_TOKENS)
+    cleaned = cleaned.where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -25,6 +25,7 @@ from slatehouse.sources.scratch import scratch_table
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_FILLED_LINE = r"[^ \t\r\n][^\n]*+"
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,7 @@ def drop_template_lines(
     documents: DataFrame,
     tree: TemplateTree = TemplateTree(),
     count_as: str | None = "dropped_lines",
+    paragraph_tokens: int | None = None,
 ) -> DataFrame:
     """Every row of ``documents``, with the boilerplate taken out of its ``text``.
 
@@ -55,20 +57,29 @@ def drop_template_lines(
     within one document counts once. ``doc_id`` plays no part. Other columns pass through, but
     ``count_as``, if given, names one to add or replace with the number of dropped lines.
 
+    Every line of an article recurs if it has enough near copies. Where near duplicates are removed
+    afterwards, ``paragraph_tokens`` leaves the article to that step: a text that would lose all its
+    lines stays whole if one of them has so many tokens, as those of menus and banners don't.
+
     Only hashes are shuffled, and if the findings are too many to broadcast, the texts concerned.
     """
     key = fresh_name("text_key_")
     texts = _boilerplate(documents, tree).groupBy(F.col("text_key").alias(key))
-    drops = Findings(texts.agg(F.collect_set("line_no").alias("nos")), key)
-    text, dropped = documents["text"], drops.rows["nos"]
+    found = texts.agg(F.collect_set("line_no").alias("nos"), F.max("length").alias("longest"))
+    drops = Findings(found, key)
+    text, dropped, longest = documents["text"], drops.rows["nos"], drops.rows["longest"]
+    stays = dropped.isNull()
+    if paragraph_tokens is not None:
+        loses_all = F.array_size(dropped) == F.regexp_count(text, F.lit(_FILLED_LINE))
+        stays |= (longest >= paragraph_tokens) & loses_all
     keyed = documents.select(_text_key(text).alias(key), "*")
-    changes = {"text": F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))}
+    changes = {"text": F.when(stays, text).otherwise(_without_lines(text, dropped))}
     if count_as:
         keyed = keyed.withColumn(count_as, F.lit(0))
-        changes[count_as] = F.zeroifnull(F.array_size(dropped))
+        changes[count_as] = F.when(stays, 0).otherwise(F.array_size(dropped))
 
     def cleaned(rows: DataFrame) -> DataFrame:
-        return rows.join(drops.rows, key, "left").withColumns(changes).drop(dropped)
+        return rows.join(drops.rows, key, "left").withColumns(changes).drop(dropped, longest)
 
     return drops.applied(keyed, cleaned).drop(key)
 

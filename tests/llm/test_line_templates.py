@@ -47,5 +47,14 @@ def test_copies_and_repeats_within_a_text_count_once(spark, without_broadcasts):
     assert set(bag(cleaned, *clashing)) == {("mine", "mine", "mine", count) for count in (0, 1)}
 
 
+def test_only_a_text_with_a_paragraph_that_would_lose_every_line_is_spared(spark):
+    paragraph = prose(1, 30)
+    texts = [f"Menu\r\n \n{paragraph}\n", "Menu", *(f"Menu\n{paragraph}\n{it}" for it in NAMES)]
+    corpus = documents(spark, texts).withColumn("longest", F.lit("mine"))
+    cleaned = drop_template_lines(corpus, paragraph_tokens=30)
+    expected = [(texts[0], "mine", 0), ("", "mine", 1), *((it, "mine", 2) for it in NAMES)]
+    assert [row[1:] for row in sorted(cleaned.collect())] == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert pairs(drop_template_lines(documents(spark, [])), "doc_id", "dropped_lines") == {}

@@ -47,6 +47,19 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder_of)
     assert {row.doc_id for row in packed.collect()} == set(clean)
 
 
+def test_an_article_with_many_near_copies_is_kept_once(spark, folder_of):
+    paragraphs = [prose(no, 40) for no in range(8)]
+    article = "\n".join(paragraphs)
+    near_copies = [article.replace(it, with_changed_words(it, 1, 0)) for it in paragraphs]
+    texts = [article, article, *near_copies]
+    folder = folder_of([(no, text, None, None, 0, 7) for no, text in enumerate(texts)], [])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = scratch_table(stage(spark, docs, folder))
+    assert [row.doc_id for row in docs.collect() if row.text == article] == [0]
+
+
 def test_a_run_keeps_only_the_stored_result_that_it_still_reads(spark, folder_of, monkeypatch):
     inputs, left = [], []
 
