@@ -20,6 +20,7 @@ from slatehouse.operators.partitions import counted, partition_totals
 from slatehouse.operators.shape import conform, quoted
 from slatehouse.plans.landing.records import screen_files
 from slatehouse.schemas import TEXT
+from slatehouse.session import run_together
 from slatehouse.sources.cells import column_names
 from slatehouse.sources.scratch import temporary_table
 from slatehouse.sources.table import Table
@@ -75,8 +76,11 @@ def land_files(
         if keep_undeclared:
             zone, landed = _widened(zone, landed)
         sizes = {batch: it.rows for batch, it in tallies.items() if it.rows}
-        _replace_files(zone, earlier.batches, names, landed, sizes)
-        _replace_files(warehouse.rejected_records, earlier.batches, names, rejected)
+        run_together(
+            files.sparkSession,
+            lambda: _replace_files(zone, earlier.batches, names, landed, sizes),
+            lambda: _replace_files(warehouse.rejected_records, earlier.batches, names, rejected),
+        )
     if unfit := sum(it.rows - it.sound for it in tallies.values()):
         path = warehouse.rejected_records.path
         _log.warning("%d unreadable files and unfit records are quarantined in %s", unfit, path)

@@ -1,9 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -46,6 +48,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent steps at once, so that the jobs of one use the cores another leaves idle.
+
+    All have ended when this returns or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for outcome in outcomes:
+        outcome.result()
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the work that runs inside the block, then restore the session.
