@@ -6,11 +6,12 @@ Events have a ``time_stamp``; versions have an ``effective_date`` and an ``expir
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatehouse.functions.times import whole_seconds
 from slatehouse.operators.keyed import skew_join
+from slatehouse.operators.layout import TASK_ROWS, TaskLayout
 from slatehouse.operators.ordering import with_neighbours
 from slatehouse.sources.scratch import materialize, scratch_table
 
@@ -62,6 +63,46 @@ def version_joiner(
     return join
 
 
+def join_and_arrange(
+    events: DataFrame, stretches: DataFrame, key: str, column: str, *, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Left-join events to their stretch, and arrange them for files partitioned by ``column``.
+
+    The stretches of a key include both ends and must not overlap, as in a ``timeline``. If they
+    have ``column`` too, each holds only in that partition. Their other columns are added.
+
+    A join would shuffle the events by key, and the write again by partition. Here each stretch goes
+    to the tasks that write its events and is sorted in before them, so the events move only once.
+    """
+    time, start, end = F.col("time_stamp"), F.col("effective_date"), F.col("expiration_date")
+    visits = events.groupBy(column, key, time.cast("date").alias("_day"))
+    visits = scratch_table(visits.agg(F.count("*").alias("_rows")))
+    layout = TaskLayout(visits, column, key, task_rows)
+    values = stretches.drop(key, column, "effective_date", "expiration_date").columns
+    stretches = _matchable(stretches, key)
+    if column not in stretches.columns:
+        is_visited = F.col("_day").between(start.cast("date"), end.cast("date"))
+        stretches = skew_join(stretches, visits.drop("_rows"), [key], condition=is_visited)
+    tasks = F.when(layout.is_busy & (start < end), layout.tasks_of_partition())
+    tasks = tasks.otherwise(F.array(layout.task_of(start)))
+    openings = layout.assign(stretches, F.explode(tasks)).select(
+        "_task", column, key, start.alias("time_stamp"), F.struct(end, *values).alias("_opened")
+    )
+    is_event = F.col("_opened").isNull()
+    so_far = Window.partitionBy("_task", column, key).orderBy(time, is_event)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.col("_latest")
+    return (
+        layout.assign(events, layout.task_of(time))
+        .unionByName(openings, allowMissingColumns=True)
+        .repartitionById(layout.tasks, "_task")
+        .withColumn("_latest", F.last("_opened", ignorenulls=True).over(so_far))
+        .where(is_event)
+        .withColumns({it: F.when(time <= latest["expiration_date"], latest[it]) for it in values})
+        .drop("_task", "_opened", "_latest")
+    )
+
+
 def _matchable(versions: DataFrame, key: str) -> DataFrame:
     in_order = F.col("effective_date") <= F.col("expiration_date")
     return versions.where(F.col(key).isNotNull() & in_order)

@@ -1,9 +1,14 @@
 """Arrange rows over tasks, so that no task is overloaded and no file is tiny."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from slatehouse.operators.shape import literal_rows
+from slatehouse.schemas import LONG, TEXT, schema_of
 
 # Roughly how many rows a write has for each partition. Wrong sizes cost time but lose no row.
 Sizes = Mapping[str | None, int] | None
@@ -11,6 +16,11 @@ Sizes = Mapping[str | None, int] | None
 # A partition with this share of the rows fills a worthwhile file in every task that holds it.
 _BUSY_SHARE = 1 / 8
 
+# A task sorts this many events in memory; an eighth of them still fills a worthwhile file.
+TASK_ROWS = 2**18
+
+_SPANS = schema_of(_partition=TEXT, _offset=LONG, _rows=LONG, _busy_keys=ArrayType(LONG))
+
 
 def arrange_for_files(rows: DataFrame, column: str, sizes: Sizes = None) -> DataFrame:
     """Gather the rows of each quiet partition, and leave those of busy ones where they are.
@@ -29,6 +39,53 @@ def arrange_for_files(rows: DataFrame, column: str, sizes: Sizes = None) -> Data
     return rows.where(is_busy).union(quiet.hint("rebalance", column))
 
 
+class TaskLayout:
+    """Deals the rows of a partitioned table out to even tasks that each hold few partitions.
+
+    The partitions are laid end to end and cut into tasks, so quiet ones share a task and a hot one
+    fills many. ``counts`` tells how many ``_rows`` each ``key`` has in each partition. Only the
+    partitions' sizes and their busy keys, a few per task at most, come to Python.
+    """
+
+    def __init__(self, counts: DataFrame, column: str, key: str, task_rows: int = TASK_ROWS):
+        self._column, self._key = column, key
+        least = max(task_rows // 8, 1)
+        busy_keys = F.collect_set(F.when(F.col("_rows") > least, F.xxhash64(key)))
+        totals = counts.groupBy(F.col(column).alias("_partition")).agg(
+            F.sum("_rows").alias("_rows"), busy_keys.alias("_busy_keys")
+        )
+        sizes = sorted(totals.collect(), key=lambda size: size["_partition"] or "")
+        *offsets, rows = accumulate((size["_rows"] for size in sizes), initial=0)
+        spans = [dict(size.asDict(), _offset=offset) for size, offset in zip(sizes, offsets)]
+        self._spans = literal_rows(counts.sparkSession, _SPANS, spans)
+        cores = counts.sparkSession.sparkContext.defaultParallelism
+        self._task_rows = max(least, min(task_rows, rows // cores + 1))
+        self.tasks = rows // self._task_rows + 1
+
+    @property
+    def is_busy(self) -> Column:
+        """For ``assign``: whether the row's key has too many rows there to keep them together."""
+        return F.array_contains("_busy_keys", F.xxhash64(self._key))
+
+    def task_of(self, salt: Column) -> Column:
+        """For ``assign``: the task of the row's key. A busy key is spread by ``salt``."""
+        scattered = F.xxhash64(self._key, F.when(self.is_busy, salt))
+        return self._task_at(F.pmod(scattered, F.col("_rows")))
+
+    def tasks_of_partition(self) -> Column:
+        """For ``assign``: all tasks that hold a part of the row's partition."""
+        return F.sequence(self._task_at(F.lit(0)), self._task_at(F.col("_rows") - 1))
+
+    def assign(self, rows: DataFrame, task: Column) -> DataFrame:
+        """``rows`` with ``task`` as their ``_task``, without a shuffle."""
+        is_theirs = F.col(self._column).eqNullSafe(F.col("_partition"))
+        placed = rows.join(F.broadcast(self._spans), is_theirs, "left")
+        return placed.withColumn("_task", task).drop(*_SPANS.names)
+
+    def _task_at(self, place: Column) -> Column:
+        return F.floor((F.col("_offset") + place) / self._task_rows).cast("int")
+
+
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """``rows``, dealt out by ``key`` if their files have too few splits to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

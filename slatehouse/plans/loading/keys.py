@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatehouse.operators.intervals import join_and_arrange, timeline
 from slatehouse.operators.keyed import skew_join
 from slatehouse.operators.partitions import partitions_of
 from slatehouse.operators.shape import update_where
@@ -37,7 +38,7 @@ def add_keys(warehouse: Warehouse) -> None:
         checked = with_keys(warehouse, fact.read().withColumn("_stored", own_keys))
         days = partitions_of(checked.where(own_keys != F.col("_stored")), "batch_date")
     if days != []:
-        fact.rewrite(lambda events: with_keys(warehouse, events), days)
+        fact.rewrite(lambda events: with_keys(warehouse, events, by_day=True), days, arranged=True)
 
 
 @contextmanager
@@ -52,10 +53,17 @@ def keys_kept_current(warehouse: Warehouse) -> Iterator[None]:
         add_keys(warehouse)
 
 
-def with_keys(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """``events`` with one key per dimension, ``UNKNOWN_MEMBER`` without a match."""
-    events = events.drop(*SURROGATE_KEYS)
-    keyed = events.transform(with_user_version(warehouse.users.read()))
+def with_keys(warehouse: Warehouse, events: DataFrame, *, by_day: bool = False) -> DataFrame:
+    """``events`` with one key per dimension, ``UNKNOWN_MEMBER`` without a match.
+
+    With ``by_day``, the shuffle that finds their users also arranges them for the fact table.
+    """
+    events, users = events.drop(*SURROGATE_KEYS), warehouse.users.read()
+    if by_day:
+        stretches = timeline(users, "user_id", USER.surrogate_key).drop("matches")
+        keyed = join_and_arrange(events, stretches, "user_id", "batch_date")
+    else:
+        keyed = events.transform(with_user_version(users))
     for dimension in (PRODUCT, VERB, OBJECT):
         members = warehouse.table(f"dim_{dimension.name}").read()
         keyed = dimension.look_up(keyed, members, dimension.surrogate_key)
@@ -89,11 +97,13 @@ def rekey_users(warehouse: Warehouse, earlier_users: DataFrame) -> list[str]:
         with temporary_table(moves.select(*moment, "new_sk").distinct()) as moves:
 
             def corrected(events: DataFrame) -> DataFrame:
-                joined = skew_join(events, moves, moment, "left")
+                ends = dict.fromkeys(("effective_date", "expiration_date"), F.col("time_stamp"))
+                instants = moves.withColumns(ends).drop("time_stamp")
+                joined = join_and_arrange(events, instants, "user_id", "batch_date")
                 return joined.withColumn("user_sk", F.coalesce("new_sk", "user_sk"))
 
             if days := partitions_of(moves, "batch_date"):
-                fact.rewrite(corrected, days)
+                fact.rewrite(corrected, days, arranged=True)
     return days
 
 

@@ -339,8 +339,8 @@ def _keyed_copy(spark: SparkSession, data_dir: str) -> Warehouse:
         keys.add_keys(warehouse)
     else:
         warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
-        events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"))
-        keys.keyed_fact(warehouse).overwrite(events)
+        events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"), by_day=True)
+        keys.keyed_fact(warehouse).overwrite(events, arranged=True)
     return warehouse
 
 

@@ -55,9 +55,9 @@ def splice_late_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_facts_after_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's user key before and after backdated changes are spliced into the histories."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
-    events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"))
+    events = keys.with_keys(warehouse, read_table(spark, data_dir, "fact_events"), by_day=True)
     fact = keys.keyed_fact(warehouse).with_columns(old_user_sk=LONG)
-    fact.overwrite(events.withColumn("old_user_sk", F.col("user_sk")))
+    fact.overwrite(events.withColumn("old_user_sk", F.col("user_sk")), arranged=True)
     earlier_users = warehouse.users.read()
     updates.take_late_changes(warehouse, read_table(spark, data_dir, "user_changes"))
     keys.rekey_users(warehouse, earlier_users)

@@ -168,6 +168,8 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         partitions: Partitions = None,
         increment: Increment | None = None,
+        *,
+        arranged: bool = False,
     ) -> None:
         """Replace the rows of the chosen partitions with ``change`` of these rows.
 
@@ -176,7 +178,14 @@ class Table:
         base = self.version()
         if not base.includes(increment):
             rows = change(self.read(partitions, base))
-            self.write(rows, base, read=partitions, replaced=partitions, increment=increment)
+            self.write(
+                rows,
+                base,
+                read=partitions,
+                replaced=partitions,
+                increment=increment,
+                arranged=arranged,
+            )
 
     def write(
         self,
@@ -187,18 +196,20 @@ class Table:
         replaced: Partitions,
         increment: Increment | None = None,
         sizes: Sizes = None,
+        arranged: bool = False,
     ) -> None:
         """Add ``rows`` and take out the earlier rows of the ``replaced`` partitions, as one change.
 
         ``read`` names the partitions of ``base`` that the change relies on, the replaced among
         them. If another writer has changed one of these since, this raises ``WriteConflict``.
+        Rows that are ``arranged`` by partition already are written by the tasks that hold them.
         """
         kept = base.folders_of(read) - base.folders_of(replaced)
-        self._commit(base, read, kept | self._write_folders(rows, base, sizes), increment)
+        self._commit(base, read, kept | self._write_folders(rows, base, sizes, arranged), increment)
 
-    def overwrite(self, rows: DataFrame, sizes: Sizes = None) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes = None, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole table."""
-        self.write(rows, self.version(), read=None, replaced=None, sizes=sizes)
+        self.write(rows, self.version(), read=None, replaced=None, sizes=sizes, arranged=arranged)
 
     def replace_partitions(self, rows: DataFrame, sizes: Sizes = None) -> set[str | None]:
         """Replace the partitions that occur in ``rows``, keep all others, and name the former."""
@@ -283,14 +294,16 @@ class Table:
         is_chosen = value.isin(partitions - {None})
         return rows.where(is_chosen | value.isNull() if None in partitions else is_chosen)
 
-    def _write_folders(self, rows: DataFrame, base: Version, sizes: Sizes = None) -> set[str]:
+    def _write_folders(
+        self, rows: DataFrame, base: Version, sizes: Sizes = None, arranged: bool = False
+    ) -> set[str]:
         """Write ``rows`` where no reader looks yet, and name the folders that hold them."""
         target = OwnFolder(self._data, prefix="write=w")
         self._own_writes.append(target)
         schema = self.stored_schema(base)
         rows, levels = conform(padded(rows, schema[len(self.schema) :]), schema), {}
         if column := self.partition_by:
-            rows = arrange_for_files(rows, column, sizes)
+            rows = rows if arranged else arrange_for_files(rows, column, sizes)
             levels[column] = folder_names.encoded(column)
         if self.time_column:
             levels[EVENT_DAY] = sortable_day(F.col(self.time_column))

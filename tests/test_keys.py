@@ -1,15 +1,19 @@
 """Surrogate keys on the live fact table, and erasing users from it."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from slatehouse.catalog import all_queries
 from slatehouse.cli import main
 from slatehouse.functions.times import END_OF_TIME
 from slatehouse.plans.loading import keys, raw, staged, upkeep
 from slatehouse.plans.users import erasure, updates
-from tests.support import at, bag, event, frame, pairs, raw_rows, staged_rows
+from slatehouse.session import temporary_settings
+from tests.support import at, bag, event, frame, pairs, raw_rows, staged_rows, write_tables
 
 MON, TUE = "2023-01-02", "2023-01-03"
 
@@ -54,6 +58,35 @@ def test_a_backdated_change_rewrites_only_the_days_whose_keys_move(spark, keyed)
     assert keyed.fact.version().differing_partitions(before) == {TUE}
 
 
+@pytest.mark.parametrize(
+    ("query", "writes", "first_key"),
+    [("rekey_facts_after_user_changes", 2, 5000), ("add_surrogate_keys", 1, 0)],
+)
+def test_facts_are_shuffled_once_per_write_when_users_are_too_many_to_broadcast(
+    spark, tmp_path, monkeypatch, capsys, query, writes, first_key
+):
+    names = [f"user {no}" for no in range(5000)]
+    always = dict(effective_date=at("2020-01-01"), expiration_date=END_OF_TIME, is_current=True)
+    change = dict(grade_level="1", changed_at=at(MON))
+    tables = {
+        "dim_user_type2": [dict(user_sk=no, user_id=it, **always) for no, it in enumerate(names)],
+        "user_changes": [dict(change_id=no, user_id=it, **change) for no, it in enumerate(names)],
+        "fact_events": [event(it, TUE, user_id=it) for it in names],
+    }
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        facts = all_queries()[query](spark, write_tables(tmp_path, tables))
+    shuffles = re.findall(r"\) Exchange\nInput .*elt_created_at", capsys.readouterr().out)
+    assert len(shuffles) == writes
+    assert pairs(facts, "id", "user_sk") == {it: no for no, it in enumerate(names, first_key)}
+
+
 def test_a_new_member_rekeys_only_the_days_that_name_it(spark, keyed):
     staged.merge_staged(keyed, staged_rows(spark, ("y", "d", TUE)))
     before = keyed.fact.version()

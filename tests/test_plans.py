@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatehouse.catalog import all_queries
-from slatehouse.operators.intervals import join_valid_versions
+from slatehouse.operators.intervals import join_and_arrange, join_valid_versions
 from slatehouse.operators.keyed import skew_join
 from slatehouse.operators.layout import arrange_for_files
 from slatehouse.operators.merge import merge
@@ -19,6 +19,7 @@ from slatehouse.sources.scratch import shared_root
 from slatehouse.sources.table import Table
 from slatehouse.streaming.backfill import run_in_slices
 from slatehouse.streaming.increments import for_each_increment
+from tests.support import bag
 
 ROWS = 60_000
 
@@ -78,6 +79,33 @@ def test_a_hot_key_with_as_many_versions_as_events_is_spread(skewed):
     assert largest_share(join_valid_versions(skewed, versions, "key")) < 0.1
 
 
+@pytest.mark.parametrize("seconds", [0, 30])
+@pytest.mark.parametrize("keys", [["key"], ["key", "day"]])
+def test_arranged_events_match_a_plain_join_and_fill_even_tasks(skewed, keys, seconds):
+    no = "timestampdiff(SECOND, TIMESTAMP_NTZ '2023-01-01', time_stamp)"
+    day = f"CASE {no} % 7 WHEN 0 THEN NULL WHEN 1 THEN 'quiet' ELSE 'hot' END"
+    # Shifted, the events and one stretch of the hot key run over midnight.
+    time = "time_stamp + INTERVAL '20:00:50' HOUR TO SECOND time_stamp"
+    events = skewed.where(f"{no} < 30000").selectExpr(
+        f"if({no} % 11 = 5, NULL, key) key", f"{day} day", time, f"{no} no"
+    )
+    end = f"time_stamp + INTERVAL {seconds} SECONDS expiration_date"
+    stretches = events.where("no % 60 = 10 OR no % 60 = 0")
+    stretches = stretches.selectExpr(*keys, "time_stamp effective_date", end, "no version")
+    events = events.union(events.where("no % 100 = 0"))
+    is_valid = F.expr("time_stamp BETWEEN effective_date AND expiration_date")
+    if "day" in keys:
+        is_valid &= F.expr("day <=> their_day")
+    theirs = stretches.withColumnRenamed("day", "their_day")
+    expected = skew_join(events, theirs, ["key"], "left", is_valid)
+
+    arranged = join_and_arrange(events, stretches, "key", "day", task_rows=1000)
+    assert bag(arranged) == bag(expected, *events.columns, "version")
+    assert largest_share(arranged) < 0.1
+    files = bag(arranged.select(F.spark_partition_id(), "day"))
+    assert len(files) <= len({task for task, _ in files}) + 2
+
+
 def test_no_task_orders_a_whole_hot_key(skewed):
     assert largest_share(with_neighbours(skewed, ["key"], ["time_stamp"], ["value"])) < 0.25
     assert largest_share(number_within(skewed, ["key"], ["time_stamp"], "no")) < 0.1
