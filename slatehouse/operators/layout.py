release_held_batches: stop rereading the same rows each night

Symptom: Nine nightly loads on 3.2 million facts read 103,079,161 rows in 292 stages.
Evidence: The event log shows three or four scans of the unpartitioned fact export a night, the waiting events deduplicated and stored twice, and every merge join run for both busy and quiet days.
Fix: A day of an adopted export gets its own files when a night first needs it, the merge takes the stored winners as they are, and busy and quiet days each get only the joins they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1488 -> 1086 s, shuffle 2.14 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 15.03 -> 4.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 152 -> 168 MB; at 6 GB of input CPU 4641 -> 3050 s, shuffle 13.78 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 90.25 -> 26.18 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 352 -> 336 MB; with hot keys, at 1 GB of input CPU 1410 -> 995 s, shuffle 2.14 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 14.96 -> 4.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 152 -> 202 MB.

@@ -1,6 +1,6 @@
 """Arrange rows over tasks, so that no task is overloaded and no file is tiny."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,19 @@ def arrange_for_files(rows: DataFrame, column: str, sizes: Sizes = None) -> Data
     return rows.where(is_busy).union(quiet.hint("rebalance", column))
 
 
+def build_for_files(
+    rows_of: Callable[[set], DataFrame], column: str, sizes: Mapping[str | None, int]
+) -> DataFrame:
+    """``arrange_for_files`` for rows whose whole plan is too costly to run for both its halves.
+
+    ``rows_of`` builds the rows of the partitions that it is given. ``sizes`` must name them all.
+    """
+    least = _BUSY_SHARE * sum(sizes.values())
+    quiet = {name for name, size in sizes.items() if name is None or size < least}
+    gathered = arrange_for_files(rows_of(quiet), column)
+    return rows_of(set(sizes) - quiet).unionByName(gathered, allowMissingColumns=True)
+
+
 class TaskLayout:
     """Deals the rows of a partitioned table out to even tasks that each hold few partitions.
 

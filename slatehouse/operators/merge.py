@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatehouse.operators.keyed import missing_from, skew_join
+from slatehouse.operators.layout import build_for_files
 from slatehouse.operators.partitions import counted, partition_totals, partitions_of
 from slatehouse.operators.shape import update_where
 from slatehouse.sources.scratch import temporary_table
@@ -56,6 +57,7 @@ def merge_into(
     insert: bool = True,
     ignoring: Collection[str] = (),
     partitions: Partitions = None,
+    source_is_stored: bool = False,
 ) -> dict[str, Merged]:
     """``merge`` into a stored table, as one change. Returns the counts of each merged partition.
 
@@ -63,17 +65,20 @@ def merge_into(
     are read; a caller who knows these ``partitions`` saves a pass by naming them. A small source is
     broadcast to them. A partition is rewritten only if an update really changes a value outside
     ``ignoring``, so late new rows for an old day cost a small file, and a redelivery costs none.
-    Stored columns that ``source`` lacks keep their values.
+    Stored columns that ``source`` lacks keep their values. As it is read several times, ``source``
+    is written to a temporary table first, unless ``source_is_stored`` already.
     """
     column, base = _partition_column(table, keys), table.version()
     with ExitStack() as temporaries:
-        source = temporaries.enter_context(temporary_table(source))
+        if not source_is_stored:
+            source = temporaries.enter_context(temporary_table(source))
         if partitions is None:
             partitions = partitions_of(source, column)
         stored = table.read(partitions, base)
         compared = [name for name in source.columns if update and name not in (*keys, *ignoring)]
-        matches = _matches(stored, source, keys, compared)
-        if base.folders_of(partitions):
+        existing = base.partitions().intersection(partitions)
+        matches = _matches(stored, _in_partitions(source, column, existing), keys, compared)
+        if existing:
             matches = temporaries.enter_context(temporary_table(matches))
         totals = partition_totals(
             column,
@@ -85,15 +90,24 @@ def merge_into(
             name: Merged(insert * (it.offered - it.known), update * it.matched)
             for name, it in totals.items()
         }
-        rewritten = [name for name, it in totals.items() if it.differing]
-        sizes = Counter({name: merged.inserted_rows for name, merged in outcome.items()})
-        written = skew_join(source, matches, keys, "left_anti").where(F.lit(sizes.total() > 0))
-        if rewritten:
-            updates = source.where(F.col(column).isin(rewritten))
-            updated = _updated(table.read(rewritten, base), updates, keys)
-            written = written.unionByName(updated, allowMissingColumns=True)
-            sizes.update({name: totals[name].stored for name in rewritten})
-        table.write(written, base, read=partitions, replaced=rewritten, sizes=+sizes)
+        grown = {name for name, merged in outcome.items() if merged.inserted_rows}
+        rewritten = {name for name, it in totals.items() if it.differing}
+        sizes = Counter({name: outcome[name].inserted_rows for name in grown})
+        sizes.update({name: totals[name].stored for name in rewritten})
+
+        def rows_of(names: set) -> DataFrame:
+            """What to write to these partitions, by only the joins that they need."""
+            rows = _in_partitions(source, column, names & grown)
+            if any(totals[name].known for name in names & grown):
+                rows = skew_join(rows, matches, keys, "left_anti")
+            if changed := names & rewritten:
+                updates = _in_partitions(source, column, changed)
+                updated = _updated(table.read(changed, base), updates, keys)
+                rows = rows.unionByName(updated, allowMissingColumns=True)
+            return rows
+
+        written = build_for_files(rows_of, column, sizes)
+        table.write(written, base, read=partitions, replaced=rewritten, arranged=True)
     return {name: merged for name, merged in outcome.items() if any(merged)}
 
 
@@ -156,6 +170,11 @@ def _updated(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataF
     ).drop("_new")
 
 
+def _in_partitions(rows: DataFrame, column: str, names: set) -> DataFrame:
+    is_named = F.col(column).isin(sorted(names - {None}))
+    return rows.where(is_named | F.col(column).isNull() if None in names else is_named)
+
+
 def _labelled(rows: DataFrame, action: str) -> DataFrame:
     return rows.withColumn("action", F.lit(action))
 

@@ -50,11 +50,13 @@ def load_night(
         arrived = records.where(F.col("reason").isNull())
         arrived = arrived.withColumn("time_stamp", F.col("time_stamp").cast(TIME))
         days = partitions_of(arrived, "batch_date")
+        # The merge and the audit read these days several times, and held ones night after night.
+        warehouse.fact.give_own_files(days)
         deliveries = held.read(days, before).union(arrived.select(*held.schema.names))
         with temporary_table(latest_per_key(deliveries, EVENT_KEY, *_DELIVERY)) as waiting:
             sound = waiting.withColumn("reason", F.lit(None).cast(TEXT))
             batches = write_audit_publish(
-                warehouse, sound, [*_DELIVERY], manifest, days=days, keep_held=False
+                warehouse, sound, order=(), manifest=manifest, days=days, keep_held=False
             )
             still_waiting = waiting.where(F.col("batch_date").isin(days_with_status(batches, HELD)))
             held.write(still_waiting, before, read=days, replaced=days)

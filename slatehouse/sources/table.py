@@ -226,6 +226,19 @@ class Table:
         written = self._write_folders(rows if self.partition_by else rows.hint("rebalance"), base)
         self._commit(base, partitions, base.folders_of(partitions) - folders | written)
 
+    def give_own_files(self, partitions: Partitions) -> None:
+        """Store those of the chosen partitions that still lie in an adopted export.
+
+        An export has no folders to skip, so this pays for partitions that are read again and again.
+        Open branches meet it as they would a compaction. No row changes, so ``revert`` passes over
+        it, and if another writer comes first the partitions just stay in the export.
+        """
+        base = self.version()
+        if exported := {it for it in base.folders_of(partitions) if it.startswith(f"{_ORIGIN}/")}:
+            written = self._write_folders(self.read(version=base.only(exported)), base)
+            stored = base.only(set(base.folders) - exported | written)
+            self._add_version(replace(stored, number=base.number + 1))
+
     def drop_partitions(self, partitions: Partitions) -> None:
         self._commit(self.version(), partitions, set())
 

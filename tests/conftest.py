@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from slatehouse import Warehouse, build_session
 from tests.messy_tables import messy_tables, sparse_tables
-from tests.support import write_tables
+from tests.support import Action, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def actions(spark, monkeypatch):
+    """A list that gains an ``Action`` whenever rows are written or collected."""
+    seen, frames = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frames.collect
+
+    def note_and_write(writer, path):
+        seen.append(Action.of(writer._df, path))
+        write(writer, path)
+
+    def note_and_collect(rows):
+        seen.append(Action.of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(frames, "collect", note_and_collect)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +28,21 @@ _DUCKDB_TYPES = {
 }
 
 
+class Action(NamedTuple):
+    """The plan of a write or a collect, the files that it reads, and where it writes, if at all."""
+
+    plan: str
+    files: list[str]
+    target: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, target: str = "") -> "Action":
+        return cls(rows._jdf.queryExecution().sparkPlan().toString(), rows.inputFiles(), target)
+
+    def reads(self, path: str) -> bool:
+        return any(path in file for file in self.files)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

@@ -7,8 +7,10 @@ from threading import Barrier
 
 import pytest
 
+from slatehouse.operators.merge import merge_into
 from slatehouse.plans.loading import amendments, nightly, publish, queries, raw, staged, upkeep
 from slatehouse.plans.reports import summaries
+from slatehouse.schemas import EVENT_KEY
 from slatehouse.sources.branch import Branch, open_branches
 from tests.support import (
     LOAD_TIME,
@@ -307,6 +309,47 @@ def test_a_held_day_is_released_by_a_later_night_with_its_latest_deliveries(spar
     assert bag(warehouse.rejected_records.read(), "reason") == {("NO_ID",): 1}
 
 
+def test_nights_scan_an_export_once_for_a_day_and_choose_winners_once(spark, tmp_path, actions):
+    def night(name, *keys):
+        records = (record(key, f"{MON} 08:00:00.0", verb=name) for key in keys)
+        return event_file(f"{name}_a.json", name, *records)
+
+    tables = {
+        "fact_events": [event(key, MON) for key in ("a", "a", None)] + [event("z", TUE)],
+        "event_files": [night(TUE, "a", "b", "b", None), night(WED, "b", "c")],
+        "batch_manifest": [(1, "hub", MON, 5)],
+    }
+    statuses = queries.release_held_batches(spark, write_tables(tmp_path, tables))
+    # One scan lists the export's days, and one fetches Monday.
+    assert sum(it.reads("fact_events.parquet") for it in actions) == 2
+    assert sum("max_by" in it.plan for it in actions) == 2
+    outcomes = bag(statuses, "status", "waiting_events", "row_count")
+    assert outcomes == {("HELD", 2, 4): 1, ("RELEASED", 3, 5): 1}
+
+
+def test_an_undo_passes_over_days_that_only_got_files_of_their_own(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, {"fact_events": [event("a", MON), event("b", TUE)]})
+    fact = warehouse.fact
+    fact.adopt(f"{data_dir}/fact_events.parquet")
+    fact.append(frame(spark, "fact_events", [event("c", MON)]))
+    fact.give_own_files([MON, WED])
+    assert all(fact.path in file for file in fact.read([MON]).inputFiles())
+    assert published_ids(warehouse) == ["a", "b", "c"]
+    fact.revert()
+    assert published_ids(warehouse) == ["a", "b"]
+
+
+def test_a_merge_joins_late_rows_but_not_the_new_day_beside_them(spark, warehouse, actions):
+    fact = warehouse.fact
+    fact.overwrite(frame(spark, "fact_events", [event(key, MON) for key in ("a", "a", None)]))
+    keys = [("a", MON), ("b", MON), ("c", None), *((str(no), TUE) for no in range(40))]
+    rows = [event(key, TUE, verb="new") | {"batch_date": day} for key, day in keys]
+    merge_into(fact, frame(spark, "fact_events", rows), EVENT_KEY)
+    assert actions[-1].plan.count("Join ") == 2
+    expected = {(*key, "new"): 1 for key in keys} | {("a", MON, "new"): 2, (None, MON, None): 1}
+    assert bag(fact.read(), *EVENT_KEY, "verb") == expected
+
+
 def test_an_insert_only_merge_rewrites_no_file(spark, warehouse):
     warehouse.fact.overwrite(frame(spark, "fact_events", [event("a", MON, verb="kept")]))
     before = set(warehouse.fact.read().inputFiles())
