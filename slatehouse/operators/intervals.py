@@ -75,14 +75,17 @@ def join_and_arrange(
     to the tasks that write its events and is sorted in before them, so the events move only once.
     """
     time, start, end = F.col("time_stamp"), F.col("effective_date"), F.col("expiration_date")
-    visits = events.groupBy(column, key, time.cast("date").alias("_day"))
-    visits = scratch_table(visits.agg(F.count("*").alias("_rows")))
-    layout = TaskLayout(visits, column, key, task_rows)
     values = stretches.drop(key, column, "effective_date", "expiration_date").columns
-    stretches = _matchable(stretches, key)
-    if column not in stretches.columns:
+    stretches, size = _matchable(stretches, key), F.count("*").alias("_rows")
+    if column in stretches.columns:
+        visits = events.groupBy(column, key).agg(size)
+    else:
+        # Here the counts are used twice: they also tell which partitions a stretch reaches.
+        day = time.cast("date").alias("_day")
+        visits = scratch_table(events.groupBy(column, key, day).agg(size))
         is_visited = F.col("_day").between(start.cast("date"), end.cast("date"))
         stretches = skew_join(stretches, visits.drop("_rows"), [key], condition=is_visited)
+    layout = TaskLayout(visits, column, key, task_rows)
     tasks = F.when(layout.is_busy & (start < end), layout.tasks_of_partition())
     tasks = tasks.otherwise(F.array(layout.task_of(start)))
     openings = layout.assign(stretches, F.explode(tasks)).select(

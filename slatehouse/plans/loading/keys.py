@@ -16,7 +16,7 @@ from slatehouse.operators.partitions import partitions_of
 from slatehouse.operators.shape import update_where
 from slatehouse.plans.dimensions import OBJECT, PRODUCT, USER, VERB, with_user_version
 from slatehouse.schemas import DIMENSION_TABLES, LONG
-from slatehouse.sources.scratch import temporary_table
+from slatehouse.sources.scratch import materialize, temporary_table
 from slatehouse.sources.table import Table
 from slatehouse.sources.warehouse import Warehouse
 
@@ -88,6 +88,8 @@ def rekey_users(warehouse: Warehouse, earlier_users: DataFrame) -> list[str]:
     with temporary_table(_changed_users(earlier_users, users)) as changed:
         theirs = skew_join(fact.read(), changed, ["user_id"], "left_semi")
         versions = _ended_by_successors(skew_join(users, changed, ["user_id"], "left_semi"))
+        # Their timeline takes up to three passes over the versions.
+        versions = materialize(versions.select(*_VALIDITY))
         moves = (
             theirs.select(*moment, F.col("user_sk").alias("stored_sk"))
             .transform(with_user_version(versions))

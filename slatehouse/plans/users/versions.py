@@ -15,6 +15,7 @@ from slatehouse.operators.keyed import latest_per_key, missing_from, skew_join
 from slatehouse.operators.ordering import number_rows, with_neighbours
 from slatehouse.operators.shape import update_where
 from slatehouse.schemas import USER_ATTRIBUTES
+from slatehouse.sources.scratch import materialize
 
 
 def first_versions(roster: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -158,6 +159,8 @@ def splice_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
             for n in ("created_at", "updated_at")
         ),
     )
+    # Both halves below would otherwise shuffle and chain all histories anew.
+    versions = materialize(versions)
     kept = versions.where(~F.col("is_change")).withColumn("user_sk", F.col("number"))
     added = number_rows(
         versions.where("is_change"), ["effective_date", "number"], "user_sk", next_key(users)

@@ -58,6 +58,34 @@ def test_a_backdated_change_rewrites_only_the_days_whose_keys_move(spark, keyed)
     assert keyed.fact.version().differing_partitions(before) == {TUE}
 
 
+def test_rekeying_builds_histories_once_and_stores_no_counts(spark, keyed, actions):
+    changes = [dict(change_id=1, user_id="v", grade_level="1", changed_at=at(MON))]
+    earlier_users = keyed.users.read()
+    updates.take_late_changes(keyed, frame(spark, "user_changes", changes))
+    (splice,) = (it for it in actions if it.target.startswith(keyed.users.path))
+    assert "Window" not in splice.plan
+
+    actions.clear()
+    assert keys.rekey_users(keyed, earlier_users) == [TUE]
+    assert not any("is_followed" in it.plan for it in actions)
+    # The facts feed two writes: of the keys that move, and of the corrected days.
+    assert sum(it.reads(keyed.fact.path) for it in actions if it.target) == 2
+
+
+def test_rekeying_keeps_repeated_events_and_those_without_user_id_or_day(spark, keyed):
+    twice, dayless = event("d", TUE, user_id="v"), event("e", TUE, user_id="v", batch_date=None)
+    misfiled = event("f", "2022-12-01", user_id="v", batch_date=TUE)
+    odd = [twice, twice, dayless, misfiled, event(None, TUE)]
+    keyed.fact.append(keys.as_stored(keyed, frame(spark, "fact_events", odd)))
+    earlier_users = keyed.users.read()
+    assert keys.rekey_users(keyed, earlier_users) == []
+    changes = [dict(change_id=1, user_id="v", grade_level="1", changed_at=at(MON))]
+    updates.take_late_changes(keyed, frame(spark, "user_changes", changes))
+    assert keys.rekey_users(keyed, earlier_users) == [TUE, None]
+    once = [("a", 1), ("b", 1), ("c", 3), ("e", 3), ("f", 2), (None, -1)]
+    assert bag(keyed.fact.read(), "id", "user_sk") == dict.fromkeys(once, 1) | {("d", 3): 2}
+
+
 @pytest.mark.parametrize(
     ("query", "writes", "first_key"),
     [("rekey_facts_after_user_changes", 2, 5000), ("add_surrogate_keys", 1, 0)],
