@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from slatehouse.plans.landing.records import screen_files
 from slatehouse.schemas import TEXT
 from slatehouse.session import run_together
 from slatehouse.sources.cells import column_names
-from slatehouse.sources.scratch import temporary_table
+from slatehouse.sources.scratch import materialize, temporary_table
 from slatehouse.sources.table import Table
 from slatehouse.sources.versions import Partitions
 from slatehouse.sources.warehouse import Warehouse
@@ -67,8 +67,8 @@ def land_files(
     screened = screen_files(
         files, run_time, accept_late=accept_late, keep_undeclared=keep_undeclared
     )
-    with _registered(warehouse, files, screened, earlier, order_by) as records:
-        amounts = records.selectExpr("batch_id", "1 AS rows", "int(reason IS NULL) AS sound")
+    with _registered(warehouse, files, screened, earlier, order_by) as (records, notes):
+        amounts = notes.select("batch_id", "rows", "sound")
         claims = names.select(batch_of_file(F.col("source_file")).alias("batch_id"))
         claims = counted(claims.where(is_day(F.col("batch_id"))), "batch_id", "claims")
         tallies = partition_totals("batch_id", amounts, claims)
@@ -134,7 +134,7 @@ def replace_batches(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     before = zone.read().groupBy("batch_id").agg(F.count("*").alias("rows_before"))
     dated = screen_files(files, run_time).dropna(subset="batch_id")
     earlier = _earlier_landings(warehouse, files.select(F.col("file_path").alias("source_file")))
-    with _registered(warehouse, files, dated, earlier, "arrived_at") as records:
+    with _registered(warehouse, files, dated, earlier, "arrived_at") as (records, _):
         delivered = zone.replace_partitions(records, zone.sizes_of(records))
     after = (
         zone.read()
@@ -176,9 +176,10 @@ def _registered(
     records: DataFrame,
     earlier: _EarlierLandings,
     order_by: str,
-) -> Iterator[DataFrame]:
-    """``records``, parsed once and numbered by arrival, with a note of each file's batches.
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``records``, parsed once and numbered by arrival, and a note of each file's batches.
 
+    The same pass counts how many ``rows`` a file has for a batch, and how many are ``sound``.
     The note comes before the rows: after a crash it may name too many batches, but never too few.
     Landings that run at the same time may share numbers, so loads order by arrival and path first.
     """
@@ -188,11 +189,17 @@ def _registered(
     order = ["_turn", "source_file"]
     numbered = number_rows(arrivals, order, "file_no", start=earlier.last_file_no + 1)
     record_no = F.shiftleft("file_no", _POSITION_BITS) + F.col("position")
-    records = skew_join(records, numbered.drop("_turn"), ["arrived_at", "source_file"])
-    with temporary_table(records.withColumn("record_no", record_no)) as stored:
+    with ExitStack() as temporaries:
+        # Unless stored, the numbers seem as large as the files, and all records would be shuffled.
+        numbered = temporaries.enter_context(temporary_table(numbered.drop("_turn")))
+        records = skew_join(records, numbered, ["arrived_at", "source_file"])
+        records = records.withColumn("record_no", record_no)
+        stored = temporaries.enter_context(temporary_table(records))
         landed = warehouse.landed_files
-        landed.append(stored.select(*landed.schema.names).distinct())
-        yield stored
+        counts = F.count("*").alias("rows"), F.count_if(F.isnull("reason")).alias("sound")
+        notes = materialize(stored.groupBy(*landed.schema.names).agg(*counts))
+        landed.append(notes)
+        yield stored, notes
 
 
 def _widened(zone: Table, records: DataFrame) -> tuple[Table, DataFrame]:

@@ -14,7 +14,7 @@ from slatehouse.plans.loading.publish import expected_per_day, rows_per_day
 from slatehouse.plans.loading.raw import ingest_increment, typed_by_own_time
 from slatehouse.schemas import EVENT_KEY, LONG, SCHEMAS, TEXT, schema_of
 from slatehouse.sources.documents import empty_files, stream_event_files
-from slatehouse.sources.scratch import temporary_table
+from slatehouse.sources.scratch import cached, temporary_table
 from slatehouse.sources.table import Table
 from slatehouse.sources.versions import Increment
 from slatehouse.sources.warehouse import Warehouse
@@ -31,9 +31,11 @@ def ingest_arriving_files(
     """
 
     def load(arrived: DataFrame, _: Increment) -> None:
-        ingest_increment(warehouse, arrived, run_time)
+        # The landing's first pass takes in all files, so the cache needs no pass of its own.
+        with cached(arrived):
+            ingest_increment(warehouse, arrived, run_time)
 
-    return for_each_increment(files, warehouse.checkpoint_path("ingest_files"), load, cache=True)
+    return for_each_increment(files, warehouse.checkpoint_path("ingest_files"), load)
 
 
 def watch_folder(path: str, warehouse: Warehouse, max_files: int | None = None) -> DataStreamWriter:

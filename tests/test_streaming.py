@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from slatehouse.catalog import all_queries, expected_sql
 from slatehouse.functions.times import END_OF_TIME
 from slatehouse.schemas import SCHEMAS
+from slatehouse.session import temporary_settings
 from slatehouse.sources.table import Table
 from slatehouse.streaming import activity, backfill, dedupe, ingest, users
 from tests.support import (
@@ -16,9 +17,11 @@ from tests.support import (
     at,
     bag,
     event,
+    event_file,
     frame,
     manifest,
     pairs,
+    record,
     run_side_by_side,
 )
 
@@ -85,6 +88,34 @@ def test_other_cuts_and_crashes_right_after_a_write_change_nothing(request, cras
     crash_drills[request.node.nodeid].result()
 
 
+def test_records_are_numbered_in_place_and_noted_and_tallied_in_one_pass(
+    spark, warehouse, deliver, actions, monkeypatch
+):
+    records = [record(key, f"{DAY} 08:00:00.0") for key in ("a", "a", "b", None)]
+    # The broken time and the broken document are made up for this test.
+    files = [
+        event_file(f"{DAY}_a.json", DAY, *records, record("c", "noon")),
+        event_file("2023-01-03_a.json", DAY) | {"content": '[{"id": '},
+        event_file("blank.json", DAY) | {"content": None},
+        event_file("empty.json", DAY) | {"content": "[]".center(2**20)},
+    ]
+    counts = []
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: counts.append(rows))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        deliver("event_files", files, lambda new: ingest.ingest_arriving_files(new, warehouse))
+    (parse,) = (it for it in actions if "from_json" in it.plan)
+    (tally,) = (it for it in actions if "sum(sound" in it.plan)
+
+    assert bag(warehouse.fact.read(), "id") == {("a",): 1, ("b",): 1}
+    statuses = bag(warehouse.batch_status.read(), "status", "source_rows", "rejected_rows")
+    assert statuses == {("PUBLISHED", 4, 1): 1, ("EMPTY", 0, 0): 1}
+    notes = bag(warehouse.landed_files.read(), "file_no", "batch_id")
+    assert notes == dict.fromkeys([(1, DAY), (1, None), (2, None), (3, None)], 1)
+    assert "BroadcastHashJoin" in parse.plan
+    assert not tally.reads("/temporary-")
+    assert counts == []
+
+
 def test_a_late_event_bridges_two_sessions_across_the_end_of_a_week(warehouse, deliver):
     def job(events):
         return activity.track_sessions(events, warehouse)
